@@ -1,0 +1,164 @@
+"""The command line: run an export job, a named query or a streaming job."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import datetime
+
+from alarmweave import files
+from alarmweave.catalog import all_queries
+from alarmweave.jobs.all_jobs import JOB_TYPES, run_resumable
+from alarmweave.jobs.equipment_association import EquipmentAssociation
+from alarmweave.jobs.low_high_association import LowHighAssociation
+from alarmweave.jobs.ne_association import NeAssociation
+from alarmweave.jobs.pair_timeline import PairTimeline
+from alarmweave.jobs.slot_codes import SlotCodes
+from alarmweave.operators.validation import MalformedExportError
+from alarmweave.session import build_session
+from alarmweave.settings import DEFAULTS, BucketGrid, LinkRule, Settings
+from alarmweave.sources.tables import SCHEMAS, read_table, stream_table
+from alarmweave.streaming.activity import BucketActivity, StormAlerts
+from alarmweave.streaming.elements import AlarmRuns, LiveSlotCodes
+from alarmweave.streaming.ingest import AlarmDedupe, ExportIngest
+from alarmweave.streaming.pairs import LiveEquipmentAssociation, LowHighMatches, WatchlistHits
+
+EXPORT_JOBS = {
+    "ne-association": NeAssociation,
+    "equipment-association": EquipmentAssociation,
+    "low-high-association": LowHighAssociation,
+    "slot-codes": SlotCodes,
+    "pair-timeline": PairTimeline,
+}
+
+LIVE_JOBS = {
+    "export-ingest": ExportIngest,
+    "alarm-dedupe": AlarmDedupe,
+    "bucket-activity": BucketActivity,
+    "storm-alerts": StormAlerts,
+    "alarm-runs": AlarmRuns,
+    "slot-codes": LiveSlotCodes,
+    "equipment-association": LiveEquipmentAssociation,
+    "low-high-matches": LowHighMatches,
+    "watchlist-hits": WatchlistHits,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("alarmweave").setLevel(logging.INFO)
+    try:
+        settings = _settings(args) if "threshold" in args else DEFAULTS
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        args.action(args, settings)
+    except (FileExistsError, MalformedExportError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="alarmweave", description="Find the network elements that alarm together.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    for name, job_type in EXPORT_JOBS.items():
+        command = commands.add_parser(name, help=_summary(job_type))
+        if job_type is PairTimeline:
+            command.add_argument("requests", help="Parquet table of request_id, ne_1, ne_2 and start_time")
+        if job_type is SlotCodes:
+            command.add_argument("--element", help="report on this element only, such as 12_706")
+        _add_job_arguments(command)
+        command.set_defaults(action=_run_job, job_type=job_type)
+
+    command = commands.add_parser("all-jobs", help="Run the three associations and the code series; resumable.")
+    _add_job_arguments(command)
+    command.set_defaults(action=_run_all_jobs)
+
+    command = commands.add_parser("stream", help="Run a streaming job, resuming where it stopped.")
+    command.add_argument("name", choices=LIVE_JOBS)
+    command.add_argument("data_dir", help="folder of Parquet tables")
+    command.add_argument("folder", help="where the job keeps its tables and checkpoint")
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up once")
+    _add_setting_arguments(command)
+    command.set_defaults(action=_run_stream)
+
+    command = commands.add_parser("query", help="Run a named query and write its result as Parquet.")
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of those that 'list' shows")
+    command.add_argument("data_dir", help="folder of Parquet tables")
+    command.add_argument("output", help="folder to create")
+    command.set_defaults(action=_run_query)
+
+    commands.add_parser("list", help="Show the named queries.").set_defaults(action=_list_queries)
+    return parser
+
+
+def _add_job_arguments(command: ArgumentParser) -> None:
+    command.add_argument("input", help="export file, folder or pattern")
+    command.add_argument("output", help="folder to create")
+    command.add_argument("--strict", action="store_true", help="fail on a malformed record instead of setting it aside")
+    command.add_argument("--sink-partitions", type=int, help="tasks that write the folders per key")
+    _add_setting_arguments(command)
+
+
+def _add_setting_arguments(command: ArgumentParser) -> None:
+    grid, rule = DEFAULTS.grid, DEFAULTS.rule
+    group = command.add_argument_group("settings")
+    for flag, kind, default, meaning in (
+        ("--anchor", datetime.fromisoformat, grid.anchor, "a time in bucket 0"),
+        ("--bucket-minutes", int, grid.minutes, "width of a bucket"),
+        ("--min-heads", int, rule.min_heads, "fewest run heads of an element that takes part"),
+        ("--max-heads", int, rule.max_heads, "most run heads of an element that takes part"),
+        ("--size-tolerance", float, rule.size_tolerance, "head counts must differ by less than this share"),
+        ("--threshold", float, rule.threshold, "the Jaccard coefficient must exceed this"),
+    ):
+        group.add_argument(flag, type=kind, default=default, help=f"{meaning} (default: {default})")
+    group.add_argument("--day-of-year", action="store_true", help="number buckets by day of the year, ignoring the year")
+
+
+def _settings(args: Namespace) -> Settings:
+    return Settings(
+        grid=BucketGrid(args.anchor, args.bucket_minutes, args.day_of_year),
+        rule=LinkRule(args.min_heads, args.max_heads, args.size_tolerance, args.threshold),
+    )
+
+
+def _run_job(args: Namespace, settings: Settings) -> None:
+    spark = build_session(args.job_type.name)
+    options = {"settings": settings, "strict": args.strict, "sink_partitions": args.sink_partitions}
+    if "element" in args:
+        options["element"] = args.element
+    if "requests" in args:
+        options["requests"] = spark.read.schema(SCHEMAS["pair_requests"]).parquet(args.requests)
+    print(json.dumps(args.job_type(**options).run(spark, args.input, args.output).counts))
+
+
+def _run_all_jobs(args: Namespace, settings: Settings) -> None:
+    jobs = [job(settings=settings, strict=args.strict, sink_partitions=args.sink_partitions) for job in JOB_TYPES]
+    run_resumable(build_session("all_jobs"), jobs, args.input, args.output).show(truncate=False)
+
+
+def _run_stream(args: Namespace, settings: Settings) -> None:
+    spark, job_type = build_session(args.name), LIVE_JOBS[args.name]
+    static_tables = [read_table(spark, args.data_dir, "pair_requests")] if job_type is WatchlistHits else []
+    feed = stream_table(spark, args.data_dir, "alarm_files" if job_type is ExportIngest else "alarms")
+    job_type(spark, args.folder, *static_tables, settings).start(feed, args.every).awaitTermination()
+
+
+def _run_query(args: Namespace, _: Settings) -> None:
+    spark = build_session(args.name)
+    files.require_absent(spark, args.output)
+    all_queries()[args.name](spark, args.data_dir).write.parquet(args.output)
+
+
+def _list_queries(*_: object) -> None:
+    for name, function in all_queries().items():
+        print(f"{name}: {_summary(function)}")
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

@@ -35,11 +35,15 @@ def comparable(size_a: Column, size_b: Column, rule: LinkRule) -> Column:
     return F.abs(size_a - size_b) / F.greatest(size_a, size_b) < rule.size_tolerance
 
 
+def smallest_comparable(n_heads: Column, rule: LinkRule) -> Column:
+    """A lower bound on the size of the banded sets that are comparable with one of ``n_heads``."""
+    return F.greatest(_least_above(n_heads * (1 - rule.size_tolerance)), F.lit(rule.min_heads))
+
+
 def least_link_overlap(n_heads: Column, rule: LinkRule) -> Column:
     """A lower bound on the heads that a set of ``n_heads`` shares with any set it links to."""
-    smallest_partner = F.greatest(_least_above(n_heads * (1 - rule.size_tolerance)), F.lit(rule.min_heads))
-    needed = _least_above((n_heads + smallest_partner) * (rule.threshold / (1 + rule.threshold)))
-    return F.greatest(needed, F.lit(1))
+    both_sizes = n_heads + smallest_comparable(n_heads, rule)
+    return F.greatest(_least_above(both_sizes * (rule.threshold / (1 + rule.threshold))), F.lit(1))
 
 
 def _least_above(bound: Column) -> Column:

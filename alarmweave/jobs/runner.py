@@ -24,7 +24,7 @@ from alarmweave.functions.times import bucket_of, parse_leading_time
 from alarmweave.operators.validation import MALFORMED, OUT_OF_SCOPE, Intake, MalformedExportError
 from alarmweave.scratch import materialize, observed, scratch_path
 from alarmweave.settings import DEFAULTS, Settings
-from alarmweave.sinks.folders import gathered_by, write_per_key
+from alarmweave.sinks.folders import write_per_key
 from alarmweave.sources.exports import read_exports, unpack_deliveries, with_fields
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,7 @@ class ExportJob(ABC):
         if staged.counts["malformed"]:
             if self.strict:
                 raise MalformedExportError(f"{self.name}: {staged.counts['malformed']} malformed records")
-            gathered_by(staged.malformed, "reason").write.partitionBy("reason").json(f"{output_path}/rejected")
+            staged.malformed.hint("rebalance", "reason").write.partitionBy("reason").json(f"{output_path}/rejected")
         result = self.compute(staged.kept)
         rows = self._write(result.rows, f"{output_path}/results")
         counts = staged.counts | result.counts
@@ -108,9 +108,7 @@ class ExportJob(ABC):
         if self.folder_key is None:
             rows.write.parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
-        stored = materialize(rows)
-        write_per_key(stored, path, self.folder_key, self.sink_partitions)
-        return stored
+        return write_per_key(rows, path, self.folder_key, self.sink_partitions)
 
 
 def stage_exports(spark: SparkSession, input_path: str, jobs: Sequence[ExportJob]) -> list[StagedRecords]:

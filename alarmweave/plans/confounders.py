@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.sets import ROUNDING_MARGIN, array_sum, comparable, jaccard
+from alarmweave.functions.sets import ROUNDING_MARGIN, array_sum, comparable, jaccard, smallest_comparable
 from alarmweave.functions.times import bucket_start
 from alarmweave.operators.cleaning import coded
 from alarmweave.operators.heads import banded, head_sets
 from alarmweave.operators.intervals import outside_intervals
 from alarmweave.operators.links import element_links, ends, similar_pairs
-from alarmweave.operators.set_join import overlapping_pairs
-from alarmweave.scratch import materialize, materialize_counted
+from alarmweave.operators.set_join import crowded_buckets, overlapping_pairs
+from alarmweave.scratch import materialize, materialize_counted, materialize_measured
 from alarmweave.settings import DEFAULTS, BucketGrid, LinkRule
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
@@ -87,30 +91,34 @@ def work_free_association(spark: SparkSession, data_dir: str) -> DataFrame:
 def rarity_weighted_links(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """Links by a Jaccard coefficient in which a bucket that n of N sets hold weighs ln(1 + N/n).
 
-    The common heads must outweigh ``threshold`` of either set, which takes a certain number of even its
-    heaviest heads; that number drives the exact set join. The few sets for which it is very low are
-    joined among themselves, so that they do not weaken the pruning for all others.
+    Reaching ``threshold`` takes a certain number of even a set's heaviest heads, and that number drives
+    the exact set join. The few sets for which it is very low are also joined among themselves, so that
+    they do not weaken the pruning for all others.
     """
-    sets = _with_rarity_weights(banded(head_sets(alarms, ["ne"]), rule))
-    sets = materialize(sets.withColumn("n_needed", _heads_to_outweigh(rule.threshold * F.col("total"))))
-    n_needed = F.col("n_needed")
+    sets, n_sets = materialize_counted(banded(head_sets(alarms, ["ne"]), rule))
+    lightest = [math.log1p(n_sets / count) for count in crowded_buckets(sets, rule.max_heads).values()]
+    is_slight = F.col("n_needed") < USUAL_WEIGHTED_OVERLAP
+    sets, measures = materialize_measured(
+        _with_rarity_weights(sets, n_sets).withColumn("n_needed", _heads_needed(lightest, rule)),
+        n_slight=F.count_if(is_slight),
+    )
 
     def similar_sizes(size_a: Column, size_b: Column, _shared: Column) -> Column:
         return comparable(size_a, size_b, rule)
 
-    usual = overlapping_pairs(sets, F.greatest(n_needed, F.lit(USUAL_WEIGHTED_OVERLAP)), similar_sizes)
-    slight = overlapping_pairs(sets.where(n_needed < USUAL_WEIGHTED_OVERLAP), n_needed, similar_sizes)
-    common = F.zip_with("a.heads", "a.weights", lambda head, weight: weight * F.array_contains("b.heads", head).cast("int"))
-    return (
-        usual.union(slight.where(F.col("n_shared") < USUAL_WEIGHTED_OVERLAP))
-        .select(*ends("ne"), jaccard(array_sum(common), F.col("a.total"), F.col("b.total")).alias("coef"))
-        .where(F.col("coef") > rule.threshold)
+    pairs = overlapping_pairs(sets, F.greatest("n_needed", F.lit(USUAL_WEIGHTED_OVERLAP)), similar_sizes)
+    if measures["n_slight"] > 1:
+        slight = overlapping_pairs(sets.where(is_slight), F.col("n_needed"), similar_sizes)
+        pairs = pairs.union(slight.where(F.col("n_shared") < USUAL_WEIGHTED_OVERLAP))
+    common = F.zip_with(
+        "a.heads", "a.weights", lambda head, weight: F.when(F.array_contains("b.heads", head), weight).otherwise(0.0)
     )
+    coef = jaccard(array_sum(common), F.col("a.total"), F.col("b.total"))
+    return pairs.select(*ends("ne"), coef.alias("coef")).where(F.col("coef") > rule.threshold)
 
 
-def _with_rarity_weights(sets: DataFrame) -> DataFrame:
+def _with_rarity_weights(sets: DataFrame, n_sets: int) -> DataFrame:
     """Add ``weights``, one per head, and their ``total``."""
-    sets, n_sets = materialize_counted(sets)
     heads = sets.select("ne", "n_heads", F.explode("heads").alias("bucket"))
     weights = materialize(heads.groupBy("bucket").agg(F.log1p(n_sets / F.count("*")).alias("weight")))
     return (
@@ -122,14 +130,21 @@ def _with_rarity_weights(sets: DataFrame) -> DataFrame:
     )
 
 
-def _heads_to_outweigh(target: Column) -> Column:
-    """How many of the heaviest ``weights`` it takes to exceed ``target``."""
+def _heads_needed(lightest: Sequence[float], rule: LinkRule) -> Column:
+    """The fewest common heads with which a set could link.
+
+    At best those are its heaviest, and the partner is as small as may be and otherwise consists of the
+    network's ``lightest`` buckets.
+    """
+    partner_rest = F.lit(list(accumulate(lightest, initial=0.0)))
+    partner_size = smallest_comparable(F.col("n_heads"), rule)
 
     def take(state: Column, weight: Column) -> Column:
-        taken = state.taken + (state.missing >= 0).cast("int")
-        return F.struct(taken.alias("taken"), (state.missing - weight).alias("missing"))
+        union = F.col("total") + partner_rest[F.greatest(partner_size - state.taken, F.lit(0))]
+        is_short = (state.taken == 0) | (state.common <= rule.threshold * union - ROUNDING_MARGIN)
+        return F.struct((state.taken + is_short.cast("int")).alias("taken"), (state.common + weight).alias("common"))
 
-    start = F.struct(F.lit(0).alias("taken"), F.greatest(target - ROUNDING_MARGIN, F.lit(0.0)).alias("missing"))
+    start = F.struct(F.lit(0).alias("taken"), F.lit(0.0).alias("common"))
     return F.aggregate(F.sort_array("weights", asc=False), start, take).taken
 
 

@@ -17,7 +17,6 @@ from alarmweave.operators.heads import bucket_spans, join_runs
 from alarmweave.operators.ordering import number_rows
 from alarmweave.scratch import materialize, scratch_path
 from alarmweave.settings import DEFAULTS, DETAIL_FIELDS, LinkRule, Settings
-from alarmweave.sinks.folders import gathered_by
 from alarmweave.sources.tables import read_clean_alarms
 
 DICTIONARY_SHARDS = 32
@@ -71,7 +70,7 @@ def write_dictionary(alarms: DataFrame, path: str) -> DataFrame:
     details = alarms.select("ne", "msg_id", *DETAIL_FIELDS)
     numbered = number_rows(details, "ne", ["event_time", "msg_id"], "entry_no", "n_entries")
     entries = numbered.select("ne", "entry_no", "n_entries", *DETAIL_FIELDS, _shard(F.col("ne")).alias("shard"))
-    gathered_by(entries, "shard").sortWithinPartitions("shard", "ne").write.partitionBy("shard").parquet(path)
+    entries.hint("rebalance", "shard").sortWithinPartitions("shard", "ne").write.partitionBy("shard").parquet(path)
     return alarms.sparkSession.read.schema(entries.schema).parquet(path).drop("shard")
 
 

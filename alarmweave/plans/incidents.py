@@ -27,14 +27,19 @@ def group_into_incidents(alarms: DataFrame, max_gap_seconds: int = 600, min_elem
         .withColumn("opening", F.when(gap.isNull() | (gap > max_gap_seconds), F.col("first_time")))
         .select("eqp_id", "cell", F.max("opening").over(in_order).alias("start_time"))
     )
+    incident = ["eqp_id", "start_time"]
+    # One row per element and one per alarm of an incident, so that plain counts give the distinct ones.
+    parts = [[*incident, "ne", "object_class"], [*incident, "alarm_id"]]
     return (
         placed.join(cells, ["eqp_id", "cell"])
-        .groupBy("eqp_id", "start_time")
+        .groupingSets(parts, *incident, "ne", "object_class", "alarm_id")
+        .agg(F.min("event_ts").alias("first_time"), F.max("event_ts").alias("last_time"))
+        .groupBy(*incident)
         .agg(
-            F.max("event_ts").alias("end_time"),
-            F.count_distinct("alarm_id").alias("n_alarms"),
-            F.count_distinct("ne").alias("n_elements"),
-            F.min(F.when(F.col("event_ts") == F.col("start_time"), F.col("ne"))).alias("first_ne"),
+            F.max("last_time").alias("end_time"),
+            F.count("alarm_id").alias("n_alarms"),
+            F.count("ne").alias("n_elements"),
+            F.min(F.when(F.col("first_time") == F.col("start_time"), F.col("ne"))).alias("first_ne"),
             joined(F.collect_set("object_class")).alias("classes"),
         )
         .where(F.col("n_elements") >= min_elements)

@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alarmweave.scratch import materialize_counted
+
+ROWS_PER_FILE = 100_000
 # Tab-separated text that keeps stray spaces in ids and tells empty text from null.
 TEXT_OPTIONS = {"sep": "\t", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def gathered_by(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash ``rows`` by ``key`` for a partitioned write: one file per key, several for an outsized key."""
-    return rows.hint("rebalance", key) if partitions is None else rows.hint("rebalance", partitions, key)
-
+def write_per_key(
+    rows: DataFrame, path: str, key: str, partitions: int | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write JSON lines into one folder ``<key>=<value>`` per key, and return the rows materialized.
 
-def write_per_key(rows: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
-    """Write JSON lines into one folder ``<key>=<value>`` per key; the key is in the folder name only.
+    The key is in the folder name only. Characters such as ``/`` are percent-encoded there, and the empty
+    key gets Spark's default partition name.
 
-    Characters such as ``/`` are percent-encoded, and the empty key gets Spark's default partition name.
+    Creating the folders costs more than filling them, so the keys are hashed over a fixed number of
+    ``partitions`` that Spark may not coalesce. A key has one file, unless it exceeds both
+    ``rows_per_file`` and a partition's fair share; at most ``partitions`` keys can, and they are salted.
     """
-    gathered_by(rows, key, partitions).write.partitionBy(key).json(path)
+    stored, n_rows = materialize_counted(rows)
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.lit(0)
+    if n_rows > rows_per_file:
+        outsized = stored.groupBy(key).count().where(F.col("count") > max(rows_per_file, n_rows // partitions))
+        is_outsized = F.array_contains(outsized.agg(F.collect_list(key)).scalar(), F.col(key))
+        salt = F.when(is_outsized, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    salted = stored.withColumn("_salt", salt).repartition(partitions, key, "_salt")
+    salted.drop("_salt").write.partitionBy(key).json(path)
+    return stored
 
 
 def read_per_key(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
@@ -28,8 +43,11 @@ def read_per_key(spark: SparkSession, path: str, key: str, schema: StructType) -
 
 
 def write_divided(rows: DataFrame, path: str, key: str, append: bool = False) -> DataFrame:
-    """Write a Parquet table with one folder per value of ``key``, and return it as read back."""
-    gathered_by(rows, key).write.mode("append" if append else "error").partitionBy(key).parquet(path)
+    """Write a Parquet table with one folder for each of the few values of ``key``; return it as read back.
+
+    Rebalancing gathers a value's rows into few files and splits a value that is too large for one task.
+    """
+    rows.hint("rebalance", key).write.mode("append" if append else "error").partitionBy(key).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -21,8 +21,14 @@ from alarmweave.scratch import materialize
 from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sinks.keyed_table import KeyedTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Checkpoint what a batch changed rather than whole state files, and skip a look-up per write.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class LiveJob(ABC):
@@ -88,12 +94,12 @@ class RevisingJob(LiveJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a stream started in this block, unless the session names a state store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    """Give a stream started in this block the state store settings that the session leaves open."""
+    unset = {name: value for name, value in STATE_STORE_CONF.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
