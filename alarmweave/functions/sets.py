@@ -43,7 +43,8 @@ def smallest_comparable(n_heads: Column, rule: LinkRule) -> Column:
 def least_link_overlap(n_heads: Column, rule: LinkRule) -> Column:
     """A lower bound on the heads that a set of ``n_heads`` shares with any set it links to."""
     both_sizes = n_heads + smallest_comparable(n_heads, rule)
-    return F.greatest(_least_above(both_sizes * (rule.threshold / (1 + rule.threshold))), F.lit(1))
+    least_union = F.greatest(both_sizes / (1 + rule.threshold), n_heads)
+    return F.greatest(_least_above(least_union * rule.threshold), F.lit(1))
 
 
 def _least_above(bound: Column) -> Column:

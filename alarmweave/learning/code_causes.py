@@ -1,10 +1,13 @@
 """Learn which alarm codes trigger which others, on one equipment and from its uplink.
 
-Alarms are modelled as a Hawkes process: a code's rate on an equipment is a background plus a fixed amount
-for each code that began there, or on the uplink, within the last bucket width. Expectation-maximization
-divides every onset among these explanations, so they compete. Two effects of one cause often follow each
-other, but the cause explains them better and takes the credit. The background follows how often the
-equipment raises the code at all and how busy the whole network is, which discounts chatter and storms.
+Alarms are modelled as a Hawkes process: a code's rate on an equipment is a background plus a fixed amount for
+each code that began there, or on the uplink, within the last bucket width. Expectation-maximization divides
+every onset among these explanations, so they compete. Two effects of one cause often follow each other, but the
+cause explains them better and takes the credit.
+
+Causes that raise no alarm of their own are absorbed by two backgrounds. Both scale with how often the equipment
+raises the code at all, which discounts chatter. One follows the activity of the whole network and the other
+that of the same code elsewhere, which discounts storms.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.times import seconds_between
+from alarmweave.functions.times import time_cell
 from alarmweave.operators.cleaning import coded, on_equipment
 from alarmweave.scratch import materialize, materialize_counted
 from alarmweave.settings import DEFAULTS, BucketGrid
@@ -21,7 +24,7 @@ from alarmweave.sources.tables import read_clean_alarms, read_table
 
 SAME_EQUIPMENT = "same_equipment"
 UPLINK = "uplink"
-BACKGROUND = "background"
+BACKGROUNDS = ("network_activity", "code_activity")
 EDGE = ["cause_code", "effect_code", "scope"]
 
 # An edge is reported if it is credited with this many onsets, and this share of those it preceded.
@@ -29,17 +32,20 @@ MIN_TRIGGERED = 5
 MIN_CREDITED_SHARE = 1 / 3
 
 
-def causal_edges(alarms: DataFrame, equipment: DataFrame, passes: int = 10, grid: BucketGrid = DEFAULTS.grid) -> DataFrame:
+def causal_edges(
+    alarms: DataFrame, equipment: DataFrame, passes: int = 10, grid: BucketGrid = DEFAULTS.grid
+) -> DataFrame:
     """Edges from ``cause_code`` to ``effect_code`` with their ``scope``: ``same_equipment`` or ``uplink``.
 
-    ``n_preceded`` counts the effect's onsets that the cause came just before and ``n_triggered`` those
-    credited to it. ``strength`` is the onsets triggered per onset of the cause and exposed equipment.
+    ``n_preceded`` counts the effect's onsets that the cause came just before and ``n_triggered`` those credited
+    to it. ``strength`` is the onsets triggered per onset of the cause and exposed equipment.
     """
+    first_second = time_cell(F.min("event_ts"), 1).alias("second")
     onsets, n_onsets = materialize_counted(
-        coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(F.min("event_ts").alias("event_ts"))
+        coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(first_second)
     )
     uplinks = equipment.where(F.col("uplink_id") != F.col("eqp_id")).select("eqp_id", "uplink_id")
-    explanations = materialize(_explanations(onsets, n_onsets, uplinks, grid))
+    explanations = materialize(_explanations(_in_context(onsets, n_onsets, uplinks), grid))
     exposures = materialize(_exposures(onsets, uplinks))
 
     weighted = explanations.withColumn("strength", F.lit(1.0))
@@ -55,44 +61,61 @@ def causal_edges(alarms: DataFrame, equipment: DataFrame, passes: int = 10, grid
         weighted = explanations.join(edges.select(*EDGE, "strength"), EDGE)
 
     enough = F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * F.col("n_preceded"))
-    found = edges.where((F.col("scope") != BACKGROUND) & (F.col("n_triggered") >= enough))
+    found = edges.where(~F.col("scope").isin(*BACKGROUNDS) & (F.col("n_triggered") >= enough))
     return found.select(*EDGE, "strength", "n_triggered", "n_preceded")
 
 
-def _explanations(onsets: DataFrame, n_onsets: int, uplinks: DataFrame, grid: BucketGrid) -> DataFrame:
-    """One row per ``situation`` and edge that could explain it, the background included.
+def _in_context(onsets: DataFrame, n_onsets: int, uplinks: DataFrame) -> DataFrame:
+    """Add to each onset the recent onsets ``here`` and ``above``, and what the backgrounds are made of.
 
-    Onsets with the same code, the same forerunners and about the same background are one situation that
-    occurs ``n`` times, so the passes run over far fewer rows than there are alarms.
+    The lists of recent onsets hold each code at most twice.
     """
     recent = (
         onsets.withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + 1)))
         .groupBy("eqp_id", "bucket")
-        .agg(F.collect_list(F.struct("code", "event_ts")).alias("here"))
-    )
-
-    def forerunners(listed: str, scope: str) -> Column:
-        earlier = F.filter(listed, lambda other: seconds_between(other.event_ts, F.col("event_ts")).between(1, grid.seconds))
-        named = F.transform(F.array_distinct(earlier["code"]), lambda code: _cause(code, scope, F.lit(1.0)))
-        return F.coalesce(F.sort_array(named), F.array())
-
-    usual_rate = F.pow(2, F.round(F.log2(F.col("n_of_code") / n_onsets * F.col("n_in_bucket"))))
-    causes = F.concat(
-        F.array(_cause(F.col("code"), BACKGROUND, usual_rate)), forerunners("here", SAME_EQUIPMENT), forerunners("above", UPLINK)
+        .agg(F.collect_list(F.struct("code", "second")).alias("here"))
+        .hint("merge")
     )
+    network_share = F.sum("count").over(Window.partitionBy("bucket")) / n_onsets
+    share_elsewhere = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("code"))
+    activity = onsets.groupBy("bucket", "code").count().select("bucket", "code", network_share, share_elsewhere)
+    habits = onsets.groupBy("eqp_id", "code").agg(F.count("*").alias("n_of_code")).join(uplinks, "eqp_id", "left")
     return (
-        onsets.join(onsets.groupBy("bucket").agg(F.count("*").alias("n_in_bucket")), "bucket")
-        .join(onsets.groupBy("eqp_id", "code").agg(F.count("*").alias("n_of_code")).join(uplinks, "eqp_id", "left"), ["eqp_id", "code"])
+        onsets.join(activity.toDF("bucket", "code", *BACKGROUNDS), ["bucket", "code"])
+        .join(habits, ["eqp_id", "code"])
         .join(recent, ["eqp_id", "bucket"])
         .join(recent.toDF("uplink_id", "bucket", "above"), ["uplink_id", "bucket"], "left")
-        .groupBy(F.col("code").alias("effect_code"), causes.alias("causes"))
-        .agg(F.count("*").alias("n"))
-        .select(F.xxhash64("effect_code", "causes").alias("situation"), "effect_code", "n", F.inline("causes"))
     )
 
 
-def _cause(code: Column, scope: str, scale: Column) -> Column:
-    return F.struct(code.alias("cause_code"), F.lit(scope).alias("scope"), scale.alias("scale"))
+def _explanations(onsets: DataFrame, grid: BucketGrid) -> DataFrame:
+    """One row per ``situation`` and edge that could explain it, the backgrounds included.
+
+    Onsets with the same code, the same forerunners and about the same backgrounds are one situation that occurs
+    ``n`` times, so the passes run over far fewer rows than there are alarms.
+    """
+
+    def cause(code: Column, scope: str, scale: Column) -> Column:
+        return F.struct(code.alias("cause_code"), F.lit(scope).alias("scope"), scale.alias("scale"))
+
+    def background(name: str) -> Column:
+        rounded_rate = F.zeroifnull(F.pow(2, F.round(F.log2(F.col("n_of_code") * F.col(name)))))
+        return cause(F.col("code"), name, rounded_rate)
+
+    def forerunners(recent: str, scope: str) -> Column:
+        earlier = F.filter(recent, lambda other: (F.col("second") - other.second).between(1, grid.seconds))
+        codes = F.sort_array(F.array_distinct(earlier["code"]))
+        return F.coalesce(F.transform(codes, lambda code: cause(code, scope, F.lit(1.0))), F.array())
+
+    backgrounds = F.array(*map(background, BACKGROUNDS))
+    causes = F.concat(backgrounds, forerunners("here", SAME_EQUIPMENT), forerunners("above", UPLINK))
+    return (
+        onsets.groupBy(F.col("code").alias("effect_code"), causes.alias("causes"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("situation", F.monotonically_increasing_id())
+        .select("situation", "effect_code", "n", F.inline_outer("causes"))
+        .where(F.col("scale") > 0)
+    )
 
 
 def _exposures(onsets: DataFrame, uplinks: DataFrame) -> DataFrame:
@@ -104,8 +127,7 @@ def _exposures(onsets: DataFrame, uplinks: DataFrame) -> DataFrame:
         .join(fan_out, "eqp_id", "left")
         .groupBy("cause_code")
         .agg(
-            F.sum("count").alias(BACKGROUND),
-            F.sum("count").alias(SAME_EQUIPMENT),
+            *(F.sum("count").alias(scope) for scope in (*BACKGROUNDS, SAME_EQUIPMENT)),
             F.sum(F.col("count") * F.col("n_below")).alias(UPLINK),
         )
         .unpivot("cause_code", None, "scope", "exposure")

@@ -1,27 +1,30 @@
 """Vectors for alarm codes, learned from the codes around them in the same run of one element.
 
-Codes are described by their positive pointwise mutual information with every context code, and that
-table is reduced to its principal components. This is what skip-gram training converges to (Levy and
-Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014), but takes one counting pass
-over the alarms instead of many, and is repeatable.
+Codes are described by their positive pointwise mutual information with every context code, and that table is
+reduced to its principal components. This approximates what skip-gram training converges to (Levy and Goldberg,
+"Neural Word Embedding as Implicit Matrix Factorization", 2014), but takes one counting pass over the alarms
+instead of many, and is repeatable. Everything after that pass is only as large as the code list.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.functions.sets import array_sum
 from alarmweave.plans.codes import run_sequences
-from alarmweave.scratch import materialize, materialize_measured
+from alarmweave.scratch import materialize, materialize_counted, materialize_measured
 from alarmweave.sources.tables import read_clean_alarms
 
 SCHEMA = "code string, n_contexts bigint, vector array<double>, nearest_code string, similarity double"
-# The model is as large as the code list squared. A list this long means the code field holds something else.
-MAX_CODES = 4096
+# With more codes than this, the rarer contexts share columns with others.
+CONTEXT_COLUMNS = 512
+VECTORS_PER_BLOCK = 1024
 
 
 def context_counts(alarms: DataFrame) -> DataFrame:
@@ -38,42 +41,48 @@ def context_counts(alarms: DataFrame) -> DataFrame:
 def embed_codes(alarms: DataFrame, dimensions: int = 32) -> DataFrame:
     """A unit ``vector`` for each code that ever has company, and the code with the most similar one."""
     counts, measures = materialize_measured(context_counts(alarms), total=F.sum("n"))
-    codes = sorted(row.code for row in counts.select("code").distinct().take(MAX_CODES + 1))
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"more than {MAX_CODES} distinct alarm codes")
-    if not codes:
+    contexts, n_codes = materialize_counted(counts.groupBy("context").agg(F.sum("n").alias("n_context")))
+    if not n_codes:
         return alarms.sparkSession.createDataFrame([], SCHEMA)
 
-    n_code, n_context = (F.sum("n").over(Window.partitionBy(side)) for side in ("code", "context"))
-    association = F.greatest(F.log(F.col("n") / n_code * measures["total"] / n_context), F.lit(0.0))
-    row = F.transform(F.lit(codes), lambda context: F.coalesce(F.try_element_at("contexts", context), F.lit(0.0)))
+    width = min(n_codes, CONTEXT_COLUMNS)
+    column = F.row_number().over(Window.orderBy(F.desc("n_context"), "context")) % width
+    lift = F.col("n") / F.sum("n").over(Window.partitionBy("code")) * measures["total"] / F.col("n_context")
+    dense_row = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: F.zeroifnull(F.col("row")[index]))
     described = materialize(
-        counts.withColumn("association", association)
+        counts.join(contexts.withColumn("column", column), "context")
+        .withColumn("association", F.greatest(F.log(lift), F.lit(0.0)))
+        .groupBy("code", "column")
+        .agg(F.sum("n").alias("n"), F.sum("association").alias("association"))
         .groupBy("code")
-        .agg(
-            F.sum("n").alias("n_contexts"),
-            F.map_from_entries(F.collect_list(F.struct("context", "association"))).alias("contexts"),
-        )
-        .select("code", "n_contexts", array_to_vector(row).alias("associations"))
+        .agg(F.sum("n"), F.map_from_entries(F.collect_list(F.struct("column", "association"))))
+        .toDF("code", "n_contexts", "row")
+        .select("code", "n_contexts", array_to_vector(dense_row).alias("associations"))
     )
     directions = Normalizer(inputCol="associations", outputCol="direction").transform(described)
-    components = PCA(k=min(dimensions, len(codes)), inputCol="direction", outputCol="reduced").fit(directions)
+    components = PCA(k=min(dimensions, width), inputCol="direction", outputCol="reduced").fit(directions)
     units = Normalizer(inputCol="reduced", outputCol="unit").transform(components.transform(directions))
-    return _with_nearest(materialize(units.select("code", "n_contexts", vector_to_array("unit").alias("vector"))))
-
-
-def _with_nearest(vectors: DataFrame) -> DataFrame:
-    """Add the most similar other code. All vectors travel as one array, of at most ``MAX_CODES``."""
-    everyone = vectors.agg(F.collect_list(F.struct("code", "vector"))).scalar()
-    scored = F.transform(
-        F.filter("everyone", lambda other: other.code != F.col("code")),
-        lambda other: F.struct(
-            array_sum(F.zip_with("vector", other.vector, lambda x, y: x * y)).alias("similarity"),
-            other.code.alias("nearest_code"),
-        ),
+    vectors = materialize(units.select("code", "n_contexts", vector_to_array("unit").alias("vector")))
+    return _with_nearest(vectors, math.ceil(n_codes / VECTORS_PER_BLOCK))
+
+
+def _with_nearest(vectors: DataFrame, n_blocks: int) -> DataFrame:
+    """Add the most similar other code, looking through the code list one block at a time."""
+
+    def compared(other: Column) -> Column:
+        cosine = array_sum(F.zip_with("vector", other.vector, lambda own, theirs: own * theirs))
+        return F.when(other.code != F.col("code"), F.struct(cosine.alias("similarity"), other.code.alias("code")))
+
+    blocks = vectors.groupBy(F.pmod(F.hash("code"), n_blocks).alias("block")).agg(
+        F.collect_list(F.struct("code", "vector")).alias("others")
+    )
+    return (
+        vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .join(blocks, "block")
+        .groupBy(*vectors.columns)
+        .agg(F.max(F.array_max(F.transform("others", compared))).alias("best"))
+        .select(*vectors.columns, F.col("best.code").alias("nearest_code"), "best.similarity")
     )
-    best = vectors.withColumn("everyone", everyone).withColumn("best", F.array_max(scored))
-    return best.select(*vectors.columns, "best.nearest_code", "best.similarity")
 
 
 @query

@@ -25,20 +25,21 @@ WORDING = ("title", "alarm_text", "maker", "object_class")
 # sighting of a word does not.
 TITLE_DOUBT = 0.1
 FRAGMENT_DOUBT = 5.0
+STEM_LETTERS = 4
 
 
 def predict_codes(messages: DataFrame, code_list: DataFrame) -> tuple[DataFrame, float | None]:
     """Predict a code for every message that is not learned from; also return the held-out accuracy."""
     listed = code_list.select("standard_alarm_id", F.col("standard_alarm_id").alias("code"))
-    distinct = materialize(
-        messages.select("msg_id", "alarm_id", "standard_alarm_id", *WORDING).distinct().join(listed, "standard_alarm_id", "left")
-    )
+    distinct = messages.select("msg_id", "alarm_id", "standard_alarm_id", *WORDING).distinct()
+    distinct = materialize(distinct.join(listed, "standard_alarm_id", "left"))
     is_labelled = F.col("code").isNotNull()
     is_example = is_labelled & (F.col("alarm_id") % HOLD_OUT_EVERY != 0)
-    asked = distinct.where(~is_example)
-    answers = _apply_rules(_learn_rules(distinct.where(is_example)), asked.select(*WORDING).distinct())
+    asked = distinct.where(~is_example).withColumn("wording", F.md5(F.to_json(F.struct(*WORDING))))
+    rules = _learn_rules(distinct.where(is_example))
+    answers = materialize(_apply_rules(rules, asked.select("wording", *WORDING).distinct()))
     predicted, measures = materialize_measured(
-        asked.select("msg_id", "code", F.struct(*WORDING).alias("wording")).join(answers, "wording", "left").drop("wording"),
+        asked.join(answers, "wording", "left").select("msg_id", "code", "predicted_code"),
         accuracy=F.avg((F.col("predicted_code") == F.col("code")).cast("double")),
     )
     return predicted.select("msg_id", is_labelled.alias("held_out"), "predicted_code"), measures["accuracy"]
@@ -46,38 +47,46 @@ def predict_codes(messages: DataFrame, code_list: DataFrame) -> tuple[DataFrame,
 
 def _learn_rules(examples: DataFrame) -> DataFrame:
     """For each ``clue``, its most frequent ``code`` and how often that is right."""
+    reliability = F.col("best.hits") / (F.col("occurrences") + F.col("doubt"))
     return (
         _with_clues(examples.groupBy(*WORDING, "code").count())
         .groupBy("clue", "doubt", "code")
         .agg(F.sum("count").alias("hits"))
         .groupBy("clue", "doubt")
         .agg(F.max(F.struct("hits", "code")).alias("best"), F.sum("hits").alias("occurrences"))
-        .select("clue", "best.code", (F.col("best.hits") / (F.col("occurrences") + F.col("doubt"))).alias("reliability"))
+        .select("clue", "best.code", reliability.alias("reliability"))
     )
 
 
 def _apply_rules(rules: DataFrame, wordings: DataFrame) -> DataFrame:
-    matched = _with_clues(wordings).hint("merge").join(rules, "clue")
-    winner = F.max(F.struct("reliability", "code"))["code"]
-    return matched.groupBy(F.struct(*WORDING).alias("wording")).agg(winner.alias("predicted_code"))
+    """The ``predicted_code`` of each ``wording``, a digest that spares every clue a copy of a long text."""
+    vote = F.when(F.col("code").isNotNull(), F.struct("is_wording", "reliability", "code"))
+    matched = _with_clues(wordings).join(rules, "clue", "left")
+    return matched.groupBy("wording").agg(F.max(vote)["code"].alias("predicted_code"))
 
 
 def _with_clues(wordings: DataFrame) -> DataFrame:
-    """One row per ``clue`` of each wording. One clue is common to all, so there is always an answer."""
+    """One row per ``clue`` of each wording.
+
+    Two clues are not about the words at all: the message's source, and one that every message has. They decide
+    only when none of the words is known, so that there is always an answer.
+    """
 
-    def clue(kind: str, doubt: float, *parts: Column | str) -> Column:
-        return F.struct(F.xxhash64(F.lit(kind), *parts).alias("clue"), F.lit(doubt).alias("doubt"))
+    def clue(kind: str, doubt: float, *parts: Column | str, is_wording: bool = True) -> Column:
+        fields = {"clue": F.xxhash64(F.lit(kind), *parts), "doubt": F.lit(doubt), "is_wording": F.lit(is_wording)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    title = F.col("title_words")
+    # Makers abbreviate and reorder the same words; their first letters, sorted, survive both.
+    stems = F.sort_array(F.transform("title_words", lambda word: F.left(word, F.lit(STEM_LETTERS))))
     clues = F.concat(
         F.array(
-            clue("title", TITLE_DOUBT, title),
-            clue("title on class", FRAGMENT_DOUBT, title, "object_class"),
-            clue("source", FRAGMENT_DOUBT, "maker", "object_class"),
-            clue("any", FRAGMENT_DOUBT),
+            clue("title", TITLE_DOUBT, "title_words"),
+            clue("title stems", TITLE_DOUBT, stems),
+            clue("title on class", FRAGMENT_DOUBT, "title_words", "object_class"),
+            clue("source", FRAGMENT_DOUBT, "maker", "object_class", is_wording=False),
+            clue("any", FRAGMENT_DOUBT, is_wording=False),
         ),
-        F.array(clue("stems", TITLE_DOUBT, F.sort_array(F.transform(title, lambda word: F.left(word, F.lit(4)))))),
-        F.transform(F.array_distinct(title), lambda word: clue("title word", FRAGMENT_DOUBT, word)),
+        F.transform(F.array_distinct("title_words"), lambda word: clue("title word", FRAGMENT_DOUBT, word)),
         F.transform(F.array_distinct(_words("alarm_text")), lambda word: clue("text word", FRAGMENT_DOUBT, word)),
     )
     return wordings.withColumn("title_words", _words("title")).select("*", F.inline(clues))

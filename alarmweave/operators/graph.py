@@ -85,7 +85,7 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     Links point from the end with fewer partners to the one with more. No element then has more than
     the square root of twice the number of links pointing away from it, and a hub has next to none.
     """
-    degree = degrees(links)
+    degree = materialize(degrees(links))
     upward = materialize(
         partners(links)
         .join(degree, "ne")
@@ -116,7 +116,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     while True:
         cores, measures = materialize_measured(cores, total=F.sum("core_number"))
         if measures["total"] == previous_total:
-            return cores
+            return cores.withColumn("core_number", F.col("core_number").cast("int"))
         previous_total = measures["total"]
         cores = (
             edges.join(cores.toDF("partner", "level"), "partner")

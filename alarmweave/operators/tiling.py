@@ -1,35 +1,37 @@
 """Many-to-many joins whose work stays evenly spread when one key is crowded.
 
-The output of such a join grows with the square of a key's rows, so a key can swamp a task long before
-its input is large enough for adaptive execution to call it skewed. Here the rows of each key are
-salted into as many blocks as that key needs, and every two blocks meet in a tile of their own. An
-ordinary key is one block and is not copied at all; a key without a counterpart is dropped before the
-join. Both joins return the two sides under the aliases ``a`` and ``b``.
+The output of such a join grows with the square of a key's rows, so a key can swamp a task long before its
+input is large enough for adaptive execution to call it skewed. Here a pre-aggregated count finds the crowded
+keys first. Their rows are salted into as many blocks as each key needs, and every two blocks meet in a tile of
+their own. Rows of all other keys are joined as they are.
+
+The inputs are evaluated twice. Both joins return the two sides under the aliases ``a`` and ``b``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 512
+from alarmweave.scratch import materialize_counted
+
+BLOCK_ROWS = 1024
 
 
 def tiled_self_join(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Match rows that agree in ``keys``, once per pair, with ``a.member < b.member``."""
-    crowd = F.count("*").over(Window.partitionBy(*keys))
     blocks, own, other = F.col("_blocks"), F.col("_own"), F.col("_other")
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    with_blocks = _block_counts(sizes.where(blocks > 1), keys)
     tiles = (
-        rows.withColumn("_crowd", crowd)
-        .where(F.col("_crowd") > 1)
-        .withColumn("_blocks", F.ceil(F.col("_crowd") / block_rows))
+        with_blocks(rows)
         .select("*", _block_of([member], blocks).alias("_own"), _every_block(blocks).alias("_other"))
         .select(
             *rows.columns,
             (F.least(own, other) * blocks + F.greatest(own, other)).alias("_tile"),
-            F.signum(own - other).alias("_side"),
+            (own - other).alias("_side"),
         )
     )
     # Both sides use the same columns, so Spark shuffles the tiles once and reads them twice.
@@ -45,24 +47,33 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
 def tile_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Add ``_tile`` to both sides, so that every two rows with equal ``keys`` share exactly one tile."""
     is_left, left_blocks, right_blocks = F.col("_is_left"), F.col("_left_blocks"), F.col("_right_blocks")
-    by_key = Window.partitionBy(*keys)
-    tile = F.when(is_left, _block_of(left.columns, left_blocks) * right_blocks + F.col("_other")).otherwise(
-        F.col("_other") * right_blocks + _block_of(right.columns, right_blocks)
-    )
-    tiles = (
-        left.withColumn("_is_left", F.lit(True))
-        .unionByName(right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True)
-        .withColumns(
-            {
-                "_left_blocks": F.ceil(F.count_if(is_left).over(by_key) / block_rows),
-                "_right_blocks": F.ceil(F.count_if(~is_left).over(by_key) / block_rows),
-            }
+    sizes = (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if(is_left) / block_rows).alias("_left_blocks"),
+            F.ceil(F.count_if(~is_left) / block_rows).alias("_right_blocks"),
         )
-        .where((left_blocks > 0) & (right_blocks > 0))
-        .withColumn("_other", _every_block(F.when(is_left, right_blocks).otherwise(left_blocks)))
-        .withColumn("_tile", tile)
     )
-    return tiles.where(is_left).select(*left.columns, "_tile"), tiles.where(~is_left).select(*right.columns, "_tile")
+    with_blocks = _block_counts(sizes.where(left_blocks * right_blocks > 1), keys)
+    left_tile = _block_of(left.columns, left_blocks) * right_blocks + F.col("_other")
+    right_tile = F.col("_other") * right_blocks + _block_of(right.columns, right_blocks)
+
+    def tiled(rows: DataFrame, other_blocks: Column, tile: Column) -> DataFrame:
+        copies = with_blocks(rows).withColumn("_other", _every_block(other_blocks))
+        return copies.select(*rows.columns, tile.alias("_tile"))
+
+    return tiled(left, right_blocks, left_tile), tiled(right, left_blocks, right_tile)
+
+
+def _block_counts(crowded: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the block counts of the ``crowded`` keys to rows, and 1 for every other key."""
+    crowded, n_crowded = materialize_counted(crowded)
+    counts = [name for name in crowded.columns if name not in keys]
+    if n_crowded:
+        return lambda rows: rows.join(crowded, list(keys), "left").fillna(1, counts)
+    return lambda rows: rows.withColumns(dict.fromkeys(counts, F.lit(1)))
 
 
 def _block_of(columns: Sequence[str], blocks: Column) -> Column:

@@ -23,7 +23,7 @@ def fault_domains(links: DataFrame) -> DataFrame:
     sizes = members.groupBy("component").agg(
         F.count("*").alias("n_members"), F.shiftright(F.sum("n_partners"), 1).alias("n_links")
     )
-    return members.join(sizes, "component").select("ne", "component", "n_members", "n_links")
+    return members.join(materialize(sizes), "component").select("ne", "component", "n_members", "n_links")
 
 
 @query
@@ -35,7 +35,7 @@ def association_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohesion(links: DataFrame) -> DataFrame:
     """Each linked element's ``n_partners``, ``n_triangles`` and ``core_number``."""
     with_triangles = graph.degrees(links).join(graph.triangle_counts(links), "ne", "left").fillna(0)
-    return with_triangles.join(graph.core_numbers(links), "ne").withColumn("core_number", F.col("core_number").cast("int"))
+    return with_triangles.join(graph.core_numbers(links), "ne")
 
 
 @query
@@ -54,7 +54,7 @@ def communities(links: DataFrame, passes: int = 10) -> DataFrame:
     """Each linked element with its ``community`` by label propagation, and that community's size."""
     labels = graph.propagate_labels(links, passes).withColumnRenamed("label", "community")
     sizes = labels.groupBy("community").agg(F.count("*").alias("n_members"))
-    return labels.join(sizes, "community").select("ne", "community", "n_members")
+    return labels.join(materialize(sizes), "community").select("ne", "community", "n_members")
 
 
 @query

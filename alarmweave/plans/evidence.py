@@ -111,11 +111,12 @@ def class_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def redundant_alarms(alarms: DataFrame, links: DataFrame) -> DataFrame:
     """Per linked element, its alarms and those that a partner's alarm precedes within the bucket."""
     edges = materialize(partners(links).select("ne", "partner"))
-    linked = materialize(alarms.join(edges.select("ne").distinct(), "ne").select("ne", "bucket", "alarm_id", "event_ts"))
-    first_alarms = linked.groupBy(F.col("ne").alias("partner"), "bucket").agg(F.min("event_ts").alias("warned_at"))
+    elements = materialize(edges.select("ne").distinct())
+    linked = materialize(alarms.join(elements, "ne", "left_semi").select("ne", "bucket", "alarm_id", "event_ts"))
+    first_alarms = linked.groupBy("ne", "bucket").agg(F.min("event_ts")).toDF("partner", "bucket", "warned_at")
     warnings = edges.join(first_alarms, "partner").groupBy("ne", "bucket").agg(F.min("warned_at").alias("warned_at"))
     return (
-        linked.join(warnings, ["ne", "bucket"], "left")
+        linked.join(materialize(warnings), ["ne", "bucket"], "left")
         .groupBy("ne", "alarm_id")
         .agg(F.bool_or(F.col("warned_at") < F.col("event_ts")).alias("is_redundant"))
         .groupBy("ne")

@@ -95,7 +95,7 @@ def nearest_common_upstream(links: DataFrame, elements: DataFrame, equipment: Da
     )
     paths = upstream_paths(equipment.select("eqp_id", "uplink_id").toDF("node", "parent"))
     route = F.struct(F.col("hops_a") + F.col("hops_b"), "upstream_id", "hops_a", "hops_b")
-    meeting_points = (
+    meeting_points = materialize(
         placed.select("eqp_a", "eqp_b")
         .distinct()
         .join(paths.toDF("eqp_a", "upstream_id", "hops_a"), "eqp_a")

@@ -25,7 +25,8 @@ def code_series(alarms: DataFrame, grid: BucketGrid = DEFAULTS.grid) -> DataFram
 def requested_slot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code series of the elements that operators asked about, even those that cleaning would drop."""
     asked = requested_elements(read_table(spark, data_dir, "pair_requests"))
-    return code_series(timed_alarms(read_table(spark, data_dir, "alarms")).join(asked, "ne", "left_semi"))
+    # Spark filters before aggregating if the requests are few; if not, a chatterer is reduced before the join.
+    return code_series(timed_alarms(read_table(spark, data_dir, "alarms"))).join(asked, "ne", "left_semi")
 
 
 def first_day_series(alarms: DataFrame, grid: BucketGrid = DEFAULTS.grid) -> DataFrame:

@@ -1,14 +1,15 @@
 """A Parquet table whose rows can be replaced and removed by key.
 
-Each change appends a numbered folder with just the changed rows, and a read keeps the newest row of
-every key. A change counts only once its marker file exists, so one that dies half-way is never seen.
-Nothing is rewritten or deleted in place; a table has one writer at a time.
+Each change appends a numbered folder with just the changed rows, and a read keeps the newest row of every key.
+A change counts only once its marker file exists, so one that dies half-way is never seen. Nothing is rewritten
+or deleted in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,59 +19,64 @@ from pyspark.sql.types import StructType
 from alarmweave import files
 from alarmweave.scratch import observed
 
-SNAPSHOT_SUFFIX = "-snapshot"
+
+class Version(NamedTuple):
+    """One folder of a table. ``level`` is 0 for a single change, and rises each time folders are folded."""
+
+    number: int
+    level: int
+    attempt: str
+
+    @classmethod
+    def parse(cls, name: str) -> Version:
+        number, level, attempt = name.split("-")
+        return cls(int(number), int(level), attempt)
+
+    def __str__(self) -> str:
+        return f"{self.number:010}-{self.level}-{self.attempt}"
 
 
 @dataclass
 class KeyedTable:
     """The table at ``path`` with the columns of the DDL string ``schema``, unique in the non-null ``key``.
 
-    Its files are divided by the ``partition_by`` columns. Once ``max_changes`` folders have piled up
-    they are folded into a snapshot, so reads do not slow down with the table's age.
+    ``periods`` names stretches of time, computed from the key, by which the files are divided; a read that
+    matches a few of them opens no others. Every ``fold_after`` folders of one level are folded into one of
+    the next, so neither reads nor writes slow down much as the table ages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    partition_by: Sequence[str] = ()
-    max_changes: int = 16
+    periods: Mapping[str, Column] = field(default_factory=dict)
+    fold_after: int = 8
 
     def __post_init__(self) -> None:
         self.columns = StructType.fromDDL(self.schema).names
 
-    def versions(self) -> list[str]:
-        """The finished changes, oldest first."""
-        return files.list_names(self.spark, f"{self.path}/_finished")
-
-    def live_versions(self) -> list[str]:
-        """The changes from the last snapshot on; older folders are no longer read and may be archived."""
-        versions = self.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.endswith(SNAPSHOT_SUFFIX)]
-        return versions[max(snapshots, default=0) :]
+    def versions(self) -> list[Version]:
+        """The folders that make up the table, oldest first. Any others are never read and may be archived."""
+        live: list[Version] = []
+        for version in map(Version.parse, files.list_names(self.spark, f"{self.path}/_finished")):
+            live = [*(older for older in live if older.level >= version.level), version]
+        return live
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later changes do not show in the returned frame.
 
-        ``matching`` holds some of the key columns and narrows the rows before they are shuffled.
+        ``matching`` holds some of the key columns, including any that ``periods`` need, and narrows the rows
+        before they are shuffled.
         """
-        versions = self.live_versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, version string")
-        rows = reader.option("basePath", self.path).parquet(*(self._folder(version) for version in versions))
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(versions) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self.columns)
+        return self._newest(self.versions(), matching).where(~F.col("_removed")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, removed: Column | bool = False) -> None:
         """Store ``rows`` in place of any with the same key; where ``removed`` holds, remove that key."""
-        self._write(rows.select(*self.columns, F.lit(removed).alias("_removed")))
-        if len(self.live_versions()) > self.max_changes:
-            self._write(self.read().withColumn("_removed", F.lit(False)), SNAPSHOT_SUFFIX)
+        self._write(rows.select(*self.columns, F.lit(removed).alias("_removed")), level=0)
+        level = 0
+        while len(piled := [version for version in self.versions() if version.level <= level]) >= self.fold_after:
+            level += 1
+            self._write(self._newest(piled), level)
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows ``old`` into ``new``, writing only what differs."""
@@ -85,15 +91,30 @@ class KeyedTable:
         """Make ``rows`` the only ones among those that match ``scope``."""
         self.revise(self.read(matching=scope), rows)
 
-    def _write(self, changes: DataFrame, suffix: str = "") -> None:
-        latest = max(self.versions(), default="0")
-        version = f"{int(latest.split('-')[0]) + 1:010}-{uuid4().hex}{suffix}"
-        if self.partition_by:
-            changes = changes.hint("rebalance", *self.partition_by)
+    def _newest(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
+        """The last that ``versions`` say about each key, removals included."""
+        nothing = self.spark.createDataFrame([], f"{self.schema}, _removed boolean, version string").limit(0)
+        if not versions:
+            return nothing
+        reader = self.spark.read.schema(nothing.schema).option("basePath", self.path)
+        rows = reader.parquet(*(self._folder(version) for version in versions))
+        if matching is not None:
+            for name, period in self.periods.items():
+                rows = rows.where(F.col(name).isin(matching.agg(F.collect_set(period)).first()[0]))
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if len(versions) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*self.columns, "_removed")
+
+    def _write(self, changes: DataFrame, level: int) -> None:
+        version = Version(max((older.number for older in self.versions()), default=0) + 1, level, uuid4().hex)
+        if self.periods:
+            changes = changes.withColumns(dict(self.periods)).hint("rebalance", *self.periods)
         counted, observation = observed(changes, n=F.count("*"))
-        counted.write.partitionBy(*self.partition_by).parquet(self._folder(version))
-        if observation.get["n"] or suffix:
+        counted.write.partitionBy(*self.periods).parquet(self._folder(version))
+        if observation.get["n"]:
             files.touch(self.spark, f"{self.path}/_finished/{version}")
 
-    def _folder(self, version: str) -> str:
+    def _folder(self, version: Version) -> str:
         return f"{self.path}/version={version}"

@@ -13,6 +13,14 @@ from alarmweave.scratch import materialize, scratch_path
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import arrival_batches, read_clean_alarms
 
+# A week of ten-minute buckets.
+BUCKETS_PER_PERIOD = 1008
+
+
+def bucket_table(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    """A table with ``bucket`` in its key, divided so that a batch reads only the periods that it touches."""
+    return KeyedTable(spark, path, schema, key, periods={"period": F.floor(F.col("bucket") / BUCKETS_PER_PERIOD)})
+
 
 def nearby_buckets(rows: DataFrame, key: str, before: int, after: int) -> DataFrame:
     """(``key``, ``bucket``) for the buckets of ``rows`` and for so many before and after each."""
@@ -25,7 +33,7 @@ class BucketStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "ne string, bucket int, is_head boolean, first_received_at timestamp_ntz"
-        self.table = KeyedTable(spark, path, schema, ["ne", "bucket"])
+        self.table = bucket_table(spark, path, schema, ["ne", "bucket"])
 
     def merge(self, alarms: DataFrame) -> None:
         """Add the buckets of ``alarms`` and revise the flags next to them.
@@ -33,14 +41,13 @@ class BucketStore:
         Buckets are only ever added, so a flag can only go from true to false, and only when the bucket
         just before it arrives. Nothing but the direct neighbours of the batch has to be looked at.
         """
-        earliest = F.min("first_received_at").alias("first_received_at")
-        arrived = materialize(alarms.withColumnRenamed("received_at", "first_received_at").groupBy("ne", "bucket").agg(earliest))
+        arrived = materialize(alarms.groupBy("ne", "bucket").agg(F.min("received_at").alias("first_received_at")))
         neighbours = self.table.read(matching=nearby_buckets(arrived, "ne", 1, 1))
         self.table.upsert(
             neighbours.unionByName(arrived.withColumn("is_head", F.lit(True)))
             .repartition("ne")
             .groupBy("ne", "bucket")
-            .agg(F.bool_and("is_head").alias("was_head"), earliest)
+            .agg(F.bool_and("is_head").alias("was_head"), F.min("first_received_at").alias("first_received_at"))
             .withColumn("is_head", F.col("was_head") & is_head())
         )
 

@@ -80,7 +80,8 @@ class DailyLinkStore:
 
     def __init__(self, spark: SparkSession, path: str, rule: LinkRule = DEFAULTS.rule) -> None:
         schema = "event_date date, ne_a string, ne_b string, coef double"
-        self.table = KeyedTable(spark, path, schema, ["event_date", "ne_a", "ne_b"], partition_by=["event_date"])
+        periods = {"event_date": F.col("event_date")}
+        self.table = KeyedTable(spark, path, schema, ["event_date", "ne_a", "ne_b"], periods)
         self.rule = rule
 
     def recompute(self, alarms: DataFrame, days: Sequence[date] | None = None) -> None:

@@ -9,6 +9,7 @@ from alarmweave.catalog import query
 from alarmweave.functions.times import bucket_start
 from alarmweave.operators.cleaning import clean_alarms
 from alarmweave.scratch import scratch_path
+from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import stream_table
 from alarmweave.stores.buckets import nearby_buckets
 from alarmweave.streaming.live import RevisingJob
@@ -54,6 +55,7 @@ class StormAlerts(RevisingJob):
 
     schema = "district string, bucket int, n_elements bigint, n_before bigint"
     key = ("district", "bucket")
+    count_schema = "district string, bucket int, n_elements bigint"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         alarming = clean_alarms(feed, self.settings).where(F.col("district") != "").select(*self.key, "ne")
@@ -61,7 +63,7 @@ class StormAlerts(RevisingJob):
 
     def apply(self, batch: DataFrame) -> None:
         batch = self.settled(batch)
-        counts = self.stored("counts", "district string, bucket int, n_elements bigint", self.key)
+        counts = KeyedTable(self.spark, f"{self.folder}/counts", self.count_schema, self.key)
         counts.upsert(batch)
 
         affected = nearby_buckets(batch, "district", 0, ALERT_LOOKBACK_BUCKETS)

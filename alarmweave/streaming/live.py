@@ -72,10 +72,7 @@ class RevisingJob(LiveJob):
 
     @property
     def table(self) -> KeyedTable:
-        return self.stored("result", self.schema, self.key)
-
-    def stored(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return KeyedTable(self.spark, f"{self.folder}/result", self.schema, self.key)
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with one batch. Doing so twice must be harmless."""

@@ -12,10 +12,10 @@ from alarmweave.operators.cleaning import clean_alarms, is_low_or_high, on_equip
 from alarmweave.operators.links import both_ways, similar_pairs
 from alarmweave.operators.slots import requested_elements
 from alarmweave.operators.tiling import tiled_join
-from alarmweave.scratch import scratch_path
+from alarmweave.scratch import materialize, scratch_path
 from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sources.tables import read_table, stream_table
-from alarmweave.stores.buckets import BucketSetStore, nearby_buckets
+from alarmweave.stores.buckets import BucketSetStore, bucket_table, nearby_buckets
 from alarmweave.streaming.live import RevisingJob
 
 
@@ -53,6 +53,7 @@ class LowHighMatches(RevisingJob):
     schema = "msg_id bigint, eqp_id string, ne string, prior_msg_id bigint, prior_ne string, gap_seconds int"
     key = ("msg_id",)
     message_schema = "eqp_id string, bucket int, msg_id bigint, ne string, event_ts timestamp_ntz, is_high boolean"
+    message_key = ("eqp_id", "bucket", "is_high", "msg_id")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         cleaning = self.settings.cleaning
@@ -62,10 +63,11 @@ class LowHighMatches(RevisingJob):
 
     def apply(self, batch: DataFrame) -> None:
         batch = self.settled(batch.distinct())
-        messages = self.stored("messages", self.message_schema, ["eqp_id", "bucket", "is_high", "msg_id"])
+        messages = bucket_table(self.spark, f"{self.folder}/messages", self.message_schema, self.message_key)
         messages.upsert(batch)
-        highs = messages.read(matching=nearby_buckets(batch, "eqp_id", 0, 1)).where("is_high")
-        lows = messages.read(matching=nearby_buckets(batch, "eqp_id", 1, 1)).where(~F.col("is_high"))
+        cells = materialize(batch.select("eqp_id", "bucket").distinct())
+        highs = messages.read(matching=nearby_buckets(cells, "eqp_id", 0, 1)).where("is_high")
+        lows = messages.read(matching=nearby_buckets(cells, "eqp_id", 1, 1)).where(~F.col("is_high"))
         self.table.upsert(latest_preceding(highs, lows, self.settings.grid.seconds))
 
 
@@ -107,6 +109,7 @@ class WatchlistHits(RevisingJob):
 
     schema = "request_id bigint, bucket int, time_1 timestamp_ntz, time_2 timestamp_ntz"
     key = ("request_id", "bucket")
+    first_alarm_schema = "ne string, bucket int, event_ts timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str, requests: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
@@ -120,30 +123,23 @@ class WatchlistHits(RevisingJob):
         arrived = self.settled(
             batch.groupBy("ne", "bucket").agg(earliest).join(requested_elements(self.requests), "ne", "left_semi")
         )
-        table = self.stored("first_alarms", "ne string, bucket int, event_ts timestamp_ntz", ["ne", "bucket"])
         touched = arrived.select("ne", "bucket")
-        table.upsert(arrived.union(table.read(touched)).groupBy("ne", "bucket").agg(earliest))
-
-        # Many requests name the same busy element, so each distinct pair is looked up once, in tiles.
-        pairs = both_ways(self.requests.select("ne_1", "ne_2").toDF("ne", "partner"), "ne", "partner").distinct()
-        partner_alarms = table.read(touched.select("bucket")).toDF("partner", "bucket", "partner_ts")
-        together = (
-            tiled_join(table.read(touched), pairs, ["ne"])
-            .join(partner_alarms, ["partner", "bucket"])
-            .select(
-                F.struct("ne", "event_ts").alias("a"),
-                F.struct(F.col("partner").alias("ne"), F.col("partner_ts").alias("event_ts")).alias("b"),
-                "bucket",
-            )
-        )
-        hits = (
-            both_ways(together)
-            .select("a.ne", "b.ne", "bucket", "a.event_ts", "b.event_ts")
-            .toDF("ne_1", "ne_2", "bucket", "time_1", "time_2")
+        firsts = bucket_table(self.spark, f"{self.folder}/first_alarms", self.first_alarm_schema, touched.columns)
+        firsts.upsert(arrived.union(firsts.read(touched)).groupBy("ne", "bucket").agg(earliest))
+
+        # Many requests name the same busy element, so its buckets are matched with them in tiles.
+        watches = both_ways(self.requests.withColumn("first", F.col("ne_1")), "ne_1", "ne_2")
+        own_alarms = firsts.read(touched).toDF("ne_1", "bucket", "own_time")
+        partner_alarms = firsts.read(touched.select("bucket")).toDF("ne_2", "bucket", "partner_time")
+        times = F.array("own_time", "partner_time")
+        times = F.when(F.col("ne_1") == F.col("first"), times).otherwise(F.reverse(times))
+        self.table.upsert(
+            tiled_join(own_alarms, watches, ["ne_1"])
+            .where(bucket_start(F.col("bucket"), self.settings.grid) >= F.col("start_time"))
+            .join(partner_alarms, ["ne_2", "bucket"])
+            .select("request_id", "bucket", times[0].alias("time_1"), times[1].alias("time_2"))
             .distinct()
-            .join(self.requests, ["ne_1", "ne_2"])
         )
-        self.table.upsert(hits.where(bucket_start(F.col("bucket"), self.settings.grid) >= F.col("start_time")))
 
 
 @query

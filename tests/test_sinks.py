@@ -19,7 +19,7 @@ SCHEMA = "owner string, item int, value string"
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["owner", "item"], max_changes=3)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["owner", "item"], fold_after=3)
 
 
 def test_the_newest_row_of_a_key_wins_and_earlier_reads_stay(spark, table):
@@ -47,11 +47,20 @@ def test_a_failed_change_is_never_seen(spark, table):
     assert_rows(table.read(), [("b", 1, "x")])
 
 
-def test_piled_up_changes_are_folded_into_a_snapshot(spark, table):
-    for item in range(5):
+def test_piled_up_changes_are_folded_without_reviving_removed_rows(spark, table):
+    for item in range(13):
         table.upsert(frame(spark, [("a", item, "x"), ("a", item - 2, "x")], SCHEMA), removed=F.col("item") < item)
-    assert len(table.live_versions()) == 2
-    assert_rows(table.read(), [("a", 3, "x"), ("a", 4, "x")])
+    assert [version.level for version in table.versions()] == [2, 1, 0]
+    assert_rows(table.read(), [("a", 11, "x"), ("a", 12, "x")])
+
+
+def test_a_read_opens_only_the_periods_that_it_matches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["item"], periods={"decade": F.floor(F.col("item") / 10)})
+    table.upsert(frame(spark, [("a", item, "x") for item in (-1, 11, 12, 25)], SCHEMA))
+    # Deliberately corrupted for the test: opening this file would fail the read.
+    next(tmp_path.glob("*/decade=2/part-*")).write_text("not Parquet")
+    assert_rows(table.read(frame(spark, [(-1,), (11,)], "item int")), [("a", -1, "x"), ("a", 11, "x")])
+    assert table.read(frame(spark, [], "item int")).isEmpty()
 
 
 def test_only_an_outsized_key_gets_several_files(spark, tmp_path):
