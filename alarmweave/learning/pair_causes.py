@@ -24,7 +24,7 @@ def pair_features() -> dict[str, Column]:
     """Features of two element profiles ``a`` and ``b``; swapping the two changes none of them."""
 
     def shared_at(lag: int) -> Column:
-        return F.size(F.array_intersect(F.transform("a.heads", lambda head: head + lag), "b.heads"))
+        return F.array_size(F.array_intersect(F.transform("a.heads", lambda head: head + lag), "b.heads"))
 
     smaller, larger = F.least("a.n_heads", "b.n_heads") + 1, F.greatest("a.n_heads", "b.n_heads") + 1
     together = shared_at(0)

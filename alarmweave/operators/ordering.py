@@ -19,11 +19,9 @@ def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The first column of ``order`` is a timestamp; each of its days is a slice.
     """
-    sliced = (
-        rows.select(*keys, *order)
-        .distinct()
-        .withColumns({"later": F.struct(*order), "_day": F.col(order[0]).cast("date")})
-    )
+    times = rows.select(*keys, *order).distinct().withColumn("_day", F.col(order[0]).cast("date"))
+    # Both branches below read this one shuffle, so the input is scanned once.
+    sliced = times.repartition(*keys, "_day").withColumn("later", F.struct(*order))
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     within_days = sliced.select(*keys, F.lag("later").over(in_day).alias("earlier"), "later")
     across_days = (

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.operators import graph
-from alarmweave.operators.links import element_links
+from alarmweave.operators.heads import banded, detailed_head_sets
+from alarmweave.operators.links import element_links, ends, similar_pairs
 from alarmweave.plans.evidence import lead_and_lag
 from alarmweave.scratch import materialize
+from alarmweave.settings import DEFAULTS, LinkRule
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
 
@@ -32,6 +34,29 @@ def association_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return fault_domains(_stored_links(spark, data_dir))
 
 
+def domain_episodes(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
+    """The buckets in which more than half of a fault domain's members start alarming, and who was first."""
+    sets = materialize(banded(detailed_head_sets(alarms, time=F.min("event_ts")), rule))
+    domains = fault_domains(materialize(similar_pairs(sets, rule).select(*ends("ne"))))
+    return (
+        domains.join(sets, "ne")
+        .select("component", "n_members", "ne", F.inline("starts"))
+        .groupBy("component", "bucket", "n_members")
+        .agg(
+            F.count("*").alias("n_starting"),
+            F.min("time").alias("first_time"),
+            F.min_by("ne", F.struct("time", "ne")).alias("first_ne"),
+        )
+        .where(2 * F.col("n_starting") > F.col("n_members"))
+    )
+
+
+@query
+def fault_domain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a fault domain strikes as a whole: one ticket in place of its members' separate alarms."""
+    return domain_episodes(read_clean_alarms(spark, data_dir))
+
+
 def cohesion(links: DataFrame) -> DataFrame:
     """Each linked element's ``n_partners``, ``n_triangles`` and ``core_number``."""
     with_triangles = graph.degrees(links).join(graph.triangle_counts(links), "ne", "left").fillna(0)

@@ -2,18 +2,29 @@
 
 from alarmweave.shared_sql import COMMON_HEADS, LINKS
 
-ASSOCIATION_COMPONENTS = f"""
-    with recursive {LINKS},
+_MEMBERS = """
     reach as (
         select ne, ne as other from edges
         union
         select reach.ne, partner from reach join edges on edges.ne = other
     ),
-    members as (select ne, min(other) as component, count(*) as n_members from reach group by ne),
+    members as (select ne, min(other) as component, count(*) as n_members from reach group by ne)"""
+
+ASSOCIATION_COMPONENTS = f"""
+    with recursive {LINKS}, {_MEMBERS},
     sizes as (select component, count(*) as n_links from links join members on ne = ne_a group by component)
     select ne, component, n_members, n_links from members join sizes using (component)
 """
 
+FAULT_DOMAIN_EPISODES = f"""
+    with recursive {COMMON_HEADS}, {_MEMBERS}
+    select component, bucket, n_members, count(*) as n_starting, min(first_time) as first_time,
+        first(ne order by first_time, ne) as first_ne
+    from members join starts using (ne)
+    group by all
+    having n_starting > n_members / 2
+"""
+
 ASSOCIATION_BACKBONE = f"""
     with recursive {LINKS},
     ranked as (select *, row_number() over (order by coef desc, ne_a, ne_b) as place from links),

@@ -59,9 +59,10 @@ def element_rehoming_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return equipment_stays(read_clean_alarms(spark, data_dir))
 
 
-def classify_by_topology(links: DataFrame, elements: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Add to each link the closest ``relation`` that the inventory records between its ends."""
-    homes = elements.select("ne", "eqp_id").join(equipment, "eqp_id").select("ne", F.struct("eqp_id", "uplink_id", "site"))
+def place_in_topology(links: DataFrame, elements: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Add to each link its ends' equipment and the closest ``relation`` that the inventory records between them."""
+    listed = elements.select("ne", "eqp_id").join(equipment, "eqp_id")
+    homes = listed.select("ne", F.struct("eqp_id", "uplink_id", "site"))
     a, b = F.col("a"), F.col("b")
     relation = (
         F.when(a.isNull() | b.isNull(), "unknown")
@@ -71,19 +72,38 @@ def classify_by_topology(links: DataFrame, elements: DataFrame, equipment: DataF
         .otherwise("unrelated")
     )
     placed = links.join(homes.toDF("ne_a", "a"), "ne_a", "left").join(homes.toDF("ne_b", "b"), "ne_b", "left")
-    return placed.select(*links.columns, relation.alias("relation"))
+    return placed.select(*links.columns, a.eqp_id.alias("eqp_a"), b.eqp_id.alias("eqp_b"), relation.alias("relation"))
 
 
-@query
-def pair_topology_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links between known neighbours, told apart from dependencies that nobody recorded."""
-    return classify_by_topology(
+def _placed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return place_in_topology(
         element_links(read_clean_alarms(spark, data_dir)),
         read_table(spark, data_dir, "network_elements"),
         read_table(spark, data_dir, "equipment"),
     )
 
 
+@query
+def pair_topology_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between known neighbours, told apart from dependencies that nobody recorded."""
+    return _placed_links(spark, data_dir).drop("eqp_a", "eqp_b")
+
+
+def missing_relations(placed_links: DataFrame) -> DataFrame:
+    """The pairs of equipment that links join although the inventory does not, with those links' weight."""
+    return (
+        placed_links.where(F.col("relation") == "unrelated")
+        .groupBy(F.least("eqp_a", "eqp_b").alias("eqp_a"), F.greatest("eqp_a", "eqp_b").alias("eqp_b"))
+        .agg(F.count("*").alias("n_links"), F.avg("coef").alias("mean_coef"), F.max("coef").alias("max_coef"))
+    )
+
+
+@query
+def unrecorded_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of equipment that fail together without a recorded relation: a work list for the inventory."""
+    return missing_relations(_placed_links(spark, data_dir))
+
+
 def nearest_common_upstream(links: DataFrame, elements: DataFrame, equipment: DataFrame) -> DataFrame:
     """For each link, the equipment on both ends' uplink paths with the fewest hops in total.
 

@@ -36,18 +36,28 @@ ELEMENT_REHOMING_HISTORY = f"""
     group by ne, stay_no, eqp_id
 """
 
-PAIR_TOPOLOGY_CHECK = f"""
-    with {LINKS},
-    homes as (select ne, equipment.* from network_elements join equipment using (eqp_id))
-    select ne_a, ne_b, coef,
-        case
-            when a.ne is null or b.ne is null then 'unknown'
-            when a.eqp_id = b.eqp_id then 'same_equipment'
-            when a.uplink_id = b.eqp_id or b.uplink_id = a.eqp_id then 'uplink'
-            when a.site = b.site then 'same_site'
-            else 'unrelated'
-        end as relation
-    from links left join homes a on a.ne = ne_a left join homes b on b.ne = ne_b
+_PLACED = f"""{LINKS},
+    homes as (select ne, equipment.* from network_elements join equipment using (eqp_id)),
+    placed as (
+        select ne_a, ne_b, coef, least(a.eqp_id, b.eqp_id) as eqp_a, greatest(a.eqp_id, b.eqp_id) as eqp_b,
+            case
+                when a.ne is null or b.ne is null then 'unknown'
+                when a.eqp_id = b.eqp_id then 'same_equipment'
+                when a.uplink_id = b.eqp_id or b.uplink_id = a.eqp_id then 'uplink'
+                when a.site = b.site then 'same_site'
+                else 'unrelated'
+            end as relation
+        from links left join homes a on a.ne = ne_a left join homes b on b.ne = ne_b
+    )"""
+
+PAIR_TOPOLOGY_CHECK = f"with {_PLACED} select ne_a, ne_b, coef, relation from placed"
+
+UNRECORDED_DEPENDENCIES = f"""
+    with {_PLACED}
+    select eqp_a, eqp_b, count(*) as n_links, avg(coef) as mean_coef, max(coef) as max_coef
+    from placed
+    where relation = 'unrelated'
+    group by all
 """
 
 PAIR_COMMON_UPSTREAM = f"""

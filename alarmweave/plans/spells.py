@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.times import parse_time
+from alarmweave.functions.sets import jaccard
+from alarmweave.functions.times import parse_time, seconds_between
 from alarmweave.operators.cleaning import on_equipment
+from alarmweave.operators.coverage import most_shared_seconds, with_coverage
 from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.intervals import duration, merge_intervals, overlaps
 from alarmweave.scratch import materialize
@@ -15,37 +17,29 @@ from alarmweave.settings import DEFAULTS, LinkRule
 from alarmweave.sources.tables import read_clean_alarms
 
 
-def alarm_spells(alarms: DataFrame) -> DataFrame:
-    """The disjoint intervals during which each (``eqp_id``, ``ne``) has a raised and later cleared alarm."""
-    intervals = with_settled_columns(on_equipment(alarms), ends_at=parse_time(F.col("clear_time")))
-    return merge_intervals(intervals.withColumnRenamed("event_ts", "starts_at"), ["eqp_id", "ne"])
+def alarm_spells(alarms: DataFrame, keys: list[str]) -> DataFrame:
+    """The disjoint intervals during which each member has an alarm that was raised and later cleared."""
+    intervals = with_settled_columns(alarms, ends_at=parse_time(F.col("clear_time")))
+    return merge_intervals(intervals.withColumnRenamed("event_ts", "starts_at"), keys)
 
 
 def active_time_links(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """Elements of one equipment whose shared time in alarm exceeds ``threshold`` of their joint time.
 
-    Only elements with at least ``min_heads`` spells take part. Spells are matched by time, so two
-    elements that are never in alarm together are never compared.
+    Only elements with at least ``min_heads`` spells take part. Spells are matched by time, and on a hub most
+    matches are chance. Those are dismissed inside the join by a bound on all that the two elements could share.
     """
     by_member = Window.partitionBy("eqp_id", "ne")
-    spells = materialize(
-        alarm_spells(alarms)
-        .withColumns({"n_spells": F.count("*").over(by_member), "total": F.sum(duration()).over(by_member)})
-        .where(F.col("n_spells") >= rule.min_heads)
-        .drop("n_spells")
-    )
-    could_link = F.least("a.total", "b.total") / F.greatest("a.total", "b.total") > rule.threshold
+    spells = alarm_spells(on_equipment(alarms), ["eqp_id", "ne"]).withColumn("n_spells", F.count("*").over(by_member))
+    spells = materialize(with_coverage(spells.where(F.col("n_spells") >= rule.min_heads).drop("n_spells"), by_member))
+    total_a, total_b = F.col("a.total"), F.col("b.total")
     return (
         overlaps(spells, "eqp_id", "ne")
-        .where(could_link)
-        .groupBy(
-            "a.eqp_id",
-            F.least("a.ne", "b.ne").alias("ne_a"),
-            F.greatest("a.ne", "b.ne").alias("ne_b"),
-        )
+        .where(jaccard(most_shared_seconds(), total_a, total_b) > rule.threshold)
+        .groupBy("a.eqp_id", F.least("a.ne", "b.ne").alias("ne_a"), F.greatest("a.ne", "b.ne").alias("ne_b"))
         .agg(
             F.sum("seconds").alias("both_seconds"),
-            (F.max(F.col("a.total") + F.col("b.total")) - F.sum("seconds")).alias("either_seconds"),
+            (F.max(total_a + total_b) - F.sum("seconds")).alias("either_seconds"),
         )
         .withColumn("coef", F.col("both_seconds") / F.col("either_seconds"))
         .where(F.col("coef") > rule.threshold)
@@ -56,3 +50,26 @@ def active_time_links(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> Data
 def active_time_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements of one equipment linked by how long they are in alarm at the same time."""
     return active_time_links(read_clean_alarms(spark, data_dir))
+
+
+def time_in_alarm(alarms: DataFrame) -> DataFrame:
+    """Per element, its spells, their total and typical length, and the mean quiet time between them."""
+    total = F.sum(duration())
+    quiet = seconds_between(F.min("starts_at"), F.max("ends_at")) - total
+    return (
+        alarm_spells(alarms, ["ne"])
+        .groupBy("ne")
+        .agg(
+            F.count("*").alias("n_spells"),
+            total.alias("alarm_seconds"),
+            F.avg(duration()).alias("mean_spell_seconds"),
+            F.max(duration()).alias("longest_spell_seconds"),
+            F.try_divide(quiet, F.count("*") - 1).alias("mean_quiet_seconds"),
+        )
+    )
+
+
+@query
+def element_time_in_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each element is in alarm and how soon it relapses, overlapping alarms counted once."""
+    return time_in_alarm(read_clean_alarms(spark, data_dir))

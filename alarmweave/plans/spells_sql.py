@@ -2,30 +2,33 @@
 
 from alarmweave.shared_sql import KEPT, parsed
 
-_SPELLS = f"""{KEPT},
-    cleared as (select eqp_id, ne, event_ts, {parsed("clear_time")} as clear_ts from kept where eqp_id <> ''),
+
+def _spells(keys: str) -> str:
+    """Defines ``spells`` (keys, first_second, last_second) by counting the open alarms at every moment."""
+    return f"""{KEPT},
     steps as (
-        select eqp_id, ne, unnest([event_ts, clear_ts]) as moment, unnest([1, -1]) as step
-        from cleared
+        select {keys}, unnest([event_ts, clear_ts]) as moment, unnest([1, -1]) as step
+        from (select *, {parsed("clear_time")} as clear_ts from kept)
         where clear_ts > event_ts
     ),
     levels as (
-        select eqp_id, ne, moment, sum(sum(step)) over (partition by eqp_id, ne order by moment) as n_open
+        select {keys}, moment, sum(sum(step)) over (partition by {keys} order by moment) as n_open
         from steps
-        group by eqp_id, ne, moment
+        group by {keys}, moment
     ),
-    numbered as (select *, count_if(n_open = 0) over (partition by eqp_id, ne order by moment desc) as spell from levels),
     spells as (
-        select eqp_id, ne, epoch(min(moment))::bigint as first_second, epoch(max(moment))::bigint as last_second
-        from numbered
-        group by eqp_id, ne, spell
+        select {keys}, epoch(min(moment))::bigint as first_second, epoch(max(moment))::bigint as last_second
+        from (select *, count_if(n_open = 0) over (partition by {keys} order by moment desc) as spell from levels)
+        group by {keys}, spell
     )"""
 
+
 ACTIVE_TIME_ASSOCIATION = f"""
-    with {_SPELLS},
+    with {_spells("eqp_id, ne")},
     members as (
         select *, sum(last_second - first_second) over (partition by eqp_id, ne) as total
         from spells
+        where eqp_id <> ''
         qualify count(*) over (partition by eqp_id, ne) > 10
     )
     select x.eqp_id, x.ne as ne_a, y.ne as ne_b,
@@ -37,3 +40,16 @@ ACTIVE_TIME_ASSOCIATION = f"""
     group by x.eqp_id, x.ne, y.ne
     having coef > 0.4
 """
+
+ELEMENT_TIME_IN_ALARM = f"""
+    with {_spells("ne")},
+    measured as (
+        select ne, last_second - first_second as seconds,
+            first_second - lag(last_second) over (partition by ne order by first_second) as quiet_seconds
+        from spells
+    )
+    select ne, count(*) as n_spells, sum(seconds)::bigint as alarm_seconds, avg(seconds) as mean_spell_seconds,
+        max(seconds) as longest_spell_seconds, avg(quiet_seconds) as mean_quiet_seconds
+    from measured
+    group by ne
+"""

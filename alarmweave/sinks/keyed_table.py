@@ -109,9 +109,7 @@ class KeyedTable:
 
     def _write(self, changes: DataFrame, level: int) -> None:
         version = Version(max((older.number for older in self.versions()), default=0) + 1, level, uuid4().hex)
-        if self.periods:
-            changes = changes.withColumns(dict(self.periods)).hint("rebalance", *self.periods)
-        counted, observation = observed(changes, n=F.count("*"))
+        counted, observation = observed(changes.withColumns(dict(self.periods)), n=F.count("*"))
         counted.write.partitionBy(*self.periods).parquet(self._folder(version))
         if observation.get["n"]:
             files.touch(self.spark, f"{self.path}/_finished/{version}")

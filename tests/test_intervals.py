@@ -4,9 +4,12 @@ from datetime import datetime
 from itertools import combinations
 from random import Random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from alarmweave.operators.coverage import most_shared_seconds, with_coverage
 from alarmweave.operators.intervals import merge_intervals, outside_intervals, overlaps
+from alarmweave.scratch import materialize
 from tests.builders import at, frame
 from tests.comparing import assert_rows
 
@@ -44,3 +47,21 @@ def test_overlaps_of_very_different_lengths_match_brute_force(spark):
     ]
     found = overlaps(frame(spark, rows, f"{INTERVALS}, member int"), "key", "member")
     assert_rows(found.select(F.least("a.member", "b.member"), F.greatest("a.member", "b.member"), "seconds"), expected)
+
+
+def test_the_coverage_bound_is_safe_and_dismisses_most_strangers(spark):
+    random, minutes = Random(4), {}
+    for member in range(40):
+        lengths = [6000, 20] if member < 3 else random.choices([1, 4, 9, 15, 30], k=25)
+        starts = random.sample(range(-5000, 15000), len(lengths))
+        minutes[str(member)] = {start + step for start, length in zip(starts, lengths) for step in range(length)}
+    minutes["twin"] = minutes["5"]
+    rows = [(member, at(0, 60 * minute), at(0, 60 * minute + 60)) for member, own in minutes.items() for minute in own]
+    spells = merge_intervals(frame(spark, rows, INTERVALS), ["key"])
+    outlines = materialize(with_coverage(spells, Window.partitionBy("key")).drop("starts_at", "ends_at").distinct())
+    pairs = outlines.alias("a").join(outlines.alias("b"), F.col("a.key") < F.col("b.key"))
+
+    bounds = pairs.select("a.key", "b.key", most_shared_seconds()).collect()
+    assert all(bound >= 60 * len(minutes[a] & minutes[b]) for a, b, bound in bounds)
+    plausible = [bound / (60 * (len(minutes[a]) + len(minutes[b])) - bound) > 0.4 for a, b, bound in bounds]
+    assert 0 < sum(plausible) < 0.05 * len(bounds)
