@@ -16,7 +16,7 @@ from alarmweave.jobs.equipment_association import EquipmentAssociation
 from alarmweave.jobs.low_high_association import LowHighAssociation
 from alarmweave.jobs.ne_association import NeAssociation
 from alarmweave.jobs.pair_timeline import PairTimeline
-from alarmweave.jobs.slot_codes import SlotCodes
+from alarmweave.jobs.slot_codes import BucketCodes, SlotCodes
 from alarmweave.operators.validation import MalformedExportError
 from alarmweave.session import build_session
 from alarmweave.settings import DEFAULTS, BucketGrid, LinkRule, Settings
@@ -31,6 +31,7 @@ EXPORT_JOBS = {
     "equipment-association": EquipmentAssociation,
     "low-high-association": LowHighAssociation,
     "slot-codes": SlotCodes,
+    "bucket-codes": BucketCodes,
     "pair-timeline": PairTimeline,
 }
 
@@ -70,7 +71,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=_summary(job_type))
         if job_type is PairTimeline:
             command.add_argument("requests", help="Parquet table of request_id, ne_1, ne_2 and start_time")
-        if job_type is SlotCodes:
+        if issubclass(job_type, SlotCodes):
             command.add_argument("--element", help="report on this element only, such as 12_706")
         _add_job_arguments(command)
         command.set_defaults(action=_run_job, job_type=job_type)
@@ -117,7 +118,7 @@ def _add_setting_arguments(command: ArgumentParser) -> None:
         ("--threshold", float, rule.threshold, "the Jaccard coefficient must exceed this"),
     ):
         group.add_argument(flag, type=kind, default=default, help=f"{meaning} (default: {default})")
-    group.add_argument("--day-of-year", action="store_true", help="number buckets by day of the year, ignoring the year")
+    group.add_argument("--day-of-year", action="store_true", help="number buckets by day of year, ignoring the year")
 
 
 def _settings(args: Namespace) -> Settings:

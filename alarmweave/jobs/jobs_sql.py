@@ -34,7 +34,7 @@ LOW_HIGH_ASSOCIATION_JOB = f"""
     ),
     {head_sets(keys="eqp, ne, object_class")},
     {scored(f"x.eqp = y.eqp and x.ne < y.ne and {COMPARABLE}")},
-    classes as (select x.eqp as eqp, x.object_class as class from scored union select y.eqp, y.object_class from scored),
+    classes as (select distinct x.eqp as eqp, unnest([x.object_class, y.object_class]) as class from scored),
     labels as (select eqp, eqp || '+' || string_agg(class, '+' order by class) as label from classes group by eqp)
     select eqp, label, x.ne as ne_a, y.ne as ne_b, coef from scored join labels on eqp = x.eqp
 """

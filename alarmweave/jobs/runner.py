@@ -140,15 +140,15 @@ def _tallies(job: ExportJob) -> dict[str, Column]:
 
 
 def _view_for(job: ExportJob, table: DataFrame, counts: dict[str, int]) -> StagedRecords:
-    reason, prefix = F.col(job.name), f"{job.name}_"
+    judged = table.withColumnsRenamed({job.name: "reason", "record": "record_text"})
     event_ts = parse_leading_time(F.col("event_time"))
     return StagedRecords(
-        kept=table.where(reason.isNull()).select(
+        kept=judged.where(F.col("reason").isNull()).select(
             *job.intake.fields,
             element_key().alias("ne"),
             event_ts.alias("event_ts"),
             bucket_of(event_ts, job.settings.grid).alias("bucket"),
         ),
-        malformed=table.where(reason.isin(*MALFORMED)).select(reason.alias("reason"), F.col("record").alias("record_text")),
-        counts={name.removeprefix(prefix): n for name, n in counts.items() if name.startswith(prefix)},
+        malformed=judged.where(F.col("reason").isin(*MALFORMED)).select("reason", "record_text"),
+        counts={stage: counts[f"{job.name}_{stage}"] for stage in _tallies(job)},
     )

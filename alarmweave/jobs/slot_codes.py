@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from alarmweave.catalog import query
 from alarmweave.functions.keys import element_key
 from alarmweave.jobs.runner import ExportJob, JobResult
-from alarmweave.operators.slots import slot_codes
+from alarmweave.operators.slots import code_series, slot_codes
 from alarmweave.operators.validation import Intake, TimeRule
 
 
 @dataclass(frozen=True, kw_only=True)
 class SlotCodes(ExportJob):
-    """Give the code string of every time slot, for all elements or just ``element``.
+    """Give the code string of every ten-second slot, for all elements or just ``element``.
 
     This is a view of the raw data, so no id, class or time is cleaned out.
     """
@@ -33,6 +33,16 @@ class SlotCodes(ExportJob):
         return JobResult(slot_codes(records), {})
 
 
+class BucketCodes(SlotCodes):
+    """Give the code series in slots as wide as a bucket, which takes a valid time in every record."""
+
+    name = "ne_bucket_codes"
+    intake = Intake(("standard_alarm_id",), TimeRule.EXACT, cleaned=False)
+
+    def compute(self, records: DataFrame) -> JobResult:
+        return JobResult(code_series(records, self.settings.grid), {})
+
+
 @query
 def ne_slot_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element's series of code strings in the archived exports."""

@@ -5,9 +5,10 @@ each code that began there, or on the uplink, within the last bucket width. Expe
 every onset among these explanations, so they compete. Two effects of one cause often follow each other, but the
 cause explains them better and takes the credit.
 
-Causes that raise no alarm of their own are absorbed by two backgrounds. Both scale with how often the equipment
-raises the code at all, which discounts chatter. One follows the activity of the whole network and the other
-that of the same code elsewhere, which discounts storms.
+Causes that raise no alarm of their own are discounted in two ways. Two backgrounds, both scaled by how often the
+equipment raises the code at all, absorb chatter and storms: one follows the activity of the whole network and
+the other that of the same code elsewhere. And a hidden local fault raises its codes in no particular order, so
+an edge is reported only if the cause comes before the effect significantly more often than after it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ EDGE = ["cause_code", "effect_code", "scope"]
 # An edge is reported if it is credited with this many onsets, and this share of those it preceded.
 MIN_TRIGGERED = 5
 MIN_CREDITED_SHARE = 1 / 3
+# Standard deviations by which "before" must outnumber "after" in a sign test.
+MIN_ORDER_DEVIATIONS = 3
 
 
 def causal_edges(
@@ -37,17 +40,31 @@ def causal_edges(
 ) -> DataFrame:
     """Edges from ``cause_code`` to ``effect_code`` with their ``scope``: ``same_equipment`` or ``uplink``.
 
-    ``n_preceded`` counts the effect's onsets that the cause came just before and ``n_triggered`` those credited
-    to it. ``strength`` is the onsets triggered per onset of the cause and exposed equipment.
+    Of the effect's onsets, ``n_preceded`` had the cause just before them, ``n_followed`` had it just after, and
+    ``n_triggered`` are credited to it. ``strength`` is the onsets triggered per onset of the cause and exposed
+    equipment.
     """
     first_second = time_cell(F.min("event_ts"), 1).alias("second")
     onsets, n_onsets = materialize_counted(
         coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(first_second)
     )
     uplinks = equipment.where(F.col("uplink_id") != F.col("eqp_id")).select("eqp_id", "uplink_id")
-    explanations = materialize(_explanations(_in_context(onsets, n_onsets, uplinks), grid))
-    exposures = materialize(_exposures(onsets, uplinks))
+    surroundings = materialize(_surroundings(onsets, n_onsets, uplinks, grid))
+    edges = _fit_edges(materialize(_explanations(surroundings)), materialize(_exposures(onsets, uplinks)), passes)
 
+    reversed_order = surroundings.select("effect_code", F.inline("after")).groupBy(*EDGE).count()
+    before, after = F.col("n_preceded"), F.col("n_followed")
+    return (
+        edges.where(~F.col("scope").isin(*BACKGROUNDS))
+        .where(F.col("n_triggered") >= F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * before))
+        .join(reversed_order, EDGE, "left")
+        .select(*EDGE, "strength", "n_triggered", before, F.zeroifnull("count").alias("n_followed"))
+        .where(before - after >= MIN_ORDER_DEVIATIONS * F.sqrt(before + after))
+    )
+
+
+def _fit_edges(explanations: DataFrame, exposures: DataFrame, passes: int) -> DataFrame:
+    """Alternate between dividing the onsets by the strengths and setting the strengths from that division."""
     weighted = explanations.withColumn("strength", F.lit(1.0))
     claim = F.col("strength") * F.col("scale")
     for _ in range(passes):
@@ -59,21 +76,18 @@ def causal_edges(
             .withColumn("strength", F.col("n_triggered") / F.col("exposure"))
         )
         weighted = explanations.join(edges.select(*EDGE, "strength"), EDGE)
-
-    enough = F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * F.col("n_preceded"))
-    found = edges.where(~F.col("scope").isin(*BACKGROUNDS) & (F.col("n_triggered") >= enough))
-    return found.select(*EDGE, "strength", "n_triggered", "n_preceded")
+    return edges
 
 
-def _in_context(onsets: DataFrame, n_onsets: int, uplinks: DataFrame) -> DataFrame:
-    """Add to each onset the recent onsets ``here`` and ``above``, and what the backgrounds are made of.
+def _surroundings(onsets: DataFrame, n_onsets: int, uplinks: DataFrame, grid: BucketGrid) -> DataFrame:
+    """For each onset, its ``effect_code``, the codes just ``before`` and ``after`` it, and its background rates.
 
-    The lists of recent onsets hold each code at most twice.
+    The list of onsets near a bucket holds each code at most three times. Rates are rounded to powers of two.
     """
-    recent = (
-        onsets.withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + 1)))
+    near = (
+        onsets.withColumn("bucket", F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)))
         .groupBy("eqp_id", "bucket")
-        .agg(F.collect_list(F.struct("code", "second")).alias("here"))
+        .agg(F.collect_list(F.struct("code", "second")).alias(SAME_EQUIPMENT))
         .hint("merge")
     )
     network_share = F.sum("count").over(Window.partitionBy("bucket")) / n_onsets
@@ -81,39 +95,46 @@ def _in_context(onsets: DataFrame, n_onsets: int, uplinks: DataFrame) -> DataFra
     activity = onsets.groupBy("bucket", "code").count().select("bucket", "code", network_share, share_elsewhere)
     habits = onsets.groupBy("eqp_id", "code").agg(F.count("*").alias("n_of_code")).join(uplinks, "eqp_id", "left")
     return (
-        onsets.join(activity.toDF("bucket", "code", *BACKGROUNDS), ["bucket", "code"])
+        onsets.join(materialize(activity.toDF("bucket", "code", *BACKGROUNDS)), ["bucket", "code"])
         .join(habits, ["eqp_id", "code"])
-        .join(recent, ["eqp_id", "bucket"])
-        .join(recent.toDF("uplink_id", "bucket", "above"), ["uplink_id", "bucket"], "left")
+        .join(near, ["eqp_id", "bucket"])
+        .join(near.toDF("uplink_id", "bucket", UPLINK), ["uplink_id", "bucket"], "left")
+        .select(
+            F.col("code").alias("effect_code"),
+            _codes_between(-grid.seconds, -1).alias("before"),
+            _codes_between(1, grid.seconds).alias("after"),
+            *(F.pow(2, F.round(F.log2(F.col("n_of_code") * F.col(name)))).alias(name) for name in BACKGROUNDS),
+        )
     )
 
 
-def _explanations(onsets: DataFrame, grid: BucketGrid) -> DataFrame:
-    """One row per ``situation`` and edge that could explain it, the backgrounds included.
+def _codes_between(first_offset: int, last_offset: int) -> Column:
+    """The distinct (``cause_code``, ``scope``) with an onset so many seconds from this one."""
 
-    Onsets with the same code, the same forerunners and about the same backgrounds are one situation that occurs
-    ``n`` times, so the passes run over far fewer rows than there are alarms.
-    """
+    def in_scope(scope: str) -> Column:
+        timely = F.filter(scope, lambda other: (other.second - F.col("second")).between(first_offset, last_offset))
+        named = F.transform(timely, lambda other: F.struct(other.code.alias("cause_code"), F.lit(scope).alias("scope")))
+        return F.coalesce(named, F.array())
 
-    def cause(code: Column, scope: str, scale: Column) -> Column:
-        return F.struct(code.alias("cause_code"), F.lit(scope).alias("scope"), scale.alias("scale"))
+    return F.sort_array(F.array_union(in_scope(SAME_EQUIPMENT), in_scope(UPLINK)))
 
-    def background(name: str) -> Column:
-        rounded_rate = F.zeroifnull(F.pow(2, F.round(F.log2(F.col("n_of_code") * F.col(name)))))
-        return cause(F.col("code"), name, rounded_rate)
 
-    def forerunners(recent: str, scope: str) -> Column:
-        earlier = F.filter(recent, lambda other: (F.col("second") - other.second).between(1, grid.seconds))
-        codes = F.sort_array(F.array_distinct(earlier["code"]))
-        return F.coalesce(F.transform(codes, lambda code: cause(code, scope, F.lit(1.0))), F.array())
+def _explanations(surroundings: DataFrame) -> DataFrame:
+    """One row per ``situation`` and edge that could explain it, with the ``scale`` of that edge's claim.
 
-    backgrounds = F.array(*map(background, BACKGROUNDS))
-    causes = F.concat(backgrounds, forerunners("here", SAME_EQUIPMENT), forerunners("above", UPLINK))
+    Onsets with the same code, forerunners and backgrounds are one situation that occurs ``n`` times, so the
+    passes run over far fewer rows than there are alarms.
+    """
+    backgrounds = (
+        F.struct(F.col("effect_code").alias("cause_code"), F.lit(name).alias("scope"), F.col(name).alias("scale"))
+        for name in BACKGROUNDS
+    )
+    forerunners = F.transform("before", lambda cause: cause.withField("scale", F.lit(1.0)))
     return (
-        onsets.groupBy(F.col("code").alias("effect_code"), causes.alias("causes"))
+        surroundings.groupBy("effect_code", "before", *BACKGROUNDS)
         .agg(F.count("*").alias("n"))
         .withColumn("situation", F.monotonically_increasing_id())
-        .select("situation", "effect_code", "n", F.inline_outer("causes"))
+        .select("situation", "effect_code", "n", F.inline(F.concat(F.array(*backgrounds), forerunners)))
         .where(F.col("scale") > 0)
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.functions.sets import array_sum
+from alarmweave.operators.frames import no_rows
 from alarmweave.plans.codes import run_sequences
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured
 from alarmweave.sources.tables import read_clean_alarms
@@ -43,7 +44,7 @@ def embed_codes(alarms: DataFrame, dimensions: int = 32) -> DataFrame:
     counts, measures = materialize_measured(context_counts(alarms), total=F.sum("n"))
     contexts, n_codes = materialize_counted(counts.groupBy("context").agg(F.sum("n").alias("n_context")))
     if not n_codes:
-        return alarms.sparkSession.createDataFrame([], SCHEMA)
+        return no_rows(alarms.sparkSession, SCHEMA)
 
     width = min(n_codes, CONTEXT_COLUMNS)
     column = F.row_number().over(Window.orderBy(F.desc("n_context"), "context")) % width

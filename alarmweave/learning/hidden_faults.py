@@ -34,7 +34,8 @@ MIN_ANSWERED_SHARE = 0.3
 def fault_weights(alarms: DataFrame, passes: int = 6, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """Each ``ne`` and ``fault`` with the heads it explains, ``n_explained``, and their share, ``weight``.
 
-    A fault is named after an element of its community. What an element's weights lack to 1 is background.
+    A fault is named after an element of its community, and is listed for the elements of which it explains at
+    least one whole head. What an element's weights lack to 1 is background.
     """
     sets, measures = materialize_measured(head_sets(alarms, ["ne"]), n_heads=F.sum("n_heads"))
     bucket_shares = (
@@ -47,7 +48,8 @@ def fault_weights(alarms: DataFrame, passes: int = 6, rule: LinkRule = DEFAULTS.
     for _ in range(passes):
         cells = materialize(_reassign_credit(cells))
     explained = cells.groupBy("ne", "fault", "n_heads").agg(F.sum("credit").alias("n_explained"))
-    return explained.select("ne", "fault", (F.col("n_explained") / F.col("n_heads")).alias("weight"), "n_explained")
+    weight = (F.col("n_explained") / F.col("n_heads")).alias("weight")
+    return explained.where(F.col("n_explained") >= 1).select("ne", "fault", weight, "n_explained")
 
 
 def _suggested_faults(sets: DataFrame, rule: LinkRule) -> DataFrame:
@@ -81,7 +83,7 @@ def _reassign_credit(cells: DataFrame) -> DataFrame:
     activity = (
         cells.groupBy("fault", "bucket")
         .agg(F.sum("credit").alias("credited"))
-        .select("fault", "bucket", (F.col("credited") / F.sum("credited").over(Window.partitionBy("fault"))).alias("activity"))
+        .withColumn("activity", F.col("credited") / F.sum("credited").over(Window.partitionBy("fault")))
     )
     by_element = Window.partitionBy("ne")
     return (

@@ -99,6 +99,7 @@ def _words(name: str) -> Column:
 @query
 def missing_code_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted code for the alarms that lack one, so that code series have no holes."""
-    predictions, accuracy = predict_codes(read_table(spark, data_dir, "alarms"), read_table(spark, data_dir, "alarm_codes"))
+    messages, code_list = read_table(spark, data_dir, "alarms"), read_table(spark, data_dir, "alarm_codes")
+    predictions, accuracy = predict_codes(messages, code_list)
     log.info("code prediction: accuracy on held-out messages is %s", accuracy)
     return predictions

@@ -25,13 +25,15 @@ COVERED_SHARE = 0.2
 
 def predict_day(alarms: DataFrame, day: date) -> DataFrame:
     """Each element seen before ``day``, with its ``n_active_days`` and the ``risk`` that it alarms then."""
+    alarmed_hours = F.bit_or(F.expr("shiftleft(1, hour(event_ts))"))
     daily = materialize(
         alarms.withColumn("age", F.date_diff(F.lit(day), F.col("event_ts").cast("date")))
         .where(F.col("age") > 0)
         .groupBy("ne", "age")
-        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(event_ts))"))).alias("n_hours"), F.max(F.hour("event_ts")).alias("last_hour"))
+        .agg(F.bit_count(alarmed_hours).alias("n_hours"), F.max(F.hour("event_ts")).alias("last_hour"))
     )
     features = _features(_covered_ages(daily))
+    # One view of each element per target day: ``day`` itself at age 0, and the days to learn from before it.
     views = materialize(
         daily.repartition("ne")
         .withColumn("target_age", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_DAYS))))

@@ -30,19 +30,17 @@ def hourly_profiles(alarms: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return busy_enough.withColumn("hours", hours).select("ne", "n_heads", shares.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, max_passes: int = 100) -> DataFrame:
     """K-means over the profiles: each element's ``cluster_no`` and its ``distance`` from that cluster's mean.
 
     It starts from each element's busiest quarter of the day rather than at random. The result is thus
     repeatable, at least as tight as that grouping, and numbered night, morning, afternoon, evening.
-    Each pass is one aggregation that brings a few sums of profiles to the coordinating process.
+    Each pass is one aggregation, of which only the four mean profiles are collected.
     """
     profiles = materialize(profiles)
-    span = HOURS // CLUSTERS
-    quarters = {number: -F.round(array_sum(F.slice("profile", number * span + 1, span)), 9) for number in range(CLUSTERS)}
-    cluster = _smallest(quarters)
+    cluster = _busiest_quarter()
     means, _ = _regroup(profiles, cluster, cluster)
-    while means:
+    for _ in range(max_passes if means else 0):
         nearest = _smallest(_distances(means))
         next_means, moved_share = _regroup(profiles, cluster, nearest)
         if moved_share <= SETTLED_SHARE:
@@ -54,6 +52,12 @@ def cluster_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("cluster_no", cluster).select("ne", "n_heads", "cluster_no", distance)
 
 
+def _busiest_quarter() -> Column:
+    span = HOURS // CLUSTERS
+    shares = (array_sum(F.slice("profile", number * span + 1, span)) for number in range(CLUSTERS))
+    return _smallest({number: -F.round(share, 9) for number, share in enumerate(shares)})
+
+
 def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[dict[int, list[float]], float]:
     """The mean profile of each ``new`` cluster, and the share of elements for which that is not the ``old``."""
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})")
@@ -78,7 +82,8 @@ def _distances(means: dict[int, list[float]]) -> dict[int, Column]:
 
 def _smallest(costs: dict[int, Column]) -> Column:
     """The key with the lowest cost, ties to the lowest key."""
-    return F.array_min(F.array(*(F.struct(cost.alias("cost"), F.lit(key).alias("key")) for key, cost in costs.items()))).key
+    options = (F.struct(cost.alias("cost"), F.lit(key).alias("key")) for key, cost in costs.items())
+    return F.array_min(F.array(*options)).key
 
 
 @query

@@ -1,6 +1,6 @@
 """A fixed-size outline of when a member's intervals lie, which bounds the time it shares with another.
 
-Time is cut into cells, and the cells are wound round a ring of bits. Each interval lights the bits of the cells
+Time is cut into cells, and the cells are wound onto a ring of bits. Each interval lights the bits of the cells
 it touches. Two members can share time only in cells whose bit both have lit.
 """
 
@@ -46,7 +46,7 @@ def most_shared_seconds() -> Column:
 
 
 def _lit_bits(word: int) -> Column:
-    """The bits that an interval lights in one word of the ring, before and after wrapping round."""
+    """The bits that an interval lights in one word of the ring, before and after it wraps."""
     start = F.pmod(F.col("_first_cell") - 64 * word, RING_BITS)
     end = start + F.col("_n_cells")
     return _bits_below(end).bitwiseXOR(_bits_below(start)).bitwiseOR(_bits_below(end - RING_BITS))

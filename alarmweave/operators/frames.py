@@ -19,6 +19,11 @@ def with_settled_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def listed_values(spark: SparkSession, name: str, values: Sequence[int | str]) -> DataFrame:
     """One row per value of a parameter list, to give a report a line for each even without data."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmweave.operators.links import partners
-from alarmweave.operators.tiling import tiled_join
+from alarmweave.operators.tiling import BLOCK_ROWS, tiled_join
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured
 
 
@@ -177,9 +177,12 @@ def hop_counts(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from all ``source_ne`` at once: each other ``ne`` it reaches, with ``hops``."""
     edges = partners(links).select("ne", "partner")
     start = sources.select("source_ne", F.col("source_ne").alias("ne")).distinct()
+    # A hub that many sources reach multiplies their rows, which takes tiles to spread.
+    has_hub = not degrees(links).where(F.col("n_partners") > BLOCK_ROWS).isEmpty()
+    join = tiled_join if has_hub else DataFrame.join
     levels, n_new = [start], 1
     while n_new:
-        reached = tiled_join(levels[-1], edges, ["ne"]).select("source_ne", F.col("partner").alias("ne"))
+        reached = join(levels[-1], edges, ["ne"]).select("source_ne", F.col("partner").alias("ne"))
         # Links have no direction, so a step can only lead back into the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
         visits = reached.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))

@@ -71,7 +71,7 @@ def directed_pairs(pairs: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFram
 def oriented_pairs(sets: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """Linked elements as ``ne_left``, ``ne_right`` and ``coef``, the larger-numbered one on the left.
 
-    A direction is turned round unless its first element has the larger number. Equal numbers and names
+    A direction is reversed unless its first element has the larger number. Equal numbers and names
     that are not numbers therefore leave one row for each direction that passes the size test.
     """
     first, second = F.col("a.ne"), F.col("b.ne")

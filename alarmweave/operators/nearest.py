@@ -19,26 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alarmweave.operators.frames import top_per_group
-from alarmweave.operators.set_join import crowded_buckets, ordered_tokens
+from alarmweave.operators.set_join import crowd_at_rank, crowded_buckets, ordered_tokens
 from alarmweave.operators.tiling import tile_sides
 from alarmweave.scratch import materialize
 
 BLOCK_SETS = 8192
 
 
-def nearest_sets(sets: DataFrame, asked: DataFrame, limit: int, min_shared: int, block_sets: int = BLOCK_SETS) -> DataFrame:
+def nearest_sets(
+    sets: DataFrame, asked: DataFrame, limit: int, min_shared: int, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """For each ``ne`` in ``asked``, its ``limit`` most similar other sets that share ``min_shared`` heads.
 
     Returns ``ne``, ``partner_no``, ``partner``, ``n_shared`` and ``coef``; ties go to the smaller partner.
     """
     eligible = materialize(sets.where(F.col("n_heads") >= min_shared))
+    crowded = crowded_buckets(eligible)
     anchored = (
-        eligible.withColumn("tokens", ordered_tokens(F.col("heads"), list(crowded_buckets(eligible))))
+        eligible.withColumn("tokens", ordered_tokens(F.col("heads"), crowded))
         .select("*", F.posexplode_outer("tokens").alias("index", "anchor"))
         .where(F.col("n_heads") - F.col("index") >= min_shared)
         .select("anchor", "ne", "n_heads", F.slice("tokens", F.col("index") + 2, F.col("n_heads")).alias("tail"))
     )
-    seekers, network = tile_sides(anchored.join(asked, "ne", "left_semi"), anchored, ["anchor"], block_sets)
+    seekers = anchored.join(asked.distinct(), "ne", "left_semi")
+    seekers, network = tile_sides(seekers, anchored, ["anchor"], block_sets, crowd_at_rank(crowded, min_shared))
     # Fresh column identities let Spark tell the two sides of one source apart.
     network = network.toDF(*network.columns)
     best = (
@@ -57,6 +61,8 @@ def _tile_search(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table],
     schema = pa.schema({"ne": pa.string(), "partner": pa.string(), "n_shared": pa.int32(), "coef": pa.float64()})
 
     def search(seekers: pa.Table, network: pa.Table) -> pa.Table:
+        if not seekers.num_rows or not network.num_rows:
+            return schema.empty_table()
         network = network.sort_by("ne")
         names, sizes = network["ne"].to_numpy(), network["n_heads"].to_numpy()
         tails = network["tail"].combine_chunks()

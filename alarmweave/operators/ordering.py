@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, key: str, order: Sequence[str], number: str, to
     slices = (
         placed.groupBy(key, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .select(key, "_slice", (earlier_rows - F.col("_first")).alias("_shift"), F.sum("_rows").over(by_key).alias(total))
+        .withColumns({"_shift": earlier_rows - F.col("_first"), total: F.sum("_rows").over(by_key)})
     )
     numbered = placed.join(slices, [key, "_slice"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(number), total)

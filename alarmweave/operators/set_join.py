@@ -25,12 +25,13 @@ Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.tiling import tiled_join, tiled_self_join
 from alarmweave.scratch import materialize_measured
 
@@ -46,18 +47,23 @@ FINGERPRINT_WORDS = ("_low_bits", "_high_bits")
 
 @dataclass(frozen=True)
 class SignatureScheme:
-    """How one join turns sets into signatures."""
+    """How one join turns sets into signatures; ``crowded`` is the result of :func:`crowded_buckets`."""
 
     guaranteed: int
     length: int
-    crowded: tuple[int, ...]
+    crowded: Mapping[int, int]
 
     @property
     def hands(self) -> int:
         return (self.guaranteed - 1) // (self.length - 1) if self.length > 1 else 1
 
+    @property
+    def max_crowd(self) -> int:
+        """No more sets share a signature than hold its rarest bucket, which the dealing keeps off the top."""
+        return crowd_at_rank(self.crowded, self.hands * (self.length - 1) + 1)
+
 
-def ordered_tokens(heads: Column, crowded: Sequence[int]) -> Column:
+def ordered_tokens(heads: Column, crowded: Iterable[int]) -> Column:
     """Heads as distinct numbers in the common order: by hash, then the ``crowded`` ones, worst last."""
 
     def token(bucket: Column) -> Column:
@@ -73,6 +79,11 @@ def crowded_buckets(sets: DataFrame, limit: int = CROWDED_BUCKETS) -> dict[int,
     return dict(counts.orderBy(F.desc("count"), "bucket").take(limit))
 
 
+def crowd_at_rank(crowded: Mapping[int, int], rank: int = CROWDED_BUCKETS) -> int:
+    """An upper bound on the sets that hold the ``rank``-th most crowded bucket, counting from 1."""
+    return min(list(crowded.values())[:rank], default=0)
+
+
 def signature_length(n_sets: int, bucket_crowd: int) -> int:
     """The shortest signature that few of ``n_sets`` share when a busy bucket is in ``bucket_crowd``."""
     share = bucket_crowd / max(n_sets, 1)
@@ -112,31 +123,37 @@ def overlapping_pairs(
         guaranteed=F.coalesce(F.min("_least"), F.lit(1)),
     )
     crowded = crowded_buckets(pool)
-    length = length or signature_length(measures["n_sets"], min(crowded.values(), default=0))
-    scheme = SignatureScheme(measures["guaranteed"], min(length, measures["guaranteed"]), tuple(crowded))
+    length = length or signature_length(measures["n_sets"], crowd_at_rank(crowded))
+    scheme = SignatureScheme(measures["guaranteed"], min(length, measures["guaranteed"]), crowded)
 
-    signatures = _signatures(pool.where(~F.col("_is_other")), scheme, within)
+    offered = _signatures(pool.where(~F.col("_is_other")), scheme, within)
     if others is None:
-        meetings = tiled_self_join(signatures, ["signature"], "_id")
+        meetings = tiled_self_join(offered, ["signature"], "_id", max_crowd=scheme.max_crowd)
     else:
-        meetings = tiled_join(signatures, _signatures(pool.where("_is_other"), scheme, within), ["signature"])
+        answered = _signatures(pool.where("_is_other"), scheme, within)
+        meetings = tiled_join(offered, answered, ["signature"], max_crowd=scheme.max_crowd)
 
     def passes(shared: Column) -> Column:
         return wanted(F.col("a.n_heads"), F.col("b.n_heads"), shared) & (shared >= F.greatest("a._least", "b._least"))
 
-    candidates = meetings.where(passes(_most_shared())).select(F.col("a._id").alias("id_a"), F.col("b._id").alias("id_b"))
+    candidates = meetings.where(passes(_most_shared())).select("a._id", "b._id")
+    compared = with_settled_columns(
+        with_both_rows(candidates, pool, "_id"), n_shared=F.size(F.array_intersect("a.heads", "b.heads"))
+    )
+    # Signatures are hashes, so the groups are compared again along with the heads.
+    for name in within:
+        compared = compared.where(F.col(f"a.{name}") == F.col(f"b.{name}"))
     a, b = (F.struct(*(f"{side}.{name}" for name in sets.columns)) for side in "ab")
     if others is None:
         a, b = F.least(a, b), F.greatest(a, b)
-    same_group = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in within]
-    return (
-        candidates.distinct()
-        .join(pool.alias("a"), F.col("id_a") == F.col("a._id"))
-        .join(pool.alias("b"), [F.col("id_b") == F.col("b._id"), *same_group])
-        .withColumn("n_shared", F.explode(F.array(F.size(F.array_intersect("a.heads", "b.heads")))))
-        .where(passes(F.col("n_shared")))
-        .select(a.alias("a"), b.alias("b"), "n_shared")
-    )
+    return compared.where(passes(F.col("n_shared"))).select(a.alias("a"), b.alias("b"), "n_shared")
+
+
+def with_both_rows(id_pairs: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
+    """For each distinct pair of ids, the two ``rows`` that they name, as structs ``a`` and ``b``."""
+    by_id = rows.select(id_column, F.struct(*rows.columns))
+    distinct = id_pairs.toDF("id_a", "id_b").distinct()
+    return distinct.join(by_id.toDF("id_a", "a"), "id_a").join(by_id.toDF("id_b", "b"), "id_b").select("a", "b")
 
 
 def _signatures(pool: DataFrame, scheme: SignatureScheme, within: Sequence[str]) -> DataFrame:

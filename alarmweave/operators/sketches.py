@@ -12,7 +12,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alarmweave.functions.sets import comparable
+from alarmweave.operators.set_join import with_both_rows
 from alarmweave.operators.tiling import tiled_self_join
+from alarmweave.scratch import materialize
+from alarmweave.settings import LinkRule
 
 
 def smallest_hashes(values: Column, k: int, seed: Column) -> Column:
@@ -36,20 +40,14 @@ def bands_needed(shared: int, union: int, length: int, recall: float) -> int:
     return 1 if per_band == 1 else math.ceil(math.log1p(-recall) / math.log1p(-per_band))
 
 
-def banded_candidates(sets: DataFrame, member: str, values: str, length: int, bands: int, plausible: Column) -> DataFrame:
-    """Pairs of ``sets`` that agree in the ``length`` smallest hashes of ``values`` in at least one band.
+def hashed_candidates(sets: DataFrame, values: str, length: int, bands: int, rule: LinkRule) -> DataFrame:
+    """Comparable elements that agree in the ``length`` smallest hashes of ``values`` in at least one band.
 
-    ``plausible`` may test ``a.n_heads`` and ``b.n_heads``. The result holds both rows under the aliases
-    ``a`` and ``b``, with ``a.member < b.member``. ``sets`` is read three times.
+    Returns their rows as structs ``a`` and ``b``, with ``a.ne < b.ne``. ``sets`` is read several times.
     """
     signatures = sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-        F.xxhash64(smallest_hashes(F.col(values), length, F.col("band"))).alias("signature"), member, "n_heads"
+        F.xxhash64(smallest_hashes(F.col(values), length, F.col("band"))).alias("signature"), "ne", "n_heads"
     )
-    candidates = (
-        tiled_self_join(signatures, ["signature"], member)
-        .where(plausible)
-        .select(F.col(f"a.{member}").alias("_first"), F.col(f"b.{member}").alias("_second"))
-        .distinct()
-    )
-    with_first = candidates.join(sets.alias("a"), F.col("_first") == F.col(f"a.{member}"))
-    return with_first.join(sets.alias("b"), F.col("_second") == F.col(f"b.{member}"))
+    meetings = tiled_self_join(materialize(signatures), ["signature"], "ne")
+    similar_sizes = comparable(F.col("a.n_heads"), F.col("b.n_heads"), rule)
+    return with_both_rows(meetings.where(similar_sizes).select("a.ne", "b.ne"), sets, "ne")

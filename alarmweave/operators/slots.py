@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmweave.functions.keys import element_key, joined
-from alarmweave.functions.times import plus_seconds, text_slot
-from alarmweave.settings import BucketGrid
+from alarmweave.functions.times import bucket_start, plus_seconds, text_slot
+from alarmweave.operators.cleaning import coded
+from alarmweave.settings import DEFAULTS, BucketGrid
 
 
 def slot_codes(messages: DataFrame) -> DataFrame:
@@ -21,6 +22,13 @@ def slot_codes(messages: DataFrame) -> DataFrame:
     return slots.agg(joined(F.collect_set("standard_alarm_id")).alias("codes"))
 
 
+def code_series(alarms: DataFrame, grid: BucketGrid = DEFAULTS.grid) -> DataFrame:
+    """The ``codes`` of each element and bucket that has any; ``slot_time`` is when the bucket begins."""
+    codes = F.collect_set("standard_alarm_id")
+    slots = coded(alarms).groupBy("ne", bucket_start(F.col("bucket"), grid).alias("slot_time"))
+    return slots.agg(joined(codes).alias("codes"), F.size(codes).alias("n_codes"))
+
+
 def requested_elements(requests: DataFrame) -> DataFrame:
     """Each ``ne`` that some request names, on either side."""
     return requests.select(F.explode(F.array("ne_1", "ne_2")).alias("ne")).distinct()

@@ -5,11 +5,13 @@ input is large enough for adaptive execution to call it skewed. Here a pre-aggre
 keys first. Their rows are salted into as many blocks as each key needs, and every two blocks meet in a tile of
 their own. Rows of all other keys are joined as they are.
 
-The inputs are evaluated twice. Both joins return the two sides under the aliases ``a`` and ``b``.
+The count evaluates the inputs once more. It is skipped if the caller knows a ``max_crowd``, the most rows that
+one key can have on a side, that fits a block. Both joins return the sides under the aliases ``a`` and ``b``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +19,16 @@ from pyspark.sql import functions as F
 
 from alarmweave.scratch import materialize_counted
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 
 
-def tiled_self_join(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def tiled_self_join(
+    rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS, max_crowd: float = math.inf
+) -> DataFrame:
     """Match rows that agree in ``keys``, once per pair, with ``a.member < b.member``."""
     blocks, own, other = F.col("_blocks"), F.col("_own"), F.col("_other")
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    with_blocks = _block_counts(sizes.where(blocks > 1), keys)
+    with_blocks = _block_counts(sizes.where(blocks > 1), keys, max_crowd > block_rows)
     tiles = (
         with_blocks(rows)
         .select("*", _block_of([member], blocks).alias("_own"), _every_block(blocks).alias("_other"))
@@ -39,12 +43,16 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], member: str, block_row
     return _join_tiles(tiles, tiles, keys).where(facing & (F.col(f"a.{member}") < F.col(f"b.{member}")))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS, max_crowd: float = math.inf
+) -> DataFrame:
     """The inner join of ``left`` (as ``a``) and ``right`` (as ``b``) on ``keys``."""
-    return _join_tiles(*tile_sides(left, right, keys, block_rows), keys)
+    return _join_tiles(*tile_sides(left, right, keys, block_rows, max_crowd), keys)
 
 
-def tile_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> tuple[DataFrame, DataFrame]:
+def tile_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int, max_crowd: float = math.inf
+) -> tuple[DataFrame, DataFrame]:
     """Add ``_tile`` to both sides, so that every two rows with equal ``keys`` share exactly one tile."""
     is_left, left_blocks, right_blocks = F.col("_is_left"), F.col("_left_blocks"), F.col("_right_blocks")
     sizes = (
@@ -56,7 +64,7 @@ def tile_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
             F.ceil(F.count_if(~is_left) / block_rows).alias("_right_blocks"),
         )
     )
-    with_blocks = _block_counts(sizes.where(left_blocks * right_blocks > 1), keys)
+    with_blocks = _block_counts(sizes.where(left_blocks * right_blocks > 1), keys, max_crowd > block_rows)
     left_tile = _block_of(left.columns, left_blocks) * right_blocks + F.col("_other")
     right_tile = F.col("_other") * right_blocks + _block_of(right.columns, right_blocks)
 
@@ -67,12 +75,13 @@ def tile_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
     return tiled(left, right_blocks, left_tile), tiled(right, left_blocks, right_tile)
 
 
-def _block_counts(crowded: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _block_counts(crowded: DataFrame, keys: Sequence[str], possible: bool) -> Callable[[DataFrame], DataFrame]:
     """A function that adds the block counts of the ``crowded`` keys to rows, and 1 for every other key."""
-    crowded, n_crowded = materialize_counted(crowded)
     counts = [name for name in crowded.columns if name not in keys]
-    if n_crowded:
-        return lambda rows: rows.join(crowded, list(keys), "left").fillna(1, counts)
+    if possible:
+        stored, n_crowded = materialize_counted(crowded)
+        if n_crowded:
+            return lambda rows: rows.join(stored, list(keys), "left").fillna(1, counts)
     return lambda rows: rows.withColumns(dict.fromkeys(counts, F.lit(1)))
 
 

@@ -17,6 +17,7 @@ from alarmweave.functions.keys import joined
 from alarmweave.functions.sets import jaccard
 from alarmweave.functions.times import seconds_between
 from alarmweave.operators.cleaning import coded, is_low_or_high, on_equipment
+from alarmweave.operators.frames import no_rows
 from alarmweave.operators.ordering import successive_pairs
 from alarmweave.scratch import materialize_measured
 from alarmweave.settings import DEFAULTS, Cleaning
@@ -63,7 +64,8 @@ def low_to_high_rules(
 ) -> DataFrame:
     """Rules from a code on low-class elements to a code on high-class ones of the same equipment and bucket."""
     low, high = cleaning.low_class, cleaning.high_class
-    low_codes, high_codes = (F.collect_set(F.when(F.col("object_class") == name, F.col("code"))) for name in (low, high))
+    low_codes = F.collect_set(F.when(F.col("object_class") == low, F.col("code")))
+    high_codes = F.collect_set(F.when(F.col("object_class") == high, F.col("code")))
     # Every basket also holds a null high code, under which a low code's own baskets are counted.
     counts = (
         coded(on_equipment(alarms))
@@ -118,7 +120,7 @@ def mine_code_sets(alarms: DataFrame) -> DataFrame:
     """The frequent sets of two or more codes within one bucket of an element, by FP-growth."""
     baskets, measures = _minable(code_baskets(alarms, "ne"))
     if measures["support"] > 1:
-        found = alarms.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+        found = no_rows(alarms.sparkSession, "items array<string>, freq bigint")
     else:
         found = FPGrowth(itemsCol="codes", minSupport=measures["support"]).fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(
@@ -156,7 +158,7 @@ def mine_code_sequences(alarms: DataFrame) -> DataFrame:
     """The frequent orders of two or more codes within one run, gaps allowed, by PrefixSpan."""
     runs, measures = _minable(run_sequences(alarms))
     if measures["support"] > 1:
-        found = alarms.sparkSession.createDataFrame([], "sequence array<array<string>>, freq bigint")
+        found = no_rows(alarms.sparkSession, "sequence array<array<string>>, freq bigint")
     else:
         miner = PrefixSpan(minSupport=measures["support"], maxPatternLength=measures["longest"])
         steps = F.transform("codes", lambda code: F.array(code))

@@ -50,7 +50,8 @@ def describe_storms(alarms: DataFrame, grid: BucketGrid = DEFAULTS.grid) -> Data
         .agg(F.min_by("code", F.struct(-F.col("n_elements"), "code")).alias("top_code"))
     )
     start_time = bucket_start(F.col("bucket"), grid).alias("start_time")
-    return storms.join(top_codes, "bucket", "left").select("bucket", start_time, "n_starting", "element_share", "top_code")
+    described = storms.join(top_codes, "bucket", "left")
+    return described.select("bucket", start_time, "n_starting", "element_share", "top_code")
 
 
 @query

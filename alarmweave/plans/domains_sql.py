@@ -75,7 +75,8 @@ ROOT_CAUSE_RANK = f"""
     scores as (
         select ne, n, 1 / n as score, 0 as pass from nodes
         union all
-        select target, n, 0.15::double / n + 0.85 * (sum(score * passed) + sum(sum(score * stranded)) over () / n), pass + 1
+        select target, n,
+            0.15::double / n + 0.85 * (sum(score * passed) + sum(sum(score * stranded)) over () / n), pass + 1
         from scores join flows on source = ne
         where pass < 20
         group by target, n, pass

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.functions.keys import joined
-from alarmweave.functions.sets import comparable, jaccard
+from alarmweave.functions.sets import jaccard
 from alarmweave.functions.times import seconds_between
 from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.heads import banded, head_sets
 from alarmweave.operators.links import ends
 from alarmweave.operators.ordering import successive_pairs
-from alarmweave.operators.set_join import crowded_buckets, signature_length
-from alarmweave.operators.sketches import banded_candidates, bands_needed, estimate_jaccard, smallest_hashes
+from alarmweave.operators.set_join import crowd_at_rank, crowded_buckets, signature_length
+from alarmweave.operators.sketches import bands_needed, estimate_jaccard, hashed_candidates, smallest_hashes
 from alarmweave.plans.codes import code_baskets
 from alarmweave.scratch import materialize, materialize_counted
 from alarmweave.settings import DEFAULTS, LinkRule
@@ -36,18 +36,18 @@ def approximate_links(alarms: DataFrame, recall: float = 0.98, rule: LinkRule =
     unrelated sets meet about a quarter as often as in the exact join.
     """
     sets, n_sets = materialize_counted(banded(head_sets(alarms, ["ne"]), rule))
-    weakest = [
-        (shared, union)
-        for union in range(rule.min_heads, 2 * rule.max_heads)
-        for shared in [max(math.floor(rule.threshold * union) + 1, 2 * rule.min_heads - union)]
-    ]
-    length = min(signature_length(n_sets, min(crowded_buckets(sets).values(), default=0)), min(weakest)[0])
-    bands = max(bands_needed(shared, union, length, recall) for shared, union in weakest)
+    weakest = _weakest_links(rule)
+    length = min(signature_length(n_sets, crowd_at_rank(crowded_buckets(sets))), *weakest.values())
+    bands = max(bands_needed(shared, union, length, recall) for union, shared in weakest.items())
+    coef = jaccard(F.size(F.array_intersect("a.heads", "b.heads")), F.col("a.n_heads"), F.col("b.n_heads"))
+    scored = with_settled_columns(hashed_candidates(sets, "heads", length, bands, rule), coef=coef)
+    return scored.where(F.col("coef") > rule.threshold).select(*ends("ne"), "coef")
 
-    size_a, size_b = F.col("a.n_heads"), F.col("b.n_heads")
-    candidates = banded_candidates(sets, "ne", "heads", length, bands, comparable(size_a, size_b, rule))
-    coef = jaccard(F.size(F.array_intersect("a.heads", "b.heads")), size_a, size_b)
-    return candidates.select(*ends("ne"), coef.alias("coef")).where(F.col("coef") > rule.threshold)
+
+def _weakest_links(rule: LinkRule) -> dict[int, int]:
+    """For every size that the union of two banded sets can have, the least overlap at which they link."""
+    unions = range(rule.min_heads, 2 * rule.max_heads)
+    return {union: max(math.floor(rule.threshold * union) + 1, 2 * rule.min_heads - union) for union in unions}
 
 
 @query
@@ -64,16 +64,15 @@ def busy_element_links(
     A pair right at the threshold is found with chance ``recall``; the chance rises steeply above it.
     """
     busy = head_sets(alarms, ["ne"]).where(F.col("n_heads") > rule.max_heads)
-    sketches = materialize(busy.select("ne", "n_heads", smallest_hashes(F.col("heads"), sketch_size, F.lit(0)).alias("sketch")))
+    sketch = smallest_hashes(F.col("heads"), sketch_size, seed=F.lit(0))
+    sketches = materialize(busy.select("ne", "n_heads", sketch.alias("sketch")))
     shared = max(math.ceil(rule.threshold * sketch_size), BUSY_BAND_LENGTH)
     bands = bands_needed(shared, sketch_size, BUSY_BAND_LENGTH, recall)
-    similar_sizes = comparable(F.col("a.n_heads"), F.col("b.n_heads"), rule)
-    candidates = banded_candidates(sketches, "ne", "sketch", BUSY_BAND_LENGTH, bands, similar_sizes)
     estimated = with_settled_columns(
-        candidates.select(*ends("ne"), *ends("sketch")),
-        coef_estimate=estimate_jaccard(F.col("sketch_a"), F.col("sketch_b"), sketch_size),
+        hashed_candidates(sketches, "sketch", BUSY_BAND_LENGTH, bands, rule),
+        coef_estimate=estimate_jaccard(F.col("a.sketch"), F.col("b.sketch"), sketch_size),
     )
-    return estimated.where(F.col("coef_estimate") > rule.threshold).select("ne_a", "ne_b", "coef_estimate")
+    return estimated.where(F.col("coef_estimate") > rule.threshold).select(*ends("ne"), "coef_estimate")
 
 
 @query

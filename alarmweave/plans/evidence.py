@@ -30,11 +30,13 @@ def shared_starts(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFram
     The details ride along with the head sets, so the links are never joined back to the alarms.
     """
     sets = detailed_head_sets(alarms, time=F.min("event_ts"), codes=joined(F.collect_set("code")))
-    details = [
-        _start_at(side, F.col("bucket"))[detail].alias(f"{detail}_{side}") for detail in ("time", "codes") for side in "ab"
-    ]
-    common = similar_pairs(sets, rule).withColumn("bucket", F.explode(F.array_intersect("a.heads", "b.heads")))
-    return common.select(*ends("ne"), "bucket", *details)
+    a, b = _start_at("a", F.col("bucket")), _start_at("b", F.col("bucket"))
+    return (
+        similar_pairs(sets, rule)
+        .withColumn("bucket", F.explode(F.array_intersect("a.heads", "b.heads")))
+        .select("a.ne", "b.ne", "bucket", a.time, b.time, a.codes, b.codes)
+        .toDF("ne_a", "ne_b", "bucket", "time_a", "time_b", "codes_a", "codes_b")
+    )
 
 
 @query

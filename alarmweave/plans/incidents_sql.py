@@ -9,7 +9,9 @@ EQUIPMENT_INCIDENTS = f"""
         from kept
         where eqp_id <> ''
     ),
-    numbered as (select *, count(*) filter (gap > 600) over (partition by eqp_id order by event_ts) as incident from gaps)
+    numbered as (
+        select *, count(*) filter (gap > 600) over (partition by eqp_id order by event_ts) as incident from gaps
+    )
     select eqp_id, min(event_ts) as start_time, max(event_ts) as end_time, count(distinct alarm_id) as n_alarms,
         count(distinct ne) as n_elements, first(ne order by event_ts, ne) as first_ne,
         string_agg(distinct object_class, '+' order by object_class) as classes

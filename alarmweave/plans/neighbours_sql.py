@@ -18,7 +18,8 @@ REQUESTED_NEAREST_ELEMENTS = f"""
         from sets x join sets y on x.ne <> y.ne
         where x.ne in (select ne_1 from pair_requests)
     )
-    select ne, row_number() over (partition by ne order by coef desc, partner)::int as partner_no, partner, n_shared, coef
+    select ne, row_number() over (partition by ne order by coef desc, partner)::int as partner_no,
+        partner, n_shared, coef
     from compared
     where n_shared >= 3
     qualify partner_no <= 10

@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from alarmweave.catalog import query
 from alarmweave.functions.keys import joined
 from alarmweave.functions.times import bucket_start, plus_seconds
-from alarmweave.operators.cleaning import coded, timed_alarms
-from alarmweave.operators.slots import requested_elements, with_day_of_slots
+from alarmweave.operators.cleaning import timed_alarms
+from alarmweave.operators.slots import code_series, requested_elements, with_day_of_slots
 from alarmweave.settings import DEFAULTS, BucketGrid
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
 
-def code_series(alarms: DataFrame, grid: BucketGrid = DEFAULTS.grid) -> DataFrame:
-    """The ``codes`` of each element and ``slot_time`` that has any."""
-    codes = F.collect_set("code")
-    slots = coded(alarms).groupBy("ne", bucket_start(F.col("bucket"), grid).alias("slot_time"))
-    return slots.agg(joined(codes).alias("codes"), F.size(codes).alias("n_codes"))
-
-
 @query
 def requested_slot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code series of the elements that operators asked about, even those that cleaning would drop."""

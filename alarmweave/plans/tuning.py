@@ -27,7 +27,12 @@ def band_coverage(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFram
     return (
         to_heads(elements.withColumn("n_buckets", F.size("buckets")))
         .groupBy("object_class", band.alias("band"))
-        .agg(F.count("*").alias("n_elements"), *(F.sum(name).alias(name) for name in ("n_rows", "n_buckets", "n_heads")))
+        .agg(
+            F.count("*").alias("n_elements"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_buckets").alias("n_buckets"),
+            F.sum("n_heads").alias("n_heads"),
+        )
     )
 
 
@@ -48,7 +53,8 @@ def sweep_thresholds(
         .groupBy("threshold_pct")
         .agg(F.count_if(F.col("ne") < F.col("partner")).alias("n_links"), F.count_distinct("ne").alias("n_elements"))
     )
-    return listed_values(alarms.sparkSession, "threshold_pct", percents).join(reached, "threshold_pct", "left").fillna(0)
+    thresholds = listed_values(alarms.sparkSession, "threshold_pct", percents)
+    return thresholds.join(reached, "threshold_pct", "left").fillna(0)
 
 
 @query

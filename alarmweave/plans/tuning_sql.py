@@ -4,7 +4,9 @@ from alarmweave.shared_sql import COMPARABLE, KEPT, LINKS, bucket, head_sets, sc
 
 SIZE_BAND_COVERAGE = f"""
     with {KEPT}, {head_sets()},
-    elements as (select ne, object_class, count(*) as n_rows, count(distinct bucket) as n_buckets from kept group by all)
+    elements as (
+        select ne, object_class, count(*) as n_rows, count(distinct bucket) as n_buckets from kept group by all
+    )
     select object_class, case when n <= 10 then 'below' when n < 50 then 'inside' else 'above' end as band,
         count(*) as n_elements, sum(n_rows)::bigint as n_rows, sum(n_buckets)::bigint as n_buckets,
         sum(n)::bigint as n_heads

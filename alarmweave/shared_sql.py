@@ -74,7 +74,9 @@ ORIENTED = f"""{head_sets()}, {scored(f"x.ne <> y.ne and {CLOSE_TO_X}")},
 
 EQUIPMENT_PAIRS = f"""{head_sets(keys="eqp_id, int_id")},
     {scored(f"x.eqp_id = y.eqp_id and x.int_id <> y.int_id and {CLOSE_TO_X}")},
-    equipment_pairs as (select x.eqp_id as eqp_id, x.int_id as id1, y.int_id as id2, coef from scored where coef > 0.4)"""
+    equipment_pairs as (
+        select x.eqp_id as eqp_id, x.int_id as id1, y.int_id as id2, coef from scored where coef > 0.4
+    )"""
 
 IN_RUNS = f"""{KEPT},
     in_runs as (select *, bucket - dense_rank() over (partition by ne order by bucket) as run from kept)"""

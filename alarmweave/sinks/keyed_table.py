@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alarmweave import files
+from alarmweave.operators.frames import no_rows
 from alarmweave.scratch import observed
 
 
@@ -93,10 +94,10 @@ class KeyedTable:
 
     def _newest(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
         """The last that ``versions`` say about each key, removals included."""
-        nothing = self.spark.createDataFrame([], f"{self.schema}, _removed boolean, version string").limit(0)
+        schema = f"{self.schema}, _removed boolean, version string"
         if not versions:
-            return nothing
-        reader = self.spark.read.schema(nothing.schema).option("basePath", self.path)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(self._folder(version) for version in versions))
         if matching is not None:
             for name, period in self.periods.items():

@@ -41,7 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """The same table as a stream that picks up files as they are added to its folder."""
     # A file stream accepts a single file only through a pattern; the braces make the name one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark would ignore a new file whose modification time is over a week old.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def arrival_batches(rows: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:

@@ -10,8 +10,7 @@ from alarmweave.scratch import scratch_path
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import arrival_batches, read_table
 
-# The newest message is the greatest in the first two of these.
-MESSAGE = ("received_at", "msg_id", "int_id", "object_class", "event_time", "clear_time", "severity", "standard_alarm_id")
+FIELDS = ("int_id", "object_class", "event_time", "clear_time", "severity", "standard_alarm_id")
 SCHEMA = """
     alarm_id bigint, msg_id bigint, received_at timestamp_ntz, first_received_at timestamp_ntz,
     int_id string, object_class string, event_time string, clear_time string, severity string,
@@ -27,10 +26,11 @@ class AlarmStateStore:
     def merge(self, messages: DataFrame) -> None:
         """Fold in feed messages. They compete with the stored row, so an older one never replaces it."""
         arrived = messages.withColumn("first_received_at", F.col("received_at")).select(*self.table.columns)
+        newest = F.max(F.struct("received_at", "msg_id", *FIELDS))
         self.table.upsert(
             arrived.union(self.table.read(matching=messages.select("alarm_id")))
             .groupBy("alarm_id")
-            .agg(F.max(F.struct(*MESSAGE)).alias("newest"), F.min("first_received_at").alias("first_received_at"))
+            .agg(newest.alias("newest"), F.min("first_received_at").alias("first_received_at"))
             .select("alarm_id", "first_received_at", "newest.*")
         )
 

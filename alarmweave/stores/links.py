@@ -32,7 +32,8 @@ class LinkStore:
     def load(self, alarms: DataFrame) -> None:
         """Take in a history of alarms and link all elements afresh."""
         self.sets.merge(alarms)
-        self.links.revise(self.links.read(), similar_pairs(self.sets.head_sets(), self.rule).select(*ends("ne"), "coef"))
+        pairs = similar_pairs(self.sets.head_sets(), self.rule)
+        self.links.revise(self.links.read(), pairs.select(*ends("ne"), "coef"))
 
     def refresh(self, arrivals: DataFrame) -> DataFrame:
         """Take in newly arrived alarms, update the links, and return the changes made.

@@ -38,9 +38,8 @@ class ExportIngest(LiveJob):
         layout, status = self.settings.layout, F.col("status")
         # A batch is a few highly compressed files; spreading them lets every core take part in parsing.
         records = frame_records(feed.repartition("file_id").select("content"), layout)
-        judged = with_settled_columns(
-            with_fields(records, self.intake.fields, layout), status=self.intake.rejection(self.settings).otherwise(KEPT)
-        )
+        parsed = with_fields(records, self.intake.fields, layout)
+        judged = with_settled_columns(parsed, status=self.intake.rejection(self.settings).otherwise(KEPT))
         stored = judged.where(~status.isin(*UNWANTED)).select(
             F.unhex(F.sha2("record", 256)).alias("digest"),
             element_key().alias("ne"),

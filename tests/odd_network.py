@@ -119,7 +119,8 @@ def _messages(random: Random) -> list[Row]:
         fault = random.sample(range(0, 2016, 3), 24)
         for ne in group:
             for bucket in random.sample(fault, random.randint(19, 22)):
-                messages += [_noisy_alarm(random, ne, bucket + step, eqp_id) for step in (0, 0, 1)[: random.randint(1, 3)]]
+                steps = (0, 0, 1)[: random.randint(1, 3)]
+                messages += [_noisy_alarm(random, ne, bucket + step, eqp_id) for step in steps]
 
     # Sizes 16 and 13 pass the size test one way only; 8 of 14 and 14 is exactly the threshold.
     messages += series("51_706", spaced(0, 16)) + series("52_10011", spaced(0, 13))
@@ -134,7 +135,7 @@ def _messages(random: Random) -> list[Row]:
     messages += [alarm("62_706", 0, int_id=None), alarm("62_706", 0, object_class=None)]
     messages += [alarm(ne, 0, event_time="2000-01-01 00:00:00", clear_time=str(at(9))) for ne in ("1_23", "12_3")]
     messages += [alarm("63_706", 7, received_at=at(7, -0.25), eqp_object_class=None)]
-    resent = [alarm("0_0", 0) | {"alarm_id": old["alarm_id"], "received_at": old["received_at"]} for old in messages[:9]]
+    resent = [alarm("0_0", 0, alarm_id=old["alarm_id"], received_at=old["received_at"]) for old in messages[:9]]
     return messages + resent + random.sample(messages, 40)
 
 

@@ -81,7 +81,8 @@ def test_size_band(spark):
 
 def test_size_test_is_strict_and_directed(spark):
     sizes = [(15, 12), (12, 15), (16, 13), (13, 16)]
-    assert evaluate(spark, lambda a, b: close_to_own_size(a, b, LinkRule()), "int", sizes) == [False, False, True, False]
+    one_way = evaluate(spark, lambda a, b: close_to_own_size(a, b, LinkRule()), "int", sizes)
+    assert one_way == [False, False, True, False]
     assert evaluate(spark, lambda a, b: comparable(a, b, LinkRule()), "int", sizes) == [False, False, True, True]
 
 

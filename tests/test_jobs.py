@@ -121,8 +121,9 @@ def test_a_result_that_missed_the_manifest_is_entered_not_redone(spark, exports,
 
     monkeypatch.setattr(all_jobs, "stage_exports", None)
     assert_rows(all_jobs.run_resumable(spark, [SlotCodes()], exports, str(output)), [("ne_slot_codes", 55, 54, 7)])
+    retuned = SlotCodes(settings=Settings(rule=LinkRule(threshold=0.5)))
     with pytest.raises(FileExistsError, match="other settings"):
-        all_jobs.run_resumable(spark, [SlotCodes(settings=Settings(rule=LinkRule(threshold=0.5)))], exports, str(output))
+        all_jobs.run_resumable(spark, [retuned], exports, str(output))
 
 
 def test_command_line_reports_on_one_element(spark, exports, output, capsys):
@@ -131,6 +132,12 @@ def test_command_line_reports_on_one_element(spark, exports, output, capsys):
     assert_rows(spark.read.parquet(str(output / "results")), [("4_706", "yesterda0", "500")])
 
 
+def test_command_line_gives_code_series_in_wider_slots(spark, exports, output):
+    main(["bucket-codes", exports, str(output), "--element", "12_706", "--bucket-minutes", "720"])
+    expected = [("12_706", at(0), "500", 1), ("12_706", at(72), "500", 1)]
+    assert_rows(spark.read.parquet(str(output / "results")), expected)
+
+
 def test_command_line_passes_settings_on(spark, exports, output):
     main(["equipment-association", exports, str(output), "--threshold", "0.9"])
     assert result_folders(output) == ["eqp_id=__HIVE_DEFAULT_PARTITION__"]

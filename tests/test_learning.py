@@ -29,8 +29,8 @@ def area_under_roc(scores, outcomes) -> float:
 def test_pair_scores_rank_held_out_reviews_and_ignore_order_and_held_out_verdicts(spark, sample_dir):
     verdicts = dict(sql_rows("select review_id, same_cause from pair_reviews", sample_dir))
     scored = rows_of(pair_cause_classifier(spark, sample_dir))
-    unseen = [(review, verdict is not None) for review, verdict in verdicts.items() if verdict is None or review % 5 == 0]
-    assert [row[:2] for row in scored] == sorted(unseen)
+    unseen = sorted(review for review, verdict in verdicts.items() if verdict is None or review % 5 == 0)
+    assert [row[:2] for row in scored] == [(review, verdicts[review] is not None) for review in unseen]
     assert all(0 <= score <= 1 for *_, score in scored)
     assert area_under_roc(*zip(*((score, verdicts[review]) for review, held_out, score in scored if held_out))) >= 0.88
 
@@ -135,6 +135,7 @@ def test_triggers_are_found_and_common_causes_and_storms_are_not(spark):
         if random.random() < chance:
             messages.append(alarm("1_706", bucket, second, eqp_id=eqp_id, standard_alarm_id=code))
 
+    # Power triggers three codes. Chatter is noise, smoke and sparks share a hidden fault, rain and wind a storm.
     sites = [(f"top{number}", f"leaf{number}") for number in range(20)]
     for top, leaf in sites:
         for bucket in random.sample(range(10, 2000, 4), 15):
@@ -144,6 +145,9 @@ def test_triggers_are_found_and_common_causes_and_storms_are_not(spark):
             raise_code(leaf, bucket, 450, "link", 0.8)
         for bucket in random.sample(range(2000), 40):
             raise_code(top, bucket, random.randrange(600), "chatter")
+        for bucket in random.sample(range(2000), 10):
+            raise_code(leaf, bucket, random.randrange(300), "smoke")
+            raise_code(leaf, bucket, random.randrange(300), "sparks")
         raise_code(leaf, 3, 10, "rain", 0.7)
         raise_code(leaf, 3, 20, "wind", 0.7)
     equipment = frame(spark, [(leaf, "300", top, None, None, None) for top, leaf in sites], "equipment")

@@ -33,7 +33,9 @@ def test_streaks_continue_across_slices(spark):
     for key, group in by_key(rows):
         stays = [list(stay) for _, stay in groupby(group, lambda row: row[2])]
         ends = [stay[0][1] for stay in stays[1:]] + [None]
-        expected += [(key, n, stay[0][2], len(stay), stay[0][1], end) for n, (stay, end) in enumerate(zip(stays, ends), 1)]
+        for number, (stay, end) in enumerate(zip(stays, ends), 1):
+            _, start, home = stay[0]
+            expected.append((key, number, home, len(stay), start, end))
     assert_rows(streaks(frame(spark, rows, "ne string, time int, home string"), "ne", ["time"], "home"), expected)
 
 

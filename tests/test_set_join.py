@@ -45,7 +45,9 @@ def links_among(pairs, rule: LinkRule) -> list[tuple]:
     return [link for link in scored if link[2] > rule.threshold]
 
 
-@pytest.mark.parametrize("rule", [LinkRule(), LinkRule(1, 60, 1, 0), LinkRule(3, 30, 0.5, 0.25), LinkRule(threshold=0.8)])
+@pytest.mark.parametrize(
+    "rule", [LinkRule(), LinkRule(1, 60, 1, 0), LinkRule(3, 30, 0.5, 0.25), LinkRule(threshold=0.8)]
+)
 def test_similar_pairs_match_brute_force(spark, rule):
     sets = random_sets(1)
     expected = links_among(combinations(sets.items(), 2), rule)
@@ -70,7 +72,8 @@ def test_two_sided_join_keeps_sides_and_groups_apart(spark):
     everyone = list(random_sets(5).items())
     left, right = dict(everyone[:100]), dict(everyone[50:])
     sets, others = (head_set_frame(spark, side).withColumn("group", F.right("ne", F.lit(1))) for side in (left, right))
-    expected = [link for link in links_among(product(left.items(), right.items()), LinkRule()) if link[0][-1] == link[1][-1]]
+    links = links_among(product(left.items(), right.items()), LinkRule())
+    expected = [(x, y, coef) for x, y, coef in links if x[-1] == y[-1]]
     assert_rows(similar_pairs(sets, within=["group"], others=others).select("a.ne", "b.ne", "coef"), expected)
 
 

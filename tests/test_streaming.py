@@ -81,7 +81,8 @@ def test_late_alarms_withdraw_a_storm_alert(deliver):
 
 
 def test_a_pair_is_withdrawn_when_joined_runs_leave_the_size_band(deliver):
-    assert deliver(LiveEquipmentAssociation, series("1_706", spaced(0, 11)) + series("2_706", spaced(0, 11))).count() == 2
+    twins = series("1_706", spaced(0, 11)) + series("2_706", spaced(0, 11))
+    assert deliver(LiveEquipmentAssociation, twins).count() == 2
     assert deliver(LiveEquipmentAssociation, series("2_706", [1, 2, 3, 4])).isEmpty()
 
 
