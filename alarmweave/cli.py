@@ -20,6 +20,7 @@ from alarmweave.jobs.slot_codes import BucketCodes, SlotCodes
 from alarmweave.operators.validation import MalformedExportError
 from alarmweave.session import build_session
 from alarmweave.settings import DEFAULTS, BucketGrid, LinkRule, Settings
+from alarmweave.sources.exports import stream_deliveries
 from alarmweave.sources.tables import SCHEMAS, read_table, stream_table
 from alarmweave.streaming.activity import BucketActivity, StormAlerts
 from alarmweave.streaming.elements import AlarmRuns, LiveSlotCodes
@@ -146,7 +147,10 @@ def _run_all_jobs(args: Namespace, settings: Settings) -> None:
 def _run_stream(args: Namespace, settings: Settings) -> None:
     spark, job_type = build_session(args.name), LIVE_JOBS[args.name]
     static_tables = [read_table(spark, args.data_dir, "pair_requests")] if job_type is WatchlistHits else []
-    feed = stream_table(spark, args.data_dir, "alarm_files" if job_type is ExportIngest else "alarms")
+    if job_type is ExportIngest:
+        feed = stream_deliveries(spark, args.data_dir)
+    else:
+        feed = stream_table(spark, args.data_dir, "alarms")
     job_type(spark, args.folder, *static_tables, settings).start(feed, args.every).awaitTermination()
 
 

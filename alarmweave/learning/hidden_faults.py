@@ -5,7 +5,7 @@ buckets, so a factorization with a fixed small rank would see only the storms. H
 and their number grows with the network:
 
 1. Each community of linked elements suggests a fault, active in the buckets that many members share.
-2. Any element that starts alarming in a good part of those buckets may belong to it, linked or not.
+2. Any element that starts alarming in half of those buckets may belong to it, linked or not.
 3. Expectation-maximization divides every head among its element's faults and a background of noise and
    storms. This is non-negative matrix factorization under a Poisson likelihood, on the sparse support.
 """
@@ -28,7 +28,7 @@ from alarmweave.sources.tables import read_clean_alarms
 ACTIVE_SHARE = 0.5
 # An element may belong to a fault if it answers this many of its buckets, and this share of them.
 MIN_ANSWERED = 7
-MIN_ANSWERED_SHARE = 0.3
+MIN_ANSWERED_SHARE = 0.5
 
 
 def fault_weights(alarms: DataFrame, passes: int = 6, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
@@ -43,7 +43,7 @@ def fault_weights(alarms: DataFrame, passes: int = 6, rule: LinkRule = DEFAULTS.
         .groupBy("bucket")
         .agg((F.count("*") / measures["n_heads"]).alias("bucket_share"))
     )
-    cells = _possible_causes(sets, _suggested_faults(sets, rule)).join(bucket_shares, "bucket")
+    cells = _possible_causes(sets, _suggested_faults(sets, rule)).join(materialize(bucket_shares), "bucket")
     cells = materialize(cells.withColumn("credit", 1 / (F.count("*").over(Window.partitionBy("ne", "bucket")) + 1)))
     for _ in range(passes):
         cells = materialize(_reassign_credit(cells))
@@ -68,11 +68,12 @@ def _suggested_faults(sets: DataFrame, rule: LinkRule) -> DataFrame:
 
 def _possible_causes(sets: DataFrame, faults: DataFrame) -> DataFrame:
     """One row per element, head and fault that might explain it."""
+    n_needed = F.greatest(F.lit(MIN_ANSWERED), F.ceil(MIN_ANSWERED_SHARE * F.col("n_heads")).cast("int"))
     answering = overlapping_pairs(
-        sets,
-        least_overlap=F.lit(MIN_ANSWERED),
-        wanted=lambda _, n_active, shared: shared >= MIN_ANSWERED_SHARE * n_active,
-        others=faults,
+        sets.where(F.col("n_heads") >= MIN_ANSWERED).withColumn("n_needed", F.lit(MIN_ANSWERED)),
+        least_overlap=F.col("n_needed"),
+        wanted=lambda *_: F.lit(True),
+        others=faults.withColumn("n_needed", n_needed),
     )
     common = F.explode(F.array_intersect("a.heads", "b.heads"))
     return answering.select("a.ne", "a.n_heads", F.col("b.ne").alias("fault"), common.alias("bucket"))

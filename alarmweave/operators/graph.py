@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.links import partners
 from alarmweave.operators.tiling import BLOCK_ROWS, tiled_join
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured
@@ -80,27 +81,27 @@ def degrees(links: DataFrame) -> DataFrame:
 
 
 def triangle_counts(links: DataFrame) -> DataFrame:
-    """Each ``ne`` that is a corner of a triangle, with its ``n_triangles``.
+    """Each linked ``ne`` with its ``n_partners`` and the ``n_triangles`` of which it is a corner.
 
     Links point from the end with fewer partners to the one with more. No element then has more than
     the square root of twice the number of links pointing away from it, and a hub has next to none.
     """
-    degree = materialize(degrees(links))
+    nodes = materialize(degrees(links).withColumn("id", F.monotonically_increasing_id()))
+    ranks = nodes.select("ne", F.struct("n_partners", "id"))
     upward = materialize(
-        partners(links)
-        .join(degree, "ne")
-        .join(degree.toDF("partner", "n_theirs"), "partner")
-        .where(F.struct("n_partners", "ne") < F.struct("n_theirs", "partner"))
-        .select("ne", "partner")
+        links.join(ranks.toDF("ne_a", "a"), "ne_a")
+        .join(ranks.toDF("ne_b", "b"), "ne_b")
+        .select(F.least("a", "b").id.alias("low"), F.greatest("a", "b").id.alias("high"))
     )
-    above = upward.groupBy("ne").agg(F.collect_list("partner").alias("mine"))
-    closed = (
-        upward.join(above, "ne")
-        .join(above.toDF("partner", "theirs"), "partner")
-        .select("ne", "partner", F.explode(F.array_intersect("mine", "theirs")).alias("apex"))
+    above = materialize(upward.groupBy("low").agg(F.collect_list("high").alias("above_low")))
+    closed = with_settled_columns(
+        upward.join(above, "low").join(above.toDF("high", "above_high"), "high"),
+        apexes=F.array_intersect("above_low", "above_high"),
     )
-    corners = closed.select(F.explode(F.array("ne", "partner", "apex")).alias("ne"))
-    return corners.groupBy("ne").agg(F.count("*").alias("n_triangles"))
+    # Both ends of a link are corners of all its triangles, and each apex of one.
+    corners = closed.select(F.size("apexes").alias("n"), F.posexplode(F.concat(F.array("low", "high"), "apexes")))
+    counts = corners.groupBy("col").agg(F.sum(F.when(F.col("pos") < 2, F.col("n")).otherwise(1)))
+    return nodes.join(counts.toDF("id", "n_triangles"), "id", "left").drop("id").fillna(0)
 
 
 def core_numbers(links: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ def similar_pairs(
     rule: LinkRule = DEFAULTS.rule,
     within: Sequence[str] = (),
     others: DataFrame | None = None,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The head sets that ``rule`` links, as structs ``a`` and ``b`` with ``n_shared`` and ``coef``.
 
-    ``within`` and ``others`` work as in :func:`~alarmweave.operators.set_join.overlapping_pairs`.
+    The other arguments work as in :func:`~alarmweave.operators.set_join.overlapping_pairs`.
     """
 
     def links(size_a: Column, size_b: Column, shared: Column) -> Column:
@@ -35,6 +36,7 @@ def similar_pairs(
         links,
         within,
         None if others is None else banded(others, rule),
+        recall,
     )
     return pairs.withColumn("coef", jaccard(F.col("n_shared"), F.col("a.n_heads"), F.col("b.n_heads")))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alarmweave.operators.frames import top_per_group
-from alarmweave.operators.set_join import crowd_at_rank, crowded_buckets, ordered_tokens
+from alarmweave.operators.signatures import crowd_at_rank, crowded_buckets, ordered_tokens
 from alarmweave.operators.tiling import tile_sides
 from alarmweave.scratch import materialize
 
@@ -36,18 +36,18 @@ def nearest_sets(
     eligible = materialize(sets.where(F.col("n_heads") >= min_shared))
     crowded = crowded_buckets(eligible)
     anchored = (
-        eligible.withColumn("tokens", ordered_tokens(F.col("heads"), crowded))
+        eligible.withColumn("tokens", ordered_tokens(crowded))
         .select("*", F.posexplode_outer("tokens").alias("index", "anchor"))
         .where(F.col("n_heads") - F.col("index") >= min_shared)
         .select("anchor", "ne", "n_heads", F.slice("tokens", F.col("index") + 2, F.col("n_heads")).alias("tail"))
     )
     seekers = anchored.join(asked.distinct(), "ne", "left_semi")
-    seekers, network = tile_sides(seekers, anchored, ["anchor"], block_sets, crowd_at_rank(crowded, min_shared))
+    seekers, network, tile = tile_sides(seekers, anchored, ["anchor"], block_sets, crowd_at_rank(crowded, min_shared))
     # Fresh column identities let Spark tell the two sides of one source apart.
     network = network.toDF(*network.columns)
     best = (
-        seekers.groupBy("anchor", "_tile")
-        .cogroup(network.groupBy("anchor", "_tile"))
+        seekers.groupBy(*tile)
+        .cogroup(network.groupBy(*tile))
         .applyInArrow(_tile_search(limit, min_shared), "ne string, partner string, n_shared int, coef double")
         .groupBy("ne", "partner")
         .agg(F.max("n_shared").alias("n_shared"), F.max("coef").alias("coef"))

@@ -1,94 +1,29 @@
 """An exact join of head sets on how much they overlap, without comparing all pairs.
 
-There are only a few thousand buckets, so any two elements of a large network are quite likely to share
-one, and during a storm a third of the network does. Joining on single buckets is therefore quadratic.
-This join meets on *signatures* of several buckets instead:
-
-1. Every wanted pair shares at least ``guaranteed`` buckets. Put all buckets in one fixed order with the
-   crowded ones last; then the pair's first ``guaranteed`` common buckets lie in a leading part of both
-   sets (prefix filtering).
-2. Deal the buckets into ``(guaranteed - 1) // (length - 1)`` hands. By the pigeonhole principle one hand
-   holds ``length`` of those common buckets. So it is enough that each set offers its combinations of
-   ``length`` leading buckets from one hand. The most crowded buckets go to different hands and thus
-   never form a signature together.
-3. Sets that share a signature are compared by 128-bit fingerprints, which bound their overlap from
-   above and dismiss nearly all chance meetings inside the join.
-4. The remaining pairs are verified on their whole sets.
-
-No step can lose a pair. The signature length grows with the network to keep chance meetings rare, and a
-signature that is crowded all the same is spread over tiles.
-
-The filters follow Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning" (2006),
-Wang et al., "Local Similarity Search for Unstructured Text" (2016) and Sandes et al., "Bitmap Filter:
-Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017).
+Sets meet on their signatures (see :mod:`~alarmweave.operators.signatures`), in tiles if a signature is crowded.
+Inside that join, fingerprints bound each meeting's overlap from above and dismiss nearly all that are chance
+(Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017). Only the
+remaining pairs are shuffled again, and verified on their whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmweave.operators.frames import with_settled_columns
+from alarmweave.operators.signatures import SignatureScheme, crowd_at_rank, crowded_buckets, signature_length
 from alarmweave.operators.tiling import tiled_join, tiled_self_join
 from alarmweave.scratch import materialize_measured
 
 # Decides from two set sizes and their overlap whether a pair is wanted. More overlap must never hurt.
 OverlapTest = Callable[[Column, Column, Column], Column]
 
-CROWDED_BUCKETS = 32
-# Signatures are lengthened once about this many sets would share one by chance.
-TOLERATED_CROWD = 500
-SIGNATURE_LENGTHS = (2, 3, 4)
-FINGERPRINT_WORDS = ("_low_bits", "_high_bits")
-
-
-@dataclass(frozen=True)
-class SignatureScheme:
-    """How one join turns sets into signatures; ``crowded`` is the result of :func:`crowded_buckets`."""
-
-    guaranteed: int
-    length: int
-    crowded: Mapping[int, int]
-
-    @property
-    def hands(self) -> int:
-        return (self.guaranteed - 1) // (self.length - 1) if self.length > 1 else 1
-
-    @property
-    def max_crowd(self) -> int:
-        """No more sets share a signature than hold its rarest bucket, which the dealing keeps off the top."""
-        return crowd_at_rank(self.crowded, self.hands * (self.length - 1) + 1)
-
-
-def ordered_tokens(heads: Column, crowded: Iterable[int]) -> Column:
-    """Heads as distinct numbers in the common order: by hash, then the ``crowded`` ones, worst last."""
-
-    def token(bucket: Column) -> Column:
-        rank = F.array_position(F.expr(f"cast(array({', '.join(map(str, crowded))}) as array<int>)"), bucket)
-        return F.when(rank > 0, 2**32 - rank).otherwise(F.hash(bucket))
-
-    return F.sort_array(F.transform(heads, token))
-
-
-def crowded_buckets(sets: DataFrame, limit: int = CROWDED_BUCKETS) -> dict[int, int]:
-    """The ``limit`` buckets that are a head of the most sets, with their counts, largest first."""
-    counts = sets.select(F.explode("heads").alias("bucket")).groupBy("bucket").count()
-    return dict(counts.orderBy(F.desc("count"), "bucket").take(limit))
-
-
-def crowd_at_rank(crowded: Mapping[int, int], rank: int = CROWDED_BUCKETS) -> int:
-    """An upper bound on the sets that hold the ``rank``-th most crowded bucket, counting from 1."""
-    return min(list(crowded.values())[:rank], default=0)
-
-
-def signature_length(n_sets: int, bucket_crowd: int) -> int:
-    """The shortest signature that few of ``n_sets`` share when a busy bucket is in ``bucket_crowd``."""
-    share = bucket_crowd / max(n_sets, 1)
-    short_enough = (length for length in SIGNATURE_LENGTHS if n_sets * share**length <= TOLERATED_CROWD)
-    return next(short_enough, SIGNATURE_LENGTHS[-1])
+# A head lights the bit of its number modulo a prime, so that daily and hourly routines spread over all bits.
+FINGERPRINT_BITS = 251
+FINGERPRINT_WORDS = tuple(f"_bits_{word}" for word in range(4))
 
 
 def overlapping_pairs(
@@ -97,18 +32,20 @@ def overlapping_pairs(
     wanted: OverlapTest,
     within: Sequence[str] = (),
     others: DataFrame | None = None,
+    recall: float = 1.0,
     length: int | None = None,
 ) -> DataFrame:
-    """The pairs of sets that pass ``wanted`` and share at least ``least_overlap`` heads of both.
+    """The pairs of sets that pass ``wanted`` and share at least the ``least_overlap`` of both.
 
     Args:
-        sets: Rows with ``heads``, ``n_heads`` and any identifying columns. Sets should be held to a
-            size band, as the number of signatures grows with a power of their size.
+        sets: Rows with ``heads``, ``n_heads`` and any identifying columns. Sets should not be very large, as the
+            number of signatures grows with a power of their size.
         least_overlap: For each set, a number of heads (1 or more) that it shares with every partner.
         wanted: The test on both sizes and the overlap.
         within: Columns in which the two sets must agree.
-        others: Sets with the same columns. If given, ``a`` comes from ``sets`` and ``b`` from here;
-            otherwise each unordered pair of ``sets`` appears once, with ``a < b``.
+        others: Sets with the same columns. If given, ``a`` comes from ``sets`` and ``b`` from here; otherwise
+            each unordered pair of ``sets`` appears once, with ``a < b``.
+        recall: Below 1, the join does less work and finds the weakest pairs only with about this chance.
         length: Buckets per signature, if not to be chosen from the data. It only affects speed.
 
     Returns:
@@ -118,34 +55,36 @@ def overlapping_pairs(
     if others is not None:
         pool = pool.unionByName(others.withColumn("_is_other", F.lit(True)))
     pool, measures = materialize_measured(
-        pool.withColumns({"_id": F.monotonically_increasing_id(), "_least": least_overlap}),
+        pool.withColumns({"_id": F.monotonically_increasing_id(), "_least": least_overlap, **_fingerprint()}),
         n_sets=F.count("*"),
         guaranteed=F.coalesce(F.min("_least"), F.lit(1)),
     )
     crowded = crowded_buckets(pool)
     length = length or signature_length(measures["n_sets"], crowd_at_rank(crowded))
-    scheme = SignatureScheme(measures["guaranteed"], min(length, measures["guaranteed"]), crowded)
+    scheme = SignatureScheme(measures["guaranteed"], min(length, measures["guaranteed"]), crowded, recall)
 
-    offered = _signatures(pool.where(~F.col("_is_other")), scheme, within)
-    if others is None:
-        meetings = tiled_self_join(offered, ["signature"], "_id", max_crowd=scheme.max_crowd)
-    else:
-        answered = _signatures(pool.where("_is_other"), scheme, within)
-        meetings = tiled_join(offered, answered, ["signature"], max_crowd=scheme.max_crowd)
+    def signed(is_other: bool) -> DataFrame:
+        side = scheme.sign(pool.where(F.col("_is_other") == is_other), F.col("_least"), within)
+        return side.select("signature", "_id", "n_heads", "_least", *FINGERPRINT_WORDS)
 
     def passes(shared: Column) -> Column:
         return wanted(F.col("a.n_heads"), F.col("b.n_heads"), shared) & (shared >= F.greatest("a._least", "b._least"))
 
+    a, b = (F.struct(*(f"{side}.{name}" for name in sets.columns)) for side in "ab")
+    if others is None:
+        meetings = tiled_self_join(signed(False), ["signature"], "_id", max_crowd=scheme.max_crowd)
+        a, b = F.least(a, b), F.greatest(a, b)
+    else:
+        meetings = tiled_join(signed(False), signed(True), ["signature"], max_crowd=scheme.max_crowd)
+
     candidates = meetings.where(passes(_most_shared())).select("a._id", "b._id")
     compared = with_settled_columns(
-        with_both_rows(candidates, pool, "_id"), n_shared=F.size(F.array_intersect("a.heads", "b.heads"))
+        with_both_rows(candidates, pool.select("_id", "_least", *sets.columns), "_id"),
+        n_shared=F.size(F.array_intersect("a.heads", "b.heads")),
     )
     # Signatures are hashes, so the groups are compared again along with the heads.
     for name in within:
         compared = compared.where(F.col(f"a.{name}") == F.col(f"b.{name}"))
-    a, b = (F.struct(*(f"{side}.{name}" for name in sets.columns)) for side in "ab")
-    if others is None:
-        a, b = F.least(a, b), F.greatest(a, b)
     return compared.where(passes(F.col("n_shared"))).select(a.alias("a"), b.alias("b"), "n_shared")
 
 
@@ -156,32 +95,19 @@ def with_both_rows(id_pairs: DataFrame, rows: DataFrame, id_column: str) -> Data
     return distinct.join(by_id.toDF("id_a", "a"), "id_a").join(by_id.toDF("id_b", "b"), "id_b").select("a", "b")
 
 
-def _signatures(pool: DataFrame, scheme: SignatureScheme, within: Sequence[str]) -> DataFrame:
-    """One narrow row per set and signature."""
-    tokens = ordered_tokens(F.col("heads"), scheme.crowded)
-    leading = F.slice(tokens, 1, F.greatest(F.col("n_heads") - F.col("_least") + scheme.guaranteed, F.lit(0)))
-    fingerprint = {name: _fingerprint_word(word) for word, name in enumerate(FINGERPRINT_WORDS)}
-    rows = pool.withColumns({"_leading": leading, **fingerprint})
-    picks = [f"_pick_{number}" for number in range(scheme.length)]
-    rows = rows.withColumn(picks[0], F.explode_outer("_leading"))
-    for previous, pick in zip(picks, picks[1:]):
-        step = F.col(pick) - F.col(previous)
-        rows = rows.withColumn(pick, F.explode_outer("_leading")).where((step > 0) & (step % scheme.hands == 0))
-    return rows.select(F.xxhash64(*within, *picks).alias("signature"), "_id", "n_heads", "_least", *fingerprint)
-
+def _fingerprint() -> dict[str, Column]:
+    bit = f"pmod(head, {FINGERPRINT_BITS})"
+    return {
+        name: F.expr(f"aggregate(heads, 0L, (lit, head) -> if({bit} >> 6 = {word}, lit | shiftleft(1L, {bit}), lit))")
+        for word, name in enumerate(FINGERPRINT_WORDS)
+    }
 
-def _fingerprint_word(word: int) -> Column:
-    """64 bits of a fingerprint in which every head flips one bit."""
 
-    def flip(bits: Column, bucket: Column) -> Column:
-        place = F.pmod(F.xxhash64(bucket), 64 * len(FINGERPRINT_WORDS)).cast("int")
-        is_here = (F.shiftright(place, 6) == word).cast("long")
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, place % 64))
-
-    return F.aggregate("heads", F.lit(0).cast("long"), flip)
+def _most_shared() -> Column:
+    """An upper bound on the overlap: a bit that only one set has lit proves a head that only it has."""
 
+    def at_most(own: str, other: str) -> str:
+        unshared = " + ".join(f"bit_count({own}.{word} & ~{other}.{word})" for word in FINGERPRINT_WORDS)
+        return f"{own}.n_heads - ({unshared})"
 
-def _most_shared() -> Column:
-    """An upper bound on the overlap: each differing fingerprint bit proves one unshared head."""
-    unshared = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in FINGERPRINT_WORDS)
-    return F.shiftright(F.col("a.n_heads") + F.col("b.n_heads") - unshared, 1)
+    return F.expr(f"least({at_most('a', 'b')}, {at_most('b', 'a')})")

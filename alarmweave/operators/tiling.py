@@ -1,9 +1,9 @@
 """Many-to-many joins whose work stays evenly spread when one key is crowded.
 
-The output of such a join grows with the square of a key's rows, so a key can swamp a task long before its
-input is large enough for adaptive execution to call it skewed. Here a pre-aggregated count finds the crowded
-keys first. Their rows are salted into as many blocks as each key needs, and every two blocks meet in a tile of
-their own. Rows of all other keys are joined as they are.
+The output of such a join grows with the square of a key's rows, so a key can swamp a task long before its input
+is large enough for adaptive execution to call it skewed. Here a pre-aggregated count finds the crowded keys
+first. Their rows are salted into as many blocks as each key needs, and every two blocks meet in a tile of their
+own. Rows of all other keys are not copied.
 
 The count evaluates the inputs once more. It is skipped if the caller knows a ``max_crowd``, the most rows that
 one key can have on a side, that fits a block. Both joins return the sides under the aliases ``a`` and ``b``.
@@ -12,7 +12,7 @@ one key can have on a side, that fits a block. Both joins return the sides under
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,63 +26,60 @@ def tiled_self_join(
     rows: DataFrame, keys: Sequence[str], member: str, block_rows: int = BLOCK_ROWS, max_crowd: float = math.inf
 ) -> DataFrame:
     """Match rows that agree in ``keys``, once per pair, with ``a.member < b.member``."""
+    in_order = F.col(f"a.{member}") < F.col(f"b.{member}")
     blocks, own, other = F.col("_blocks"), F.col("_own"), F.col("_other")
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    with_blocks = _block_counts(sizes.where(blocks > 1), keys, max_crowd > block_rows)
+    n_crowded = 0
+    if max_crowd > block_rows:
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+        crowded, n_crowded = materialize_counted(sizes.where(blocks > 1))
+    if not n_crowded:
+        return _merge_join(rows, rows, keys).where(in_order)
+
     tiles = (
-        with_blocks(rows)
+        _with_block_counts(rows, crowded, keys)
         .select("*", _block_of([member], blocks).alias("_own"), _every_block(blocks).alias("_other"))
-        .select(
-            *rows.columns,
-            (F.least(own, other) * blocks + F.greatest(own, other)).alias("_tile"),
-            (own - other).alias("_side"),
-        )
+        .withColumns({"_tile": F.least(own, other) * blocks + F.greatest(own, other), "_side": own - other})
+        .select(*rows.columns, "_tile", "_side")
     )
     # Both sides use the same columns, so Spark shuffles the tiles once and reads them twice.
     facing = F.col("a._side") + F.col("b._side") == 0
-    return _join_tiles(tiles, tiles, keys).where(facing & (F.col(f"a.{member}") < F.col(f"b.{member}")))
+    return _merge_join(tiles, tiles, [*keys, "_tile"]).where(facing & in_order)
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS, max_crowd: float = math.inf
 ) -> DataFrame:
     """The inner join of ``left`` (as ``a``) and ``right`` (as ``b``) on ``keys``."""
-    return _join_tiles(*tile_sides(left, right, keys, block_rows, max_crowd), keys)
+    return _merge_join(*tile_sides(left, right, keys, block_rows, max_crowd))
 
 
 def tile_sides(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int, max_crowd: float = math.inf
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_tile`` to both sides, so that every two rows with equal ``keys`` share exactly one tile."""
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns that name a tile. Every two rows with equal ``keys`` share exactly one tile."""
     is_left, left_blocks, right_blocks = F.col("_is_left"), F.col("_left_blocks"), F.col("_right_blocks")
-    sizes = (
-        left.select(*keys, F.lit(True).alias("_is_left"))
-        .union(right.select(*keys, F.lit(False)))
-        .groupBy(*keys)
-        .agg(
+    n_crowded = 0
+    if max_crowd > block_rows:
+        both = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+        sizes = both.groupBy(*keys).agg(
             F.ceil(F.count_if(is_left) / block_rows).alias("_left_blocks"),
             F.ceil(F.count_if(~is_left) / block_rows).alias("_right_blocks"),
         )
-    )
-    with_blocks = _block_counts(sizes.where(left_blocks * right_blocks > 1), keys, max_crowd > block_rows)
-    left_tile = _block_of(left.columns, left_blocks) * right_blocks + F.col("_other")
-    right_tile = F.col("_other") * right_blocks + _block_of(right.columns, right_blocks)
+        crowded, n_crowded = materialize_counted(sizes.where(left_blocks * right_blocks > 1))
+    if not n_crowded:
+        return left, right, list(keys)
 
     def tiled(rows: DataFrame, other_blocks: Column, tile: Column) -> DataFrame:
-        copies = with_blocks(rows).withColumn("_other", _every_block(other_blocks))
+        copies = _with_block_counts(rows, crowded, keys).withColumn("_other", _every_block(other_blocks))
         return copies.select(*rows.columns, tile.alias("_tile"))
 
-    return tiled(left, right_blocks, left_tile), tiled(right, left_blocks, right_tile)
+    left_tile = _block_of(left.columns, left_blocks) * right_blocks + F.col("_other")
+    right_tile = F.col("_other") * right_blocks + _block_of(right.columns, right_blocks)
+    return tiled(left, right_blocks, left_tile), tiled(right, left_blocks, right_tile), [*keys, "_tile"]
 
 
-def _block_counts(crowded: DataFrame, keys: Sequence[str], possible: bool) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds the block counts of the ``crowded`` keys to rows, and 1 for every other key."""
-    counts = [name for name in crowded.columns if name not in keys]
-    if possible:
-        stored, n_crowded = materialize_counted(crowded)
-        if n_crowded:
-            return lambda rows: rows.join(stored, list(keys), "left").fillna(1, counts)
-    return lambda rows: rows.withColumns(dict.fromkeys(counts, F.lit(1)))
+def _with_block_counts(rows: DataFrame, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(crowded, list(keys), "left").fillna(1, [name for name in crowded.columns if name not in keys])
 
 
 def _block_of(columns: Sequence[str], blocks: Column) -> Column:
@@ -94,6 +91,6 @@ def _every_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Spark's size estimates ignore explode; without the hint it could broadcast a very large side.
-    return left.alias("a").hint("merge").join(right.alias("b"), [*keys, "_tile"])
+    return left.alias("a").hint("merge").join(right.alias("b"), list(keys))

@@ -13,10 +13,12 @@ from alarmweave.catalog import query
 from alarmweave.functions.sets import ROUNDING_MARGIN, array_sum, comparable, jaccard, smallest_comparable
 from alarmweave.functions.times import bucket_start
 from alarmweave.operators.cleaning import coded
+from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.heads import banded, head_sets
 from alarmweave.operators.intervals import outside_intervals
 from alarmweave.operators.links import element_links, ends, similar_pairs
-from alarmweave.operators.set_join import crowded_buckets, overlapping_pairs
+from alarmweave.operators.set_join import overlapping_pairs
+from alarmweave.operators.signatures import crowded_buckets
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured
 from alarmweave.settings import DEFAULTS, BucketGrid, LinkRule
 from alarmweave.sources.tables import read_clean_alarms, read_table
@@ -111,11 +113,15 @@ def rarity_weighted_links(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) ->
     if measures["n_slight"] > 1:
         slight = overlapping_pairs(sets.where(is_slight), F.col("n_needed"), similar_sizes)
         pairs = pairs.union(slight.where(F.col("n_shared") < USUAL_WEIGHTED_OVERLAP))
-    common = F.zip_with(
-        "a.heads", "a.weights", lambda head, weight: F.when(F.array_contains("b.heads", head), weight).otherwise(0.0)
+    common_weights = F.transform(
+        F.array_intersect("a.heads", "b.heads"),
+        lambda head: F.element_at("a.weights", F.array_position("a.heads", head).cast("int")),
+    )
+    return (
+        with_settled_columns(pairs, common=array_sum(common_weights))
+        .select(*ends("ne"), jaccard(F.col("common"), F.col("a.total"), F.col("b.total")).alias("coef"))
+        .where(F.col("coef") > rule.threshold)
     )
-    coef = jaccard(array_sum(common), F.col("a.total"), F.col("b.total"))
-    return pairs.select(*ends("ne"), coef.alias("coef")).where(F.col("coef") > rule.threshold)
 
 
 def _with_rarity_weights(sets: DataFrame, n_sets: int) -> DataFrame:

@@ -59,8 +59,7 @@ def fault_domain_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohesion(links: DataFrame) -> DataFrame:
     """Each linked element's ``n_partners``, ``n_triangles`` and ``core_number``."""
-    with_triangles = graph.degrees(links).join(graph.triangle_counts(links), "ne", "left").fillna(0)
-    return with_triangles.join(graph.core_numbers(links), "ne")
+    return graph.triangle_counts(links).join(graph.core_numbers(links), "ne")
 
 
 @query

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.functions.keys import joined
-from alarmweave.functions.sets import jaccard
 from alarmweave.functions.times import seconds_between
 from alarmweave.operators.frames import with_settled_columns
-from alarmweave.operators.heads import banded, head_sets
-from alarmweave.operators.links import ends
+from alarmweave.operators.heads import head_sets
+from alarmweave.operators.links import ends, similar_pairs
 from alarmweave.operators.ordering import successive_pairs
-from alarmweave.operators.set_join import crowd_at_rank, crowded_buckets, signature_length
 from alarmweave.operators.sketches import bands_needed, estimate_jaccard, hashed_candidates, smallest_hashes
 from alarmweave.plans.codes import code_baskets
 from alarmweave.scratch import materialize, materialize_counted
@@ -29,25 +27,13 @@ BUSY_BAND_LENGTH = 4
 GAP_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approximate_links(alarms: DataFrame, recall: float = 0.98, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
-    """True links found by locality-sensitive hashing.
+def approximate_links(alarms: DataFrame, recall: float = 0.97, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
+    """True links, found by a min-wise sample of the exact join's signatures.
 
-    The weakest possible link is found with chance ``recall``, and stronger ones almost surely. In return
-    unrelated sets meet about a quarter as often as in the exact join.
+    The weakest possible link is found with chance ``recall``, and stronger ones almost surely. The join shuffles
+    half as many rows as the exact one, and a tenth as many in a network that needs the longest signatures.
     """
-    sets, n_sets = materialize_counted(banded(head_sets(alarms, ["ne"]), rule))
-    weakest = _weakest_links(rule)
-    length = min(signature_length(n_sets, crowd_at_rank(crowded_buckets(sets))), *weakest.values())
-    bands = max(bands_needed(shared, union, length, recall) for union, shared in weakest.items())
-    coef = jaccard(F.size(F.array_intersect("a.heads", "b.heads")), F.col("a.n_heads"), F.col("b.n_heads"))
-    scored = with_settled_columns(hashed_candidates(sets, "heads", length, bands, rule), coef=coef)
-    return scored.where(F.col("coef") > rule.threshold).select(*ends("ne"), "coef")
-
-
-def _weakest_links(rule: LinkRule) -> dict[int, int]:
-    """For every size that the union of two banded sets can have, the least overlap at which they link."""
-    unions = range(rule.min_heads, 2 * rule.max_heads)
-    return {union: max(math.floor(rule.threshold * union) + 1, 2 * rule.min_heads - union) for union in unions}
+    return similar_pairs(head_sets(alarms, ["ne"]), rule, recall=recall).select(*ends("ne"), "coef")
 
 
 @query

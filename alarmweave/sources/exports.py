@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from alarmweave.operators.frames import with_settled_columns
 from alarmweave.scratch import scratch_path
 from alarmweave.settings import DEFAULTS, ExportLayout
-from alarmweave.sources.tables import read_table
+from alarmweave.sources.tables import read_table, stream_table
 
 
 def read_exports(spark: SparkSession, path: str, layout: ExportLayout = DEFAULTS.layout) -> DataFrame:
@@ -21,14 +21,23 @@ def read_exports(spark: SparkSession, path: str, layout: ExportLayout = DEFAULTS
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of delivered export files, one row per file.
+    """The archive of delivered export files, one row per file."""
+    archive = read_table(spark, data_dir, "alarm_files")
+    return _spread(archive, archive)
 
-    Export text compresses more than twentyfold, so an archive that Spark reads as a few splits can
-    hold enough parsing for every core. It is spread out in that case only.
+
+def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same archive as a stream of deliveries."""
+    return _spread(stream_table(spark, data_dir, "alarm_files"), read_table(spark, data_dir, "alarm_files"))
+
+
+def _spread(deliveries: DataFrame, archive: DataFrame) -> DataFrame:
+    """Spread the deliveries over the cores if, and only if, Spark reads the archive as very few splits.
+
+    Export text compresses more than twentyfold, so even one split can hold enough parsing for every core.
     """
-    deliveries = read_table(spark, data_dir, "alarm_files")
-    cores = spark.sparkContext.defaultParallelism
-    return deliveries.repartition(cores, "file_id") if deliveries.rdd.getNumPartitions() * 2 < cores else deliveries
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    return deliveries.repartition(cores, "file_id") if archive.rdd.getNumPartitions() * 2 < cores else deliveries
 
 
 def unpack_deliveries(spark: SparkSession, data_dir: str, layout: ExportLayout = DEFAULTS.layout) -> str:

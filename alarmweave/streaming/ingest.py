@@ -14,7 +14,7 @@ from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.validation import UNWANTED, Intake, TimeRule
 from alarmweave.scratch import scratch_path
 from alarmweave.settings import DETAIL_FIELDS
-from alarmweave.sources.exports import frame_records, with_fields
+from alarmweave.sources.exports import frame_records, stream_deliveries, with_fields
 from alarmweave.sources.tables import stream_table
 from alarmweave.streaming.live import LiveJob
 
@@ -36,8 +36,7 @@ class ExportIngest(LiveJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         layout, status = self.settings.layout, F.col("status")
-        # A batch is a few highly compressed files; spreading them lets every core take part in parsing.
-        records = frame_records(feed.repartition("file_id").select("content"), layout)
+        records = frame_records(feed.select("content"), layout)
         parsed = with_fields(records, self.intake.fields, layout)
         judged = with_settled_columns(parsed, status=self.intake.rejection(self.settings).otherwise(KEPT))
         stored = judged.where(~status.isin(*UNWANTED)).select(
@@ -70,7 +69,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the deliveries as a stream, and count the distinct records per element and bucket."""
     job = ExportIngest(spark, scratch_path(spark, "export_ingest"))
     return (
-        job.catch_up(stream_table(spark, data_dir, "alarm_files"))
+        job.catch_up(stream_deliveries(spark, data_dir))
         .groupBy("ne", bucket_of(F.col("event_ts"), job.settings.grid).alias("bucket"))
         .agg(F.count("*").alias("n_records"), F.min("event_ts").alias("first_time"))
     )

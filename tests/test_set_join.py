@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from alarmweave import LinkRule
 from alarmweave.operators.links import comparable_pairs, similar_pairs
 from alarmweave.operators.nearest import nearest_sets
-from alarmweave.operators.set_join import overlapping_pairs, signature_length
+from alarmweave.operators.set_join import overlapping_pairs
+from alarmweave.operators.signatures import SignatureScheme, signature_length
 from alarmweave.operators.tiling import tile_sides, tiled_join, tiled_self_join
 from tests.builders import frame, head_set_frame
 from tests.comparing import assert_rows, rows_of
@@ -81,6 +82,27 @@ def test_signatures_grow_with_the_network():
     assert [signature_length(n_sets, n_sets // 50) for n_sets in (0, 10**5, 10**7, 10**9, 10**12)] == [2, 2, 3, 4, 4]
 
 
+def test_storms_that_reach_every_set_crowd_no_signature(spark):
+    random = Random(8)
+    storms = {1000 + 6 * number: 300 for number in range(6)}
+    sets = head_set_frame(spark, {str(number): {*storms, *random.sample(range(900), 5)} for number in range(300)})
+    signed = SignatureScheme(guaranteed=7, length=2, crowded=storms).sign(sets, F.lit(7), within=[])
+    assert max(Counter(rows_of(signed.select("signature"))).values()) < 10
+
+
+@pytest.mark.parametrize(("length", "saving"), [(2, 2), (3, 4)])
+def test_a_lower_recall_needs_far_fewer_signatures_and_keeps_its_promise(spark, length, saving):
+    random, sets = Random(9), {}
+    for number in range(200):
+        heads = random.sample(range(2016), 42)
+        sets |= {f"{number}_1": set(heads[:30]), f"{number}_2": set(heads[12:])}
+    sets, least_overlap = head_set_frame(spark, sets | {"small": set(range(7))}), F.least("n_heads", F.lit(18))
+    exact, thinned = (SignatureScheme(7, length, {}, recall).sign(sets, least_overlap, []) for recall in (1, 0.95))
+    assert thinned.count() * saving < exact.count()
+    found = overlapping_pairs(sets, least_overlap, lambda *_: F.lit(True), recall=0.95, length=length)
+    assert found.count() >= 0.92 * 200
+
+
 def test_comparable_pairs_include_those_with_nothing_in_common(spark):
     sets = random_sets(6)
     pairs = comparable_pairs(head_set_frame(spark, sets).withColumn("eqp", F.lit("hub")), ["eqp"])
@@ -123,7 +145,7 @@ def test_tiled_join_equals_an_inner_join(spark):
 
 def test_only_a_crowded_key_is_split(spark):
     rows = frame(spark, CROWDED_ROWS, "key string, id int")
-    left, _ = tile_sides(rows, rows, ["key"], block_rows=10)
-    tiles = Counter(rows_of(left.select("key", "_tile")))
+    left, _, tile = tile_sides(rows, rows, ["key"], block_rows=10)
+    tiles = Counter(rows_of(left.select(*tile)))
     assert Counter(key for key, _ in tiles) == {"hot": 36, "pair": 1, "single": 1}
     assert max(tiles.values()) < 20
