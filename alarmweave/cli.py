@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
@@ -25,7 +26,9 @@ from alarmweave.sources.tables import SCHEMAS, read_table, stream_table
 from alarmweave.streaming.activity import BucketActivity, StormAlerts
 from alarmweave.streaming.elements import AlarmRuns, LiveSlotCodes
 from alarmweave.streaming.ingest import AlarmDedupe, ExportIngest
-from alarmweave.streaming.pairs import LiveEquipmentAssociation, LowHighMatches, WatchlistHits
+from alarmweave.streaming.matches import LowHighMatches
+from alarmweave.streaming.pairs import LiveEquipmentAssociation
+from alarmweave.streaming.watchlist import WatchlistHits
 
 EXPORT_JOBS = {
     "ne-association": NeAssociation,
@@ -50,6 +53,7 @@ LIVE_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; exit with 1 if it refuses its input or output, and with 2 on wrong usage."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -65,6 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; each stores the function that runs it as ``action``."""
     parser = ArgumentParser(prog="alarmweave", description="Find the network elements that alarm together.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -161,8 +166,7 @@ def _run_query(args: Namespace, _: Settings) -> None:
 
 
 def _list_queries(*_: object) -> None:
-    for name, function in all_queries().items():
-        print(f"{name}: {_summary(function)}")
+    sys.stdout.write("".join(f"{name}: {_summary(function)}\n" for name, function in all_queries().items()))
 
 
 def _summary(documented: object) -> str:

@@ -16,6 +16,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -31,7 +32,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, because fetching the entries one by one costs several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in lines.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -62,6 +66,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """Read what :func:`write_json` wrote."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

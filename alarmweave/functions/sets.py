@@ -22,6 +22,7 @@ def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
 
 
 def in_band(n_heads: Column, rule: LinkRule) -> Column:
+    """Whether a member has enough heads to take part, and not too many."""
     return n_heads.between(rule.min_heads, rule.max_heads)
 
 
@@ -52,4 +53,5 @@ def _least_above(bound: Column) -> Column:
 
 
 def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

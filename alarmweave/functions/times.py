@@ -40,6 +40,7 @@ def floor_seconds_between(earlier: Column, later: Column) -> Column:
 
 
 def plus_seconds(moment: Column, seconds: Column) -> Column:
+    """The wall-clock time so many seconds later."""
     return moment + F.expr("INTERVAL 1 SECOND") * seconds
 
 

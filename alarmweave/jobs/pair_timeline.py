@@ -20,7 +20,10 @@ from alarmweave.sources.tables import read_table
 
 @dataclass(frozen=True, kw_only=True)
 class PairTimeline(ExportJob):
-    """Answer ``requests`` (``request_id``, ``ne_1``, ``ne_2``, ``start_time``) with one timeline each."""
+    """Lay two elements' alarm codes side by side for a day, once per request.
+
+    ``requests`` has the columns ``request_id``, ``ne_1``, ``ne_2`` and ``start_time``.
+    """
 
     name = "pair_timeline"
     intake = Intake(("standard_alarm_id",), TimeRule.EXACT, cleaned=False)

@@ -16,7 +16,7 @@ from alarmweave.operators.validation import Intake, TimeRule
 
 @dataclass(frozen=True, kw_only=True)
 class SlotCodes(ExportJob):
-    """Give the code string of every ten-second slot, for all elements or just ``element``.
+    """Give the code string of every ten-second slot, for all elements or just one.
 
     This is a view of the raw data, so no id, class or time is cleaned out.
     """

@@ -12,14 +12,17 @@ from alarmweave.settings import DEFAULTS, BucketGrid, Cleaning, Settings
 
 
 def has_mangled_id(cleaning: Cleaning) -> Column:
+    """Whether a row's element id is damaged beyond use; null if it has none."""
     return F.col("int_id").contains(cleaning.mangled_id_mark)
 
 
 def has_excluded_class(cleaning: Cleaning) -> Column:
+    """Whether a row's element class is one that is left out; null if it has none."""
     return F.col("object_class").isin(*cleaning.excluded_classes)
 
 
 def is_low_or_high(cleaning: Cleaning) -> Column:
+    """Whether a row's element is of one of the two classes that the low/high analyses compare."""
     return F.col("object_class").isin(cleaning.low_class, cleaning.high_class)
 
 

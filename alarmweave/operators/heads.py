@@ -47,15 +47,16 @@ def is_head() -> Column:
     return ~previous.eqNullSafe(F.col("bucket") - 1)
 
 
-def detailed_head_sets(alarms: DataFrame, **details: Column) -> DataFrame:
-    """Each element's head set with ``starts``: per head, in order, the aggregates ``details`` of its bucket."""
+def detailed_head_sets(alarms: DataFrame, rule: LinkRule, **details: Column) -> DataFrame:
+    """The banded elements' head sets with ``starts``: per head, in order, the aggregates ``details`` of its bucket."""
     buckets = alarms.groupBy("ne", "bucket").agg(*(detail.alias(name) for name, detail in details.items()))
+    n_heads = F.count("*").over(Window.partitionBy("ne")).cast("int")
+    heads = buckets.withColumn("is_head", is_head()).where("is_head").withColumn("n_heads", n_heads)
     return (
-        buckets.withColumn("is_head", is_head())
-        .where("is_head")
-        .groupBy("ne")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", *details))).alias("starts"), F.count("*").alias("n_heads"))
-        .select("ne", F.col("starts.bucket").alias("heads"), F.col("n_heads").cast("int"), "starts")
+        banded(heads, rule)
+        .groupBy("ne", "n_heads")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", *details))).alias("starts"))
+        .withColumn("heads", F.col("starts.bucket"))
     )
 
 

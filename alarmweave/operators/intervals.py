@@ -21,6 +21,7 @@ CELL_WIDTHS = tuple(600 * CELLS_PER_INTERVAL**level for level in range(5))
 
 
 def duration() -> Column:
+    """An interval's length in whole seconds."""
     return seconds_between(F.col("starts_at"), F.col("ends_at"))
 
 

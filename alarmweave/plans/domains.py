@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.operators import graph
-from alarmweave.operators.heads import banded, detailed_head_sets
+from alarmweave.operators.heads import detailed_head_sets
 from alarmweave.operators.links import element_links, ends, similar_pairs
 from alarmweave.plans.evidence import lead_and_lag
 from alarmweave.scratch import materialize
@@ -36,7 +36,7 @@ def association_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_episodes(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """The buckets in which more than half of a fault domain's members start alarming, and who was first."""
-    sets = materialize(banded(detailed_head_sets(alarms, time=F.min("event_ts")), rule))
+    sets = materialize(detailed_head_sets(alarms, rule, time=F.min("event_ts")))
     domains = fault_domains(materialize(similar_pairs(sets, rule).select(*ends("ne"))))
     return (
         domains.join(sets, "ne")

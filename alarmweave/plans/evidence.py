@@ -29,7 +29,7 @@ def shared_starts(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFram
 
     The details ride along with the head sets, so the links are never joined back to the alarms.
     """
-    sets = detailed_head_sets(alarms, time=F.min("event_ts"), codes=joined(F.collect_set("code")))
+    sets = detailed_head_sets(alarms, rule, time=F.min("event_ts"), codes=joined(F.collect_set("code")))
     a, b = _start_at("a", F.col("bucket")), _start_at("b", F.col("bucket"))
     return (
         similar_pairs(sets, rule)
@@ -47,7 +47,7 @@ def pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_and_lag(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """For each link, how often either end alarms first, and the median seconds by which ``ne_b`` follows."""
-    pairs = similar_pairs(detailed_head_sets(alarms, time=F.min("event_ts")), rule)
+    pairs = similar_pairs(detailed_head_sets(alarms, rule, time=F.min("event_ts")), rule)
     delays = F.transform(
         F.array_intersect("a.heads", "b.heads"),
         lambda bucket: seconds_between(_start_at("a", bucket).time, _start_at("b", bucket).time),

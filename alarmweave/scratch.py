@@ -10,16 +10,22 @@ splits a skewed join only if both sides come straight from a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from tempfile import gettempdir
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names; only a local session may fall back on a temporary one."""
@@ -31,20 +37,39 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
+    location = context._jvm.org.apache.hadoop.fs.Path(folder)
+    system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(location)
+    return system, location
+
+
 @cache
 def _run_folder(context: SparkContext, parent: str) -> str:
     """Make a folder that belongs to this run alone and goes away when the run ends."""
     folder = f"{parent}/alarmweave-{uuid4().hex}"
-    location = context._jvm.org.apache.hadoop.fs.Path(folder)
-    system = location.getFileSystem(context._jsc.hadoopConfiguration())
-    system.mkdirs(location)
+    system, location = _make_folder(context, folder)
     system.deleteOnExit(location)
     return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for files that are needed until the end of this run."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, for files that are needed until the end of this run or scope."""
+    parent = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what the block materializes when it ends, so that a long-lived application does not fill the disk."""
+    folder = scratch_path(spark, "scope")
+    system, location = _make_folder(spark.sparkContext, folder)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system.delete(location, True)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ SESSION_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Observed counts arrive through this queue, which drops events when very many tasks overfill it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,6 +19,7 @@ def parsed(text: str) -> str:
 
 
 def bucket(moment: str, minutes: str = "10") -> str:
+    """The number of the bucket of so many ``minutes`` that holds the expression ``moment``."""
     return f"floor(date_diff('second', {ANCHOR}, {moment}) / (60 * {minutes}))::int"
 
 

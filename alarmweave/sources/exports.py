@@ -83,6 +83,7 @@ def all_fields(record: Column, layout: ExportLayout = DEFAULTS.layout) -> Column
 
 
 def field_count(record: Column, layout: ExportLayout = DEFAULTS.layout) -> Column:
+    """The number of fields in a record, found without cutting them out."""
     separator = F.lit(layout.field_separator)
     separator_bytes = F.octet_length(record) - F.octet_length(F.replace(record, separator))
     return (separator_bytes / F.octet_length(separator) + 1).cast("int")

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from alarmweave.scratch import materialize
+from alarmweave.scratch import materialize, scratch_scope
 from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sinks.keyed_table import KeyedTable
 
@@ -83,7 +83,11 @@ class RevisingJob(LiveJob):
         return materialize(batch, self.spark)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch))
+        def apply_batch(batch: DataFrame, _: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch)
+
+        return writer.outputMode("update").foreachBatch(apply_batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

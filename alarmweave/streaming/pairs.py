@@ -1,21 +1,17 @@
-"""Live views of pairs of elements."""
+"""The within-equipment links, live."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.times import bucket_start, seconds_between
 from alarmweave.jobs.equipment_association import equipment_pair_rows
-from alarmweave.operators.cleaning import clean_alarms, is_low_or_high, on_equipment
-from alarmweave.operators.links import both_ways, similar_pairs
-from alarmweave.operators.slots import requested_elements
-from alarmweave.operators.tiling import tiled_join
-from alarmweave.scratch import materialize, scratch_path
-from alarmweave.settings import DEFAULTS, Settings
-from alarmweave.sources.tables import read_table, stream_table
-from alarmweave.stores.buckets import BucketSetStore, bucket_table, nearby_buckets
+from alarmweave.operators.cleaning import clean_alarms
+from alarmweave.operators.links import similar_pairs
+from alarmweave.scratch import scratch_path
+from alarmweave.sources.tables import stream_table
+from alarmweave.stores.buckets import BucketSetStore
 from alarmweave.streaming.live import RevisingJob
 
 
@@ -41,109 +37,3 @@ def stream_equipment_association(spark: SparkSession, data_dir: str) -> DataFram
     """The within-equipment links, added, rescored and withdrawn as alarms arrive."""
     job = LiveEquipmentAssociation(spark, scratch_path(spark, "equipment_pairs"))
     return job.catch_up(stream_table(spark, data_dir, "alarms"))
-
-
-class LowHighMatches(RevisingJob):
-    """Attach each high-class message to the last low-class one on its equipment, at most a bucket earlier.
-
-    Messages are stored by equipment and bucket. A new one can only change the matches of its own bucket
-    and the next, so just those are matched again. A match can improve but never disappear.
-    """
-
-    schema = "msg_id bigint, eqp_id string, ne string, prior_msg_id bigint, prior_ne string, gap_seconds int"
-    key = ("msg_id",)
-    message_schema = "eqp_id string, bucket int, msg_id bigint, ne string, event_ts timestamp_ntz, is_high boolean"
-    message_key = ("eqp_id", "bucket", "is_high", "msg_id")
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        cleaning = self.settings.cleaning
-        alarms = on_equipment(clean_alarms(feed, self.settings)).where(is_low_or_high(cleaning))
-        is_high = F.col("object_class") == cleaning.high_class
-        return alarms.select("eqp_id", "bucket", "msg_id", "ne", "event_ts", is_high.alias("is_high"))
-
-    def apply(self, batch: DataFrame) -> None:
-        batch = self.settled(batch.distinct())
-        messages = bucket_table(self.spark, f"{self.folder}/messages", self.message_schema, self.message_key)
-        messages.upsert(batch)
-        cells = materialize(batch.select("eqp_id", "bucket").distinct())
-        highs = messages.read(matching=nearby_buckets(cells, "eqp_id", 0, 1)).where("is_high")
-        lows = messages.read(matching=nearby_buckets(cells, "eqp_id", 1, 1)).where(~F.col("is_high"))
-        self.table.upsert(latest_preceding(highs, lows, self.settings.grid.seconds))
-
-
-def latest_preceding(highs: DataFrame, lows: DataFrame, bucket_seconds: int) -> DataFrame:
-    """An as-of join by equipment that looks back one bucket width; ties go to the greatest ``msg_id``.
-
-    Both sides are reduced to one row per second before they are ordered, bucket by bucket, so the work
-    is linear and evenly spread even for a hub in a storm.
-    """
-    offers = (
-        lows.groupBy("eqp_id", "bucket", "event_ts")
-        .agg(F.max(F.struct("event_ts", "msg_id", "ne")).alias("offer"))
-        .withColumn("bucket", F.explode(F.array("bucket", F.col("bucket") + 1)))
-    )
-    moment = ["eqp_id", "bucket", "event_ts"]
-    gap = seconds_between(F.col("prior.event_ts"), F.col("event_ts"))
-    priors = (
-        offers.unionByName(highs.select(*moment).distinct(), allowMissingColumns=True)
-        .withColumn("prior", F.max("offer").over(Window.partitionBy("eqp_id", "bucket").orderBy("event_ts")))
-        .where(F.col("offer").isNull() & (gap <= bucket_seconds))
-        .select(
-            *moment,
-            F.col("prior.msg_id").alias("prior_msg_id"),
-            F.col("prior.ne").alias("prior_ne"),
-            gap.cast("int").alias("gap_seconds"),
-        )
-    )
-    return highs.join(priors, moment)
-
-
-@query
-def stream_low_high_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live class 10011 alarm with the class 706 alarm that just preceded it on its equipment."""
-    return LowHighMatches(spark, scratch_path(spark, "low_high")).catch_up(stream_table(spark, data_dir, "alarms"))
-
-
-class WatchlistHits(RevisingJob):
-    """Report every bucket, from a request's start time on, in which both of its elements alarm."""
-
-    schema = "request_id bigint, bucket int, time_1 timestamp_ntz, time_2 timestamp_ntz"
-    key = ("request_id", "bucket")
-    first_alarm_schema = "ne string, bucket int, event_ts timestamp_ntz"
-
-    def __init__(self, spark: SparkSession, folder: str, requests: DataFrame, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder, settings)
-        self.requests = requests.where((F.col("ne_1") != F.col("ne_2")) & F.col("start_time").isNotNull())
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return clean_alarms(feed, self.settings).select("ne", "bucket", "event_ts")
-
-    def apply(self, batch: DataFrame) -> None:
-        earliest = F.min("event_ts").alias("event_ts")
-        arrived = self.settled(
-            batch.groupBy("ne", "bucket").agg(earliest).join(requested_elements(self.requests), "ne", "left_semi")
-        )
-        touched = arrived.select("ne", "bucket")
-        firsts = bucket_table(self.spark, f"{self.folder}/first_alarms", self.first_alarm_schema, touched.columns)
-        firsts.upsert(arrived.union(firsts.read(touched)).groupBy("ne", "bucket").agg(earliest))
-
-        # Many requests name the same busy element, so its buckets are matched with them in tiles.
-        watches = both_ways(self.requests.withColumn("first", F.col("ne_1")), "ne_1", "ne_2")
-        own_alarms = firsts.read(touched).toDF("ne_1", "bucket", "own_time")
-        partner_alarms = firsts.read(touched.select("bucket")).toDF("ne_2", "bucket", "partner_time")
-        times = F.array("own_time", "partner_time")
-        times = F.when(F.col("ne_1") == F.col("first"), times).otherwise(F.reverse(times))
-        self.table.upsert(
-            tiled_join(own_alarms, watches, ["ne_1"])
-            .where(bucket_start(F.col("bucket"), self.settings.grid) >= F.col("start_time"))
-            .join(partner_alarms, ["ne_2", "bucket"])
-            .select("request_id", "bucket", times[0].alias("time_1"), times[1].alias("time_2"))
-            .distinct()
-        )
-
-
-@query
-def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets of the live feed in which both elements of a requested pair alarm."""
-    job = WatchlistHits(spark, scratch_path(spark, "watchlist"), read_table(spark, data_dir, "pair_requests"))
-    return job.catch_up(stream_table(spark, data_dir, "alarms"))

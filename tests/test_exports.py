@@ -1,3 +1,5 @@
+"""Reading, validating and loading text exports."""
+
 from __future__ import annotations
 
 import pytest

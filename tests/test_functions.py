@@ -1,3 +1,5 @@
+"""Column expressions and settings, on hand-computed cases."""
+
 from __future__ import annotations
 
 import math

@@ -1,3 +1,5 @@
+"""Merging, matching and outlining time intervals."""
+
 from __future__ import annotations
 
 from datetime import datetime

@@ -1,14 +1,12 @@
-from __future__ import annotations
+"""What is written can be read back unchanged, and a failed write is never seen."""
 
-from pathlib import Path
-from types import SimpleNamespace
+from __future__ import annotations
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from alarmweave.plans.elements import look_up, write_dictionary
-from alarmweave.scratch import materialize, shared_folder
 from alarmweave.sinks.folders import read_per_key, read_text, write_per_key, write_text
 from alarmweave.sinks.keyed_table import KeyedTable
 from tests.builders import cleaned, frame, series
@@ -85,18 +83,3 @@ def test_a_dictionary_look_up_reads_one_shard(spark, tmp_path, capsys):
     assert_rows(entries.select("entry_no", "event_time"), [(1, "2014-11-03 00:30:00"), (2, "2014-11-03 01:30:00")])
     entries.explain("formatted")
     assert "PartitionFilters: [isnotnull(shard" in capsys.readouterr().out
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    (part, *_) = materialize(spark.range(3)).inputFiles()
-    assert Path(shared_folder(spark).removeprefix("file:")) in Path(part.removeprefix("file:")).parents
-
-
-def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))

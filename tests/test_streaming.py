@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 from random import Random
 
@@ -14,7 +15,9 @@ from alarmweave.streaming import streaming_sql
 from alarmweave.streaming.activity import BucketActivity, StormAlerts
 from alarmweave.streaming.elements import AlarmRuns, LiveSlotCodes
 from alarmweave.streaming.ingest import AlarmDedupe, ExportIngest
-from alarmweave.streaming.pairs import LiveEquipmentAssociation, LowHighMatches, WatchlistHits
+from alarmweave.streaming.matches import LowHighMatches
+from alarmweave.streaming.pairs import LiveEquipmentAssociation
+from alarmweave.streaming.watchlist import WatchlistHits
 from tests.builders import add_file, alarm, arrow_table, delivery, export_text, series, spaced
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -90,3 +93,20 @@ def test_a_closer_alarm_in_the_bucket_before_revises_a_match(deliver):
     far, high, near = alarm("1_706", 0, 30), alarm("2_10011", 1, 30), alarm("3_706", 0, 599)
     assert_rows(deliver(LowHighMatches, [far, high]).select("prior_ne", "gap_seconds"), [("1_706", 600)])
     assert_rows(deliver(LowHighMatches, [near]).select("prior_ne", "gap_seconds"), [("3_706", 31)])
+
+
+def test_a_running_stream_picks_up_new_files_however_old_they_look(spark, tmp_path):
+    add_file(tmp_path, "alarms", arrow_table(series("1_706", [1, 3]), "alarms"))
+    job = AlarmRuns(spark, str(tmp_path / "job"))
+    running = job.start(stream_table(spark, str(tmp_path), "alarms"), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert job.read().count() == 2
+        late = tmp_path / "late.parquet"
+        pq.write_table(arrow_table(series("1_706", [2]), "alarms"), late)
+        os.utime(late, (10**9, 10**9))
+        late.rename(tmp_path / "alarms.parquet" / late.name)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.read().select("head_bucket", "last_bucket"), [(1, 3)])
