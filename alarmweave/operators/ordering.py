@@ -32,17 +32,17 @@ def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return within_days.unionByName(across_days).where(F.col("earlier").isNotNull())
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], number: str, total: str) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, total: str) -> DataFrame:
     """Add each row's ``number`` within its key, from 1 in ``order``, and the key's ``total`` of rows."""
-    placed = _in_even_slices(rows, [key, *order])
-    by_key = Window.partitionBy(key)
+    placed = _in_even_slices(rows, [*keys, *order])
+    by_key = Window.partitionBy(*keys)
     earlier_rows = F.sum("_rows").over(by_key.orderBy("_slice")) - F.col("_rows")
     slices = (
-        placed.groupBy(key, "_slice")
+        placed.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
         .withColumns({"_shift": earlier_rows - F.col("_first"), total: F.sum("_rows").over(by_key)})
     )
-    numbered = placed.join(slices, [key, "_slice"])
+    numbered = placed.join(materialize(slices), [*keys, "_slice"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(number), total)
 
 

@@ -67,10 +67,11 @@ def write_dictionary(alarms: DataFrame, path: str) -> DataFrame:
     An entry is a row rather than an item of a list, so no element is too busy to fit. The files are
     divided by a hash of the element and sorted by it, which lets :func:`look_up` skip nearly all data.
     """
-    details = alarms.select("ne", "msg_id", *DETAIL_FIELDS)
-    numbered = number_rows(details, "ne", ["event_time", "msg_id"], "entry_no", "n_entries")
-    entries = numbered.select("ne", "entry_no", "n_entries", *DETAIL_FIELDS, _shard(F.col("ne")).alias("shard"))
-    entries.hint("rebalance", "shard").sortWithinPartitions("shard", "ne").write.partitionBy("shard").parquet(path)
+    details = alarms.select(_shard(F.col("ne")).alias("shard"), "ne", "msg_id", *DETAIL_FIELDS)
+    # Numbering sorts the rows into even ranges; with the shard in front, that is also the order to write them in.
+    numbered = number_rows(details, ["shard", "ne"], ["event_time", "msg_id"], "entry_no", "n_entries")
+    entries = numbered.select("ne", "entry_no", "n_entries", *DETAIL_FIELDS, "shard")
+    entries.sortWithinPartitions("shard", "ne").write.partitionBy("shard").parquet(path)
     return alarms.sparkSession.read.schema(entries.schema).parquet(path).drop("shard")
 
 

@@ -28,11 +28,11 @@ def group_into_incidents(alarms: DataFrame, max_gap_seconds: int = 600, min_elem
         .select("eqp_id", "cell", F.max("opening").over(in_order).alias("start_time"))
     )
     incident = ["eqp_id", "start_time"]
-    # One row per element and one per alarm of an incident, so that plain counts give the distinct ones.
-    parts = [[*incident, "ne", "object_class"], [*incident, "alarm_id"]]
+    # One row for each element, class and alarm of an incident, so that plain counts give the distinct ones.
+    facets = ["ne", "object_class", "alarm_id"]
     return (
         placed.join(cells, ["eqp_id", "cell"])
-        .groupingSets(parts, *incident, "ne", "object_class", "alarm_id")
+        .groupingSets([[*incident, facet] for facet in facets], *incident, *facets)
         .agg(F.min("event_ts").alias("first_time"), F.max("event_ts").alias("last_time"))
         .groupBy(*incident)
         .agg(

@@ -12,6 +12,7 @@ from alarmweave.scratch import scratch_path
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import stream_table
 from alarmweave.stores.buckets import nearby_buckets
+from alarmweave.streaming.copies import first_sightings
 from alarmweave.streaming.live import RevisingJob
 
 ALERT_MIN_ELEMENTS = 5
@@ -35,7 +36,7 @@ class BucketActivity(RevisingJob):
             F.posexplode(F.array(F.col("msg_id").cast("string"), "ne")).alias("kind", "identity"),
         )
         return (
-            sightings.dropDuplicates()
+            first_sightings(sightings)
             .groupBy(bucket_start(F.col("bucket"), self.settings.grid).alias("window_start"), "object_class")
             .agg(F.count_if(F.col("kind") == 0).alias("n_messages"), F.count_if(F.col("kind") == 1).alias("n_elements"))
         )
@@ -59,7 +60,7 @@ class StormAlerts(RevisingJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         alarming = clean_alarms(feed, self.settings).where(F.col("district") != "").select(*self.key, "ne")
-        return alarming.dropDuplicates().groupBy(*self.key).agg(F.count("*").alias("n_elements"))
+        return first_sightings(alarming).groupBy(*self.key).agg(F.count("*").alias("n_elements"))
 
     def apply(self, batch: DataFrame) -> None:
         batch = self.settled(batch)

@@ -16,6 +16,7 @@ from alarmweave.scratch import scratch_path
 from alarmweave.settings import DETAIL_FIELDS
 from alarmweave.sources.exports import frame_records, stream_deliveries, with_fields
 from alarmweave.sources.tables import stream_table
+from alarmweave.streaming.copies import first_sightings
 from alarmweave.streaming.live import LiveJob
 
 KEPT = "kept"
@@ -47,7 +48,7 @@ class ExportIngest(LiveJob):
             F.when(status != KEPT, F.col("record")).alias("record_text"),
             status,
         )
-        return stored.dropDuplicates(["digest"]).drop("digest")
+        return first_sightings(stored, ["digest"]).drop("digest")
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("status").option("path", f"{self.folder}/records")
@@ -83,13 +84,9 @@ class AlarmDedupe(LiveJob):
         delay_seconds bigint, is_late boolean"""
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        delay = floor_seconds_between(F.col("event_ts"), F.col("received_at"))
-        return (
-            clean_alarms(feed, self.settings)
-            .select("msg_id", "alarm_id", "ne", "event_ts", "bucket", delay.alias("delay_seconds"))
-            .dropDuplicates(["msg_id"])
-            .withColumn("is_late", F.col("delay_seconds") > LATE_AFTER_SECONDS)
-        )
+        delay = floor_seconds_between(F.col("event_ts"), F.col("received_at")).alias("delay_seconds")
+        messages = clean_alarms(feed, self.settings).select("msg_id", "alarm_id", "ne", "event_ts", "bucket", delay)
+        return first_sightings(messages, ["msg_id"]).withColumn("is_late", F.col("delay_seconds") > LATE_AFTER_SECONDS)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self.folder}/messages")

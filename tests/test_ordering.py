@@ -22,7 +22,7 @@ def test_numbering_spans_slices_and_identical_rows(spark):
     rows = [("hot", time // 3) for time in range(300)] + [("hot", 7)] * 200 + [("a", 5), ("z", 1), ("z", 0)]
     Random(1).shuffle(rows)
     expected = [(*row, number, len(group)) for _, group in by_key(rows) for number, row in enumerate(group, 1)]
-    assert_rows(number_rows(frame(spark, rows, "ne string, time int"), "ne", ["time"], "number", "total"), expected)
+    assert_rows(number_rows(frame(spark, rows, "ne string, time int"), ["ne"], ["time"], "number", "total"), expected)
 
 
 def test_streaks_continue_across_slices(spark):
