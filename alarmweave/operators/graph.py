@@ -21,7 +21,10 @@ from alarmweave.scratch import materialize, materialize_counted, materialize_mea
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``ne`` with the smallest element of its ``component``."""
+    """Each linked ``ne`` with the smallest element of its ``component``.
+
+    With all ranks equal every node picks its smallest partner, which makes each root the smallest of its tree.
+    """
     levels = [roots for _, roots in _contractions(links.select("ne_a", "ne_b", F.lit(0).alias("rank")))]
     if not levels:
         return links.select(F.col("ne_a").alias("ne"), F.col("ne_a").alias("component"))
@@ -99,9 +102,9 @@ def triangle_counts(links: DataFrame) -> DataFrame:
         apexes=F.array_intersect("above_low", "above_high"),
     )
     # Both ends of a link are corners of all its triangles, and each apex of one.
-    corners = closed.select(F.size("apexes").alias("n"), F.posexplode(F.concat(F.array("low", "high"), "apexes")))
-    counts = corners.groupBy("col").agg(F.sum(F.when(F.col("pos") < 2, F.col("n")).otherwise(1)))
-    return nodes.join(counts.toDF("id", "n_triangles"), "id", "left").drop("id").fillna(0)
+    corners = closed.select("apexes", F.posexplode(F.concat(F.array("low", "high"), "apexes")).alias("place", "id"))
+    n_triangles = F.sum(F.when(F.col("place") < 2, F.size("apexes")).otherwise(1)).alias("n_triangles")
+    return nodes.join(corners.groupBy("id").agg(n_triangles), "id", "left").drop("id").fillna(0)
 
 
 def core_numbers(links: DataFrame) -> DataFrame:

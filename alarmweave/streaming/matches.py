@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from alarmweave.catalog import query
 from alarmweave.functions.times import seconds_between
 from alarmweave.operators.cleaning import clean_alarms, is_low_or_high, on_equipment
-from alarmweave.scratch import materialize, scratch_path
+from alarmweave.scratch import scratch_path
 from alarmweave.sources.tables import stream_table
 from alarmweave.stores.buckets import bucket_table, nearby_buckets
 from alarmweave.streaming.live import RevisingJob
@@ -17,8 +17,9 @@ from alarmweave.streaming.live import RevisingJob
 class LowHighMatches(RevisingJob):
     """Attach each high-class message to the last low-class one on its equipment, at most a bucket earlier.
 
-    Messages are stored by equipment and bucket. A new one can only change the matches of its own bucket
-    and the next, so just those are matched again. A match can improve but never disappear.
+    Messages are stored by equipment and bucket. A new one can only change the matches of its own bucket and the
+    next, so a batch is matched together with just the adjoining buckets. A stored message at the edge of those
+    may miss its match there but cannot find a wrong one, and keeps what it had.
     """
 
     schema = "msg_id bigint, eqp_id string, ne string, prior_msg_id bigint, prior_ne string, gap_seconds int"
@@ -35,11 +36,10 @@ class LowHighMatches(RevisingJob):
     def apply(self, batch: DataFrame) -> None:
         batch = self.settled(batch.distinct())
         messages = bucket_table(self.spark, f"{self.folder}/messages", self.message_schema, self.message_key)
+        nearby = batch.unionByName(messages.read(matching=nearby_buckets(batch, "eqp_id", 1, 1)))
+        highs, lows = nearby.where(F.col("is_high")), nearby.where(~F.col("is_high"))
+        self.table.upsert(latest_preceding(highs, lows, self.settings.grid.seconds).distinct())
         messages.upsert(batch)
-        cells = materialize(batch.select("eqp_id", "bucket").distinct())
-        highs = messages.read(matching=nearby_buckets(cells, "eqp_id", 0, 1)).where("is_high")
-        lows = messages.read(matching=nearby_buckets(cells, "eqp_id", 1, 1)).where(~F.col("is_high"))
-        self.table.upsert(latest_preceding(highs, lows, self.settings.grid.seconds))
 
 
 def latest_preceding(highs: DataFrame, lows: DataFrame, bucket_seconds: int) -> DataFrame:
