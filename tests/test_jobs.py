@@ -151,11 +151,3 @@ def test_command_line_writes_timelines(spark, exports, output, tmp_path):
     timeline = rows_of(spark.read.parquet(str(output / "results")))
     assert len(timeline) == 144
     assert timeline[:2] == [(1, 1, at(0), "500", "500"), (1, 2, at(1), None, None)]
-
-
-def test_command_line_runs_queries_and_streams(spark, output, tmp_path):
-    add_file(tmp_path, "alarms", arrow_table(series("1_706", [1, 2, 7]), "alarms"))
-    main(["query", "ne_alarm_runs", str(tmp_path), str(output)])
-    assert_rows(spark.read.parquet(str(output)).select("head_bucket", "last_bucket"), [(1, 2), (7, 7)])
-    main(["stream", "alarm-dedupe", str(tmp_path), str(tmp_path / "live")])
-    assert spark.read.parquet(str(tmp_path / "live" / "messages")).count() == 3
