@@ -63,6 +63,7 @@ def _tile_search(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table],
     def search(seekers: pa.Table, network: pa.Table) -> pa.Table:
         if not seekers.num_rows or not network.num_rows:
             return schema.empty_table()
+        # Positions follow the names, so that the stable sort below gives ties to the smaller partner.
         network = network.sort_by("ne")
         names, sizes = network["ne"].to_numpy(), network["n_heads"].to_numpy()
         tails = network["tail"].combine_chunks()
@@ -73,9 +74,9 @@ def _tile_search(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table],
         rows = []
         for name, size, tail in zip(*(seekers[column].to_numpy() for column in ("ne", "n_heads", "tail"))):
             postings = zip(tokens.searchsorted(tail).tolist(), tokens.searchsorted(tail, "right").tolist())
-            shared = 1 + np.bincount(
-                np.concatenate([owners[:0], *(owners[first:last] for first, last in postings)]), minlength=len(names)
-            )
+            hits = np.concatenate([owners[:0], *(owners[first:last] for first, last in postings)])
+            # Everyone in the tile also shares the anchor.
+            shared = np.bincount(hits, minlength=len(names)) + 1
             found = np.flatnonzero(shared >= min_shared)
             found = found[names[found] != name]
             coefs = shared[found] / (size + sizes[found] - shared[found])

@@ -31,7 +31,7 @@ def approximate_links(alarms: DataFrame, recall: float = 0.97, rule: LinkRule =
     """True links, found by a min-wise sample of the exact join's signatures.
 
     The weakest possible link is found with chance ``recall``, and stronger ones almost surely. The join shuffles
-    half as many rows as the exact one, and a tenth as many in a network that needs the longest signatures.
+    from three fifths down to a third of the exact one's rows, the fewer the larger the network.
     """
     return similar_pairs(head_sets(alarms, ["ne"]), rule, recall=recall).select(*ends("ne"), "coef")
 

@@ -1,8 +1,8 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Results that are used twice, or fed into the next pass of a loop, are written there as Parquet. They
-outlive any executor, are read back column by column, and give the optimizer their true size, so a
-join side is only ever broadcast after Spark has measured it.
+outlive any executor and are read back column by column. They also have a measured size, by which Spark
+decides between broadcasting and shuffling them in a join.
 
 An aggregate is also materialized before it is joined back on a key that may be hot: adaptive execution
 splits a skewed join only if both sides come straight from a shuffle.

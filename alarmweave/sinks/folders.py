@@ -9,8 +9,14 @@ from pyspark.sql.types import StructType
 from alarmweave.scratch import materialize_counted
 
 ROWS_PER_FILE = 100_000
-# Tab-separated text that keeps stray spaces in ids and tells empty text from null.
-TEXT_OPTIONS = {"sep": "\t", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Tab-separated text that keeps stray spaces and carriage returns in ids as they are.
+TEXT_OPTIONS = {
+    "header": "true",
+    "sep": "\t",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_per_key(
@@ -52,7 +58,7 @@ def write_divided(rows: DataFrame, path: str, key: str, append: bool = False) ->
 
 
 def write_text(rows: DataFrame, path: str) -> None:
-    """Write one tab-separated line per row."""
+    """Write one tab-separated line per row, below a header."""
     rows.write.options(**TEXT_OPTIONS).csv(path)
 
 

@@ -71,6 +71,7 @@ def test_only_an_outsized_key_gets_several_files(spark, tmp_path):
 
 def test_text_survives_a_round_trip(spark, tmp_path):
     rows = [(" 6_706", 1, "706 "), ("tab\there", 2, 'say "x"'), ("two\nlines", 3, "告警"), ("#1", 4, "back\\slash")]
+    rows.insert(0, ("\ufeffmarked", 0, "carriage\rreturns\r\n"))
     written = frame(spark, rows, SCHEMA)
     write_text(written, str(tmp_path / "out"))
     assert_rows(read_text(spark, str(tmp_path / "out"), written.schema), rows)
