@@ -27,23 +27,35 @@ def tiled_self_join(
 ) -> DataFrame:
     """Match rows that agree in ``keys``, once per pair, with ``a.member < b.member``."""
     in_order = F.col(f"a.{member}") < F.col(f"b.{member}")
-    blocks, own, other = F.col("_blocks"), F.col("_own"), F.col("_other")
-    n_crowded = 0
-    if max_crowd > block_rows:
-        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-        crowded, n_crowded = materialize_counted(sizes.where(blocks > 1))
-    if not n_crowded:
+    tiles = _crowded_tiles(rows, keys, member, block_rows) if max_crowd > block_rows else None
+    if tiles is None:
         return _merge_join(rows, rows, keys).where(in_order)
+    # Both sides use the same columns, so Spark shuffles the tiles once and reads them twice.
+    facing = F.col("a._side") + F.col("b._side") == 0
+    return _merge_join(tiles, tiles, [*keys, "_tile"]).where(facing & in_order)
+
 
-    tiles = (
+def self_tiles(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int) -> DataFrame:
+    """Add a ``_tile`` of about two blocks at most, such that every two rows with equal ``keys`` face each other once.
+
+    In a tile of one block, ``_side`` is 0 and all rows face each other. Otherwise the negative side faces the positive.
+    """
+    tiles = _crowded_tiles(rows, keys, member, block_rows)
+    return rows.withColumns({"_tile": F.lit(0), "_side": F.lit(0)}) if tiles is None else tiles
+
+
+def _crowded_tiles(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int) -> DataFrame | None:
+    blocks, own, other = F.col("_blocks"), F.col("_own"), F.col("_other")
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded, n_crowded = materialize_counted(sizes.where(blocks > 1))
+    if not n_crowded:
+        return None
+    return (
         _with_block_counts(rows, crowded, keys)
         .select("*", _block_of([member], blocks).alias("_own"), _every_block(blocks).alias("_other"))
         .withColumns({"_tile": F.least(own, other) * blocks + F.greatest(own, other), "_side": own - other})
         .select(*rows.columns, "_tile", "_side")
     )
-    # Both sides use the same columns, so Spark shuffles the tiles once and reads them twice.
-    facing = F.col("a._side") + F.col("b._side") == 0
-    return _merge_join(tiles, tiles, [*keys, "_tile"]).where(facing & in_order)
 
 
 def tiled_join(

@@ -10,7 +10,7 @@ splits a skewed join only if both sides come straight from a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -18,6 +18,7 @@ from pathlib import Path
 from tempfile import gettempdir
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
+def _locate(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
     location = context._jvm.org.apache.hadoop.fs.Path(folder)
-    system = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _locate(context, folder)
     system.mkdirs(location)
     return system, location
 
@@ -60,13 +66,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what the block materializes when it ends, so that a long-lived application does not fill the disk."""
-    folder = scratch_path(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what the block materializes when it ends, so that a long-lived application does not fill the disk.
+
+    Yields a function that materializes a result outside the scope, where it outlives the block.
+    """
+    folder, results = scratch_path(spark, "scope"), scratch_path(spark, "table")
     system, location = _make_folder(spark.sparkContext, folder)
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield lambda rows: _store(rows, spark, f"{results}-{uuid4().hex[:8]}")
     finally:
         _scope_folder.reset(outer)
         system.delete(location, True)
@@ -75,9 +84,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them without lineage, in ``session`` or else their own."""
     spark = session or rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(rows, spark, scratch_path(spark, "table"))
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free materialized tables that nothing will read again. Any other frame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            system, location = _locate(table.sparkSession.sparkContext, folder)
+            system.delete(location, True)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
