@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmweave.llm.rows import boxed, unboxed
+from alarmweave.llm.rows import boxed, shielded, unboxed
 from alarmweave.llm.runtime import limit_batches, share
 from alarmweave.llm.segments import SegmentMapper, cuts_around_words
 from alarmweave.operators.frames import with_settled_columns
@@ -148,9 +148,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model without languages has no grounds to reject a text that has letters.
     """
-    boxes = boxed(docs).withColumn("doc_id", F.col("key.doc_id"))
     is_identified = (F.col("n_words") > 0) & (F.col("score") >= (min_score if model.languages else 0))
-    return unboxed(identify_languages(boxes, model).where(is_identified), docs)
+    return unboxed(identify_languages(shielded(docs), model).where(is_identified), docs)
 
 
 def _words(text: str) -> list[str]:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alarmweave.llm.rows import carried_names
 from alarmweave.llm.tokens import ID_BYTES, token_ids
 from alarmweave.operators.frames import with_settled_columns
 from alarmweave.scratch import materialize, materialize_measured
@@ -71,19 +72,20 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     the order in which they are stored. A row whose length is null, negative or above the capacity fits nowhere and
     gets nulls. No rows give no rows.
     """
-    length = F.col("row.length").cast("long")
+    pieces = pieces.drop("sequence_id", "offset")
+    carried = carried_names(pieces)
+    length = F.col(carried[pieces.columns.index("length")]).cast("long")
     shares_a_bin = F.coalesce(length.between(0, packing.capacity - 1), F.lit(False))
-    numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"))
+    numbered = pieces.toDF(*carried).withColumn("item", F.monotonically_increasing_id())
     stored, measures = materialize_measured(numbered, n_items=F.count_if(shares_a_bin))
     n_groups = max(1, math.ceil(measures["n_items"] / packing.group_items))
 
     short = stored.where(shares_a_bin)
     items = short.select(F.pmod(F.xxhash64("item"), F.lit(n_groups)).alias("group"), "item", length.alias("size"))
-    placed = short.join(_place(items, n_groups, packing), "item").select("row", "bin", "offset")
+    placed = short.join(_place(items, n_groups, packing), "item").select(*carried, "bin", "offset")
     is_full = length == packing.capacity
-    alone = stored.where(~shares_a_bin).select("row", F.when(is_full, F.col("item")), F.when(is_full, 0))
-    carried = [F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
-    return placed.union(alone).select(*carried, F.col("bin").alias("sequence_id"), "offset")
+    alone = stored.where(~shares_a_bin).select(*carried, F.when(is_full, F.col("item")), F.when(is_full, 0))
+    return placed.union(alone).toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

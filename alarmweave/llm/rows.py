@@ -6,27 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def carried_names(rows: DataFrame) -> list[str]:
+    """The neutral names under which the columns of ``rows`` travel, where none can clash with a working column."""
+    return [f"_column_{number}" for number in range(len(rows.columns))]
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """Documents as ``key``, ``text`` and ``rest``, so that no column of theirs can clash with a working column.
+    """Documents as a ``key``, their ``text`` and their other columns under neutral names.
 
     The key pairs ``doc_id`` with a hash of the text. It is never null, is the same whenever a task is retried,
     and tells apart different texts that share an id.
     """
-    key = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    rest = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
-    return docs.select(key.alias("key"), "text", rest.alias("rest"))
+    names = _boxed_names(docs)
+    doc_id = F.col(names[docs.columns.index("doc_id")])
+    return docs.toDF(*names).withColumn("key", F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")))
 
 
 def unboxed(boxes: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
-    """The columns of ``docs`` again, followed by ``results``. A result replaces a column of the same name."""
-    columns = {name: F.col("text") if name == "text" else F.col("rest")[name] for name in docs.columns}
-    kept = {name: column for name, column in columns.items() if name in results or name.lower() not in results}
-    return boxes.select(*(column.alias(name) for name, column in (kept | results).items()))
+    """The columns of ``docs`` again, with ``results``. These replace ``text`` in place, and other columns at the end."""
+    added = [name for name in results if name != "text"]
+    kept = {box: name for box, name in zip(_boxed_names(docs), docs.columns) if name.lower() not in added}
+    return boxes.withColumns(results).select(*kept, *added).toDF(*kept.values(), *added)
+
+
+def shielded(docs: DataFrame) -> DataFrame:
+    """Documents for an operator whose results must not replace any of their columns; :func:`unboxed` undoes it."""
+    return boxed(docs).withColumn("doc_id", F.col("key.doc_id")).drop("key")
+
+
+def _boxed_names(docs: DataFrame) -> list[str]:
+    return ["text" if name == "text" else neutral for name, neutral in zip(docs.columns, carried_names(docs))]
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
     with workspace(docs.sparkSession) as keep:
         leaders = keep(_with_leaders(docs, rule).where(F.col("key") == F.col("leader")).select("key"))
     # Repeats of a row share its key. They are thinned out before the shuffle, which the join then reuses.
-    unique = top_per_group(boxed(docs), ["key"], [F.col("rest").cast("string")], 1, "copy")
+    boxes = boxed(docs)
+    unique = top_per_group(boxes, ["key"], [F.struct(*boxes.drop("key", "text").columns).cast("string")], 1, "copy")
     return unboxed(unique.join(leaders, "key", "left_semi"), docs)
 
 
