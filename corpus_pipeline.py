@@ -16,7 +16,7 @@ from alarmweave.llm.language_id import fit_languages, keep_identified
 from alarmweave.llm.line_dedup import dedup_lines
 from alarmweave.llm.packing import cut_documents, pack
 from alarmweave.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, is_held_out
-from alarmweave.llm.rows import boxed, unboxed
+from alarmweave.llm.rows import shielded, unboxed
 from alarmweave.llm.simhash import SimHashRule, drop_near_duplicates
 from alarmweave.llm.suffix_dedup import remove_repeats
 from alarmweave.llm.tables import read_corpus_table, tokenizer_file
@@ -31,8 +31,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a long line that five or more documents hold only in the last of them. Every row stays."""
-    cleaned = dedup_lines(boxed(docs).select("key.doc_id", "text", "rest"))
-    return _recounted(unboxed(cleaned, docs))
+    return _recounted(unboxed(dedup_lines(shielded(docs)), docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
