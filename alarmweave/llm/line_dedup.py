@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from alarmweave import files
 from alarmweave.llm.rows import boxed, content_digest, text_or_empty, unboxed
 from alarmweave.llm.runtime import workspace
-from alarmweave.operators.frames import no_rows, with_settled_columns
+from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.hot_keys import join_summary
-from alarmweave.scratch import materialize, materialize_measured, scratch_path
+from alarmweave.scratch import materialize, materialize_counted, scratch_path
 
 LINES_PER_BUCKET = 250_000
 
@@ -65,15 +65,15 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule(), n_batches: int = 3
     doc_id = F.col("key.doc_id")
     with workspace(spark) as keep:
         shares = [number / n_batches for number in range(1, n_batches + 1)]
-        lines, measures = materialize_measured(_hashed_lines(docs, rule), n=F.count("*"))
+        lines, n_lines = materialize_counted(_hashed_lines(docs, rule))
         quantiles = lines.agg(F.percentile_approx(doc_id, shares, 100)).first()[0] or []
         limits = [None, *sorted(set(quantiles[:-1]), reverse=True), None]
-        index = LineIndex(spark, scratch_path(spark, "lines"), rule, 1 + measures["n"] // LINES_PER_BUCKET, fan_in=2)
+        index = LineIndex(spark, scratch_path(spark, "lines"), rule, 1 + n_lines // LINES_PER_BUCKET, fan_in=2)
         for number, (upper, lower) in enumerate(pairwise(limits)):
             up_to = F.lit(True) if upper is None else doc_id.isNull() | (doc_id <= upper)
             above = F.lit(True) if lower is None else doc_id > lower
             index.add_lines(f"range-{number}", lines.where(up_to & above))
-        drops = keep(index.drops(lines))
+        drops = keep(_drops(lines, index.entries(), rule))
     return _without_lines(docs, drops)
 
 
@@ -108,7 +108,9 @@ class LineIndex:
         with workspace(self._spark) as keep:
             lines = materialize(_hashed_lines(docs, self._rule))
             self.add_lines(batch, lines)
-            drops = keep(self.drops(lines))
+            own = self._sorted_table(scratch_path(self._spark, "batch"), lines.select("line_hash").distinct())
+            matches = (self._read_run(run).join(own.hint("merge"), "line_hash", "left_semi") for run in self.runs)
+            drops = keep(_drops(lines, materialize(reduce(DataFrame.union, matches)), self._rule))
         return _without_lines(docs, drops)
 
     def add_lines(self, batch: str, lines: DataFrame) -> None:
@@ -121,18 +123,17 @@ class LineIndex:
         )
         runs = [*self.runs, self._write_run(self._claim_new_lines(tallies) if self.runs else tallies, level=0)]
         while full := [level for level, n in Counter(run.level for run in runs).items() if n >= self._fan_in]:
-            merged = self._write_run(self._merged([run for run in runs if run.level == full[0]]), full[0] + 1)
+            merged = self._write_run(_totals(self.entries([run for run in runs if run.level == full[0]])), full[0] + 1)
             runs = [*(run for run in runs if run.level != full[0]), merged]
         manifest = {"settings": self._settings, "batches": [*self.batches, batch], "runs": runs}
         files.write_json(self._spark, f"{self._folder}/manifests/{len(self.batches):010d}.json", manifest)
         self.batches, self.runs = manifest["batches"], runs
 
-    def drops(self, lines: DataFrame) -> DataFrame:
-        """Per document ``key`` that loses any of the hashed ``lines``, the ``dropped`` line numbers."""
-        common = materialize(self._merged(self.runs).where(F.col("n_docs") >= self._rule.min_docs))
-        found = join_summary(lines, common, "line_hash", spread=["key"])
-        lost = found.where(~F.col("key.doc_id").eqNullSafe(F.col("owner")))
-        return lost.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
+    def entries(self, runs: list[Run] | None = None) -> DataFrame:
+        """The rows of ``runs``, by default of all."""
+        # One plain scan: Spark 4.1 takes a union of bucketed scans for co-partitioned, but does not execute it so.
+        paths = [f"{self._folder}/runs/{run.name}" for run in runs or self.runs]
+        return self._spark.read.schema(_RUN_SCHEMA).parquet(*paths)
 
     def obsolete_runs(self) -> list[str]:
         """The folders of runs that were compacted or never committed, which their owner may remove."""
@@ -147,12 +148,6 @@ class LineIndex:
             new = new.join(self._read_run(run).hint("merge"), "line_hash", "left_anti")
         return own.drop("owner").join(new.select("line_hash", "owner").hint("merge"), "line_hash", "left")
 
-    def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read_run, runs), no_rows(self._spark, _RUN_SCHEMA))
-        return entries.groupBy("line_hash").agg(
-            F.sum("n_docs").alias("n_docs"), F.sum("n_rows").alias("n_rows"), F.max("owner").alias("owner")
-        )
-
     def _write_run(self, entries: DataFrame, level: int) -> Run:
         run = Run(f"level{level}-{uuid4().hex}", level)
         self._sorted_table(f"{self._folder}/runs/{run.name}", entries)
@@ -181,6 +176,20 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _totals(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("line_hash").agg(
+        F.sum("n_docs").alias("n_docs"), F.sum("n_rows").alias("n_rows"), F.max("owner").alias("owner")
+    )
+
+
+def _drops(lines: DataFrame, entries: DataFrame, rule: LineRule) -> DataFrame:
+    """Per document ``key`` that loses any of the hashed ``lines``, the ``dropped`` line numbers."""
+    common = materialize(_totals(entries).where(F.col("n_docs") >= rule.min_docs))
+    found = join_summary(lines, common, "line_hash", spread=["key"])
+    lost = found.where(~F.col("key.doc_id").eqNullSafe(F.col("owner")))
+    return lost.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
+
+
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
