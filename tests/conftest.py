@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "alarmweave-tests",
         {
@@ -23,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks in this zone went back on 2014-11-02, so any use of the session's zone would show.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -50,3 +52,21 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def lost_shuffles(spark: SparkSession, many_partitions: None) -> Iterator[None]:
+    """Make Spark forget all map output three times, which stays below its limit of attempts per stage."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def lose_repeatedly():
+        for _ in range(3):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from threading import Event, Thread
-
-import pytest
-
 from alarmweave.jobs.jobs_sql import ASSOCIATION_STAGE_COUNTS
 from alarmweave.jobs.ne_association import association_stage_counts
 from alarmweave.plans.inventory import element_rehoming_history
@@ -13,24 +9,6 @@ from alarmweave.plans.inventory_sql import ELEMENT_REHOMING_HISTORY
 from tests.comparing import assert_matches_sql
 
 
-@pytest.fixture
-def lost_shuffles(spark, many_partitions):
-    """Make Spark forget all map output three times, which stays below its limit of attempts per stage."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def lose_repeatedly():
-        for _ in range(3):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 def test_counts_are_neither_lost_nor_doubled(spark, odd_dir, lost_shuffles):
     assert_matches_sql(association_stage_counts(spark, odd_dir), ASSOCIATION_STAGE_COUNTS, odd_dir)
 
