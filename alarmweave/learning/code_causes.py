@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
+from alarmweave.functions.sets import array_sum
 from alarmweave.functions.times import time_cell
 from alarmweave.operators.cleaning import coded, on_equipment
-from alarmweave.scratch import materialize, materialize_counted
+from alarmweave.operators.frames import with_settled_columns
+from alarmweave.operators.hot_keys import join_summary
+from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 from alarmweave.settings import DEFAULTS, BucketGrid
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
@@ -36,76 +39,128 @@ MIN_ORDER_DEVIATIONS = 3
 
 
 def causal_edges(
-    alarms: DataFrame, equipment: DataFrame, passes: int = 10, grid: BucketGrid = DEFAULTS.grid
+    alarms: DataFrame,
+    equipment: DataFrame,
+    tolerance: float = 0.002,
+    max_passes: int = 500,
+    grid: BucketGrid = DEFAULTS.grid,
 ) -> DataFrame:
     """Edges from ``cause_code`` to ``effect_code`` with their ``scope``: ``same_equipment`` or ``uplink``.
 
     Of the effect's onsets, ``n_preceded`` had the cause just before them, ``n_followed`` had it just after, and
     ``n_triggered`` are credited to it. ``strength`` is the onsets triggered per onset of the cause and exposed
-    equipment.
+    equipment. The fit ends when a pass moves less than the share ``tolerance`` of the onsets to other edges, and
+    fails if ``max_passes`` do not get there.
     """
     first_second = time_cell(F.min("event_ts"), 1).alias("second")
-    onsets, n_onsets = materialize_counted(
-        coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(first_second)
-    )
     uplinks = equipment.where(F.col("uplink_id") != F.col("eqp_id")).select("eqp_id", "uplink_id")
-    surroundings = materialize(_surroundings(onsets, n_onsets, uplinks, grid))
-    edges = _fit_edges(materialize(_explanations(surroundings)), materialize(_exposures(onsets, uplinks)), passes)
-
-    reversed_order = surroundings.select("effect_code", F.inline("after")).groupBy(*EDGE).count()
     before, after = F.col("n_preceded"), F.col("n_followed")
-    return (
-        edges.where(~F.col("scope").isin(*BACKGROUNDS))
-        .where(F.col("n_triggered") >= F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * before))
-        .join(reversed_order, EDGE, "left")
-        .select(*EDGE, "strength", "n_triggered", before, F.zeroifnull("count").alias("n_followed"))
-        .where(before - after >= MIN_ORDER_DEVIATIONS * F.sqrt(before + after))
-    )
+    with scratch_scope(alarms.sparkSession) as keep:
+        onsets, n_onsets = materialize_counted(
+            coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(first_second)
+        )
+        surroundings = materialize(_surroundings(onsets, n_onsets, uplinks, grid))
+        explanations, exposures = materialize(_explanations(surroundings)), _exposures(onsets, uplinks)
+        edges = _fit_edges(explanations, exposures, tolerance * n_onsets, max_passes)
+        reversed_order = surroundings.select("effect_code", F.inline("after")).groupBy(*EDGE).count()
+        return keep(
+            edges.where(~F.col("scope").isin(*BACKGROUNDS))
+            .where(F.col("n_triggered") >= F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * before))
+            .join(reversed_order, EDGE, "left")
+            .select(*EDGE, "strength", "n_triggered", before, F.zeroifnull("count").alias("n_followed"))
+            .where(before - after >= MIN_ORDER_DEVIATIONS * F.sqrt(before + after))
+        )
 
 
-def _fit_edges(explanations: DataFrame, exposures: DataFrame, passes: int) -> DataFrame:
-    """Alternate between dividing the onsets by the strengths and setting the strengths from that division."""
-    weighted = explanations.withColumn("strength", F.lit(1.0))
-    claim = F.col("strength") * F.col("scale")
-    for _ in range(passes):
-        edges = materialize(
-            weighted.withColumn("credit", F.col("n") * claim / F.sum(claim).over(Window.partitionBy("situation")))
-            .groupBy(*EDGE)
-            .agg(F.sum("n").alias("n_preceded"), F.sum("credit").alias("n_triggered"))
-            .join(exposures, ["cause_code", "scope"])
-            .withColumn("strength", F.col("n_triggered") / F.col("exposure"))
+def _fit_edges(explanations: DataFrame, exposures: DataFrame, settled_onsets: float, max_passes: int) -> DataFrame:
+    """Divide the onsets among the edges again and again, each time by the strengths that the last division gave.
+
+    The edges into one effect are numbered as ``slot``, and their credited onsets are one array. A situation finds
+    all its claims in there, so a pass shuffles nothing but a partial sum per edge.
+    """
+    edges = materialize(
+        explanations.groupBy(*EDGE)
+        .agg(F.sum("n").alias("n_preceded"))
+        .join(exposures, ["cause_code", "scope"])
+        .withColumn("slot", F.row_number().over(Window.partitionBy("effect_code").orderBy("cause_code", "scope")) - 1)
+    )
+    claim = F.struct("slot", (F.col("scale") / F.col("exposure")).alias("rate"))
+    situations = materialize(
+        explanations.join(edges, EDGE).groupBy("situation", "effect_code", "n").agg(F.collect_list(claim).alias("claims"))
+    )
+    credits = materialize(_by_effect(edges.withColumns({"credit": F.col("n_preceded") / 2, "earlier": F.lit(0.0)})))
+    for _ in range(max_passes):
+        previous = credits
+        credits, measures = materialize_measured(_divide(situations, credits), moved=F.zeroifnull(F.sum("moved")))
+        release(previous)
+        if measures["moved"] <= settled_onsets:
+            triggered = credits.select("effect_code", F.posexplode("credits").alias("slot", "n_triggered"))
+            strength = F.col("n_triggered") / F.col("exposure")
+            return edges.join(triggered, ["effect_code", "slot"]).withColumn("strength", strength)
+    raise RuntimeError(f"the strengths of the edges did not settle in {max_passes} passes")
+
+
+def _divide(situations: DataFrame, credits: DataFrame) -> DataFrame:
+    total = array_sum(F.transform("claims", lambda claim: F.col("credits")[claim.slot] * claim.rate))
+    earlier = F.col("credits")[F.col("slot")]
+    return _by_effect(
+        with_settled_columns(situations.join(credits, "effect_code"), total=total)
+        .select("effect_code", "n", "total", "credits", F.inline("claims"))
+        .groupBy("effect_code", "slot")
+        .agg(
+            F.sum(F.col("n") * earlier * F.col("rate") / F.col("total")).alias("credit"),
+            F.max(earlier).alias("earlier"),
         )
-        weighted = explanations.join(edges.select(*EDGE, "strength"), EDGE)
-    return edges
+    )
+
+
+def _by_effect(slots: DataFrame) -> DataFrame:
+    """Per effect, the ``credits`` of its slots in order, and how many onsets ``moved`` from one slot to another."""
+    return slots.groupBy("effect_code").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "credit")))["credit"].alias("credits"),
+        (F.sum(F.abs(F.col("credit") - F.col("earlier"))) / 2).alias("moved"),
+    )
 
 
 def _surroundings(onsets: DataFrame, n_onsets: int, uplinks: DataFrame, grid: BucketGrid) -> DataFrame:
     """For each onset, its ``effect_code``, the codes just ``before`` and ``after`` it, and its background rates.
 
-    The list of onsets near a bucket holds each code at most three times. Rates are rounded to powers of two.
+    The list of onsets near a bucket holds each code at most three times.
     """
-    near = (
+    near = materialize(
         onsets.withColumn("bucket", F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)))
         .groupBy("eqp_id", "bucket")
         .agg(F.collect_list(F.struct("code", "second")).alias(SAME_EQUIPMENT))
-        .hint("merge")
     )
     network_share = F.sum("count").over(Window.partitionBy("bucket")) / n_onsets
     share_elsewhere = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("code"))
     activity = onsets.groupBy("bucket", "code").count().select("bucket", "code", network_share, share_elsewhere)
     habits = onsets.groupBy("eqp_id", "code").agg(F.count("*").alias("n_of_code")).join(uplinks, "eqp_id", "left")
-    return (
+    placed = materialize(
         onsets.join(materialize(activity.toDF("bucket", "code", *BACKGROUNDS)), ["bucket", "code"])
         .join(habits, ["eqp_id", "code"])
         .join(near, ["eqp_id", "bucket"])
-        .join(near.toDF("uplink_id", "bucket", UPLINK), ["uplink_id", "bucket"], "left")
-        .select(
-            F.col("code").alias("effect_code"),
-            _codes_between(-grid.seconds, -1).alias("before"),
-            _codes_between(1, grid.seconds).alias("after"),
-            *(F.pow(2, F.round(F.log2(F.col("n_of_code") * F.col(name)))).alias(name) for name in BACKGROUNDS),
-        )
     )
+    return with_uplink_onsets(placed, near).select(
+        F.col("code").alias("effect_code"),
+        _codes_between(-grid.seconds, -1).alias("before"),
+        _codes_between(1, grid.seconds).alias("after"),
+        *((F.col("n_of_code") * F.col(name)).alias(name) for name in BACKGROUNDS),
+    )
+
+
+def with_uplink_onsets(placed: DataFrame, near: DataFrame) -> DataFrame:
+    """Add to each onset those ``near`` its bucket on its ``uplink_id``.
+
+    In a storm everything below a hub asks for the same list, so such places are salted. Onsets without an uplink
+    go around the join.
+    """
+    has_uplink = F.col("uplink_id").isNotNull()
+    asking = placed.where(has_uplink).withColumn("place", F.concat_ws(":", "bucket", "uplink_id"))
+    lists = near.select(F.concat_ws(":", "bucket", "eqp_id").alias("place"), F.col(SAME_EQUIPMENT).alias(UPLINK))
+    asked = materialize(asking.groupBy("place").agg(F.count("*").alias("n_rows")).join(lists, "place", "left"))
+    answered = join_summary(asking, asked, "place", spread=["eqp_id"]).drop("place", "n_rows")
+    return answered.unionByName(placed.where(~has_uplink), allowMissingColumns=True)
 
 
 def _codes_between(first_offset: int, last_offset: int) -> Column:
@@ -122,8 +177,7 @@ def _codes_between(first_offset: int, last_offset: int) -> Column:
 def _explanations(surroundings: DataFrame) -> DataFrame:
     """One row per ``situation`` and edge that could explain it, with the ``scale`` of that edge's claim.
 
-    Onsets with the same code, forerunners and backgrounds are one situation that occurs ``n`` times, so the
-    passes run over far fewer rows than there are alarms.
+    Onsets with the same code, forerunners and backgrounds are one situation that occurs ``n`` times.
     """
     backgrounds = (
         F.struct(F.col("effect_code").alias("cause_code"), F.lit(name).alias("scope"), F.col(name).alias("scale"))

@@ -1,92 +1,95 @@
-"""Vectors for alarm codes, learned from the codes around them in the same run of one element.
+"""Vectors for alarm codes, learned from the codes around them on the same element.
 
-Codes are described by their positive pointwise mutual information with every context code, and that table is
-reduced to its principal components. This approximates what skip-gram training converges to (Levy and Goldberg,
-"Neural Word Embedding as Implicit Matrix Factorization", 2014), but takes one counting pass over the alarms
-instead of many, and is repeatable. Everything after that pass is only as large as the code list.
+A code's vector holds its positive pointwise mutual information with every context code. This is the table that
+skip-gram training factorizes (Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014),
+but it takes one counting pass over the alarms instead of many, and is repeatable. Vectors stay sparse, as rows of
+code and context, so the method is the same for any number of codes.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.sets import array_sum
-from alarmweave.operators.frames import no_rows
+from alarmweave.operators.cleaning import clean_alarms, coded
+from alarmweave.operators.links import both_ways
+from alarmweave.operators.tiling import tiled_self_join
 from alarmweave.plans.codes import run_sequences
-from alarmweave.scratch import materialize, materialize_counted, materialize_measured
-from alarmweave.sources.tables import read_clean_alarms
+from alarmweave.scratch import materialize, materialize_measured
+from alarmweave.sources.tables import read_table
 
-SCHEMA = "code string, n_contexts bigint, vector array<double>, nearest_code string, similarity double"
-# With more codes than this, the rarer contexts share columns with others.
-CONTEXT_COLUMNS = 512
-VECTORS_PER_BLOCK = 1024
+# How much a code in the run before or after counts, against one in the same run.
+NEIGHBOUR_RUN_WEIGHT = 0.25
 
 
 def context_counts(alarms: DataFrame) -> DataFrame:
-    """In how many runs each ``code`` comes with each other code, its ``context``."""
+    """How often (``n``) each ``code`` has each other code as its ``context``, and the ``weight`` of those times."""
+
+    def weighted(codes: Column | str, weight: float) -> Column:
+        listed = F.coalesce(codes, F.array().cast("array<string>"))
+        return F.transform(listed, lambda code: F.struct(code.alias("context"), F.lit(weight).alias("weight")))
+
+    in_order = Window.partitionBy("ne").orderBy("head_bucket")
+    neighbours = {"before": F.lag("codes").over(in_order), "after": F.lead("codes").over(in_order)}
+    contexts = F.concat(weighted("codes", 1.0), *(weighted(name, NEIGHBOUR_RUN_WEIGHT) for name in neighbours))
     return (
         run_sequences(alarms)
-        .select("codes", F.explode("codes").alias("code"))
-        .select("code", F.explode(F.array_remove("codes", F.col("code"))).alias("context"))
+        .withColumns(neighbours)
+        .select("codes", F.inline(contexts))
+        .withColumn("code", F.explode("codes"))
+        .where(F.col("code") != F.col("context"))
         .groupBy("code", "context")
-        .agg(F.count("*").alias("n"))
-    )
-
-
-def embed_codes(alarms: DataFrame, dimensions: int = 32) -> DataFrame:
-    """A unit ``vector`` for each code that ever has company, and the code with the most similar one."""
-    counts, measures = materialize_measured(context_counts(alarms), total=F.sum("n"))
-    contexts, n_codes = materialize_counted(counts.groupBy("context").agg(F.sum("n").alias("n_context")))
-    if not n_codes:
-        return no_rows(alarms.sparkSession, SCHEMA)
-
-    width = min(n_codes, CONTEXT_COLUMNS)
-    column = F.row_number().over(Window.orderBy(F.desc("n_context"), "context")) % width
-    lift = F.col("n") / F.sum("n").over(Window.partitionBy("code")) * measures["total"] / F.col("n_context")
-    dense_row = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda index: F.zeroifnull(F.col("row")[index]))
-    described = materialize(
-        counts.join(contexts.withColumn("column", column), "context")
-        .withColumn("association", F.greatest(F.log(lift), F.lit(0.0)))
-        .groupBy("code", "column")
-        .agg(F.sum("n").alias("n"), F.sum("association").alias("association"))
-        .groupBy("code")
-        .agg(F.sum("n"), F.map_from_entries(F.collect_list(F.struct("column", "association"))))
-        .toDF("code", "n_contexts", "row")
-        .select("code", "n_contexts", array_to_vector(dense_row).alias("associations"))
+        .agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
     )
-    directions = Normalizer(inputCol="associations", outputCol="direction").transform(described)
-    components = PCA(k=min(dimensions, width), inputCol="direction", outputCol="reduced").fit(directions)
-    units = Normalizer(inputCol="reduced", outputCol="unit").transform(components.transform(directions))
-    vectors = materialize(units.select("code", "n_contexts", vector_to_array("unit").alias("vector")))
-    return _with_nearest(vectors, math.ceil(n_codes / VECTORS_PER_BLOCK))
-
 
-def _with_nearest(vectors: DataFrame, n_blocks: int) -> DataFrame:
-    """Add the most similar other code, looking through the code list one block at a time."""
 
-    def compared(other: Column) -> Column:
-        cosine = array_sum(F.zip_with("vector", other.vector, lambda own, theirs: own * theirs))
-        return F.when(other.code != F.col("code"), F.struct(cosine.alias("similarity"), other.code.alias("code")))
+def embed_codes(alarms: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """A sparse unit vector for each code, as ``contexts`` and their values in ``vector``, and the most similar code.
 
-    blocks = vectors.groupBy(F.pmod(F.hash("code"), n_blocks).alias("block")).agg(
-        F.collect_list(F.struct("code", "vector")).alias("others")
+    ``codes`` lists the codes to report on, by default those of the alarms. A code that has no telling context is its
+    own only one, and has no ``nearest_code``.
+    """
+    counts, measures = materialize_measured(context_counts(alarms), total=F.sum("weight"))
+    by_code, association = Window.partitionBy("code"), F.col("association")
+    of_code, of_context = (F.sum("weight").over(Window.partitionBy(name)) for name in ("code", "context"))
+    entries = materialize(
+        counts.withColumn("association", F.log(F.col("weight") / of_code * measures["total"] / of_context))
+        .where(association > 0)
+        .select("code", "context", (association / F.sqrt(F.sum(association**2).over(by_code))).alias("value"))
     )
+    vectors = entries.groupBy("code").agg(F.sort_array(F.collect_list(F.struct("context", "value"))).alias("entries"))
     return (
-        vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .join(blocks, "block")
-        .groupBy(*vectors.columns)
-        .agg(F.max(F.array_max(F.transform("others", compared))).alias("best"))
-        .select(*vectors.columns, F.col("best.code").alias("nearest_code"), "best.similarity")
+        (coded(alarms) if codes is None else codes)
+        .select("code")
+        .distinct()
+        .join(counts.groupBy("code").agg(F.sum("n").alias("n")), "code", "left")
+        .join(vectors, "code", "left")
+        .join(_nearest_codes(entries), "code", "left")
+        .select(
+            "code",
+            F.zeroifnull("n").alias("n_contexts"),
+            F.coalesce("entries.context", F.array("code")).alias("contexts"),
+            F.coalesce("entries.value", F.lit([1.0])).alias("vector"),
+            "nearest_code",
+            "similarity",
+        )
+    )
+
+
+def _nearest_codes(entries: DataFrame) -> DataFrame:
+    """Each code's highest cosine with another, found by a join on the contexts that they share."""
+    cosines = (
+        tiled_self_join(entries, ["context"], "code")
+        .groupBy("a.code", F.col("b.code").alias("other"))
+        .agg(F.round(F.sum(F.col("a.value") * F.col("b.value")), 12).alias("similarity"))
     )
+    nearest = F.min_by("other", F.struct(-F.col("similarity"), "other")).alias("nearest_code")
+    return both_ways(cosines, "code", "other").groupBy("code").agg(nearest, F.max("similarity").alias("similarity"))
 
 
 @query
 def alarm_code_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each alarm code, with the code that most nearly plays the same role."""
-    return embed_codes(read_clean_alarms(spark, data_dir))
+    messages = read_table(spark, data_dir, "alarms")
+    return embed_codes(clean_alarms(messages), coded(messages).select(F.col("standard_alarm_id").alias("code")))

@@ -4,79 +4,148 @@ A network has about as many faults as it has groups of elements, and each touche
 buckets, so a factorization with a fixed small rank would see only the storms. Here the factors are sparse
 and their number grows with the network:
 
-1. Each community of linked elements suggests a fault, active in the buckets that many members share.
-2. Any element that starts alarming in half of those buckets may belong to it, linked or not.
+1. Each community of look-alike elements suggests a fault, active in the buckets that most members share.
+2. An element may belong to a fault if it starts alarming in half of those buckets, and in more than chance explains.
 3. Expectation-maximization divides every head among its element's faults and a background of noise and
    storms. This is non-negative matrix factorization under a Poisson likelihood, on the sparse support.
+
+Elements of every size take part. The first two steps find their candidates by min-hashing, so an element is
+compared a fixed number of times and its work is about linear in its heads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
+from alarmweave.functions.sets import jaccard
+from alarmweave.operators.frames import with_settled_columns
+from alarmweave.operators.graph import propagate_labels
 from alarmweave.operators.heads import head_sets
-from alarmweave.operators.links import ends, similar_pairs
-from alarmweave.operators.set_join import overlapping_pairs
-from alarmweave.plans.domains import communities
-from alarmweave.scratch import materialize, materialize_measured
-from alarmweave.settings import DEFAULTS, LinkRule
+from alarmweave.operators.hot_keys import join_summary
+from alarmweave.plans.confounders import without_storms
+from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 from alarmweave.sources.tables import read_clean_alarms
 
+BACKGROUND = "background"
+# Two elements look alike if the Jaccard coefficient of their heads exceeds this.
+LOOK_ALIKE = 1 / 3
 # A fault is active where more than this share of its community starts alarming.
 ACTIVE_SHARE = 0.5
-# An element may belong to a fault if it answers this many of its buckets, and this share of them.
-MIN_ANSWERED = 7
-MIN_ANSWERED_SHARE = 0.5
+# An element may belong to a fault if it answers this share of the fault's buckets.
+ANSWERED_SHARE = 0.5
+# Sets meet on their first one, two and three heads in each of so many random orders of the buckets.
+BUCKET_ORDERS = 24
+LONGEST_SKETCH = 3
+COMMUNITY_VOTES = 4
 
 
-def fault_weights(alarms: DataFrame, passes: int = 6, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
+def fault_weights(alarms: DataFrame, tolerance: float = 0.002, max_passes: int = 500) -> DataFrame:
     """Each ``ne`` and ``fault`` with the heads it explains, ``n_explained``, and their share, ``weight``.
 
     A fault is named after an element of its community, and is listed for the elements of which it explains at
-    least one whole head. What an element's weights lack to 1 is background.
+    least one whole head. Every element also has the fault ``background``, which brings its weights to 1. The fit
+    ends when a pass moves less than ``tolerance`` of a head on average, and fails if ``max_passes`` do not get there.
     """
-    sets, measures = materialize_measured(head_sets(alarms, ["ne"]), n_heads=F.sum("n_heads"))
-    bucket_shares = (
+    with scratch_scope(alarms.sparkSession) as keep:
+        sets, n_elements = materialize_counted(head_sets(alarms, ["ne"]))
+        cells = _possible_causes(without_storms(sets, n_elements).where(F.col("n_heads") > 0), n_elements)
+        explained = _fit_credits(cells, tolerance, max_passes).groupBy("ne", "fault").agg(F.sum("credit").alias("n"))
+        faults = explained.where(F.col("n") >= 1).groupBy("ne").agg(
+            F.collect_list(F.struct("fault", "n")).alias("faults"), F.sum("n").alias("n_in_faults")
+        )
+        rest = F.greatest(F.col("n_heads") - F.zeroifnull("n_in_faults"), F.lit(0.0))
+        background = F.array(F.struct(F.lit(BACKGROUND).alias("fault"), rest.alias("n")))
+        return keep(
+            sets.join(faults, "ne", "left")
+            .select("ne", "n_heads", F.inline(F.coalesce(F.concat("faults", background), background)))
+            .select("ne", "fault", (F.col("n") / F.col("n_heads")).alias("weight"), F.col("n").alias("n_explained"))
+        )
+
+
+def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
+    """One row per element, head and fault that might explain it, with the bucket's share of all heads."""
+    sets, totals = materialize_measured(sets, n_heads=F.sum("n_heads"))
+    shares, measures = materialize_measured(
         sets.select(F.explode("heads").alias("bucket"))
         .groupBy("bucket")
-        .agg((F.count("*") / measures["n_heads"]).alias("bucket_share"))
+        .agg(F.count("*").alias("n_rows"), (F.count("*") / totals["n_heads"]).alias("bucket_share")),
+        n_busy_buckets=F.percentile("bucket", 0.75, F.col("n_rows")) - F.percentile("bucket", 0.25, F.col("n_rows")) + 1,
     )
-    cells = _possible_causes(sets, _suggested_faults(sets, rule)).join(materialize(bucket_shares), "bucket")
-    cells = materialize(cells.withColumn("credit", 1 / (F.count("*").over(Window.partitionBy("ne", "bucket")) + 1)))
-    for _ in range(passes):
-        cells = materialize(_reassign_credit(cells))
-    explained = cells.groupBy("ne", "fault", "n_heads").agg(F.sum("credit").alias("n_explained"))
-    weight = (F.col("n_explained") / F.col("n_heads")).alias("weight")
-    return explained.where(F.col("n_explained") >= 1).select("ne", "fault", weight, "n_explained")
+    # Chance is taken to scatter heads over the middle half of the period, which allows for daily rhythms and stray
+    # dates. By the Chernoff bound it would then give such an overlap with less than one element of the network.
+    shared, expected = F.col("n_shared"), F.col("a.n_heads") * (F.col("b.n_heads") / measures["n_busy_buckets"])
+    beyond_chance = (shared > expected) & (
+        shared * F.log(shared / expected) - shared + expected > math.log(max(n_elements, 1))
+    )
+    sketched = materialize(_sketches(sets))
+    alike = _meetings(sketched, sketched).where(
+        beyond_chance & (jaccard(shared, F.col("a.n_heads"), F.col("b.n_heads")) > LOOK_ALIKE)
+    )
+    faults = _suggested_faults(sets, alike.where(F.col("a.ne") != F.col("b.ne")))
+    answering = (
+        _meetings(sketched, _sketches(faults))
+        .where(beyond_chance & (shared >= ANSWERED_SHARE * F.col("b.n_heads")))
+        .select("a.ne", "a.n_heads", F.col("b.ne").alias("fault"), F.array_intersect("a.heads", "b.heads").alias("both"))
+        .distinct()
+        .select("ne", "n_heads", "fault", F.explode("both").alias("bucket"))
+    )
+    return join_summary(answering, shares, "bucket", spread=["ne"]).drop("n_rows")
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """Each set as the struct ``member``, with its ``sketches``: hashes of its first heads in several orders."""
 
+    def in_order(order: Column) -> Column:
+        return F.slice(F.sort_array(F.transform("heads", lambda head: F.xxhash64(order, head))), 1, LONGEST_SKETCH)
 
-def _suggested_faults(sets: DataFrame, rule: LinkRule) -> DataFrame:
+    def beginnings(first: Column) -> Column:
+        return F.array(*(F.xxhash64(F.slice(first, 1, length + 1)) for length in range(LONGEST_SKETCH)))
+
+    firsts = F.transform(F.sequence(F.lit(1), F.lit(BUCKET_ORDERS)), in_order)
+    sketches = F.array_distinct(F.flatten(F.transform(firsts, beginnings)))
+    return sets.select(F.struct("ne", "heads", "n_heads").alias("member"), sketches.alias("sketches"))
+
+
+def _meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each guest ``a`` with one host ``b`` per sketch that they have in common, and their ``n_shared`` heads."""
+    guests, hosts = (side.select("member", F.explode_outer("sketches").alias("sketch")) for side in (guests, hosts))
+    chosen = hosts.groupBy("sketch").agg(F.min_by("member", F.xxhash64("sketch", "member.ne")).alias("b"))
+    attended = materialize(chosen.join(guests.groupBy("sketch").agg(F.count("*").alias("n_rows")), "sketch"))
+    met = join_summary(guests.withColumnRenamed("member", "a"), attended, "sketch", spread=["a.ne"])
+    return with_settled_columns(met, n_shared=F.size(F.array_intersect("a.heads", "b.heads")))
+
+
+def _suggested_faults(sets: DataFrame, alike: DataFrame) -> DataFrame:
     """One fault per community, in the shape of a head set."""
-    members = communities(materialize(similar_pairs(sets, rule).select(*ends("ne"))))
+    links = materialize(alike.select(F.least("a.ne", "b.ne"), F.greatest("a.ne", "b.ne")).toDF("ne_a", "ne_b").distinct())
+    # Every member is also counted under a null bucket, which gives the size of its community.
     return (
-        members.join(sets, "ne")
-        .select("community", "n_members", F.explode("heads").alias("bucket"))
-        .groupBy("community", "n_members", "bucket")
+        propagate_labels(links, COMMUNITY_VOTES)
+        .join(sets, "ne")
+        .select("label", F.explode(F.array_append("heads", F.lit(None).cast("int"))).alias("bucket"))
+        .groupBy("label", "bucket")
         .count()
-        .where(F.col("count") > ACTIVE_SHARE * F.col("n_members"))
-        .groupBy(F.col("community").alias("ne"))
-        .agg(F.collect_list("bucket").alias("heads"), F.count("*").cast("int").alias("n_heads"))
+        .withColumn("n_members", F.max("count").over(Window.partitionBy("label")))
+        .where(F.col("bucket").isNotNull() & (F.col("count") > ACTIVE_SHARE * F.col("n_members")))
+        .groupBy(F.col("label").alias("ne"))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("heads"), F.count("*").cast("int").alias("n_heads"))
     )
 
 
-def _possible_causes(sets: DataFrame, faults: DataFrame) -> DataFrame:
-    """One row per element, head and fault that might explain it."""
-    n_needed = F.greatest(F.lit(MIN_ANSWERED), F.ceil(MIN_ANSWERED_SHARE * F.col("n_heads")).cast("int"))
-    answering = overlapping_pairs(
-        sets.where(F.col("n_heads") >= MIN_ANSWERED).withColumn("n_needed", F.lit(MIN_ANSWERED)),
-        least_overlap=F.col("n_needed"),
-        wanted=lambda *_: F.lit(True),
-        others=faults.withColumn("n_needed", n_needed),
-    )
-    common = F.explode(F.array_intersect("a.heads", "b.heads"))
-    return answering.select("a.ne", "a.n_heads", F.col("b.ne").alias("fault"), common.alias("bucket"))
+def _fit_credits(cells: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    """Give each cell the ``credit`` that its fault takes for the head."""
+    cells = materialize(cells.withColumn("credit", 1 / (F.count("*").over(Window.partitionBy("ne", "bucket")) + 1)))
+    for _ in range(max_passes):
+        previous = cells
+        cells, measures = materialize_measured(_reassign_credit(cells), moved=F.zeroifnull(F.avg("moved")))
+        release(previous)
+        if measures["moved"] < tolerance:
+            return cells
+    raise RuntimeError(f"the fault weights did not settle in {max_passes} passes")
 
 
 def _reassign_credit(cells: DataFrame) -> DataFrame:
@@ -84,16 +153,17 @@ def _reassign_credit(cells: DataFrame) -> DataFrame:
     activity = (
         cells.groupBy("fault", "bucket")
         .agg(F.sum("credit").alias("credited"))
-        .withColumn("activity", F.col("credited") / F.sum("credited").over(Window.partitionBy("fault")))
+        .withColumn("activity", F.try_divide("credited", F.sum("credited").over(Window.partitionBy("fault"))))
     )
-    by_element = Window.partitionBy("ne")
+    unexplained = F.greatest(F.col("n_heads") - F.sum("credit").over(Window.partitionBy("ne")), F.lit(0.0))
+    credit = F.zeroifnull(F.try_divide("expected", "total"))
     return (
         cells.join(activity, ["fault", "bucket"])
-        .withColumn("background", (F.col("n_heads") - F.sum("credit").over(by_element)) * F.col("bucket_share"))
+        .withColumn("background", unexplained * F.col("bucket_share"))
         .withColumn("expected", F.sum("credit").over(Window.partitionBy("ne", "fault")) * F.col("activity"))
         .withColumn("total", F.col("background") + F.sum("expected").over(Window.partitionBy("ne", "bucket")))
-        .withColumn("credit", F.col("expected") / F.col("total"))
-        .select(*cells.columns)
+        .withColumns({"credit": credit, "moved": F.abs(credit - F.col("credit"))})
+        .select("ne", "n_heads", "fault", "bucket", "bucket_share", "credit", "moved")
     )
 
 

@@ -7,17 +7,15 @@ learned and applied with counts and joins alone, and its size does not depend on
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
+from alarmweave.learning.quality import report_quality
+from alarmweave.operators.hot_keys import join_summary
 from alarmweave.scratch import materialize, materialize_measured
 from alarmweave.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Messages whose alarm id is divisible by this are kept back to measure the model.
 HOLD_OUT_EVERY = 5
 WORDING = ("title", "alarm_text", "maker", "object_class")
@@ -36,10 +34,13 @@ def predict_codes(messages: DataFrame, code_list: DataFrame) -> tuple[DataFrame,
     is_labelled = F.col("code").isNotNull()
     is_example = is_labelled & (F.col("alarm_id") % HOLD_OUT_EVERY != 0)
     asked = distinct.where(~is_example).withColumn("wording", F.md5(F.to_json(F.struct(*WORDING))))
-    rules = _learn_rules(distinct.where(is_example))
+    rules = materialize(_learn_rules(distinct.where(is_example)))
+    commonest = distinct.where(is_example).groupBy("code").count().agg(F.max(F.struct("count", "code"))["code"])
     answers = materialize(_apply_rules(rules, asked.select("wording", *WORDING).distinct()))
     predicted, measures = materialize_measured(
-        asked.join(answers, "wording", "left").select("msg_id", "code", "predicted_code"),
+        asked.join(answers, "wording", "left").select(
+            "msg_id", "code", F.coalesce("predicted_code", F.lit(commonest.first()[0])).alias("predicted_code")
+        ),
         accuracy=F.avg((F.col("predicted_code") == F.col("code")).cast("double")),
     )
     return predicted.select("msg_id", is_labelled.alias("held_out"), "predicted_code"), measures["accuracy"]
@@ -54,22 +55,21 @@ def _learn_rules(examples: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("hits"))
         .groupBy("clue", "doubt")
         .agg(F.max(F.struct("hits", "code")).alias("best"), F.sum("hits").alias("occurrences"))
-        .select("clue", "best.code", reliability.alias("reliability"))
+        .select("clue", "best.code", reliability.alias("reliability"), F.col("occurrences").alias("n_rows"))
     )
 
 
 def _apply_rules(rules: DataFrame, wordings: DataFrame) -> DataFrame:
     """The ``predicted_code`` of each ``wording``, a digest that spares every clue a copy of a long text."""
-    vote = F.when(F.col("code").isNotNull(), F.struct("is_wording", "reliability", "code"))
-    matched = _with_clues(wordings).join(rules, "clue", "left")
+    vote = F.struct("is_wording", "reliability", "code")
+    matched = join_summary(_with_clues(wordings), rules, "clue", spread=["wording"])
     return matched.groupBy("wording").agg(F.max(vote)["code"].alias("predicted_code"))
 
 
 def _with_clues(wordings: DataFrame) -> DataFrame:
     """One row per ``clue`` of each wording.
 
-    Two clues are not about the words at all: the message's source, and one that every message has. They decide
-    only when none of the words is known, so that there is always an answer.
+    One clue, the message's source, is not about the words at all. It decides only when none of them is known.
     """
 
     def clue(kind: str, doubt: float, *parts: Column | str, is_wording: bool = True) -> Column:
@@ -84,7 +84,6 @@ def _with_clues(wordings: DataFrame) -> DataFrame:
             clue("title stems", TITLE_DOUBT, stems),
             clue("title on class", FRAGMENT_DOUBT, "title_words", "object_class"),
             clue("source", FRAGMENT_DOUBT, "maker", "object_class", is_wording=False),
-            clue("any", FRAGMENT_DOUBT, is_wording=False),
         ),
         F.transform(F.array_distinct("title_words"), lambda word: clue("title word", FRAGMENT_DOUBT, word)),
         F.transform(F.array_distinct(_words("alarm_text")), lambda word: clue("text word", FRAGMENT_DOUBT, word)),
@@ -101,5 +100,5 @@ def missing_code_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted code for the alarms that lack one, so that code series have no holes."""
     messages, code_list = read_table(spark, data_dir, "alarms"), read_table(spark, data_dir, "alarm_codes")
     predictions, accuracy = predict_codes(messages, code_list)
-    log.info("code prediction: accuracy on held-out messages is %s", accuracy)
+    report_quality("code prediction", "accuracy on held-out messages", accuracy)
     return predictions

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.learning.logistic import area_under_roc, fit_chance
+from alarmweave.learning.quality import report_quality
+from alarmweave.operators.cleaning import raised_before, raised_on
 from alarmweave.scratch import materialize
 from alarmweave.sources.tables import read_clean_alarms
 
-log = logging.getLogger(__name__)
-
 PREDICTED_DAY = date(2014, 11, 16)
-# The model learns from how each of the last TRAINING_DAYS followed the LOOKBACK_DAYS before it.
-TRAINING_DAYS = 5
-LOOKBACK_DAYS = 14
 # A day on which far fewer elements alarm than on the busiest lies before the feed began, or in an outage.
 COVERED_SHARE = 0.2
 
 
-def predict_day(alarms: DataFrame, day: date) -> DataFrame:
-    """Each element seen before ``day``, with its ``n_active_days`` and the ``risk`` that it alarms then."""
+def predict_day(alarms: DataFrame, day: date, training_days: int = 5) -> DataFrame:
+    """Each element seen before ``day``, with its ``n_active_days`` and the ``risk`` that it alarms then.
+
+    Features cover an element's whole history. The model learns from how each of the last ``training_days`` followed
+    the history before it, which bounds the labelled rows at that many per element.
+    """
     alarmed_hours = F.bit_or(F.expr("shiftleft(1, hour(event_ts))"))
     daily = materialize(
-        alarms.withColumn("age", F.date_diff(F.lit(day), F.col("event_ts").cast("date")))
-        .where(F.col("age") > 0)
+        alarms.where(raised_before(day))
+        .withColumn("age", F.date_diff(F.lit(day), F.col("event_ts").cast("date")))
         .groupBy("ne", "age")
         .agg(F.bit_count(alarmed_hours).alias("n_hours"), F.max(F.hour("event_ts")).alias("last_hour"))
     )
@@ -36,7 +37,7 @@ def predict_day(alarms: DataFrame, day: date) -> DataFrame:
     # One view of each element per target day: ``day`` itself at age 0, and the days to learn from before it.
     views = materialize(
         daily.repartition("ne")
-        .withColumn("target_age", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_DAYS))))
+        .withColumn("target_age", F.explode(F.sequence(F.lit(0), F.lit(training_days))))
         .groupBy("ne", "target_age")
         .agg(
             F.count_if(F.col("age") > F.col("target_age")).cast("int").alias("n_active_days"),
@@ -51,30 +52,32 @@ def predict_day(alarms: DataFrame, day: date) -> DataFrame:
 
 def forecast_quality(forecast: DataFrame, alarms: DataFrame, day: date) -> float | None:
     """The area under the ROC curve of a forecast for ``day``, once that day's alarms are in."""
-    alarmed = alarms.where(F.col("event_ts").cast("date") == day).select("ne", F.lit(True).alias("alarmed")).distinct()
+    alarmed = alarms.where(raised_on(day)).select("ne", F.lit(True).alias("alarmed")).distinct()
     return area_under_roc(forecast.join(alarmed, "ne", "left").fillna(False), "risk", "alarmed")
 
 
 def _covered_ages(daily: DataFrame) -> list[int]:
-    """Which of the few recent days the feed covers, so that rates are not diluted by the others."""
-    recent = daily.where(F.col("age") <= TRAINING_DAYS + LOOKBACK_DAYS)
-    elements = dict(recent.groupBy("age").count().collect())
-    return [age for age, count in elements.items() if count >= COVERED_SHARE * max(elements.values())]
+    """Which days the feed covers, so that rates are not diluted by the others. The calendar bounds their number."""
+    days = daily.groupBy("age").count()
+    busiest = days.agg(F.max("count")).scalar()
+    return [age for age, _ in days.where(F.col("count") >= COVERED_SHARE * busiest).collect()]
 
 
 def _features(covered_ages: list[int]) -> dict[str, Column]:
     """Aggregates over an element's days that look only at those before the target day."""
 
-    def within(age: Column, days: int) -> Column:
+    def within(age: Column, days: float = math.inf) -> Column:
         return (age - F.col("target_age")).between(1, days)
 
-    def per_day(amount: Column, days: int) -> Column:
+    def per_day(amount: Column, days: float = math.inf) -> Column:
         covered = F.size(F.filter(F.lit(covered_ages).cast("array<int>"), lambda age: within(age, days)))
-        return F.sum(F.when(within(F.col("age"), days), amount).otherwise(0)) / F.greatest(covered, F.lit(1))
+        counts = within(F.col("age"), days) & F.col("age").isin(covered_ages)
+        return F.sum(F.when(counts, amount).otherwise(0)) / F.greatest(covered, F.lit(1))
 
     return {
-        "active_share": per_day(F.lit(1), LOOKBACK_DAYS),
-        "log_hours": F.log(per_day(F.col("n_hours"), LOOKBACK_DAYS) + 0.1),
+        "active_share": per_day(F.lit(1)),
+        "log_uncovered_days": F.log1p(F.count_if(within(F.col("age")) & ~F.col("age").isin(covered_ages))),
+        "log_hours": F.log(per_day(F.col("n_hours")) + 0.1),
         "log_recent_hours": F.log1p(per_day(F.col("n_hours"), 3)),
         "alarmed_day_before": F.bool_or(within(F.col("age"), 1)),
         "alarmed_hour_before": F.bool_or(within(F.col("age"), 1) & (F.col("last_hour") == 23)),
@@ -86,5 +89,5 @@ def next_day_alarm_risk(spark: SparkSession, data_dir: str, day: date = PREDICTE
     """Each element's risk of alarming on the feed's last day, learned from the days before it."""
     alarms = read_clean_alarms(spark, data_dir)
     forecast = predict_day(alarms, day)
-    log.info("alarm risk: area under the ROC curve on %s is %s", day, forecast_quality(forecast, alarms, day))
+    report_quality("alarm risk", f"area under the ROC curve on {day}", forecast_quality(forecast, alarms, day))
     return forecast

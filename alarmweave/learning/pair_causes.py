@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.learning.logistic import area_under_roc, fit_chance
+from alarmweave.learning.quality import report_quality
 from alarmweave.plans.confounders import calm_head_sets
 from alarmweave.scratch import materialize
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
-log = logging.getLogger(__name__)
-
 # Reviews whose id is divisible by this are kept back to measure the model.
 HOLD_OUT_EVERY = 5
 MAX_LAG_BUCKETS = 3
@@ -72,5 +69,5 @@ def pair_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "pair_reviews"),
         read_table(spark, data_dir, "network_elements"),
     )
-    log.info("common-cause model: area under the ROC curve on held-out reviews is %s", quality)
+    report_quality("common-cause model", "area under the ROC curve on held-out reviews", quality)
     return scores

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ def cluster_profiles(profiles: DataFrame, max_passes: int = 100) -> DataFrame:
     profiles = materialize(profiles)
     cluster = _busiest_quarter()
     means, _ = _regroup(profiles, cluster, cluster)
-    for _ in range(max_passes if means else 0):
+    for n_passes in count(1) if means else ():
         nearest = _smallest(_distances(means))
         next_means, moved_share = _regroup(profiles, cluster, nearest)
         if moved_share <= SETTLED_SHARE:
             break
+        if n_passes >= max_passes:
+            raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
         cluster, means = nearest, next_means
 
     own_distance = [F.when(F.col("cluster_no") == number, distance) for number, distance in _distances(means).items()]

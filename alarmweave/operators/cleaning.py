@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,21 @@ def clean_alarms(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return timed_alarms(messages.where(wanted), settings.grid)
 
 
+def on_grid(alarms: DataFrame, grid: BucketGrid) -> DataFrame:
+    """The alarms with their ``bucket`` numbered by ``grid``, whichever they were cleaned with."""
+    return alarms.withColumn("bucket", bucket_of(F.col("event_ts"), grid))
+
+
+def raised_before(moment: date) -> Column:
+    """Whether an alarm precedes a day or time. Valid times sort as text, and a test of the text reaches the scan."""
+    return F.col("event_time") < str(moment)
+
+
+def raised_on(day: date) -> Column:
+    """Whether an alarm falls on ``day``, likewise."""
+    return ~raised_before(day) & raised_before(day + timedelta(days=1))
+
+
 def on_equipment(alarms: DataFrame) -> DataFrame:
     """The alarms that name their equipment."""
     return alarms.where(F.col("eqp_id") != "")

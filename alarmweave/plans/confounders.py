@@ -63,12 +63,16 @@ def storm_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calm_head_sets(alarms: DataFrame) -> DataFrame:
-    """Each element's heads without the storm buckets.
+    """Each element's heads without the storm buckets."""
+    return without_storms(*materialize_counted(head_sets(alarms, ["ne"])))
+
+
+def without_storms(sets: DataFrame, n_elements: int) -> DataFrame:
+    """The head sets of all ``n_elements`` elements, less the storm buckets among them.
 
     The storms travel as one array. Each takes a twentieth of all elements, so there are at most twenty
     times as many of them as an average element has heads, whatever the size of the network.
     """
-    sets, n_elements = materialize_counted(head_sets(alarms, ["ne"]))
     storms = find_storms(sets, n_elements).agg(F.collect_list("bucket")).scalar()
     return sets.withColumn("heads", F.array_except("heads", storms)).withColumn("n_heads", F.size("heads"))
 

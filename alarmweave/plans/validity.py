@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.functions.sets import jaccard
-from alarmweave.functions.times import wall_clock
-from alarmweave.operators.cleaning import clean_alarms
+from alarmweave.operators.cleaning import clean_alarms, raised_before
 from alarmweave.operators.heads import head_sets
 from alarmweave.operators.links import element_links
 from alarmweave.scratch import materialize
@@ -43,7 +42,7 @@ def recheck_links(links: DataFrame, other_alarms: DataFrame, rule: LinkRule = DE
 def link_next_week_check(spark: SparkSession, data_dir: str, split: datetime = SECOND_WEEK) -> DataFrame:
     """Whether the links found in the first week still hold in the second: how far they predict."""
     alarms = read_clean_alarms(spark, data_dir)
-    is_later = F.col("event_ts") >= wall_clock(split)
+    is_later = ~raised_before(split)
     return recheck_links(element_links(alarms.where(~is_later)), alarms.where(is_later))
 
 

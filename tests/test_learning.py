@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from alarmweave.learning.code_causes import causal_edges
 from alarmweave.learning.code_vectors import embed_codes
-from alarmweave.learning.hidden_faults import fault_weights
+from alarmweave.learning.hidden_faults import BACKGROUND, fault_weights
 from alarmweave.learning.missing_codes import missing_code_prediction, predict_codes
 from alarmweave.learning.next_day import PREDICTED_DAY, next_day_alarm_risk, predict_day
 from alarmweave.learning.pair_causes import pair_cause_classifier, score_reviews
-from alarmweave.learning.rhythms import element_rhythm_clusters
+from alarmweave.learning.rhythms import cluster_profiles, element_rhythm_clusters, hourly_profiles
 from alarmweave.shared_sql import KEPT, head_sets
 from alarmweave.sources.tables import read_clean_alarms, read_table
 from tests.builders import alarm, cleaned, frame, series
@@ -26,13 +27,19 @@ def area_under_roc(scores, outcomes) -> float:
     return (np.sign(scores[outcomes, None] - scores[~outcomes]).mean() + 1) / 2
 
 
-def test_pair_scores_rank_held_out_reviews_and_ignore_order_and_held_out_verdicts(spark, sample_dir):
+def reported_quality(caplog):
+    (line,) = (record.message for record in caplog.records if record.name == "alarmweave.learning.quality")
+    return pytest.approx(float(line.split()[-1]), abs=0.002)
+
+
+def test_pair_scores_rank_held_out_reviews_and_ignore_order_and_held_out_verdicts(spark, sample_dir, caplog):
     verdicts = dict(sql_rows("select review_id, same_cause from pair_reviews", sample_dir))
     scored = rows_of(pair_cause_classifier(spark, sample_dir))
     unseen = sorted(review for review, verdict in verdicts.items() if verdict is None or review % 5 == 0)
     assert [row[:2] for row in scored] == [(review, verdicts[review] is not None) for review in unseen]
     assert all(0 <= score <= 1 for *_, score in scored)
-    assert area_under_roc(*zip(*((score, verdicts[review]) for review, held_out, score in scored if held_out))) >= 0.88
+    quality = area_under_roc(*zip(*((score, verdicts[review]) for review, held_out, score in scored if held_out)))
+    assert reported_quality(caplog) == quality >= 0.88
 
     flipped = F.when(F.col("review_id") % 5 == 0, ~F.col("same_cause")).otherwise(F.col("same_cause"))
     altered = read_table(spark, sample_dir, "pair_reviews").withColumns(
@@ -49,7 +56,7 @@ def test_pairs_get_a_score_without_anything_to_learn_from(spark):
     assert quality is None
 
 
-def test_alarm_risk_predicts_the_next_day_from_the_history_alone(spark, sample_dir):
+def test_alarm_risk_predicts_the_next_day_from_the_history_alone(spark, sample_dir, caplog):
     statement = f"""
         with {KEPT}
         select ne, count(distinct event_ts::date) filter (event_ts < '2014-11-16') as n_days,
@@ -58,13 +65,22 @@ def test_alarm_risk_predicts_the_next_day_from_the_history_alone(spark, sample_d
     truth = sorted(sql_rows(statement, sample_dir))
     forecast = rows_of(next_day_alarm_risk(spark, sample_dir))
     assert [row[:2] for row in forecast] == [row[:2] for row in truth]
-    assert area_under_roc([row[2] for row in forecast], [row[2] for row in truth]) >= 0.77
+    assert reported_quality(caplog) == area_under_roc([row[2] for row in forecast], [row[2] for row in truth]) >= 0.77
 
     history = read_clean_alarms(spark, sample_dir).where(F.col("event_time") < str(PREDICTED_DAY))
     assert_rows(predict_day(history, PREDICTED_DAY), forecast)
 
 
-def test_most_held_out_messages_get_their_own_code(spark, sample_dir):
+def test_alarms_of_any_age_reach_the_risk(spark):
+    random = Random(3)
+    rates = {f"{number}_1": 0.1 if number % 2 else 0.9 for number in range(40)}
+    messages = [alarm(ne, 144 * day) for ne, rate in rates.items() for day in range(-60, 13) if random.random() < rate]
+    messages += series("often_1", range(-60 * 144, -20 * 144, 144)) + series("once_1", [-60 * 144])
+    risks = {row.ne: row.risk for row in predict_day(cleaned(spark, messages), PREDICTED_DAY, training_days=8).collect()}
+    assert risks["often_1"] > 2 * risks["once_1"]
+
+
+def test_most_held_out_messages_get_their_own_code(spark, sample_dir, caplog):
     statement = """
         select distinct msg_id, alarm_codes.standard_alarm_id as code
         from alarms left join alarm_codes using (standard_alarm_id)
@@ -73,7 +89,8 @@ def test_most_held_out_messages_get_their_own_code(spark, sample_dir):
     predictions = rows_of(missing_code_prediction(spark, sample_dir))
     assert [row[:2] for row in predictions] == sorted((message, code is not None) for message, code in truth.items())
     assert all(code is not None for *_, code in predictions)
-    assert np.mean([code == truth[message] for message, held_out, code in predictions if held_out]) >= 0.85
+    accuracy = np.mean([code == truth[message] for message, held_out, code in predictions if held_out])
+    assert reported_quality(caplog) == accuracy >= 0.85
 
 
 def test_unseen_and_missing_wordings_still_get_a_listed_code(spark):
@@ -106,6 +123,35 @@ def test_rhythm_clusters_are_settled_and_beat_grouping_by_quarter(spark, sample_
     assert np.sum(distances**2) <= np.sum(np.choose(quarters, distances_to_means(quarters)) ** 2)
 
 
+def test_clusters_that_do_not_settle_are_refused(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_profiles(hourly_profiles(read_clean_alarms(spark, sample_dir)), max_passes=1)
+
+
+def test_many_codes_all_get_vectors_by_the_same_method(spark):
+    messages = [alarm("0_0", 0, standard_alarm_id="lonely")]
+    for family in range(150):
+        for age in ("old", "new"):
+            codes = [f"{family}-before", f"{family}-{age}", f"{family}-after"]
+            messages += [alarm(f"{family}_{age}", 5 * run, standard_alarm_id=code) for run, code in enumerate(codes)]
+    vectors = {row.code: row for row in embed_codes(cleaned(spark, messages)).collect()}
+    assert len(vectors) == 601
+    assert all(vectors[f"{family}-old"].nearest_code == f"{family}-new" for family in range(150))
+    assert vectors["lonely"][1:] == (0, ["lonely"], [1.0], None, None)
+
+
+def test_faults_of_every_size_are_found_and_the_rest_is_background(spark):
+    buckets = iter(Random(12).sample(range(0, 2016, 2), 420))
+    faults = {size: list(islice(buckets, size)) for size in (5, 10, 60, 300)}
+    heads = {f"{member}_{size}": own for size, own in faults.items() for member in range(4)}
+    heads |= {"quiet_0": [next(buckets)], "noise_0": list(buckets)}
+    alarms = cleaned(spark, [message for ne, own in heads.items() for message in series(ne, own)])
+    weights = fault_weights(alarms).collect()
+    main_causes = {row.ne: row.fault for row in weights if row.weight > 0.8}
+    assert main_causes == {ne: BACKGROUND if ne.endswith("_0") else f"0{ne[1:]}" for ne in heads}
+    assert sum(row.weight for row in weights) == pytest.approx(len(heads))
+
+
 def test_codes_that_stand_in_for_each_other_get_the_nearest_vectors(spark):
     random, messages = Random(8), []
     for bucket in range(0, 900, 3):
@@ -123,7 +169,7 @@ def test_an_element_under_two_faults_gets_weight_in_both(spark):
     heads = {"1_1": first, "2_1": first, "3_1": first, "4_2": second, "5_2": second, "6_2": second}
     heads |= {"both_0": first + second, "noise_0": noise}
     alarms = cleaned(spark, [message for ne, own in heads.items() for message in series(ne, own)])
-    weights = {(row.ne, row.fault): row.weight for row in fault_weights(alarms).collect()}
+    weights = {(row.ne, row.fault): row.weight for row in fault_weights(alarms).collect() if row.fault != BACKGROUND}
     expected = {(f"{number}_1", "1_1"): 1 for number in (1, 2, 3)} | {(f"{number}_2", "4_2"): 1 for number in (4, 5, 6)}
     assert weights == pytest.approx(expected | {("both_0", "1_1"): 2 / 3, ("both_0", "4_2"): 1 / 3}, abs=0.2)
 
