@@ -2,8 +2,8 @@
 
 ``links`` are undirected edges ``ne_a < ne_b``, best materialized since they are read more than once.
 Every pass is materialized too, which cuts the lineage and yields the single number that decides whether
-to go on. Neighbours are combined by aggregates that Spark evaluates partially before the shuffle, so a
-hub's neighbours are never gathered in one place.
+to go on, and is freed once the next is written. Neighbours are combined by aggregates that Spark evaluates
+partially before the shuffle, so a hub's neighbours are never gathered in one place.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.links import partners
 from alarmweave.operators.tiling import BLOCK_ROWS, tiled_join
-from alarmweave.scratch import materialize, materialize_counted, materialize_measured
+from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,16 +51,19 @@ def _contractions(edges: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         best = partners(edges).groupBy("ne").agg(F.min(F.struct("rank", "partner")).alias("best"))
         picks, n_nodes = materialize_counted(best.select("ne", "best.*"))
         if not n_nodes:
+            release(picks, edges)
             return
         roots = _tree_roots(picks.select("ne", F.col("partner").alias("root")))
         yield picks, roots
-        edges = materialize(
+        contracted = materialize(
             edges.join(roots.toDF("ne_a", "root_a"), "ne_a")
             .join(roots.toDF("ne_b", "root_b"), "ne_b")
             .where(F.col("root_a") != F.col("root_b"))
             .groupBy(F.least("root_a", "root_b").alias("ne_a"), F.greatest("root_a", "root_b").alias("ne_b"))
             .agg(F.min("rank").alias("rank"))
         )
+        release(edges)
+        edges = contracted
 
 
 def _tree_roots(pointers: DataFrame) -> DataFrame:
@@ -73,8 +76,9 @@ def _tree_roots(pointers: DataFrame) -> DataFrame:
     ]
     while n_open:
         jumped = pointers.join(pointers.toDF("root", "next", "next_settled"), "root").select("ne", *step)
-        pointers, measures = materialize_measured(jumped, n_open=F.count_if(~F.col("settled")))
-        n_open = measures["n_open"]
+        jumped, measures = materialize_measured(jumped, n_open=F.count_if(~F.col("settled")))
+        release(pointers)
+        pointers, n_open = jumped, measures["n_open"]
     return pointers.drop("settled")
 
 
@@ -116,13 +120,9 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     edges = partners(links).select("ne", "partner")
     supporters = F.sum("count").over(Window.partitionBy("ne").orderBy(F.desc("level")))
-    cores, previous_total = degrees(links).toDF("ne", "core_number"), -1
+    cores, measures = materialize_measured(degrees(links).toDF("ne", "core_number"), total=F.sum("core_number"))
     while True:
-        cores, measures = materialize_measured(cores, total=F.sum("core_number"))
-        if measures["total"] == previous_total:
-            return cores.withColumn("core_number", F.col("core_number").cast("int"))
-        previous_total = measures["total"]
-        cores = (
+        lowered = (
             edges.join(cores.toDF("partner", "level"), "partner")
             .groupBy("ne", "level")
             .count()
@@ -130,6 +130,11 @@ def core_numbers(links: DataFrame) -> DataFrame:
             .groupBy("ne")
             .agg(F.max("reached").alias("core_number"))
         )
+        lowered, new_measures = materialize_measured(lowered, total=F.sum("core_number"))
+        release(cores)
+        if new_measures == measures:
+            return lowered.withColumn("core_number", F.col("core_number").cast("int"))
+        cores, measures = lowered, new_measures
 
 
 def propagate_labels(links: DataFrame, passes: int) -> DataFrame:
@@ -143,7 +148,7 @@ def propagate_labels(links: DataFrame, passes: int) -> DataFrame:
     winner = F.min(F.struct(-F.col("votes"), "label", "is_own")).alias("winner")
     for _ in range(passes):
         elected = (
-            voters.join(labels.toDF("partner", "label"), "partner")
+            voters.join(labels.select(F.col("ne").alias("partner"), "label"), "partner")
             .groupBy("ne", "label")
             .agg(F.count("*").alias("votes"), F.bool_or(is_own).alias("is_own"))
             .groupBy("ne")
@@ -151,10 +156,12 @@ def propagate_labels(links: DataFrame, passes: int) -> DataFrame:
             .select("ne", "winner.label", "winner.is_own")
         )
         elected, measures = materialize_measured(elected, n_moved=F.count_if(~F.col("is_own")))
-        labels = elected.drop("is_own")
+        release(labels)
+        labels = elected
         if not measures["n_moved"]:
             break
-    return labels
+    release(voters)
+    return labels.select("ne", "label")
 
 
 def page_rank(arcs: DataFrame, passes: int, damping: float) -> DataFrame:
@@ -172,8 +179,10 @@ def page_rank(arcs: DataFrame, passes: int, damping: float) -> DataFrame:
     for _ in range(passes if n_nodes else 0):
         flows = shares.join(inflows.toDF("source", "inflow"), "source").groupBy("target")
         summed = flows.agg(F.sum((F.col("inflow") + equal_part) * F.col("share"))).toDF("ne", "inflow")
-        inflows, measures = materialize_measured(summed, total=F.sum("inflow"))
-        equal_part = (1 - measures["total"]) / n_nodes
+        summed, measures = materialize_measured(summed, total=F.sum("inflow"))
+        release(inflows)
+        inflows, equal_part = summed, (1 - measures["total"]) / n_nodes
+    release(shares)
     return inflows.select("ne", (F.col("inflow") + equal_part).alias("score"))
 
 
@@ -215,6 +224,7 @@ def upstream_paths(parents: DataFrame) -> DataFrame:
             .select("node", "beyond", F.col("more") + reach)
         )
         shortest = paths.union(onward).groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
-        paths, measures = materialize_measured(shortest, longest=F.max("hops"))
-        reach, longest = 2 * reach, measures["longest"]
+        shortest, measures = materialize_measured(shortest, longest=F.max("hops"))
+        release(paths)
+        paths, reach, longest = shortest, 2 * reach, measures["longest"]
     return paths

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from alarmweave.scratch import materialize, scratch_scope, shared_folder
+from alarmweave.operators.graph import page_rank
+from alarmweave.scratch import materialize, release, scratch_path, scratch_scope, shared_folder
 
 
 def first_file(frame) -> Path:
@@ -27,6 +28,19 @@ def test_a_scope_frees_only_what_was_materialized_inside_it(spark):
     assert materialize(before).count() == 3
 
 
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, made = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    release(given, made)
+    assert first_file(given).exists() and not first_file(made).exists()
+
+
+def test_a_loop_leaves_only_its_last_pass(spark):
+    with scratch_scope(spark):
+        page_rank(spark.range(3).selectExpr("id as source", "id + 1 as target"), passes=6, damping=0.85)
+        assert len(list(Path(scratch_path(spark, "any").removeprefix("file:")).parent.iterdir())) == 2
+
+
 def cluster_session(conf: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
