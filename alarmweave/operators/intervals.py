@@ -7,13 +7,15 @@ wider cells, so an interval that a wrong clock stretches over years still covers
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alarmweave.functions.times import seconds_between, time_cell
+from alarmweave.functions.times import plus_seconds, seconds_between, time_cell, wall_clock
+from alarmweave.operators.hot_keys import join_summary
 from alarmweave.operators.tiling import tiled_join
-from alarmweave.scratch import materialize_measured
+from alarmweave.scratch import materialize, materialize_measured
 
 CELLS_PER_INTERVAL = 64
 # Ten minutes, about eleven hours, four weeks, five years, three centuries.
@@ -63,8 +65,12 @@ def overlaps(intervals: DataFrame, group: str, member: str) -> DataFrame:
     A member's own intervals must be disjoint. Two intervals overlap exactly if one starts inside the
     other, so starts are joined to the cells that intervals cover.
     """
-    widths = intervals.select(group, _cell_width().alias("_width")).distinct()
-    starts = intervals.join(widths, group).withColumn("_cell", time_cell(F.col("starts_at"), F.col("_width")))
+    widths = intervals.groupBy(group).agg(F.collect_set(_cell_width()).alias("_widths"), F.count("*").alias("n_rows"))
+    starts = (
+        join_summary(intervals, materialize(widths), group, spread=[member, "starts_at"])
+        .select(*intervals.columns, F.explode("_widths").alias("_width"))
+        .withColumn("_cell", time_cell(F.col("starts_at"), F.col("_width")))
+    )
     earlier, later = F.col("a.starts_at"), F.col("b.starts_at")
     starts_after = (earlier < later) | ((earlier == later) & (F.col(f"a.{member}") < F.col(f"b.{member}")))
     return (
@@ -77,6 +83,45 @@ def overlaps(intervals: DataFrame, group: str, member: str) -> DataFrame:
     )
 
 
+def quietest_parts(intervals: DataFrame, group: str, member: str, seconds: Column) -> DataFrame:
+    """Parts of each member's disjoint intervals that add up to more than its ``seconds``, or else all of them.
+
+    Intervals are cut at the narrowest cells, and a group's cells are taken in one order, the least crowded first.
+    If two members each spend at most their ``seconds`` without the other, the first cell in which they overlap is
+    thus among the parts of both. Intervals too long to be cut are kept whole.
+    """
+    width, epoch = CELL_WIDTHS[0], wall_clock(datetime(1970, 1, 1))
+    is_short = _cell_width() == width
+    pieces = (
+        _covered_cells(intervals.where(is_short))
+        .withColumn("starts_at", F.greatest("starts_at", plus_seconds(epoch, F.col("_cell") * width)))
+        .withColumn("ends_at", F.least("ends_at", plus_seconds(epoch, (F.col("_cell") + 1) * width)))
+        .where(F.col("starts_at") < F.col("ends_at"))
+        .withColumn("_place", F.concat_ws(":", "_cell", group))
+    )
+    crowds = materialize(pieces.groupBy("_place").agg(F.count("*").alias("n_rows")))
+    through_cell = F.sum(duration()).over(Window.partitionBy(group, member).orderBy("n_rows", "_cell"))
+    leading = (
+        join_summary(pieces, crowds, "_place", spread=[member])
+        .withColumn("_through", through_cell)
+        .withColumn("_before", F.col("_through") - F.sum(duration()).over(Window.partitionBy(group, member, "_cell")))
+        .where(F.col("_before") <= seconds)
+    )
+    return leading.select(*intervals.columns).union(intervals.where(~is_short))
+
+
+def covered_seconds(spans: Column) -> Column:
+    """The seconds in at least one of an array of intervals, which must not be empty."""
+
+    def extend(state: Column, span: Column) -> Column:
+        reach = F.greatest(state.reach, span.ends_at)
+        gained = seconds_between(F.greatest(state.reach, span.starts_at), reach)
+        return F.struct(reach.alias("reach"), (state.seconds + gained).alias("seconds"))
+
+    start = F.struct(F.lit(None).cast("timestamp_ntz").alias("reach"), F.lit(0).cast("long").alias("seconds"))
+    return F.aggregate(F.sort_array(spans), start, extend).seconds
+
+
 def _merge(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("starts_at")
     reach = F.max("ends_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,29 +1,30 @@
 """Exact nearest neighbours of chosen head sets, by Jaccard coefficient.
 
-A neighbour may share as few as two or three heads, which leaves a similarity join nothing to prune by,
-and a join on single buckets would shuffle one row for every chance meeting. So the sets are shuffled
-instead, once per *anchor* head, each with the heads that follow the anchor in a common order. Inside a
-tile of one anchor, overlaps are counted with an inverted index and only the best few leave the task.
+A neighbour may share as few as two or three heads, which leaves a similarity join no threshold to prune by. So the
+search makes its own. Heads are put in one common order, the most crowded buckets last. A first look at each seeker's
+leading heads gives a *bar*: a score that its last neighbour reaches at least. The full search then uses only the heads
+that can be the first in common with a set above the bar.
 
-A pair's full overlap shows at its first common head. Later anchors understate it and so cannot push a
-true neighbour out. The most crowded buckets come last in the order, too late to be anchors.
+Both searches are joins on single heads, in tiles. Inside the join, sizes, positions and a bit fingerprint bound each
+meeting's score, and only the few meetings that could clear the bar are shuffled again and scored on the whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmweave.operators.frames import top_per_group
+from alarmweave.functions.sets import jaccard
+from alarmweave.operators.frames import top_per_group, with_settled_columns
+from alarmweave.operators.set_join import fingerprint, with_both_rows
 from alarmweave.operators.signatures import crowd_at_rank, crowded_buckets, ordered_tokens
-from alarmweave.operators.tiling import tile_sides
+from alarmweave.operators.tiling import tiled_join
 from alarmweave.scratch import materialize
 
 BLOCK_SETS = 8192
+FIRST_LOOK_HEADS = 2
+# Overlaps here are far smaller than those of links, and take a wider fingerprint to tell from chance.
+FINGERPRINT_BITS = 1021
 
 
 def nearest_sets(
@@ -33,55 +34,48 @@ def nearest_sets(
 
     Returns ``ne``, ``partner_no``, ``partner``, ``n_shared`` and ``coef``; ties go to the smaller partner.
     """
-    eligible = materialize(sets.where(F.col("n_heads") >= min_shared))
+    words = fingerprint(FINGERPRINT_BITS)
+    eligible = materialize(sets.where(F.col("n_heads") >= min_shared).withColumns(words))
     crowded = crowded_buckets(eligible)
-    anchored = (
-        eligible.withColumn("tokens", ordered_tokens(crowded))
-        .select("*", F.posexplode_outer("tokens").alias("index", "anchor"))
-        .where(F.col("n_heads") - F.col("index") >= min_shared)
-        .select("anchor", "ne", "n_heads", F.slice("tokens", F.col("index") + 2, F.col("n_heads")).alias("tail"))
-    )
-    seekers = anchored.join(asked.distinct(), "ne", "left_semi")
-    seekers, network, tile = tile_sides(seekers, anchored, ["anchor"], block_sets, crowd_at_rank(crowded, min_shared))
-    # Fresh column identities let Spark tell the two sides of one source apart.
-    network = network.toDF(*network.columns)
-    best = (
-        seekers.groupBy(*tile)
-        .cogroup(network.groupBy(*tile))
-        .applyInArrow(_tile_search(limit, min_shared), "ne string, partner string, n_shared int, coef double")
-        .groupBy("ne", "partner")
-        .agg(F.max("n_shared").alias("n_shared"), F.max("coef").alias("coef"))
+    n_heads, n_left = F.col("n_heads"), F.col("n_left")
+    postings = (
+        eligible.withColumn("n_hidden", n_heads - F.expr(" + ".join(f"bit_count({word})" for word in words)))
+        .select("ne", n_heads, "n_hidden", *words, F.posexplode_outer(ordered_tokens(crowded)).alias("index", "head"))
+        .withColumn("n_left", n_heads - F.col("index"))
+        .where(n_left >= min_shared)
     )
-    ranked = top_per_group(best, ["ne"], [F.desc("coef"), F.asc("partner")], limit, "partner_no")
-    return ranked.select("ne", "partner_no", "partner", "n_shared", "coef")
 
+    def search(seekers: DataFrame) -> DataFrame:
+        most_shared = _most_shared(list(words))
+        meetings = tiled_join(seekers, postings, ["head"], block_sets, crowd_at_rank(crowded, min_shared)).where(
+            (F.col("a.ne") != F.col("b.ne"))
+            & (most_shared >= min_shared)
+            & (jaccard(most_shared, F.col("a.n_heads"), F.col("b.n_heads")) >= F.col("a.bar"))
+        )
+        return _best_of(meetings.select("a.ne", "b.ne"), eligible, limit, min_shared)
+
+    seekers = postings.join(asked.distinct(), "ne", "left_semi")
+    first_look = search(seekers.where(F.col("index") < FIRST_LOOK_HEADS).withColumn("bar", F.lit(0.0)))
+    bars = materialize(first_look.where(F.col("partner_no") == limit).select("ne", F.col("coef").alias("bar")))
+    return search(seekers.join(bars, "ne", "left").fillna(0.0, "bar").where(n_left / n_heads >= F.col("bar")))
+
+
+def _most_shared(words: list[str]) -> Column:
+    """An upper bound on the overlap of two sets that meet on their first common head.
 
-def _tile_search(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The search inside one tile; a self-contained closure, so executors need not have this package."""
-    schema = pa.schema({"ne": pa.string(), "partner": pa.string(), "n_shared": pa.int32(), "coef": pa.float64()})
-
-    def search(seekers: pa.Table, network: pa.Table) -> pa.Table:
-        if not seekers.num_rows or not network.num_rows:
-            return schema.empty_table()
-        # Positions follow the names, so that the stable sort below gives ties to the smaller partner.
-        network = network.sort_by("ne")
-        names, sizes = network["ne"].to_numpy(), network["n_heads"].to_numpy()
-        tails = network["tail"].combine_chunks()
-        tokens, owners = tails.flatten().to_numpy(), tails.value_parent_indices().to_numpy()
-        by_token = np.argsort(tokens)
-        tokens, owners = tokens[by_token], owners[by_token]
-
-        rows = []
-        for name, size, tail in zip(*(seekers[column].to_numpy() for column in ("ne", "n_heads", "tail"))):
-            postings = zip(tokens.searchsorted(tail).tolist(), tokens.searchsorted(tail, "right").tolist())
-            hits = np.concatenate([owners[:0], *(owners[first:last] for first, last in postings)])
-            # Everyone in the tile also shares the anchor.
-            shared = np.bincount(hits, minlength=len(names)) + 1
-            found = np.flatnonzero(shared >= min_shared)
-            found = found[names[found] != name]
-            coefs = shared[found] / (size + sizes[found] - shared[found])
-            top = np.argsort(-coefs, kind="stable")[:limit]
-            rows += zip([name] * len(top), names[found[top]], shared[found[top]].tolist(), coefs[top].tolist())
-        return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
-
-    return search
+    Shared heads light common bits, one each except for those hidden behind another head in both sets.
+    """
+    common_bits = " + ".join(f"bit_count(a.{word} & b.{word})" for word in words)
+    return F.expr(f"least(a.n_left, b.n_left, {common_bits} + least(a.n_hidden, b.n_hidden))")
+
+
+def _best_of(candidates: DataFrame, sets: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    pairs = with_both_rows(candidates, sets.select("ne", "heads", "n_heads"), "ne")
+    coef = jaccard(F.col("n_shared"), F.col("a.n_heads"), F.col("b.n_heads"))
+    scored = (
+        with_settled_columns(pairs, n_shared=F.size(F.array_intersect("a.heads", "b.heads")))
+        .where(F.col("n_shared") >= min_shared)
+        .select("a.ne", F.col("b.ne").alias("partner"), "n_shared", coef.alias("coef"))
+    )
+    ranked = top_per_group(scored, ["ne"], [F.desc("coef"), F.asc("partner")], limit, "partner_no")
+    return ranked.select("ne", "partner_no", "partner", "n_shared", "coef")

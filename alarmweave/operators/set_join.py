@@ -55,7 +55,7 @@ def overlapping_pairs(
     if others is not None:
         pool = pool.unionByName(others.withColumn("_is_other", F.lit(True)))
     pool, measures = materialize_measured(
-        pool.withColumns({"_id": F.monotonically_increasing_id(), "_least": least_overlap, **_fingerprint()}),
+        pool.withColumns({"_id": F.monotonically_increasing_id(), "_least": least_overlap, **fingerprint()}),
         n_sets=F.count("*"),
         guaranteed=F.coalesce(F.min("_least"), F.lit(1)),
     )
@@ -95,11 +95,14 @@ def with_both_rows(id_pairs: DataFrame, rows: DataFrame, id_column: str) -> Data
     return distinct.join(by_id.toDF("id_a", "a"), "id_a").join(by_id.toDF("id_b", "b"), "id_b").select("a", "b")
 
 
-def _fingerprint() -> dict[str, Column]:
-    bit = f"pmod(head, {FINGERPRINT_BITS})"
+def fingerprint(n_bits: int = FINGERPRINT_BITS) -> dict[str, Column]:
+    """The 64-bit words, by column name, in which each of the ``heads`` lights one of ``n_bits`` bits."""
+    bit = f"pmod(head, {n_bits})"
     return {
-        name: F.expr(f"aggregate(heads, 0L, (lit, head) -> if({bit} >> 6 = {word}, lit | shiftleft(1L, {bit}), lit))")
-        for word, name in enumerate(FINGERPRINT_WORDS)
+        f"_bits_{word}": F.expr(
+            f"aggregate(heads, 0L, (lit, head) -> if({bit} >> 6 = {word}, lit | shiftleft(1L, {bit}), lit))"
+        )
+        for word in range(-(-n_bits // 64))
     }
 
 

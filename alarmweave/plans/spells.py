@@ -11,7 +11,8 @@ from alarmweave.functions.times import parse_time, seconds_between
 from alarmweave.operators.cleaning import on_equipment
 from alarmweave.operators.coverage import most_shared_seconds, with_coverage
 from alarmweave.operators.frames import with_settled_columns
-from alarmweave.operators.intervals import duration, merge_intervals, overlaps
+from alarmweave.operators.intervals import covered_seconds, duration, merge_intervals, overlaps, quietest_parts
+from alarmweave.operators.set_join import with_both_rows
 from alarmweave.scratch import materialize
 from alarmweave.settings import DEFAULTS, LinkRule
 from alarmweave.sources.tables import read_clean_alarms
@@ -26,21 +27,30 @@ def alarm_spells(alarms: DataFrame, keys: list[str]) -> DataFrame:
 def active_time_links(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
     """Elements of one equipment whose shared time in alarm exceeds ``threshold`` of their joint time.
 
-    Only elements with at least ``min_heads`` spells take part. Spells are matched by time, and on a hub most
-    matches are chance. Those are dismissed inside the join by a bound on all that the two elements could share.
+    Only elements with at least ``min_heads`` spells take part. Two such elements must overlap in the quietest part
+    of their time, so only that part is matched and the crowded moments of a hub stay out of the join. Most matches
+    are still chance, and are dismissed inside the join by a bound on all that the two could share. The remaining
+    pairs are measured on their whole lists of spells.
     """
     by_member = Window.partitionBy("eqp_id", "ne")
     spells = alarm_spells(on_equipment(alarms), ["eqp_id", "ne"]).withColumn("n_spells", F.count("*").over(by_member))
     spells = materialize(with_coverage(spells.where(F.col("n_spells") >= rule.min_heads).drop("n_spells"), by_member))
+    leading = materialize(quietest_parts(spells, "eqp_id", "ne", F.ceil((1 - rule.threshold) * F.col("total"))))
+    member_a, member_b = (F.struct(f"{side}.eqp_id", f"{side}.ne") for side in "ab")
     total_a, total_b = F.col("a.total"), F.col("b.total")
-    return (
-        overlaps(spells, "eqp_id", "ne")
+    candidates = (
+        overlaps(leading, "eqp_id", "ne")
         .where(jaccard(most_shared_seconds(), total_a, total_b) > rule.threshold)
-        .groupBy("a.eqp_id", F.least("a.ne", "b.ne").alias("ne_a"), F.greatest("a.ne", "b.ne").alias("ne_b"))
-        .agg(
-            F.sum("seconds").alias("both_seconds"),
-            (F.max(total_a + total_b) - F.sum("seconds")).alias("either_seconds"),
-        )
+        .select(F.least(member_a, member_b), F.greatest(member_a, member_b))
+    )
+    members = spells.groupBy(F.struct("eqp_id", "ne").alias("member"), "total").agg(
+        F.collect_list(F.struct("starts_at", "ends_at")).alias("spans")
+    )
+    either = covered_seconds(F.concat("a.spans", "b.spans"))
+    return (
+        with_settled_columns(with_both_rows(candidates, members, "member"), either=either)
+        .select("a.member.eqp_id", "a.member.ne", "b.member.ne", total_a + total_b - F.col("either"), "either")
+        .toDF("eqp_id", "ne_a", "ne_b", "both_seconds", "either_seconds")
         .withColumn("coef", F.col("both_seconds") / F.col("either_seconds"))
         .where(F.col("coef") > rule.threshold)
     )

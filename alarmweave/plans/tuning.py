@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
+from alarmweave.functions.sets import comparable, jaccard
 from alarmweave.functions.times import bucket_of
 from alarmweave.operators.frames import listed_values
-from alarmweave.operators.heads import banded, bucket_sets, distinct_buckets, to_heads
+from alarmweave.operators.heads import banded, bucket_sets, distinct_buckets, head_sets, to_heads
 from alarmweave.operators.links import element_links, ends, partners, similar_pairs
 from alarmweave.scratch import materialize
 from alarmweave.settings import DEFAULTS, LinkRule, Settings
@@ -68,7 +70,8 @@ def sweep_bucket_widths(
 ) -> DataFrame:
     """The links at each bucket width, and how many of them also hold at the width in ``settings``.
 
-    The alarms are shuffled once, in the finest buckets; all wider ones are derived from those.
+    The alarms are shuffled once, in the finest buckets; all wider ones are derived from those. Each width is
+    joined on its own, since wide buckets make sets denser and need longer signatures.
     """
     usual = settings.grid.minutes
     searched = sorted({usual, *widths})
@@ -82,8 +85,9 @@ def sweep_bucket_widths(
     sets = materialize(banded(to_heads(sets), settings.rule))
 
     also_usual = f"n_also_at_{usual}"
+    pairs = (similar_pairs(sets.where(F.col("width_minutes") == width), settings.rule) for width in searched)
     links = (
-        similar_pairs(sets, settings.rule, within=["width_minutes"])
+        reduce(DataFrame.union, pairs)
         .select("a.width_minutes", *ends("ne"), "coef")
         .withColumn("is_usual", F.bool_or(F.col("width_minutes") == usual).over(Window.partitionBy("ne_a", "ne_b")))
         .groupBy("width_minutes")
@@ -132,14 +136,25 @@ def sliding_week_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_stability(read_clean_alarms(spark, data_dir))
 
 
-def score_against_reviews(links: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The confusion counts, precision and recall of ``links`` as a prediction of ``same_cause``."""
-    verdicts = reviews.where(F.col("same_cause").isNotNull()).select(
-        F.least("ne_a", "ne_b").alias("ne_a"), F.greatest("ne_a", "ne_b").alias("ne_b"), "same_cause"
+def score_against_reviews(alarms: DataFrame, reviews: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
+    """The confusion counts, precision and recall of ``rule`` as a prediction of ``same_cause``.
+
+    The rule is applied to the two head sets of each review. No other pair is looked at.
+    """
+    verdicts = reviews.where(F.col("same_cause").isNotNull())
+    reviewed = verdicts.select(F.explode(F.array("ne_a", "ne_b")).alias("ne")).distinct()
+    sets = materialize(banded(head_sets(alarms, ["ne"]).join(reviewed, "ne", "left_semi"), rule))
+    size_a, size_b = F.col("a.n_heads"), F.col("b.n_heads")
+    is_similar = jaccard(F.array_size(F.array_intersect("a.heads", "b.heads")), size_a, size_b) > rule.threshold
+    links = (F.col("ne_a") != F.col("ne_b")) & comparable(size_a, size_b, rule) & is_similar
+    judged = (
+        verdicts.join(sets.alias("a"), F.col("ne_a") == F.col("a.ne"), "left")
+        .join(sets.alias("b"), F.col("ne_b") == F.col("b.ne"), "left")
+        .select("same_cause", F.coalesce(links, F.lit(False)).alias("linked"))
     )
-    linked, same_cause = F.col("coef").isNotNull(), F.col("same_cause")
+    linked, same_cause = F.col("linked"), F.col("same_cause")
     true_pos = F.count_if(linked & same_cause)
-    return verdicts.join(links, ["ne_a", "ne_b"], "left").agg(
+    return judged.agg(
         true_pos.alias("true_pos"),
         F.count_if(linked & ~same_cause).alias("false_pos"),
         F.count_if(~linked & same_cause).alias("false_neg"),
@@ -152,5 +167,4 @@ def score_against_reviews(links: DataFrame, reviews: DataFrame) -> DataFrame:
 @query
 def reviewed_pair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link rule's precision and recall against operators' verdicts."""
-    links = element_links(read_clean_alarms(spark, data_dir))
-    return score_against_reviews(links, read_table(spark, data_dir, "pair_reviews"))
+    return score_against_reviews(read_clean_alarms(spark, data_dir), read_table(spark, data_dir, "pair_reviews"))

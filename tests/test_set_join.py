@@ -90,7 +90,7 @@ def test_storms_that_reach_every_set_crowd_no_signature(spark):
     assert max(Counter(rows_of(signed.select("signature"))).values()) < 10
 
 
-@pytest.mark.parametrize(("length", "saving"), [(2, 2), (3, 4)])
+@pytest.mark.parametrize(("length", "saving"), [(2, 2), (3, 4), (4, 4)])
 def test_a_lower_recall_needs_far_fewer_signatures_and_keeps_its_promise(spark, length, saving):
     random, sets = Random(9), {}
     for number in range(200):
