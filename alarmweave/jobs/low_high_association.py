@@ -11,6 +11,7 @@ from alarmweave.functions.sets import comparable
 from alarmweave.jobs.runner import ExportJob, JobResult
 from alarmweave.operators.cleaning import is_low_or_high
 from alarmweave.operators.heads import banded, head_sets
+from alarmweave.operators.hot_keys import join_summary
 from alarmweave.operators.links import comparable_pairs, ends
 from alarmweave.operators.validation import Intake, TimeRule
 from alarmweave.scratch import materialize
@@ -36,12 +37,17 @@ class LowHighAssociation(ExportJob):
         rule = self.settings.rule
         placed = records.withColumn("eqp", equipment_key())
         sets = materialize(banded(head_sets(placed, ["eqp", "ne", "object_class"]), rule))
-        pairs = comparable_pairs(sets.join(equipment_labels(sets, rule), "eqp"), ["eqp"], rule)
+        pairs = comparable_pairs(with_labels(sets, rule), ["eqp"], rule)
         return JobResult(pairs.select("a.eqp", "a.label", *ends("ne"), "coef"), {})
 
 
+def with_labels(sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """The sets of the equipment that has a pair, with its ``label``. A hub's sets are spread over all tasks."""
+    return join_summary(sets, materialize(equipment_labels(sets, rule)), "eqp", spread=["ne"]).drop("n_rows")
+
+
 def equipment_labels(sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """The ``label`` of each ``eqp`` that has a pair.
+    """The ``label`` of each ``eqp`` that has a pair, and as ``n_rows`` the number of its paired members.
 
     Whether a member is in a pair depends only on the head counts present on its equipment, so the label
     follows from one row per class and head count, without looking at the pairs.
@@ -51,11 +57,14 @@ def equipment_labels(sets: DataFrame, rule: LinkRule) -> DataFrame:
     return (
         kinds.join(partner_sizes, "eqp")
         .where(comparable(F.col("n_heads"), F.col("other_heads"), rule))
-        .groupBy("eqp", "object_class", "n_heads")
+        .groupBy("eqp", "object_class", "n_heads", "count")
         .agg((F.sum("n_members") - 1).alias("n_partners"))
         .where(F.col("n_partners") > 0)
         .groupBy("eqp")
-        .agg(F.concat_ws(LIST_JOINER, "eqp", joined(F.collect_set("object_class"))).alias("label"))
+        .agg(
+            F.concat_ws(LIST_JOINER, "eqp", joined(F.collect_set("object_class"))).alias("label"),
+            F.sum("count").alias("n_rows"),
+        )
     )
 
 

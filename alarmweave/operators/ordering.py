@@ -6,9 +6,12 @@ work on slices of a key's rows and stitch the slices together from one summary r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmweave.scratch import materialize
@@ -33,17 +36,54 @@ def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, total: str) -> DataFrame:
-    """Add each row's ``number`` within its key, from 1 in ``order``, and the key's ``total`` of rows."""
-    placed = _in_even_slices(rows, [*keys, *order])
-    by_key = Window.partitionBy(*keys)
-    earlier_rows = F.sum("_rows").over(by_key.orderBy("_slice")) - F.col("_rows")
-    slices = (
-        placed.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
-        .withColumns({"_shift": earlier_rows - F.col("_first"), total: F.sum("_rows").over(by_key)})
+    """Add each row's ``number`` within its key, from 1 in ``order``, and the key's ``total`` of rows.
+
+    The rows are shuffled once and come back in their sorted ranges. They are numbered inside each slice. Only its
+    first and last key can continue in another, so at most two corrections per slice are broadcast.
+    """
+    placed = _in_even_slices(rows, [*keys, *order], _run=_place_in_run(F.to_json(F.struct(*keys))))
+    by_key, n_rows = Window.partitionBy(*keys), F.col("_run.n_rows")
+    corrections = placed.where(F.col("_run.is_outer") & (F.col("_run.number") == 1)).select(
+        *keys,
+        "_slice",
+        (F.sum(n_rows).over(by_key.orderBy("_slice")) - n_rows).alias("_earlier"),
+        F.sum(n_rows).over(by_key).alias("_total"),
     )
-    numbered = placed.join(materialize(slices), [*keys, "_slice"])
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift") + 1).alias(number), total)
+    return placed.join(F.broadcast(corrections), [*keys, "_slice"], "left").select(
+        *rows.columns,
+        (F.col("_run.number") + F.zeroifnull("_earlier")).alias(number),
+        F.coalesce("_total", n_rows).alias(total),
+    )
+
+
+def _place_in_run(key: Column) -> Column:
+    """In a partition sorted by ``key``: a row's ``number`` among the ``n_rows`` with its key, and whether that key
+    ``is_outer``, the partition's first or last. A window could tell the same only after another shuffle."""
+
+    def described(lengths: np.ndarray, first_is_outer: bool) -> pa.Array:
+        n_rows = np.repeat(lengths, lengths)
+        places = np.arange(len(n_rows))
+        numbers = places + 1 - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        is_outer = (places < lengths[0]) & first_is_outer
+        return pa.StructArray.from_arrays([numbers, n_rows, is_outer], ["number", "n_rows", "is_outer"])
+
+    @F.arrow_udf("number long, n_rows long, is_outer boolean")
+    def places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_key, n_open, at_start = None, 0, True
+        for keys in batches:
+            lengths = np.diff(pc.run_end_encode(keys, run_end_type=pa.int64()).run_ends.to_numpy(), prepend=0)
+            if keys[0].as_py() == open_key:
+                lengths[0] += n_open
+            elif n_open:
+                lengths = np.append(n_open, lengths)
+            open_key, n_open = keys[-1].as_py(), lengths[-1]
+            if len(lengths) > 1:
+                yield described(lengths[:-1], at_start)
+                at_start = False
+        if n_open:
+            yield described(np.array([n_open]), True)
+
+    return places_in_runs.asNondeterministic()(key)
 
 
 def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
@@ -55,7 +95,7 @@ def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Data
     in_slice = Window.partitionBy(key, "_slice").orderBy("_place")
     changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
     pieces = materialize(
-        _in_even_slices(rows, [key, *order])
+        _in_even_slices(rows, [key, *order], _place=F.monotonically_increasing_id())
         .withColumn("_piece", F.count_if(changed).over(in_slice))
         .groupBy(key, "_slice", "_piece", value)
         .agg(F.min(order[0]).alias("start"), F.count("*").alias("n_rows"))
@@ -90,15 +130,11 @@ def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Data
     )
 
 
-def _in_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into ranges of about equal size; adds the ``_slice`` and a ``_place`` that counts up in it.
+def _in_even_slices(rows: DataFrame, order: Sequence[str], **in_order: Column) -> DataFrame:
+    """Sort into ranges of about equal size; adds the ``_slice``, and columns that are computed ``in_order`` there.
 
     The result is materialized because range bounds differ from one evaluation to the next. The input
     partition breaks ties, so that even a flood of identical rows is divided.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    return materialize(
-        ranged.sortWithinPartitions(*order).select(
-            *rows.columns, F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_place")
-        )
-    )
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    return materialize(ranged.sortWithinPartitions(*order).withColumns({"_slice": F.spark_partition_id(), **in_order}))

@@ -18,8 +18,16 @@ def by_key(rows):
     return [(key, list(group)) for key, group in groupby(sorted(rows), lambda row: row[0])]
 
 
-def test_numbering_spans_slices_and_identical_rows(spark):
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_numbering_spans_slices_and_identical_rows(spark, tiny_batches):
     rows = [("hot", time // 3) for time in range(300)] + [("hot", 7)] * 200 + [("a", 5), ("z", 1), ("z", 0)]
+    rows += [(f"m{length}", time) for length in range(20) for time in range(length)]
     Random(1).shuffle(rows)
     expected = [(*row, number, len(group)) for _, group in by_key(rows) for number, row in enumerate(group, 1)]
     assert_rows(number_rows(frame(spark, rows, "ne string, time int"), ["ne"], ["time"], "number", "total"), expected)

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from alarmweave.jobs.low_high_association import with_labels
+from alarmweave.learning.code_causes import with_uplink_onsets
 from alarmweave.operators.heads import banded, head_sets
 from alarmweave.operators.links import element_links
+from alarmweave.operators.ordering import number_rows
 from alarmweave.operators.validation import Intake, TimeRule
-from alarmweave.plans.elements import noisiest_elements
+from alarmweave.plans.elements import DICTIONARY_SHARDS, noisiest_elements, write_dictionary
+from alarmweave.plans.tuning import reviewed_pair_accuracy
 from alarmweave.settings import DEFAULTS, DETAIL_FIELDS
 from alarmweave.sources.exports import frame_records, with_fields
 from alarmweave.sources.tables import read_clean_alarms, read_table
@@ -24,6 +30,18 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def no_broadcasts_by_size(spark, many_partitions):
+    """Plan joins as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def rows_per_task(frame) -> list[int]:
+    return list(Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect()).values())
+
+
 def operators_in(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -55,3 +73,30 @@ def test_filtering_records_does_not_parse_them_again(spark, sample_dir, plan_of)
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert operators_in(plan_of(noisiest_elements(spark, sample_dir))).count("WindowGroupLimit") == 2
+
+
+def test_the_dictionary_shuffles_its_rows_once(spark, sample_dir, tmp_path, plan_of, no_broadcasts_by_size):
+    alarms = read_clean_alarms(spark, sample_dir)
+    plan = plan_of(number_rows(alarms, ["ne"], ["event_time"], "number", "total"))
+    assert not [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step) and "alarm_text" in step]
+    write_dictionary(alarms, str(tmp_path / "dictionary"))
+    assert len(list(tmp_path.rglob("part-*"))) < DICTIONARY_SHARDS + 8
+
+
+def test_reviews_are_scored_without_a_set_join(spark, sample_dir, plan_of):
+    assert "signature" not in plan_of(reviewed_pair_accuracy(spark, sample_dir))
+
+
+def test_a_hub_gets_its_label_in_all_tasks(spark, no_broadcasts_by_size):
+    sets = spark.range(4000).selectExpr("'hub' as eqp", "string(id) as ne", "'706' as object_class", "11 as n_heads")
+    counts = rows_per_task(with_labels(sets, DEFAULTS.rule))
+    assert sum(counts) == 4000 and max(counts) <= 2000
+
+
+def test_onsets_below_a_hub_or_without_uplink_are_spread(spark, no_broadcasts_by_size):
+    placed = spark.range(8000, numPartitions=8).selectExpr(
+        "string(id) as eqp_id", "0 as bucket", "if(id % 2 = 0, 'hub', null) as uplink_id"
+    )
+    near = spark.range(1).selectExpr("'hub' as eqp_id", "0 as bucket", "array('power') as same_equipment")
+    counts = rows_per_task(with_uplink_onsets(placed, near))
+    assert sum(counts) == 8000 and max(counts) <= 2000
