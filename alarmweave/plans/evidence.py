@@ -10,7 +10,7 @@ from alarmweave.functions.chance import log10_overlap_chance
 from alarmweave.functions.keys import joined
 from alarmweave.functions.times import seconds_between
 from alarmweave.operators.frames import with_settled_columns
-from alarmweave.operators.heads import detailed_head_sets, head_sets
+from alarmweave.operators.heads import detailed_head_sets, distinct_buckets, head_sets, to_heads
 from alarmweave.operators.links import element_links, ends, partners, similar_pairs
 from alarmweave.scratch import materialize
 from alarmweave.settings import DEFAULTS, LinkRule
@@ -89,10 +89,14 @@ def pair_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def links_by_class(alarms: DataFrame, rule: LinkRule = DEFAULTS.rule) -> DataFrame:
-    """The links summed up by the classes of their two ends."""
+    """The links summed up by the classes of their two ends.
+
+    Ids with an underscore can give one name two classes, as in ``1_2_3``. It then counts under the smaller.
+    """
     classes = ("a.object_class", "b.object_class")
+    sets = alarms.groupBy("ne").agg(F.min("object_class").alias("object_class"), distinct_buckets())
     return (
-        similar_pairs(head_sets(alarms, ["ne", "object_class"]), rule)
+        similar_pairs(to_heads(sets), rule)
         .select("*", F.posexplode(F.array("a.ne", "b.ne")).alias("end", "ne"))
         .groupBy(F.least(*classes).alias("class_a"), F.greatest(*classes).alias("class_b"))
         .agg(

@@ -32,7 +32,7 @@ PAIR_SIGNIFICANCE = f"""
 
 CLASS_PAIR_MATRIX = f"""
     with {LINKS},
-    classes as (select distinct ne, object_class from kept)
+    classes as (select ne, min(object_class) as object_class from kept group by ne)
     select least(p.object_class, q.object_class) as class_a, greatest(p.object_class, q.object_class) as class_b,
         count(*) // 2 as n_links, count(distinct p.ne) as n_elements, avg(coef) as mean_coef, max(coef) as max_coef
     from edges join classes p on p.ne = edges.ne join classes q on q.ne = partner
