@@ -44,12 +44,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in lines.splitlines())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
-
-
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     require_absent(spark, path)
@@ -79,3 +73,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, folder: str, terms: dict[str, Any]) -> None:
+    """Tie ``folder`` to the ``terms`` under which it is first written, and refuse any others from then on."""
+    path, wanted = f"{folder}/_terms.json", {name: repr(value) for name, value in terms.items()}
+    if not exists(spark, path):
+        write_json(spark, path, wanted)
+    elif (held := read_json(spark, path)) != wanted:
+        differing = [name for name in held | wanted if held.get(name) != wanted.get(name)]
+        raise FileExistsError(f"{folder} was written with other {' and '.join(differing)}; see {path}")

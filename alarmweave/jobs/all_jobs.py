@@ -1,8 +1,8 @@
 """All four export jobs as one run that can be stopped and resumed.
 
-A job writes into ``<output>/_drafts`` and is renamed to ``<output>/<job>`` when it is whole; only then is
-it entered in ``<output>/manifest``. A restart skips what is finished and redoes the rest. This relies on
-a file system that renames a folder in one step, as HDFS does.
+Each attempt at a job writes a folder of its own, ``<output>/<job>/attempt-<n>``, and counts as finished only once its
+last file, the counts, is there. It is then entered in ``<output>/manifest``, which names the folder to read. A restart
+skips what is finished and redoes the rest. No folder is renamed, so this works on object stores too.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alarmweave import files
 from alarmweave.catalog import query
@@ -31,40 +31,47 @@ MANIFEST_SCHEMA = "job string, n_records bigint, n_kept bigint, n_members bigint
 
 
 def run_resumable(spark: SparkSession, jobs: Sequence[ExportJob], input_path: str, output_path: str) -> DataFrame:
-    """Run those ``jobs`` that ``output_path`` does not hold yet, parsing the exports once; return the manifest."""
-    _claim(spark, output_path, {"input": input_path, "settings": repr(jobs[0].settings)})
+    """Run those ``jobs`` that ``output_path`` does not hold yet, parsing the exports once; return the manifest.
+
+    A restart is refused if the settings differ, or if an input file was added, removed or changed.
+    """
+    listing = _listing_digest(spark, input_path)
+    files.claim(spark, output_path, {"input files": listing, "settings": jobs[0].settings})
     pending = []
     for job in jobs:
-        if files.exists(spark, f"{output_path}/{job.name}"):
+        attempts = _attempts(spark, job, output_path)
+        if attempts and files.exists(spark, f"{output_path}/{attempts[-1]}/{COUNTS_FILE}"):
             log.info("%s is already finished", job.name)
-            _enter_in_manifest(spark, job, output_path)
+            _enter_in_manifest(spark, job, output_path, attempts[-1])
         else:
             pending.append(job)
 
     for job, staged in zip(pending, stage_exports(spark, input_path, pending) if pending else []):
         members = staged.kept.select(*job.member_fields).distinct().count()
-        draft = f"{output_path}/_drafts/{job.name}-{uuid4().hex}"
-        job.finish(replace(staged, counts=staged.counts | {"members": members}), draft)
-        files.publish(spark, draft, f"{output_path}/{job.name}")
-        _enter_in_manifest(spark, job, output_path)
+        attempts = _attempts(spark, job, output_path)
+        attempt = f"{job.name}/attempt-{int(attempts[-1].rpartition('-')[2]) + 1 if attempts else 1:04}"
+        job.finish(replace(staged, counts=staged.counts | {"members": members}), f"{output_path}/{attempt}")
+        _enter_in_manifest(spark, job, output_path, attempt)
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{output_path}/manifest")
 
 
-def _claim(spark: SparkSession, output_path: str, run: dict[str, str]) -> None:
-    """Tie the output folder to one run, so that a restart cannot mix results of different inputs."""
-    path = f"{output_path}/run.json"
-    if not files.exists(spark, path):
-        files.write_json(spark, path, run)
-    elif files.read_json(spark, path) != run:
-        raise FileExistsError(f"{output_path} belongs to a run with another input or other settings")
+def _listing_digest(spark: SparkSession, input_path: str) -> tuple[int, int | None]:
+    """The number of input files, and a hash of their names, sizes and times. Their contents are not read."""
+    listing = spark.read.format("binaryFile").load(input_path)
+    return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def _attempts(spark: SparkSession, job: ExportJob, output_path: str) -> list[str]:
+    names = files.list_names(spark, f"{output_path}/{job.name}")
+    return [f"{job.name}/{name}" for name in names if name.startswith("attempt-")]
 
 
-def _enter_in_manifest(spark: SparkSession, job: ExportJob, output_path: str) -> None:
+def _enter_in_manifest(spark: SparkSession, job: ExportJob, output_path: str, attempt: str) -> None:
     path = f"{output_path}/manifest/{job.name}.json"
     if not files.exists(spark, path):
-        counts = files.read_json(spark, f"{output_path}/{job.name}/{COUNTS_FILE}")
+        counts = files.read_json(spark, f"{output_path}/{attempt}/{COUNTS_FILE}")
         entry = {"job": job.name, "n_records": counts["raw"], "n_kept": counts["kept"], "n_members": counts["members"]}
-        files.write_json(spark, path, entry)
+        files.write_json(spark, path, entry | {"folder": attempt})
 
 
 @query

@@ -1,8 +1,8 @@
 """A Parquet table whose rows can be replaced and removed by key.
 
 Each change appends a numbered folder with just the changed rows, and a read keeps the newest row of every key.
-A change counts only once its marker file exists, so one that dies half-way is never seen. Nothing is rewritten
-or deleted in place. A table has one writer at a time.
+A change counts only once its marker file exists, so one that dies half-way is never seen. The last marker names all
+the folders that make up the table. Nothing is rewritten or deleted in place. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from alarmweave import files
 from alarmweave.operators.frames import no_rows
+from alarmweave.operators.skipping import near_values_of
 from alarmweave.scratch import observed
 
 
@@ -42,8 +43,9 @@ class KeyedTable:
     """The table at ``path`` with the columns of the DDL string ``schema``, unique in the non-null ``key``.
 
     ``periods`` names stretches of time, computed from the key, by which the files are divided; a read that
-    matches a few of them opens no others. Every ``fold_after`` folders of one level are folded into one of
-    the next, so neither reads nor writes slow down much as the table ages.
+    matches a few of them opens no others. Alternatively files are sorted into ranges of the key column
+    ``clustered_by``, and a read that matches on it skips the other ranges. Every ``fold_after`` folders of one
+    level are folded into one of the next, so neither reads nor writes slow down much as the table ages.
     """
 
     spark: SparkSession
@@ -51,25 +53,38 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     periods: Mapping[str, Column] = field(default_factory=dict)
+    clustered_by: str | None = None
     fold_after: int = 8
 
     def __post_init__(self) -> None:
         self.columns = StructType.fromDDL(self.schema).names
 
     def versions(self) -> list[Version]:
-        """The folders that make up the table, oldest first. Any others are never read and may be archived."""
-        live: list[Version] = []
-        for version in map(Version.parse, files.list_names(self.spark, f"{self.path}/_finished")):
-            live = [*(older for older in live if older.level >= version.level), version]
-        return live
+        """The folders that make up the table, oldest first.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        Markers are numbered without gaps, so the last is found by doubling and halving steps, without a listing.
+        """
+        last, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._marker(last + step)):
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        return list(map(Version.parse, files.read_json(self.spark, self._marker(last)))) if last else []
+
+    def obsolete_folders(self) -> list[str]:
+        """Folded and abandoned folders, which the table's owner may remove once no earlier read is in use."""
+        folders = (f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if "=" in name)
+        return sorted(set(folders) - set(map(self._folder, self.versions())))
+
+    def read(self, matching: DataFrame | None = None, within: Column | bool = True) -> DataFrame:
         """The rows as they are now; later changes do not show in the returned frame.
 
         ``matching`` holds some of the key columns, including any that ``periods`` need, and narrows the rows
-        before they are shuffled.
+        before they are shuffled. ``within`` narrows them in the scan; once it holds for a key's row, it must
+        hold for all later rows of that key.
         """
-        return self._newest(self.versions(), matching).where(~F.col("_removed")).select(*self.columns)
+        return self._newest(self.versions(), matching, within).where(~F.col("_removed")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, removed: Column | bool = False) -> None:
         """Store ``rows`` in place of any with the same key; where ``removed`` holds, remove that key."""
@@ -92,14 +107,18 @@ class KeyedTable:
         """Make ``rows`` the only ones among those that match ``scope``."""
         self.revise(self.read(matching=scope), rows)
 
-    def _newest(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, versions: Sequence[Version], matching: DataFrame | None = None, within: Column | bool = True
+    ) -> DataFrame:
         """The last that ``versions`` say about each key, removals included."""
         schema = f"{self.schema}, _removed boolean, version string"
         if not versions:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(version) for version in versions))
+        rows = reader.parquet(*(self._folder(version) for version in versions)).where(F.lit(within))
         if matching is not None:
+            if self.clustered_by in matching.columns:
+                rows = rows.where(near_values_of(matching, self.clustered_by))
             for name, period in self.periods.items():
                 rows = rows.where(F.col(name).isin(matching.agg(F.collect_set(period)).first()[0]))
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
@@ -109,11 +128,18 @@ class KeyedTable:
         return rows.select(*self.columns, "_removed")
 
     def _write(self, changes: DataFrame, level: int) -> None:
-        version = Version(max((older.number for older in self.versions()), default=0) + 1, level, uuid4().hex)
+        live = self.versions()
+        version = Version(max((older.number for older in live), default=0) + 1, level, uuid4().hex)
+        if self.clustered_by:
+            changes = changes.orderBy(self.clustered_by, *(name for name in self.key if name != self.clustered_by))
         counted, observation = observed(changes.withColumns(dict(self.periods)), n=F.count("*"))
         counted.write.partitionBy(*self.periods).parquet(self._folder(version))
         if observation.get["n"]:
-            files.touch(self.spark, f"{self.path}/_finished/{version}")
+            remaining = [str(older) for older in live if older.level >= level]
+            files.write_json(self.spark, self._marker(version.number), [*remaining, str(version)])
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_finished/{number:010}.json"
 
     def _folder(self, version: Version) -> str:
         return f"{self.path}/version={version}"

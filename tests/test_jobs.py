@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -111,7 +112,7 @@ def test_a_stopped_run_resumes_with_the_unfinished_job(spark, exports, output, m
     monkeypatch.setattr(SlotCodes, "compute", stop)
     manifest = all_jobs.run_resumable(spark, jobs, exports, str(output))
     assert_rows(manifest, [("ne_slot_codes", 55, 54, 7), ("equipment_association", 55, 51, 4)])
-    assert len(result_folders(output / "equipment_association")) == 2
+    assert len(result_folders(output / "equipment_association" / "attempt-0001")) == 2
 
 
 def test_a_result_that_missed_the_manifest_is_entered_not_redone(spark, exports, output, monkeypatch):
@@ -126,6 +127,19 @@ def test_a_result_that_missed_the_manifest_is_entered_not_redone(spark, exports,
         all_jobs.run_resumable(spark, [retuned], exports, str(output))
 
 
+def test_a_half_written_job_is_redone_but_not_over_changed_exports(spark, exports, output):
+    # What a stop leaves behind, made up for the test: results without the counts that are written last.
+    (output / "ne_slot_codes" / "attempt-0001" / "results").mkdir(parents=True)
+    assert_rows(all_jobs.run_resumable(spark, [SlotCodes()], exports, str(output)), [("ne_slot_codes", 55, 54, 7)])
+    entry = json.loads((output / "manifest" / "ne_slot_codes.json").read_text())
+    assert entry["folder"] == "ne_slot_codes/attempt-0002"
+
+    Path(exports, "third.txt").write_text(export_text([alarm("1_706", 0)]))
+    with pytest.raises(FileExistsError, match="other input files"):
+        all_jobs.run_resumable(spark, [SlotCodes(), EquipmentAssociation()], exports, str(output))
+    assert not (output / "equipment_association").exists()
+
+
 def test_command_line_reports_on_one_element(spark, exports, output, capsys):
     main(["slot-codes", exports, str(output), "--element", "4_706"])
     assert json.loads(capsys.readouterr().out)["kept"] == 1

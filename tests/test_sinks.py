@@ -49,6 +49,7 @@ def test_piled_up_changes_are_folded_without_reviving_removed_rows(spark, table)
     for item in range(13):
         table.upsert(frame(spark, [("a", item, "x"), ("a", item - 2, "x")], SCHEMA), removed=F.col("item") < item)
     assert [version.level for version in table.versions()] == [2, 1, 0]
+    assert len(table.obsolete_folders()) == 15
     assert_rows(table.read(), [("a", 11, "x"), ("a", 12, "x")])
 
 
