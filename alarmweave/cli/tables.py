@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from alarmweave.cli.arguments import NewCommand, add_setting_arguments, summary
 from alarmweave.functions.times import wall_clock
+from alarmweave.jobs.delivery_audit import audit_deliveries
 from alarmweave.operators.cleaning import clean_alarms
 from alarmweave.plans.exports import load_exports
 from alarmweave.session import build_session
@@ -18,12 +19,13 @@ from alarmweave.stores.alarm_states import AlarmStateStore
 from alarmweave.stores.buckets import BucketStore
 from alarmweave.stores.links import DailyLinkStore, LinkStore
 from alarmweave.stores.records import RecordStore
+from alarmweave.stores.retention import expire_buckets
 
 ARRIVAL_COLUMNS = {"alarms": "received_at", "alarm_files": "delivered_at"}
 
 
 def add_commands(new_command: NewCommand) -> None:
-    """Add one command per stored table."""
+    """Add one command per stored table, and those that look after the history."""
     actions = {
         "load-exports": _load_exports,
         "merge-records": _merge_records,
@@ -44,6 +46,18 @@ def add_commands(new_command: NewCommand) -> None:
             add_setting_arguments(command)
         command.set_defaults(action=action)
 
+    command = new_command("expire-buckets", help=summary(_expire_buckets))
+    command.add_argument("folder", help="where merge-buckets keeps its table")
+    command.add_argument("archive", help="where expired buckets are kept")
+    command.add_argument("cut_off", type=datetime.fromisoformat, help="buckets that begin before this time expire")
+    add_setting_arguments(command)
+    command.set_defaults(action=_expire_buckets)
+
+    command = new_command("audit-deliveries", help=summary(_audit_deliveries))
+    command.add_argument("data_dir", help="folder of Parquet tables")
+    command.add_argument("output", help="folder to create for the list")
+    command.set_defaults(action=_audit_deliveries)
+
 
 def _arrivals(args: Namespace, table: str) -> DataFrame:
     rows, arrival = read_table(build_session(), args.data_dir, table), F.col(ARRIVAL_COLUMNS[table])
@@ -71,16 +85,29 @@ def _merge_alarm_states(args: Namespace) -> None:
 
 def _merge_buckets(args: Namespace) -> None:
     """Keep each element's alarmed buckets and run heads."""
-    BucketStore(build_session(), args.folder).merge(clean_alarms(_arrivals(args, "alarms"), args.settings))
+    alarms = clean_alarms(_arrivals(args, "alarms"), args.settings)
+    BucketStore(build_session(), args.folder, args.settings).merge(alarms)
 
 
 def _refresh_links(args: Namespace) -> None:
     """Update the stored links with new alarms, and show how many changed."""
     alarms = clean_alarms(_arrivals(args, "alarms"), args.settings)
-    LinkStore(build_session(), args.folder, args.settings.rule).refresh(alarms).groupBy("change_type").count().show()
+    LinkStore(build_session(), args.folder, args.settings).refresh(alarms).groupBy("change_type").count().show()
 
 
 def _daily_links(args: Namespace) -> None:
     """Store the links that each day's alarms give on their own."""
     alarms = clean_alarms(_arrivals(args, "alarms"), args.settings)
-    DailyLinkStore(build_session(), args.folder, args.settings.rule).recompute(alarms, args.days)
+    DailyLinkStore(build_session(), args.folder, args.settings).recompute(alarms, args.days)
+
+
+def _expire_buckets(args: Namespace) -> None:
+    """Move old buckets to an archive, and show how many elements are then in the size band."""
+    report = expire_buckets(build_session(), args.folder, args.archive, args.cut_off, args.settings)
+    report.groupBy("in_band").count().show()
+
+
+def _audit_deliveries(args: Namespace) -> None:
+    """List the days whose exports a collector has to deliver again."""
+    audit = audit_deliveries(read_table(build_session(), args.data_dir, "alarm_files"), args.output)
+    audit.groupBy("status").count().show()

@@ -81,3 +81,24 @@ ALL_JOBS_RESUMABLE_RUN = f"""
     )
     select job, (select count(*) from records) as n_records, n_kept, n_members from jobs
 """
+
+EXPORT_DELIVERY_AUDIT = f"""
+    with {RECORDS},
+    files as (
+        select split_part(file_name, '_', 1) as collector, export_date, count(*) as n_deliveries,
+            first(len(pieces) order by delivered_at desc, file_id desc) filter (len(pieces) > 0) as n_newest,
+            max(len(pieces)) as n_most
+        from framed
+        group by file_name, export_date
+    ),
+    days as (
+        select unnest(generate_series(min(export_date), max(export_date), interval 1 day))::date as export_date
+        from files
+    )
+    select collector, export_date, count(files.n_deliveries) as n_files,
+        coalesce(sum(files.n_deliveries), 0)::bigint as n_deliveries, coalesce(sum(n_newest), 0)::bigint as n_records,
+        case when n_files = 0 then 'missing' when count(n_newest) < n_files then 'empty'
+            when bool_or(n_newest < n_most) then 'shrunk' else 'ok' end as status
+    from (select distinct collector from files) cross join days left join files using (collector, export_date)
+    group by collector, export_date
+"""

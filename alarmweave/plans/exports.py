@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmweave import files
@@ -10,6 +10,7 @@ from alarmweave.catalog import query
 from alarmweave.functions.keys import non_empty
 from alarmweave.functions.times import parse_time
 from alarmweave.operators.frames import with_settled_columns
+from alarmweave.operators.skipping import near_values_of
 from alarmweave.operators.validation import MALFORMED, Intake, MalformedExportError, TimeRule
 from alarmweave.scratch import materialize_counted, scratch_path
 from alarmweave.settings import DEFAULTS, FIELD_POSITIONS, ExportLayout, Settings
@@ -83,7 +84,8 @@ def load_exports(deliveries: DataFrame, folder: str, settings: Settings = DEFAUL
     """Add deliveries to the typed table ``<folder>/alarms``, divided by event day, and return that table.
 
     Records that are too short or have no valid time go to ``<folder>/rejected``. Only records that are
-    not stored yet are added, so a load can be repeated or resumed.
+    not stored yet are added, so a load can be repeated or resumed. Both that test and the final count skip
+    the stored files of other days and deliveries.
     """
     intake = Intake(tuple(FIELD_POSITIONS), TimeRule.EXACT, cleaned=False)
     is_rejected = F.col("reason").isNotNull()
@@ -97,10 +99,11 @@ def load_exports(deliveries: DataFrame, folder: str, settings: Settings = DEFAUL
         event_ts.alias("event_ts"),
         *(non_empty(name).alias(name) for name in FIELD_POSITIONS if name != "event_time"),
     )
-    loaded = _append_new(typed, f"{folder}/alarms", "event_date")
-    rejected = _append_new(_rejected(judged), f"{folder}/rejected", "reason")
+    same_files, same_days = near_values_of(judged, "file_id"), near_values_of(typed, "event_date")
+    loaded = _append_new(typed, f"{folder}/alarms", "event_date", same_files & same_days)
+    rejected = _append_new(_rejected(judged), f"{folder}/rejected", "reason", same_files)
 
-    stored = loaded.select("file_id").union(rejected.select("file_id"))
+    stored = loaded.where(same_days).select("file_id").union(rejected.select("file_id")).where(same_files)
     n_stored = stored.join(deliveries.select("file_id"), "file_id", "left_semi").count()
     if n_stored != n_read:
         raise RuntimeError(f"read {n_read} records, but {folder} holds {n_stored} of these deliveries")
@@ -122,8 +125,8 @@ def _rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", F.col("record").alias("record_text"))
 
 
-def _append_new(rows: DataFrame, path: str, divided_by: str) -> DataFrame:
+def _append_new(rows: DataFrame, path: str, divided_by: str, may_hold: Column) -> DataFrame:
     spark = rows.sparkSession
     if files.exists(spark, path):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(path), RECORD_KEY, "left_anti")
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).where(may_hold), RECORD_KEY, "left_anti")
     return write_divided(rows, path, divided_by, append=True)

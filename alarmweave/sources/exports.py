@@ -58,7 +58,7 @@ def frame_records(deliveries: DataFrame, layout: ExportLayout = DEFAULTS.layout)
     kept = [name for name in deliveries.columns if name != "content"]
     framed = deliveries.select(
         *kept,
-        F.array_remove(F.split(content, re.escape(layout.record_terminator)), "").alias("records"),
+        records_of(content, layout).alias("records"),
         content.endswith(layout.record_terminator).alias("is_closed"),
     ).withColumn("n_records", F.size("records"))
     # The inner form of explode would make Spark cut each file once more just to test it for emptiness.
@@ -72,6 +72,11 @@ def frame_records(deliveries: DataFrame, layout: ExportLayout = DEFAULTS.layout)
     )
 
 
+def records_of(content: Column, layout: ExportLayout = DEFAULTS.layout) -> Column:
+    """The non-empty records of a file, in order."""
+    return F.array_remove(F.split(content, re.escape(layout.record_terminator)), "")
+
+
 def has_records(content: Column, layout: ExportLayout = DEFAULTS.layout) -> Column:
     """Whether a file holds anything besides record terminators."""
     return ~content.rlike(rf"^(?:{re.escape(layout.record_terminator)})*+\z")

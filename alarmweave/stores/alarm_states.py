@@ -21,7 +21,7 @@ class AlarmStateStore:
     """For every ``alarm_id``, its newest message and the time at which its first one arrived."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, SCHEMA, ["alarm_id"])
+        self.table = KeyedTable(spark, path, SCHEMA, ["alarm_id"], clustered_by="alarm_id")
 
     def merge(self, messages: DataFrame) -> None:
         """Fold in feed messages. They compete with the stored row, so an older one never replaces it."""

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmweave import files
 from alarmweave.catalog import query
+from alarmweave.functions.sets import run_heads
+from alarmweave.operators.cleaning import on_grid
 from alarmweave.operators.heads import bucket_sets, is_head, to_heads
 from alarmweave.scratch import materialize, scratch_path
+from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import arrival_batches, read_clean_alarms
 
@@ -29,11 +33,16 @@ def nearby_buckets(rows: DataFrame, key: str, before: int, after: int) -> DataFr
 
 
 class BucketStore:
-    """One row per element and alarmed bucket, flagged if it is a run head."""
+    """One row per element and alarmed bucket, flagged if it is a run head.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The store numbers buckets by its own ``settings``, and refuses to be written with others than it first was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         schema = "ne string, bucket int, is_head boolean, first_received_at timestamp_ntz"
         self.table = bucket_table(spark, path, schema, ["ne", "bucket"])
+        self.terms = {"bucket settings": settings.grid, "cleaning settings": settings.cleaning}
+        self.grid = settings.grid
 
     def merge(self, alarms: DataFrame) -> None:
         """Add the buckets of ``alarms`` and revise the flags next to them.
@@ -41,7 +50,9 @@ class BucketStore:
         Buckets are only ever added, so a flag can only go from true to false, and only when the bucket
         just before it arrives. Nothing but the direct neighbours of the batch has to be looked at.
         """
-        arrived = materialize(alarms.groupBy("ne", "bucket").agg(F.min("received_at").alias("first_received_at")))
+        files.claim(self.table.spark, self.table.path, self.terms)
+        first_received = F.min("received_at").alias("first_received_at")
+        arrived = materialize(on_grid(alarms, self.grid).groupBy("ne", "bucket").agg(first_received))
         neighbours = self.table.read(matching=nearby_buckets(arrived, "ne", 1, 1))
         self.table.upsert(
             neighbours.unionByName(arrived.withColumn("is_head", F.lit(True)))
@@ -65,22 +76,38 @@ def bucket_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class BucketSetStore:
-    """One row per member with all its buckets: what is needed to link it again without its old alarms."""
+    """One row per member with all its buckets: what is needed to link it again without its old alarms.
+
+    A batch is taken in three steps: find the sets that it has :meth:`grown`, update whatever follows from them, and
+    only then :meth:`commit` them. A batch that stops before the end thus finds the same changes when it is repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         schema = ", ".join([*(f"{key} string" for key in keys), "buckets array<int>"])
-        self.table = KeyedTable(spark, path, schema, keys)
+        self.table = KeyedTable(spark, path, schema, keys, clustered_by=keys[0])
 
-    def merge(self, alarms: DataFrame) -> DataFrame:
-        """Add the buckets of ``alarms``; return the keys of all their members, changed or not."""
+    def grown(self, alarms: DataFrame) -> DataFrame:
+        """The members that gain buckets from ``alarms``, with all their ``buckets`` and if they have ``new_heads``."""
         arrived = materialize(bucket_sets(alarms, self.keys), self.table.spark)
-        members = arrived.select(*self.keys)
-        stored = self.table.read(matching=members).withColumnRenamed("buckets", "stored")
-        united = F.sort_array(F.array_union("buckets", F.coalesce("stored", "buckets")))
-        merged = arrived.join(stored, self.keys, "left").withColumn("buckets", united)
-        self.table.upsert(merged.where(~F.col("buckets").eqNullSafe(F.col("stored"))))
-        return members
-
-    def head_sets(self, matching: DataFrame | None = None) -> DataFrame:
-        return to_heads(self.table.read(matching))
+        if not self.table.versions():
+            return arrived.withColumn("new_heads", F.lit(True))
+        buckets, stored = F.col("buckets"), F.col("stored")
+        return materialize(
+            arrived.join(self.table.read(arrived.select(*self.keys)).toDF(*self.keys, "stored"), self.keys, "left")
+            .withColumn("buckets", F.sort_array(F.array_union(buckets, F.coalesce(stored, buckets))))
+            .where(~buckets.eqNullSafe(stored))
+            .select(*self.keys, buckets, (~run_heads(buckets).eqNullSafe(run_heads(stored))).alias("new_heads"))
+        )
+
+    def changed_head_sets(self, grown: DataFrame) -> DataFrame:
+        """The head sets of those grown members whose heads changed. A run that merely goes on changes none."""
+        return to_heads(grown.where("new_heads").drop("new_heads"))
+
+    def head_sets(self, grown: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+        """The head sets of the ``grown`` members, and of the other stored ones that are ``matching``."""
+        others = self.table.read(matching).join(grown, self.keys, "left_anti")
+        return to_heads(others.unionByName(grown.drop("new_heads")))
+
+    def commit(self, grown: DataFrame) -> None:
+        self.table.upsert(grown)

@@ -8,12 +8,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmweave import files
 from alarmweave.catalog import query
 from alarmweave.functions.times import wall_clock
+from alarmweave.operators.cleaning import on_grid, raised_on
 from alarmweave.operators.heads import head_sets
-from alarmweave.operators.links import ends, similar_pairs
+from alarmweave.operators.links import both_ways, ends, similar_pairs
+from alarmweave.operators.skipping import any_of
 from alarmweave.scratch import materialize, scratch_path
-from alarmweave.settings import DEFAULTS, LinkRule
+from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.tables import read_clean_alarms
 from alarmweave.stores.buckets import BucketSetStore
@@ -22,48 +25,64 @@ LAST_DAY = datetime(2014, 11, 16)
 
 
 class LinkStore:
-    """The network-wide links of all alarms so far, with the bucket sets that they follow from."""
+    """The network-wide links of all alarms so far, with the bucket sets that they follow from.
 
-    def __init__(self, spark: SparkSession, folder: str, rule: LinkRule = DEFAULTS.rule) -> None:
+    Each link is stored under both of its ends, so that one look-up finds all links of an element. The store refuses
+    to be written with other ``settings`` than it first was.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        schema = "ne_a string, ne_b string, coef double"
         self.sets = BucketSetStore(spark, f"{folder}/bucket_sets", ["ne"])
-        self.links = KeyedTable(spark, f"{folder}/links", "ne_a string, ne_b string, coef double", ["ne_a", "ne_b"])
-        self.rule = rule
+        self.links = KeyedTable(spark, f"{folder}/links", schema, ["ne_a", "ne_b"], clustered_by="ne_a")
+        self.folder, self.settings = folder, settings
 
     def load(self, alarms: DataFrame) -> None:
         """Take in a history of alarms and link all elements afresh."""
-        self.sets.merge(alarms)
-        pairs = similar_pairs(self.sets.head_sets(), self.rule)
-        self.links.revise(self.links.read(), pairs.select(*ends("ne"), "coef"))
+        grown = self._grown(alarms)
+        pairs = similar_pairs(self.sets.head_sets(grown), self.settings.rule)
+        self.links.revise(self.links.read(), both_ways(pairs).select(*ends("ne"), "coef"))
+        self.sets.commit(grown)
 
     def refresh(self, arrivals: DataFrame) -> DataFrame:
         """Take in newly arrived alarms, update the links, and return the changes made.
 
-        Older alarms are not read, and only pairs with an end that alarmed again are rescored. A refresh
-        that stops half-way is completed by repeating it.
+        Older alarms are not read, and only pairs with an end whose heads changed are rescored. A refresh
+        that stops half-way is completed by repeating it, before any other.
         """
-        touched = self.sets.merge(arrivals)
-        pairs = similar_pairs(self.sets.head_sets(touched), self.rule, others=self.sets.head_sets())
+        grown = self._grown(arrivals)
+        changed = self.sets.changed_head_sets(grown)
+        pairs = similar_pairs(changed, self.settings.rule, others=self.sets.head_sets(grown))
         new = (
             pairs.where(F.col("a.ne") != F.col("b.ne"))
             .select(F.least("a.ne", "b.ne"), F.greatest("a.ne", "b.ne"), "coef")
             .toDF("ne_a", "ne_b", "new_coef")
             .distinct()
         )
-        old = self.links.read(touched.toDF("ne_a")).union(self.links.read(touched.toDF("ne_b"))).distinct()
+        old = (
+            self.links.read(changed.select(F.col("ne").alias("ne_a")))
+            .select(F.least("ne_a", "ne_b"), F.greatest("ne_a", "ne_b"), "coef")
+            .toDF("ne_a", "ne_b", "old_coef")
+            .distinct()
+        )
 
         old_coef, new_coef = F.col("old_coef"), F.col("new_coef")
         change_type = F.when(old_coef.isNull(), "insert").when(new_coef.isNull(), "delete").otherwise("update")
         changes = materialize(
-            old.withColumnRenamed("coef", "old_coef")
-            .join(new, ["ne_a", "ne_b"], "full")
+            old.join(new, ["ne_a", "ne_b"], "full")
             .where(~old_coef.eqNullSafe(new_coef))
             .select("ne_a", "ne_b", change_type.alias("change_type"), old_coef, new_coef)
         )
-        self.links.upsert(changes.withColumn("coef", new_coef), removed=new_coef.isNull())
+        self.links.upsert(both_ways(changes, "ne_a", "ne_b").withColumn("coef", new_coef), removed=new_coef.isNull())
+        self.sets.commit(grown)
         return changes
 
     def read(self) -> DataFrame:
-        return self.links.read()
+        return self.links.read().where(F.col("ne_a") < F.col("ne_b"))
+
+    def _grown(self, alarms: DataFrame) -> DataFrame:
+        files.claim(self.links.spark, self.folder, {"settings": self.settings})
+        return self.sets.grown(on_grid(alarms, self.settings.grid))
 
 
 @query
@@ -79,17 +98,20 @@ def association_daily_refresh(spark: SparkSession, data_dir: str, day: datetime
 class DailyLinkStore:
     """The links that each day's alarms give on their own, in files divided by ``event_date``."""
 
-    def __init__(self, spark: SparkSession, path: str, rule: LinkRule = DEFAULTS.rule) -> None:
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         schema = "event_date date, ne_a string, ne_b string, coef double"
         periods = {"event_date": F.col("event_date")}
         self.table = KeyedTable(spark, path, schema, ["event_date", "ne_a", "ne_b"], periods)
-        self.rule = rule
+        self.settings = settings
 
     def recompute(self, alarms: DataFrame, days: Sequence[date] | None = None) -> None:
         """Replace the links of ``days``, or of all days, in one pass; other days stay as they are."""
-        chosen = F.lit(True) if days is None else F.col("event_date").isin(*days)
-        dated = alarms.withColumn("event_date", F.col("event_ts").cast("date")).where(chosen)
-        pairs = similar_pairs(head_sets(dated, ["event_date", "ne"]), self.rule, within=["event_date"])
+        files.claim(self.table.spark, self.table.path, {"settings": self.settings})
+        chosen = F.lit(True)
+        if days is not None:
+            chosen, alarms = F.col("event_date").isin(*days), alarms.where(any_of(map(raised_on, days)))
+        dated = on_grid(alarms, self.settings.grid).withColumn("event_date", F.col("event_ts").cast("date"))
+        pairs = similar_pairs(head_sets(dated, ["event_date", "ne"]), self.settings.rule, within=["event_date"])
         self.table.revise(self.table.read().where(chosen), pairs.select("a.event_date", *ends("ne"), "coef"))
 
     def read(self) -> DataFrame:

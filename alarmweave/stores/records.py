@@ -5,47 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmweave import files
 from alarmweave.catalog import query
-from alarmweave.scratch import materialize, scratch_path
+from alarmweave.scratch import materialize, materialize_measured, scratch_path
 from alarmweave.settings import DEFAULTS, ExportLayout
 from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.sources.exports import frame_records, has_records, read_deliveries, with_fields
 from alarmweave.sources.tables import arrival_batches
 
 FIELDS = ("int_id", "object_class", "event_time", "standard_alarm_id")
-SCHEMA = """
-    file_name string, record_no int, file_id bigint, delivered_at timestamp_ntz,
-    int_id string, object_class string, event_time string, standard_alarm_id string"""
+FILE_SCHEMA = "file_name string, delivered_at timestamp_ntz, file_id bigint"
+RECORD_SCHEMA = f"file_id bigint, record_no int, {', '.join(f'{name} string' for name in FIELDS)}"
 
 
 class RecordStore:
-    """For every file name, the records of its newest delivery that has any."""
+    """For every file name, the records of its newest delivery that has any.
+
+    A small table names each file's current delivery, and only that delivery's records are shown. It is updated after
+    the new records are stored and before the old ones are removed, so a file is always seen whole.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: ExportLayout = DEFAULTS.layout) -> None:
-        self.table = KeyedTable(spark, path, SCHEMA, ["file_name", "record_no"])
-        self.layout = layout
+        self.current = KeyedTable(spark, f"{path}/files", FILE_SCHEMA, ["file_name"])
+        self.table = KeyedTable(spark, f"{path}/records", RECORD_SCHEMA, ["file_id", "record_no"], clustered_by="file_id")
+        self.path, self.layout = path, layout
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let each delivery that is newer than the stored one replace all of its file's records.
 
-        Winners are chosen from names and times, so only their text is parsed.
+        Winners are chosen from names and times, so only their text is parsed. Of the stored records, only those
+        that they replace are read.
         """
-        header = ["file_name", "delivered_at", "file_id"]
-        offered = deliveries.where(has_records(F.col("content"), self.layout)).select(*header)
-        held = self.table.read().where(F.col("record_no") == 1).select(*header)
-        winners = materialize(
+        files.claim(self.table.spark, self.path, {"layout settings": self.layout})
+        offered = deliveries.where(has_records(F.col("content"), self.layout)).select(*self.current.columns)
+        held = self.current.read(matching=deliveries.select("file_name"))
+        winners, measures = materialize_measured(
             offered.withColumn("is_held", F.lit(False))
             .union(held.withColumn("is_held", F.lit(True)))
             .groupBy("file_name")
-            .agg(F.max(F.struct("delivered_at", "file_id", "is_held")).alias("newest"))
+            .agg(
+                F.max(F.struct("delivered_at", "file_id", "is_held")).alias("newest"),
+                F.max(F.when(F.col("is_held"), F.col("file_id"))).alias("replaced_id"),
+            )
             .where(~F.col("newest.is_held"))
-            .select("file_name", "newest.file_id")
+            .select("file_name", "newest.*", "replaced_id"),
+            n_replaced=F.count("replaced_id"),
         )
         records = frame_records(deliveries.join(winners, "file_id", "left_semi"), self.layout)
-        self.table.replace(winners.select("file_name"), with_fields(records, FIELDS, self.layout))
+        self.table.upsert(materialize(with_fields(records, FIELDS, self.layout).select(*self.table.columns)))
+        self.current.upsert(winners)
+        if measures["n_replaced"]:
+            self.table.upsert(self.table.read(winners.select(F.col("replaced_id").alias("file_id"))), removed=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("delivered_at")
+        return self.table.read().join(self.current.read(), "file_id").select("file_name", "record_no", "file_id", *FIELDS)
 
 
 @query

@@ -53,3 +53,18 @@ DAILY_ASSOCIATION_PAIRS = f"""
     {scored(f"x.event_date = y.event_date and x.ne < y.ne and {COMPARABLE}")}
     select x.event_date as event_date, x.ne as ne_a, y.ne as ne_b, coef from scored where coef > 0.4
 """
+
+HISTORY_RETENTION_JOB = f"""
+    with {KEPT},
+    stored as (
+        select ne, bucket, bucket >= 1008 as remains,
+            lag(bucket) over (partition by ne order by bucket) is distinct from bucket - 1 as was_head
+        from (select distinct ne, bucket from kept)
+    )
+    select ne, count(*) filter (not remains) as n_expired, count(*) filter (remains) as n_remaining,
+        count(*) filter (was_head) as heads_before,
+        count(*) filter (remains and (was_head or bucket = 1008)) as heads_after,
+        heads_after between 11 and 49 as in_band
+    from stored
+    group by ne
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
 from alarmweave.operators.cleaning import clean_alarms
 from alarmweave.operators.heads import bucket_spans, join_runs
+from alarmweave.operators.skipping import any_of, covering_ranges
 from alarmweave.operators.slots import slot_codes
 from alarmweave.scratch import scratch_path
 from alarmweave.sources.tables import stream_table
@@ -16,18 +18,26 @@ from alarmweave.streaming.live import RevisingJob
 class AlarmRuns(RevisingJob):
     """Keep each element's runs current; an alarm that fills a gap joins two stored runs into one.
 
-    The run table is the only state: a batch's buckets are merged with the runs of its elements.
+    The run table is the only state: a batch's buckets are merged with the runs of its elements. The table is
+    sorted by time, and only the runs that reach the batch's days are read.
     """
 
     schema = "ne string, head_bucket int, last_bucket int, first_time timestamp_ntz, last_time timestamp_ntz"
     key = ("ne", "head_bucket")
+    clustered_by = "head_bucket"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return clean_alarms(feed, self.settings).select("ne", "bucket", "event_ts")
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self.settled(bucket_spans(batch).drop("n_rows"))
-        stored = self.table.read(matching=arrived.select("ne"))
+        per_day = self.settings.grid.per_day
+        # A stored run only ever grows at its end, so one that reaches these days does so in all later versions.
+        reaches_batch = any_of(
+            (F.col("last_bucket") >= first * per_day - 1) & (F.col("head_bucket") <= (last + 1) * per_day)
+            for first, last in covering_ranges(arrived, F.floor(F.col("head_bucket") / per_day))
+        )
+        stored = self.table.read(matching=arrived.select("ne"), within=reaches_batch)
         self.table.revise(stored, join_runs(stored.unionByName(arrived)))
 
 

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from alarmweave import files
 from alarmweave.scratch import materialize, scratch_scope
 from alarmweave.settings import DEFAULTS, Settings
 from alarmweave.sinks.keyed_table import KeyedTable
@@ -32,7 +33,10 @@ STATE_STORE_CONF = {
 
 
 class LiveJob(ABC):
-    """A streaming job that keeps its tables and its checkpoint in ``folder``, and resumes from there."""
+    """A streaming job that keeps its tables and its checkpoint in ``folder``, and resumes from there.
+
+    It refuses to resume with other ``settings`` than it began with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
@@ -53,6 +57,7 @@ class LiveJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``feed`` at an interval such as ``"1 minute"``, or without one until it is used up."""
+        files.claim(self.spark, self.folder, {"settings": self.settings})
         writer = self.sink(self.transform(feed).writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
@@ -69,10 +74,11 @@ class RevisingJob(LiveJob):
 
     schema: str
     key: Sequence[str]
+    clustered_by: str | None = None
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/result", self.schema, self.key)
+        return KeyedTable(self.spark, f"{self.folder}/result", self.schema, self.key, clustered_by=self.clustered_by)
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with one batch. Doing so twice must be harmless."""

@@ -16,10 +16,11 @@ from alarmweave.streaming.live import RevisingJob
 
 
 class LiveEquipmentAssociation(RevisingJob):
-    """Keep the directed pairs inside each equipment current, rescoring only equipment that alarmed."""
+    """Keep the directed pairs inside each equipment current, rescoring only members whose heads changed."""
 
     schema = "eqp_id string, id1 string, id2 string, coef double"
     key = ("eqp_id", "id1", "id2")
+    clustered_by = "eqp_id"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return clean_alarms(feed, self.settings).where(F.col("eqp_id").isNotNull()).select("eqp_id", "int_id", "bucket")
@@ -27,9 +28,21 @@ class LiveEquipmentAssociation(RevisingJob):
     def apply(self, batch: DataFrame) -> None:
         rule = self.settings.rule
         sets = BucketSetStore(self.spark, f"{self.folder}/bucket_sets", ["eqp_id", "int_id"])
-        touched = sets.merge(batch).select("eqp_id")
-        pairs = similar_pairs(sets.head_sets(touched), rule, within=["eqp_id"])
-        self.table.replace(touched, equipment_pair_rows(pairs, rule))
+        grown = sets.grown(batch)
+        changed = sets.changed_head_sets(grown)
+        # In the first batch all members are new, and a self-join does half the work.
+        neighbours = sets.head_sets(grown, changed.select("eqp_id")) if sets.table.versions() else None
+        pairs = similar_pairs(changed, rule, within=["eqp_id"], others=neighbours)
+        rescored = equipment_pair_rows(pairs, rule).where(F.col("id1") != F.col("id2")).distinct()
+        stored = (
+            self.table.read(changed.select("eqp_id"))
+            .withColumn("int_id", F.explode(F.array("id1", "id2")))
+            .join(changed, ["eqp_id", "int_id"], "left_semi")
+            .drop("int_id")
+            .distinct()
+        )
+        self.table.revise(stored, rescored)
+        sets.commit(grown)
 
 
 @query

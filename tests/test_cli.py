@@ -74,3 +74,15 @@ def test_links_are_refreshed_from_nothing(spark, data_dir, folder):
 def test_daily_links_are_stored_for_the_given_days(spark, data_dir, folder):
     main(["daily-links", data_dir, folder, "--days", "2014-11-04"])
     assert_rows(DailyLinkStore(spark, folder).read(), [(date(2014, 11, 4), "1_706", "2_706", 1.0)])
+
+
+def test_old_buckets_are_expired(spark, data_dir, folder):
+    main(["merge-buckets", data_dir, folder])
+    main(["expire-buckets", folder, f"{folder}_archive", "2014-11-04"])
+    assert BucketStore(spark, folder).read().count() == 22
+
+
+def test_the_audit_lists_what_to_ask_for_again(spark, data_dir, folder, tmp_path):
+    add_file(tmp_path, "alarm_files", arrow_table([delivery(9, None, "silent_1.txt")], "alarm_files"))
+    main(["audit-deliveries", data_dir, folder])
+    assert_rows(spark.read.csv(folder, sep="\t", header=True).select("collector", "status"), [("silent", "empty")])

@@ -6,13 +6,18 @@ from datetime import date
 
 import pytest
 
+from alarmweave import BucketGrid, Settings
+from alarmweave.sinks.keyed_table import KeyedTable
 from alarmweave.stores.alarm_states import AlarmStateStore
 from alarmweave.stores.buckets import BucketStore
 from alarmweave.stores.links import DailyLinkStore, LinkStore
 from alarmweave.stores.records import RecordStore
+from alarmweave.stores.retention import expire_buckets
 from tests.builders import TERMINATOR, alarm, at, cleaned, delivery, export_text, frame, series, spaced
 from tests.comparing import assert_rows
 
+HOURLY = Settings(grid=BucketGrid(minutes=60))
+
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0)])
 def test_the_newest_delivery_replaces_all_records_of_its_file(spark, tmp_path, order):
@@ -77,3 +82,36 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     corrected = series("1_706", three_days) + series("3_706", spaced(0, 11) + spaced(144, 11))
     store.recompute(cleaned(spark, corrected), days=[date(2014, 11, 4), date(2014, 11, 5)])
     assert_rows(store.read(), [(date(2014, 11, 3), "1_706", "2_706", 1.0), (date(2014, 11, 4), "1_706", "3_706", 1.0)])
+
+
+@pytest.mark.parametrize(("store", "write"), [(BucketStore, "merge"), (LinkStore, "load"), (DailyLinkStore, "recompute")])
+def test_a_store_refuses_other_settings(spark, tmp_path, store, write):
+    alarms = cleaned(spark, [alarm("1_706", 60)])
+    getattr(store(spark, str(tmp_path)), write)(alarms)
+    with pytest.raises(FileExistsError, match="settings"):
+        getattr(store(spark, str(tmp_path), HOURLY), write)(alarms)
+
+
+def test_a_store_numbers_buckets_by_its_own_grid(spark, tmp_path):
+    store = BucketStore(spark, str(tmp_path), HOURLY)
+    store.merge(cleaned(spark, [alarm("1_706", 60)]))
+    assert_rows(store.read().select("bucket"), [(10,)])
+
+
+def test_expiry_in_steps_and_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    paths = str(tmp_path / "store"), str(tmp_path / "archive")
+    store = BucketStore(spark, paths[0])
+    store.merge(cleaned(spark, series("1_706", [-3, 8, 9, 10, 11, 20]) + series("2_706", [5])))
+
+    def stop_before_removing(table, rows, removed=False, upsert=KeyedTable.upsert):
+        if table.path == paths[0]:
+            raise InterruptedError
+        upsert(table, rows, removed)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_before_removing)
+        expire_buckets(spark, *paths, at(9))
+    for _ in range(2):
+        report = expire_buckets(spark, *paths, at(9, 1))
+        assert_rows(report, [("1_706", 3, 3, 3, 2, False), ("2_706", 1, 0, 1, 0, False)])
+    assert_rows(store.read().select("bucket", "is_head"), [(10, True), (11, False), (20, True)])

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from alarmweave import BucketGrid, Settings
 from alarmweave.sources.tables import read_table, stream_table
 from alarmweave.streaming import streaming_sql
 from alarmweave.streaming.activity import BucketActivity, StormAlerts
@@ -78,6 +79,12 @@ def test_ingest_stores_a_record_once_and_sets_malformed_ones_aside(spark, tmp_pa
     assert_rows(set_aside.select("reason"), [("too_short",), ("time_length",)])
 
 
+def test_a_stream_refuses_to_resume_with_other_settings(deliver):
+    deliver(AlarmRuns, series("1_706", [60]))
+    with pytest.raises(FileExistsError, match="other settings"):
+        deliver(partial(AlarmRuns, settings=Settings(grid=BucketGrid(minutes=60))), series("1_706", [60]))
+
+
 def test_late_alarms_withdraw_a_storm_alert(deliver):
     assert_rows(deliver(StormAlerts, [alarm(f"{number}_706", 10) for number in range(5)]), [("north", 10, 5, 0)])
     assert deliver(StormAlerts, series("9_706", [4, 5, 6, 7, 8])).isEmpty()
