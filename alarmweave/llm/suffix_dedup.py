@@ -40,11 +40,13 @@ _SPANS = "array<struct<start: int, end: int>>"
 class RepeatRule:
     """A byte is repeated if it lies in a window of ``window_bytes`` that also starts anywhere else.
 
-    ``crowded_anchor`` is the most occurrences of an anchor that one task sorts. It has no effect on the result.
+    ``crowded_anchor`` is the most occurrences of an anchor that one task sorts, and a text is worked on in sections of
+    ``section_windows`` windows. Both only bound memory and have no effect on the result.
     """
 
     window_bytes: int = 200
     crowded_anchor: int = 8192
+    section_windows: int = 65_536
 
     def __post_init__(self) -> None:
         if not 1 <= self.window_bytes <= MAX_DEPTH:
@@ -82,13 +84,30 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
 def _with_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     content = text_or_empty().cast("binary")
-    texts = boxed(docs).select("key", content.alias("content"), F.lit(1).alias("weight"))
     with workspace(docs.sparkSession) as keep:
-        spans = keep(_repeated_spans(texts, rule, anchor_bytes=-(-rule.window_bytes // 4)))
+        sections = _sections(boxed(docs).select("key", content.alias("content")), rule)
+        found = _repeated_spans(sections, rule, anchor_bytes=-(-rule.window_bytes // 4))
+        key = F.col("key").dropFields("offset").alias("key")
+        spans = keep(_merged_spans(found.select(key, "key.offset", F.inline("spans"))))
     marked = boxed(docs).join(spans, "key", "left")
     return with_settled_columns(marked, content=content, spans=F.coalesce("spans", F.array().cast(_SPANS)))
 
 
+def _sections(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Overlapping parts of the texts that hold each window exactly once. Their ``key`` includes their ``offset``."""
+    last_start, offset = F.col("last_start"), F.col("offset")
+    return (
+        with_settled_columns(texts, last_start=F.length("content") - rule.window_bytes)
+        .where(last_start >= 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_start, F.lit(rule.section_windows))))
+        .select(
+            F.col("key").withField("offset", offset).alias("key"),
+            F.substring("content", offset + 1, rule.section_windows + rule.window_bytes - 1).alias("content"),
+            F.lit(1).alias("weight"),
+        )
+    )
+
+
 def _repeated_spans(texts: DataFrame, rule: RepeatRule, anchor_bytes: int) -> DataFrame:
     """The ``spans`` of each ``key`` that has any. A ``content`` whose ``weight`` is above 1 stands for several."""
     occurrences = _excerpts_of_shared_anchors(texts, rule, anchor_bytes)
@@ -103,12 +122,7 @@ def _repeated_spans(texts: DataFrame, rule: RepeatRule, anchor_bytes: int) -> Da
         spread = _repeated_spans(crowded, rule, anchor_bytes=rule.window_bytes)
         repeats = repeats.union(materialize(spread.select("key", F.inline("spans"))))
     release(excerpts)
-    found = occurrences.select("key", "excerpt", "offset").join(repeats, "excerpt")
-    in_text = _span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-    listed = found.groupBy("key").agg(F.sort_array(F.collect_set(in_text)).alias("spans"))
-    return with_settled_columns(listed, starts=F.col("spans.start"), ends=F.col("spans.end")).select(
-        "key", _merged(F.col("starts"), F.col("ends")).alias("spans")
-    )
+    return _merged_spans(occurrences.select("key", "excerpt", "offset").join(repeats, "excerpt"))
 
 
 def _excerpts_of_shared_anchors(texts: DataFrame, rule: RepeatRule, anchor_bytes: int) -> DataFrame:
@@ -190,11 +204,17 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _merged(starts: Column, ends: Column) -> Column:
-    """Join spans that overlap or touch. They cover different windows of one length, so both their ends ascend."""
-    opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
-    closing = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
-    return F.zip_with(opening, closing, _span)
+def _merged_spans(found: DataFrame) -> DataFrame:
+    """Per ``key``, the ``spans`` from ``start`` to ``end`` after an ``offset``, joined where they overlap or touch.
+
+    They cover different windows of one length, so their ends ascend along with their starts.
+    """
+    shifted = _span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
+    listed = found.groupBy("key").agg(F.sort_array(F.collect_set(shifted)).alias("listed"))
+    opening = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
+    bounds = with_settled_columns(listed, starts=F.col("listed.start"), ends=F.col("listed.end"))
+    return bounds.select("key", F.zip_with(opening, closing, _span).alias("spans"))
 
 
 def _outside(spans: Column) -> Column:

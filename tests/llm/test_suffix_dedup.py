@@ -87,8 +87,8 @@ def test_the_query_matches_brute_force_on_sample_planted_and_odd_rows(spark, sam
     assert_rows(result, [(*row[:4], row[4].hexdigest()) for row in expected])
 
 
-@pytest.mark.parametrize("rule", [RepeatRule(40, crowded_anchor=3), RepeatRule(1)])
-def test_crowded_anchors_and_tiny_windows_change_nothing(spark, many_partitions, rule):
+@pytest.mark.parametrize("rule", [RepeatRule(40, crowded_anchor=3, section_windows=25), RepeatRule(1)])
+def test_crowded_anchors_short_sections_and_tiny_windows_change_nothing(spark, many_partitions, rule):
     random = Random(3)
     shared = prose(random, 60)
     rows = [(number, f"{prose(random, 5)} {edited(random, shared, 6)} {chr(300 + number)}") for number in range(60)]
@@ -99,7 +99,7 @@ def test_crowded_anchors_and_tiny_windows_change_nothing(spark, many_partitions,
 
 
 def test_cleaned_texts_lose_whole_characters(spark):
-    # The last two bytes of 告 and 晊 differ from each other only in part, and é and è share their first byte.
+    # 告 and 晊 share their last byte, and é and è their first.
     rows = [(1, "a告0123456789éb"), (2, "c晊0123456789èd"), (3, None), (4, ""), (5, "untouched 🔥")]
     cleaned = remove_repeats(documents(spark, rows), RepeatRule(10))
     assert_rows(cleaned.select("doc_id", "text"), [(1, "ab"), (2, "cd"), *rows[2:]])
