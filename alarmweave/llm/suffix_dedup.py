@@ -113,16 +113,16 @@ def _repeated_spans(texts: DataFrame, rule: RepeatRule, anchor_bytes: int) -> Da
     occurrences = _excerpts_of_shared_anchors(texts, rule, anchor_bytes)
     # One shuffle by anchor would do for both collapsing and sorting, but would send a crowded anchor to one task.
     distinct = occurrences.groupBy("excerpt", "content", "anchor", "lead", "is_crowded").agg(
-        F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight")
+        F.least(F.sum("weight"), F.lit(2)).cast("int").alias("weight"), F.count("*").alias("n_rows")
     )
     excerpts, measures = materialize_measured(distinct, n_crowded=F.count_if("is_crowded"))
     repeats = materialize(_sort_buckets(excerpts.where(~F.col("is_crowded")), rule.window_bytes))
     if measures["n_crowded"]:
-        crowded = excerpts.where("is_crowded").select(F.col("excerpt").alias("key"), "content", "weight")
+        crowded = excerpts.where("is_crowded").select(F.struct("excerpt", "n_rows").alias("key"), "content", "weight")
         spread = _repeated_spans(crowded, rule, anchor_bytes=rule.window_bytes)
-        repeats = repeats.union(materialize(spread.select("key", F.inline("spans"))))
+        repeats = repeats.union(materialize(spread.select("key.*", F.inline("spans"))))
     release(excerpts)
-    return _merged_spans(occurrences.select("key", "excerpt", "offset").join(repeats, "excerpt"))
+    return _merged_spans(join_summary(occurrences, repeats, "excerpt", spread=["key"]))
 
 
 def _excerpts_of_shared_anchors(texts: DataFrame, rule: RepeatRule, anchor_bytes: int) -> DataFrame:
@@ -161,14 +161,14 @@ def _excerpts_of_shared_anchors(texts: DataFrame, rule: RepeatRule, anchor_bytes
 
 
 def _sort_buckets(excerpts: DataFrame, window_bytes: int) -> DataFrame:
-    """The repeated spans ``start`` to ``end`` within each ``excerpt``."""
+    """The repeated spans ``start`` to ``end`` within each ``excerpt``, which has ``n_rows`` occurrences."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor", _EXCERPTS_PER_SORT):
             yield _repeats_among(batch, window_bytes)
 
     by_anchor = excerpts.drop("is_crowded").repartition("anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(sort, "excerpt binary, start int, end int")
+    return by_anchor.mapInArrow(sort, "excerpt binary, n_rows long, start int, end int")
 
 
 def _repeats_among(excerpts: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
@@ -194,6 +194,7 @@ def _repeats_among(excerpts: pa.RecordBatch, window_bytes: int) -> pa.RecordBatc
     return pa.record_batch(
         {
             "excerpt": excerpts["excerpt"].take(rows),
+            "n_rows": excerpts["n_rows"].take(rows),
             "start": (firsts - offsets[rows]).astype(np.int32),
             "end": (lasts - offsets[rows] + window_bytes).astype(np.int32),
         }
