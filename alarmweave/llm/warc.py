@@ -24,7 +24,7 @@ from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def write_warc(
     url is ``about:blank``, and a null id ranks last and leaves out its header. Rows that tie for the smallest id
     are all responses. Other columns are ignored.
 
-    Each task writes one archive under a hidden name and then gives it its final one, so that a retry replaces it.
+    Each task writes one archive under a hidden name and then gives it its final one, so a retry doubles nothing.
     The list of archives (``file``, ``n_records``, ``n_bytes``) is written last, as ``_archives``, and returned.
     """
     spark = pages.sparkSession
@@ -227,7 +227,11 @@ def _write_archive(folder: str, name: str, records: Iterator[bytes]) -> pa.Recor
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
         for record in records:
             n_records, n_bytes = n_records + 1, n_bytes + sink.write(record)
-    system.move(draft, f"{location}/{name}")
+    # Another attempt at this task holds the same records, but perhaps in an order that a reader already relies on.
+    if system.get_file_info(f"{location}/{name}").type == FileType.NotFound:
+        system.move(draft, f"{location}/{name}")
+    else:
+        system.delete_file(draft)
     return pa.record_batch({"file": [f"{folder}/{name}"], "n_records": [n_records], "n_bytes": [n_bytes]})
 
 
