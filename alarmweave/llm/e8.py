@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The standard deviation, per projected coordinate and in lattice units, of the gap between two vectors at the threshold.
+# The standard deviation, in lattice units, of each projected difference between two vectors at the threshold.
 GAP_AT_THRESHOLD = 0.17
 _TRIALS = 8000
 # Vectors and directions are rounded to whole multiples of these fractions. Their products then add up exactly, so a

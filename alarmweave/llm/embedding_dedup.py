@@ -152,7 +152,12 @@ def _close_pairs(units: np.ndarray, tiles: np.ndarray, is_home: np.ndarray, thre
 
 
 def _first_meetings(
-    hosts: np.ndarray, guests: np.ndarray, units: np.ndarray, tables: np.ndarray, nodes: np.ndarray, lattice: LatticeHash
+    hosts: np.ndarray,
+    guests: np.ndarray,
+    units: np.ndarray,
+    tables: np.ndarray,
+    nodes: np.ndarray,
+    lattice: LatticeHash,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that met in no earlier table. If each visits the other's home, the smaller node's home counts."""
     for table in range(tables.max() + 1):

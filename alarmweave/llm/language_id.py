@@ -61,7 +61,7 @@ class LanguageModel:
             worded = n_words > 0
             totals = np.stack(sums, axis=1)[worded]
             best[worded] = totals.argmax(axis=1)
-            # The words of a text are not independent evidence, so their weight grows only with the root of their number.
+            # A text's words are not independent evidence, so their weight grows only with the root of their number.
             evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(n_words[worded, None])
             score[worded] = 1 / np.exp(evidence).sum(axis=1)
         fields = [pa.array([*self.languages, UNDETERMINED]).take(best), score, n_words.astype(np.int64)]

@@ -143,7 +143,8 @@ def _unit_vectors(texts: DataFrame, n_texts: int) -> DataFrame:
     """Each text's ``vector`` of terms and weights: logarithmic term frequency times smoothed IDF, at length one."""
     terms = F.explode(F.regexp_extract_all("content", F.lit(_TERM), 0)).alias("term")
     keys = ["passage", "license", "n_files"]
-    counts = materialize(texts.withColumnRenamed("n_rows", "n_files").select(*keys, terms).groupBy(*keys, "term").count())
+    occurrences = texts.withColumnRenamed("n_rows", "n_files").select(*keys, terms)
+    counts = materialize(occurrences.groupBy(*keys, "term").count())
     frequencies = materialize(counts.groupBy("term").agg(F.count("*").alias("n_rows")))
     weight = (1 + F.log("count")) * (1 + F.log((1 + n_texts) / (1 + F.col("n_rows"))))
     unit = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("length")))
@@ -161,8 +162,8 @@ def _unit_vectors(texts: DataFrame, n_texts: int) -> DataFrame:
 
 def _inheritance(judged: DataFrame) -> DataFrame:
     """Each ``directory`` at or below a licence file, with its ``n_rows`` and the nearest such file as ``above``."""
-    source = F.struct(F.col("own").alias("match"), F.col("file.path").alias("path"))
-    licensed = judged.where("is_license").groupBy(F.col("directory").alias("ancestor")).agg(F.max(source).alias("above"))
+    best_file = F.max(F.struct(F.col("own").alias("match"), F.col("file.path").alias("path"))).alias("above")
+    licensed = judged.where("is_license").groupBy(F.col("directory").alias("ancestor")).agg(best_file)
     lineage = F.transform(
         F.sequence(F.lit(0), F.size("folders")), lambda depth: _directory(F.col("repo"), F.slice("folders", 1, depth))
     )

@@ -23,7 +23,7 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def unboxed(boxes: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
-    """The columns of ``docs`` again, with ``results``. These replace ``text`` in place, and other columns at the end."""
+    """The columns of ``docs`` again, with ``results`` for ``text`` in its place and any others at the end."""
     added = [name for name in results if name != "text"]
     kept = {box: name for box, name in zip(_boxed_names(docs), docs.columns) if name.lower() not in added}
     return boxes.withColumns(results).select(*kept, *added).toDF(*kept.values(), *added)

@@ -139,6 +139,7 @@ def _bytes_confirm(data: np.ndarray, depth: int, left: np.ndarray, right: np.nda
         a, b, claimed = (values[first : first + _VERIFIED_AT_ONCE] for values in (left, right, extensions))
         deciding = (windows[a] != windows[b]).argmax(axis=1)
         byte_a, byte_b = data[a + deciding], data[b + deciding]
-        if not np.where(byte_a == byte_b, (claimed == depth) & (a < b), (claimed == deciding) & (byte_a < byte_b)).all():
+        holds = np.where(byte_a == byte_b, (claimed == depth) & (a < b), (claimed == deciding) & (byte_a < byte_b))
+        if not holds.all():
             return False
     return True

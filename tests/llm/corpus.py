@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable
+from collections.abc import Iterable
 from random import Random
 
 import duckdb
@@ -21,11 +21,11 @@ _COMMON = ["the", "of", "and", "a", "is"]
 
 def prose(random: Random, n_words: int) -> str:
     """Invented words with a common one here and there."""
-    words = (
-        random.choice(_COMMON) if random.random() < 0.25 else "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
-        for _ in range(n_words)
-    )
-    return " ".join(words)
+
+    def invented() -> str:
+        return "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
+
+    return " ".join(random.choice(_COMMON) if random.random() < 0.25 else invented() for _ in range(n_words))
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:
@@ -66,12 +66,12 @@ def assert_carries_clashes(result: DataFrame) -> None:
 
 def smallest_reachable(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
     """Per position, the smallest id among the positions that ``links`` lead to."""
-    groups: dict[Hashable, set[int]] = {place: {place} for place in range(len(ids))}
+    groups: dict[int, set[int]] = {place: {place} for place in range(len(ids))}
     for a, b in links:
         if groups[a] is not groups[b]:
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
-    return [min((ids[member] for member in group if ids[member] is not None), default=None) for group in groups.values()]
+    return [min({ids[member] for member in group} - {None}, default=None) for group in groups.values()]
 
 
 def statement_rows(statement: str, **tables: DataFrame) -> list[tuple]:

@@ -38,7 +38,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
 
 def test_known_words_decide_before_their_letters(spark, model):
     texts = ["ZZZZ", "zzzzzz", "qqabbqq", "qbq", "both", "tie", "告警"]
-    judged = rows_of(identify_languages(documents(spark, enumerate(texts)), model).select("doc_id", "lang_pred", "score"))
+    docs = documents(spark, enumerate(texts))
+    judged = rows_of(identify_languages(docs, model).select("doc_id", "lang_pred", "score"))
     assert model.languages == ["aa", "zz"]
     assert [lang for _, lang, _ in judged] == ["aa", "zz", "aa", "aa", "zz", "aa", "aa"]
     assert [score for *_, score in judged[4:]] == pytest.approx([2 / 3, 1 / 2, 1 / 2])

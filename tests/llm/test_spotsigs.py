@@ -55,7 +55,9 @@ def test_menus_case_and_punctuation_do_not_matter(spark):
     rows = [(1, "The cat sat in a warm room", "Home | Login\nTHE cat, sat in a warm room! Imprint"), (2, None, "")]
     spots = SpotSigs(spark)
     compared = documents(spark, rows, "doc_id bigint, text string, page string").select(
-        "doc_id", spots.compare("text", "page", F.lit("the cat sat")).alias("all"), spots.fingerprint("page").alias("own")
+        "doc_id",
+        spots.compare("text", "page", F.lit("the cat sat")).alias("all"),
+        spots.fingerprint("page").alias("own"),
     )
     found = compared.select("doc_id", "all.likeness", F.col("all.fingerprint")[0] == F.col("own"))
     assert_rows(found, [(1, [1.0, 1.0, 1 / 3], True), (2, [1.0, 1.0, 0.0], True)])

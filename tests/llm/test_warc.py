@@ -29,7 +29,8 @@ def resource(block: bytes, gzip_level: int | None = None, url: str = "urn:real")
 def test_records_inside_payloads_are_not_reached(spark, tmp_path, gzip_level, split_bytes):
     # Forged records for the test. Level 0 stores them uncompressed; without its last bytes one ends with its host.
     forged = resource(b"forged " * 9, gzip_level, "urn:forged")
-    blocks = [b"", forged * 4, b"\r\n\r\n" + forged[:-4], b"WARC/1.1\r\nContent-Length: 9999999\r\n\r\n", bytes(range(256))]
+    endless = b"WARC/1.1\r\nContent-Length: 9999999\r\n\r\n"
+    blocks = [b"", forged * 4, b"\r\n\r\n" + forged[:-4], endless, bytes(range(256))]
     (tmp_path / "a b%20.warc").write_bytes(b"".join(resource(block, gzip_level) for block in blocks))
     (tmp_path / "second.warc").write_bytes(resource(b"alone", gzip_level))
     (tmp_path / "empty.warc").touch()
@@ -50,7 +51,7 @@ def test_a_broken_chain_fails_or_is_reported(spark, tmp_path):
 @pytest.mark.parametrize("gzip_level", [None, 1])
 def test_written_archives_hold_responses_and_revisits(spark, tmp_path, gzip_level):
     html, folder = "<p>é</p>" * 20, tmp_path / "crawl"
-    rows = [(1, "http://a.example/x y\r\nWARC-Type: forged", html), (2, None, html), (3, "http://c.example/" * 400, None)]
+    rows = [(1, "http://a.example/x y\r\nWARC-Type: forged", html), (2, None, html), (3, "urn:long" * 900, None)]
     archives = write_warc(documents(spark, rows, PAGES), str(folder), CAPTURED_AT, gzip_level=gzip_level)
     assert sum(archive.n_records for archive in archives.collect()) == 3
     stored = b"".join(path.read_bytes() for path in folder.glob("part-*.warc*"))
