@@ -20,7 +20,7 @@ from alarmweave.llm.rows import shielded, unboxed
 from alarmweave.llm.simhash import SimHashRule, drop_near_duplicates
 from alarmweave.llm.suffix_dedup import remove_repeats
 from alarmweave.llm.tables import read_corpus_table, tokenizer_file
-from alarmweave.scratch import materialize, release, scratch_scope
+from alarmweave.scratch import release, scratch_scope
 from alarmweave.session import build_session
 
 
