@@ -86,7 +86,9 @@ def _fit_edges(explanations: DataFrame, exposures: DataFrame, settled_onsets: fl
     )
     claim = F.struct("slot", (F.col("scale") / F.col("exposure")).alias("rate"))
     situations = materialize(
-        explanations.join(edges, EDGE).groupBy("situation", "effect_code", "n").agg(F.collect_list(claim).alias("claims"))
+        explanations.join(edges, EDGE)
+        .groupBy("situation", "effect_code", "n")
+        .agg(F.collect_list(claim).alias("claims"))
     )
     credits = materialize(_by_effect(edges.withColumns({"credit": F.col("n_preceded") / 2, "earlier": F.lit(0.0)})))
     for _ in range(max_passes):

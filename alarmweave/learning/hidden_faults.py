@@ -73,7 +73,7 @@ def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
         sets.select(F.explode("heads").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("n_rows"), (F.count("*") / totals["n_heads"]).alias("bucket_share")),
-        n_busy_buckets=F.percentile("bucket", 0.75, F.col("n_rows")) - F.percentile("bucket", 0.25, F.col("n_rows")) + 1,
+        n_busy_buckets=F.expr("percentile(bucket, 0.75, n_rows) - percentile(bucket, 0.25, n_rows) + 1"),
     )
     # Chance is taken to scatter heads over the middle half of the period, which allows for daily rhythms and stray
     # dates. By the Chernoff bound it would then give such an overlap with less than one element of the network.
@@ -89,7 +89,8 @@ def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
     answering = (
         _meetings(sketched, _sketches(faults))
         .where(beyond_chance & (shared >= ANSWERED_SHARE * F.col("b.n_heads")))
-        .select("a.ne", "a.n_heads", F.col("b.ne").alias("fault"), F.array_intersect("a.heads", "b.heads").alias("both"))
+        .select("a.ne", "a.n_heads", "b.ne", F.array_intersect("a.heads", "b.heads"))
+        .toDF("ne", "n_heads", "fault", "both")
         .distinct()
         .select("ne", "n_heads", "fault", F.explode("both").alias("bucket"))
     )
@@ -121,10 +122,10 @@ def _meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def _suggested_faults(sets: DataFrame, alike: DataFrame) -> DataFrame:
     """One fault per community, in the shape of a head set."""
-    links = materialize(alike.select(F.least("a.ne", "b.ne"), F.greatest("a.ne", "b.ne")).toDF("ne_a", "ne_b").distinct())
+    links = alike.select(F.least("a.ne", "b.ne"), F.greatest("a.ne", "b.ne")).toDF("ne_a", "ne_b").distinct()
     # Every member is also counted under a null bucket, which gives the size of its community.
     return (
-        propagate_labels(links, COMMUNITY_VOTES)
+        propagate_labels(materialize(links), COMMUNITY_VOTES)
         .join(sets, "ne")
         .select("label", F.explode(F.array_append("heads", F.lit(None).cast("int"))).alias("bucket"))
         .groupBy("label", "bucket")

@@ -15,6 +15,7 @@ from alarmweave.sources.tables import arrival_batches
 
 FIELDS = ("int_id", "object_class", "event_time", "standard_alarm_id")
 FILE_SCHEMA = "file_name string, delivered_at timestamp_ntz, file_id bigint"
+RECORD_KEY = ("file_id", "record_no")
 RECORD_SCHEMA = f"file_id bigint, record_no int, {', '.join(f'{name} string' for name in FIELDS)}"
 
 
@@ -27,7 +28,7 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, path: str, layout: ExportLayout = DEFAULTS.layout) -> None:
         self.current = KeyedTable(spark, f"{path}/files", FILE_SCHEMA, ["file_name"])
-        self.table = KeyedTable(spark, f"{path}/records", RECORD_SCHEMA, ["file_id", "record_no"], clustered_by="file_id")
+        self.table = KeyedTable(spark, f"{path}/records", RECORD_SCHEMA, RECORD_KEY, clustered_by="file_id")
         self.path, self.layout = path, layout
 
     def merge(self, deliveries: DataFrame) -> None:
@@ -58,7 +59,8 @@ class RecordStore:
             self.table.upsert(self.table.read(winners.select(F.col("replaced_id").alias("file_id"))), removed=True)
 
     def read(self) -> DataFrame:
-        return self.table.read().join(self.current.read(), "file_id").select("file_name", "record_no", "file_id", *FIELDS)
+        shown = self.table.read().join(self.current.read(), "file_id")
+        return shown.select("file_name", "record_no", "file_id", *FIELDS)
 
 
 @query

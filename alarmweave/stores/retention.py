@@ -21,7 +21,7 @@ FIRST_KEPT_DAY = datetime(2014, 11, 10)
 def expire_buckets(
     spark: SparkSession, store_path: str, archive_path: str, cut_off: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Move the buckets that begin before ``cut_off`` from a :class:`BucketStore` to the archive, and report per element.
+    """Move the buckets that begin before ``cut_off`` from a :class:`BucketStore` to the archive; report per element.
 
     The archive is written and checked first. One change then removes the buckets from the store and makes those at
     the cut-off heads. Both tables are keyed, so a run that is repeated after a stop loses and doubles nothing.

@@ -90,7 +90,8 @@ def test_rerunning_a_day_skips_the_alarms_of_others(spark, tmp_path):
     add_file(tmp_path, "alarms", arrow_table(series("1_706", spaced(0, 11)), "alarms"))
     store = links.DailyLinkStore(spark, str(tmp_path / "daily"))
     with Unreadable(tmp_path):
-        add_file(tmp_path, "alarms", arrow_table(series("1_7", spaced(144, 11)) + series("2_7", spaced(144, 11)), "alarms"))
+        second_day = series("1_7", spaced(144, 11)) + series("2_7", spaced(144, 11))
+        add_file(tmp_path, "alarms", arrow_table(second_day, "alarms"))
         store.recompute(read_clean_alarms(spark, str(tmp_path)), days=[date(2014, 11, 4)])
     assert_rows(store.read(), [(date(2014, 11, 4), "1_7", "2_7", 1.0)])
 

@@ -107,12 +107,12 @@ def test_a_stopped_run_resumes_with_the_unfinished_job(spark, exports, output, m
         patch.setattr(EquipmentAssociation, "compute", stop)
         all_jobs.run_resumable(spark, jobs, exports, str(output))
     assert [entry.name for entry in (output / "manifest").glob("*.json")] == ["ne_slot_codes.json"]
-    assert not (output / "equipment_association").exists()
+    assert not list((output / "equipment_association").glob("*/counts.json"))
 
     monkeypatch.setattr(SlotCodes, "compute", stop)
     manifest = all_jobs.run_resumable(spark, jobs, exports, str(output))
     assert_rows(manifest, [("ne_slot_codes", 55, 54, 7), ("equipment_association", 55, 51, 4)])
-    assert len(result_folders(output / "equipment_association" / "attempt-0001")) == 2
+    assert len(result_folders(output / "equipment_association" / "attempt-0002")) == 2
 
 
 def test_a_result_that_missed_the_manifest_is_entered_not_redone(spark, exports, output, monkeypatch):

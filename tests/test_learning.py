@@ -76,7 +76,7 @@ def test_alarms_of_any_age_reach_the_risk(spark):
     rates = {f"{number}_1": 0.1 if number % 2 else 0.9 for number in range(40)}
     messages = [alarm(ne, 144 * day) for ne, rate in rates.items() for day in range(-60, 13) if random.random() < rate]
     messages += series("often_1", range(-60 * 144, -20 * 144, 144)) + series("once_1", [-60 * 144])
-    risks = {row.ne: row.risk for row in predict_day(cleaned(spark, messages), PREDICTED_DAY, training_days=8).collect()}
+    risks = dict(predict_day(cleaned(spark, messages), PREDICTED_DAY, training_days=8).select("ne", "risk").collect())
     assert risks["often_1"] > 2 * risks["once_1"]
 
 

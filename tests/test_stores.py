@@ -84,7 +84,9 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     assert_rows(store.read(), [(date(2014, 11, 3), "1_706", "2_706", 1.0), (date(2014, 11, 4), "1_706", "3_706", 1.0)])
 
 
-@pytest.mark.parametrize(("store", "write"), [(BucketStore, "merge"), (LinkStore, "load"), (DailyLinkStore, "recompute")])
+@pytest.mark.parametrize(
+    ("store", "write"), [(BucketStore, "merge"), (LinkStore, "load"), (DailyLinkStore, "recompute")]
+)
 def test_a_store_refuses_other_settings(spark, tmp_path, store, write):
     alarms = cleaned(spark, [alarm("1_706", 60)])
     getattr(store(spark, str(tmp_path)), write)(alarms)

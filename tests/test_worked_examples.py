@@ -45,7 +45,7 @@ def test_a_domain_strikes_when_more_than_half_of_it_starts(run):
 def test_links_are_placed_in_the_inventory(run):
     homes = ["top", "top", "top", "left", "left", "right", "left", "far", "far", "left", "far", "gone"]
     tables = {
-        "alarms": [message for n in range(12) for message in series(f"{n + 10}_1", spaced(100 * (n // 2), 11 + (n == 9)))],
+        "alarms": [row for n in range(12) for row in series(f"{n + 10}_1", spaced(100 * (n // 2), 11 + (n == 9)))],
         "network_elements": [(f"{n + 10}_1", "1", home, None) for n, home in enumerate(homes)],
         "equipment": [("top", "3", None, "a"), ("left", "3", "top", "b"), ("right", "3", "top", "b"), ("far", "3")],
     }
@@ -109,7 +109,8 @@ def test_code_patterns_need_five_occurrences(run):
 
 
 def test_a_low_code_implies_a_high_code_on_its_equipment(run):
-    alarms = codes("1_706", spaced(0, 8), "a") + codes("2_10011", spaced(0, 5), "b") + codes("3_10011", spaced(0, 4), "c")
+    alarms = codes("1_706", spaced(0, 8), "a") + codes("2_10011", spaced(0, 5), "b")
+    alarms += codes("3_10011", spaced(0, 4), "c")
     rules = run("low_high_code_rules", alarms, alarm_codes=[("a", "fan")])
     assert_rows(rules, [("a", "b", "fan", None, 8, 5, 5 / 8)])
 
