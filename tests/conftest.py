@@ -70,3 +70,11 @@ def lost_shuffles(spark: SparkSession, many_partitions: None) -> Iterator[None]:
     yield
     finished.set()
     thread.join()
+
+
+@pytest.fixture
+def no_broadcasts_by_size(spark: SparkSession, many_partitions: None) -> Iterator[None]:
+    """Plan joins as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

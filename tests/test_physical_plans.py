@@ -30,14 +30,6 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.fixture
-def no_broadcasts_by_size(spark, many_partitions):
-    """Plan joins as if every table were large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def rows_per_task(frame) -> list[int]:
     return list(Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect()).values())
 
