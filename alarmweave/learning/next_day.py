@@ -26,6 +26,14 @@ def predict_day(alarms: DataFrame, day: date, training_days: int = 5) -> DataFra
     Features cover an element's whole history. The model learns from how each of the last ``training_days`` followed
     the history before it, which bounds the labelled rows at that many per element.
     """
+    views = materialize(history_views(alarms, day, training_days))
+    features = views.drop("ne", "target_age", "n_active_days", "alarmed").columns
+    risk = fit_chance(views.where(F.col("target_age") > 0), features, "alarmed")
+    return views.where(F.col("target_age") == 0).select("ne", "n_active_days", risk.alias("risk"))
+
+
+def history_views(alarms: DataFrame, day: date, training_days: int) -> DataFrame:
+    """Each element's features as of ``day`` (``target_age`` 0) and of the days before, and whether it ``alarmed``."""
     alarmed_hours = F.bit_or(F.expr("shiftleft(1, hour(event_ts))"))
     daily = materialize(
         alarms.where(raised_before(day))
@@ -34,8 +42,7 @@ def predict_day(alarms: DataFrame, day: date, training_days: int = 5) -> DataFra
         .agg(F.bit_count(alarmed_hours).alias("n_hours"), F.max(F.hour("event_ts")).alias("last_hour"))
     )
     features = _features(_covered_ages(daily))
-    # One view of each element per target day: ``day`` itself at age 0, and the days to learn from before it.
-    views = materialize(
+    return (
         daily.repartition("ne")
         .withColumn("target_age", F.explode(F.sequence(F.lit(0), F.lit(training_days))))
         .groupBy("ne", "target_age")
@@ -46,8 +53,6 @@ def predict_day(alarms: DataFrame, day: date, training_days: int = 5) -> DataFra
         )
         .where(F.col("n_active_days") > 0)
     )
-    risk = fit_chance(views.where(F.col("target_age") > 0), list(features), "alarmed")
-    return views.where(F.col("target_age") == 0).select("ne", "n_active_days", risk.alias("risk"))
 
 
 def forecast_quality(forecast: DataFrame, alarms: DataFrame, day: date) -> float | None:

@@ -13,7 +13,7 @@ from alarmweave.learning.code_causes import causal_edges
 from alarmweave.learning.code_vectors import embed_codes
 from alarmweave.learning.hidden_faults import BACKGROUND, fault_weights
 from alarmweave.learning.missing_codes import missing_code_prediction, predict_codes
-from alarmweave.learning.next_day import PREDICTED_DAY, next_day_alarm_risk, predict_day
+from alarmweave.learning.next_day import PREDICTED_DAY, history_views, next_day_alarm_risk, predict_day
 from alarmweave.learning.pair_causes import pair_cause_classifier, score_reviews
 from alarmweave.learning.rhythms import cluster_profiles, element_rhythm_clusters, hourly_profiles
 from alarmweave.shared_sql import KEPT, head_sets
@@ -80,6 +80,13 @@ def test_alarms_of_any_age_reach_the_risk(spark):
     assert risks["often_1"] > 2 * risks["once_1"]
 
 
+def test_thinly_covered_days_count_on_neither_side_of_a_share(spark):
+    messages = [alarm(f"{number}_1", 144 * (11 + number % 2)) for number in range(20)]
+    messages += series("0_2", range(0, 1800, 144))
+    shares = history_views(cleaned(spark, messages), PREDICTED_DAY, 0).groupBy("active_share").count()
+    assert_rows(shares, [(0.5, 20), (1.0, 1)])
+
+
 def test_most_held_out_messages_get_their_own_code(spark, sample_dir, caplog):
     statement = """
         select distinct msg_id, alarm_codes.standard_alarm_id as code

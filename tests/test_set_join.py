@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alarmweave import LinkRule
+from alarmweave.operators.hot_keys import HOT_ROWS, join_summary
 from alarmweave.operators.links import comparable_pairs, similar_pairs
 from alarmweave.operators.nearest import nearest_sets
 from alarmweave.operators.set_join import overlapping_pairs
@@ -149,3 +150,10 @@ def test_only_a_crowded_key_is_split(spark):
     tiles = Counter(rows_of(left.select(*tile)))
     assert Counter(key for key, _ in tiles) == {"hot": 36, "pair": 1, "single": 1}
     assert max(tiles.values()) < 20
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_summary_join_equals_a_plain_one(spark, how):
+    rows = frame(spark, [*CROWDED_ROWS, (None, 63)], "key string, id int")
+    summary = frame(spark, [("hot", 2 * HOT_ROWS), ("pair", 2), (None, 2 * HOT_ROWS)], "key string, n_rows bigint")
+    assert rows_of(join_summary(rows, summary, "key", ["id"], how)) == rows_of(rows.join(summary, "key", how))
