@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def carried_names(rows: DataFrame) -> list[str]:
@@ -18,8 +19,10 @@ def boxed(docs: DataFrame) -> DataFrame:
     and tells apart different texts that share an id.
     """
     names = _boxed_names(docs)
-    doc_id = F.col(names[docs.columns.index("doc_id")])
-    return docs.toDF(*names).withColumn("key", F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")))
+    # Nullable like a key that was stored and read back, so that a join with one needs no cast and no new shuffle.
+    key_type = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("text_hash", "long")
+    key = F.struct(names[docs.columns.index("doc_id")], F.xxhash64("text")).cast(key_type)
+    return docs.toDF(*names).withColumn("key", key)
 
 
 def unboxed(boxes: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from alarmweave.llm.queries import simhash_duplicates
 from alarmweave.llm.simhash import SimHashRule, drop_near_duplicates, fingerprint_links
 from tests.builders import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import assert_carries_clashes, documents, edited, odd_texts, prose, smallest_reachable
+from tests.llm.corpus import TEXTS, assert_carries_clashes, documents, edited, odd_texts, prose, smallest_reachable
 
 
 def plain_simhash(text: str | None) -> int:
@@ -87,3 +87,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, rows))
     assert_rows(kept.select("doc_id", "text"), [(2, "a b c"), (2, "other"), (None, "x"), (7, None)])
     assert_carries_clashes(kept)
+
+
+def test_texts_are_shuffled_once_to_be_thinned_out(spark, no_broadcasts_by_size, capsys):
+    drop_near_duplicates(frame(spark, [(1, "a"), (2, "a")], TEXTS)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(bool(re.match(r"\s*\(\d+\) Exchange", step)) and "text#" in step for step in steps) == 1
