@@ -96,14 +96,15 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, docs_per_language: int = 2500, max_features: int = 10_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either are ignored.
 
-    A language with more than ``docs_per_language`` rows is learned from a hash sample of that expected size. The
-    model keeps each language's ``max_features`` commonest words and n-grams of each length, ties by their spelling,
-    or fewer if it would otherwise hold over ``MAX_SCORES`` scores. No rows give a model without languages.
+    A language with more than ``docs_per_language`` rows is learned from a sample of that expected size, drawn by a
+    hash of ``doc_id`` and text. The model keeps each language's ``max_features`` commonest words and n-grams of each
+    length, ties by their spelling, or fewer if it would otherwise hold over ``MAX_SCORES`` scores. No rows give a
+    model without languages.
     """
     spark = labelled.sparkSession
     limit_batches(spark)
     draw = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")
-    rows = labelled.select("lang", "text", draw).dropna(subset=["lang", "text"])
+    rows = labelled.select("lang", "text", draw).where(F.col("lang").isNotNull())
     max_languages = int((MAX_SCORES / (LONGEST_GRAM + 1)) ** 0.5)
     sizes = rows.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
@@ -115,7 +116,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 2500, max_featur
     per_table = min(max_features, MAX_SCORES // ((LONGEST_GRAM + 1) * max(1, len(sizes)) ** 2))
     table = Window.partitionBy("lang", "order")
     frequencies = (
-        rows.where(F.col("draw") <= rates[F.col("lang")])
+        rows.where(F.col("text").isNotNull() & (F.col("draw") <= rates[F.col("lang")]))
         .mapInArrow(_count_features, "lang string, order int, feature string, n long")
         .groupBy("lang", "order", "feature")
         .agg(F.sum("n").alias("n"))
