@@ -140,21 +140,19 @@ def _excerpts_of_shared_anchors(texts: DataFrame, rule: RepeatRule, anchor_bytes
     stretches = materialize(texts.mapInArrow(find_stretches, StructType([texts.schema["key"], *fields])))
     shared = materialize(stretches.groupBy("anchor").agg(F.sum("weight").alias("n_rows")).where(F.col("n_rows") > 1))
     is_crowded = (F.col("n_rows") > rule.crowded_anchor) & F.lit(anchor_bytes < window_bytes)
-    stretch = F.struct("start", "n_windows", "lead", "anchor", is_crowded.alias("is_crowded"))
+    stretch = F.struct(F.col("start").alias("offset"), "n_windows", "lead", "anchor", is_crowded.alias("is_crowded"))
     wanted = materialize(
         join_summary(stretches, shared, "anchor", spread=["key"])
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     )
     release(stretches, shared)
-    # The length is taken before the explode, which makes Spark load each text once and not once per stretch.
-    located = with_settled_columns(texts.join(wanted, "key"), n_bytes=F.length("content"))
-    content = F.substring("content", F.col("start") + 1, F.col("n_windows") + window_bytes - 1)
-    cut = located.where(F.col("n_bytes") >= window_bytes).select("key", "weight", "content", F.inline("stretches"))
+    content = F.substring("content", F.col("offset") + 1, F.col("n_windows") + window_bytes - 1)
     occurrences = materialize(
-        cut.select(
-            "key", "weight", "anchor", "lead", "is_crowded", F.col("start").alias("offset"), content.alias("content")
-        ).withColumn("excerpt", content_digest("content"))
+        texts.join(wanted, "key")
+        .select("key", "weight", "content", F.inline("stretches"))
+        .select("key", "weight", "anchor", "lead", "is_crowded", "offset", content.alias("content"))
+        .withColumn("excerpt", content_digest("content"))
     )
     release(wanted)
     return occurrences
