@@ -19,6 +19,7 @@ from alarmweave.llm.spotsig_matcher import spot_signature_classes
 from alarmweave.llm.suffix_dedup import mark_repeats
 from alarmweave.llm.tables import read_corpus_table, tokenizer_file
 from alarmweave.llm.warc import PAGE_ID_HEADER, read_warc, write_warc
+from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.hot_keys import join_summary
 from alarmweave.scratch import materialize, scratch_path
 
@@ -46,7 +47,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
-    encoded = _texts(spark, data_dir).withColumn("ids", codec.encode("text"))
+    encoded = with_settled_columns(_texts(spark, data_dir), ids=codec.encode("text"))
     is_restored = codec.decode("ids").eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), is_restored.alias("round_trip"))
 
