@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -56,6 +57,18 @@ class PieceCodec:
 
         return decode_pieces(ids)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and of ``round_trip``, whether they decode to the text. One worker does both."""
+        coder = self._coder
+
+        @F.arrow_udf("ids array<int>, round_trip boolean")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = coder.value.encode(texts)
+            is_restored = pc.equal(coder.value.decode(ids), texts).fill_null(True)
+            return pa.StructArray.from_arrays([ids, is_restored], ["ids", "round_trip"])
+
+        return encode_and_decode(text)
+
 
 class BatchCoder:
     """What a task does with a batch. Its tables are built on first use, once per worker."""

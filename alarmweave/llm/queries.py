@@ -47,9 +47,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
-    encoded = with_settled_columns(_texts(spark, data_dir), ids=codec.encode("text"))
-    is_restored = codec.decode("ids").eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), is_restored.alias("round_trip"))
+    encoded = with_settled_columns(_texts(spark, data_dir), coded=codec.encode_checked("text"))
+    return encoded.select("doc_id", "coded.ids", F.array_size("coded.ids").alias("n_tokens"), "coded.round_trip")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from alarmweave.llm.piece_codec import UNKNOWN_TEXT, BatchCoder
+from alarmweave.llm.piece_codec import UNKNOWN_TEXT, BatchCoder, PieceCodec
 from alarmweave.llm.piece_model import Kind
 from alarmweave.llm.queries import PIECE_MODEL, piece_round_trip
 from alarmweave.llm.tables import tokenizer_file
@@ -89,6 +89,12 @@ def test_a_model_that_would_give_other_ids_is_refused():
         BatchCoder(unigram_file({"<tag>": 0}, Kind.USER_DEFINED))
 
 
+def test_a_literal_space_mark_comes_back_as_a_space_and_is_reported(spark):
+    codec, docs = PieceCodec(spark, tokenizer_file(PIECE_MODEL)), documents(spark, [(1, "a b"), (2, "a▁b"), (3, None)])
+    decoded = docs.select("doc_id", codec.decode(codec.encode("text")), codec.encode_checked("text")["round_trip"])
+    assert_rows(decoded, [(1, "a b", True), (2, "a b", False), (3, None, True)])
+
+
 def test_the_query_restores_sample_and_odd_rows(spark, sample_dir, folder_with, library):
     sample = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text"))
     rows = [*sample, *odd_texts(Random(11))]
