@@ -1,7 +1,10 @@
-"""The built-in licence templates: per SPDX identifier, its usual notices, its standard header or its whole text."""
+"""The built-in licence templates per SPDX identifier: its usual notices and its whole text or, for a long licence,
+its title and standard header."""
 
 from __future__ import annotations
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -52,6 +55,10 @@ _BSD_THIRD_CLAUSE = """
 products derived from this software without specific prior written permission.
 """
 
+_BSD_POINTER = "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."
+
+_APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at
@@ -84,8 +91,13 @@ def _wordings(identifier: str, name: str, *texts: str) -> tuple[str, tuple[str,
     return identifier, (f"SPDX-License-Identifier: {identifier}", *notices, *texts)
 
 
-def _gnu(identifier: str, name: str, version: str) -> tuple[str, tuple[str, ...]]:
-    return _wordings(identifier, f"the {name}, version {version}", _GNU_HEADER.format(name=name, version=version))
+def _gnu(identifier: str, name: str, version: str, date: str) -> tuple[str, tuple[str, ...]]:
+    title, header = f"{name} Version {version}, {date}", _GNU_HEADER.format(name=name, version=version)
+    return _wordings(identifier, f"the {name}, version {version}", title, header)
+
+
+def _commons(code: str, name: str) -> tuple[str, tuple[str, ...]]:
+    return _wordings(f"CC-{code}-4.0", f"CC {code} 4.0", f"Creative Commons {name} 4.0 International Public License")
 
 
 TEMPLATES: dict[str, tuple[str, ...]] = dict(
@@ -93,22 +105,29 @@ TEMPLATES: dict[str, tuple[str, ...]] = dict(
         _wordings("MIT", "the MIT License", _MIT),
         _wordings("ISC", "the ISC License", _ISC),
         _wordings("BSD-2-Clause", "the BSD 2-Clause License", _BSD.format(third_clause="")),
-        _wordings("BSD-3-Clause", "the BSD 3-Clause License", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
-        _wordings("Apache-2.0", "the Apache License, Version 2.0", _APACHE_HEADER),
-        _wordings("MPL-2.0", "the Mozilla Public License 2.0", _MOZILLA_HEADER),
-        _gnu("GPL-2.0", "GNU General Public License", "2"),
-        _gnu("GPL-3.0", "GNU General Public License", "3"),
-        _gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-        _gnu("LGPL-3.0", "GNU Lesser General Public License", "3"),
-        _gnu("AGPL-3.0", "GNU Affero General Public License", "3"),
-        _wordings("CC0-1.0", "CC0 1.0"),
-        _wordings("CC-BY-4.0", "CC BY 4.0"),
-        _wordings("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-        _wordings("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-        _wordings("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-        _wordings("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-        _wordings("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+        _wordings(
+            "BSD-3-Clause", "the BSD 3-Clause License", _BSD_POINTER, _BSD.format(third_clause=_BSD_THIRD_CLAUSE)
+        ),
+        _wordings("Apache-2.0", "the Apache License, Version 2.0", _APACHE_TITLE, _APACHE_HEADER),
+        _wordings("MPL-1.1", "the Mozilla Public License 1.1", "Mozilla Public License Version 1.1"),
+        _wordings("MPL-2.0", "the Mozilla Public License 2.0", "Mozilla Public License Version 2.0", _MOZILLA_HEADER),
+        _wordings("EPL-1.0", "the Eclipse Public License 1.0", "Eclipse Public License - v 1.0"),
+        _wordings("EPL-2.0", "the Eclipse Public License 2.0", "Eclipse Public License - v 2.0"),
+        _gnu("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+        _gnu("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+        _gnu("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+        _gnu("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+        _gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+        _gnu("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+        _gnu("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+        _wordings("CC0-1.0", "CC0 1.0", "CC0 1.0 Universal"),
+        _commons("BY", "Attribution"),
+        _commons("BY-SA", "Attribution-ShareAlike"),
+        _commons("BY-ND", "Attribution-NoDerivatives"),
+        _commons("BY-NC", "Attribution-NonCommercial"),
+        _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
         ("Unlicense", ("This is free and unencumbered software released into the public domain.",)),
-        ("LicenseRef-Proprietary", ("All rights reserved.",)),
+        (PROPRIETARY, ("All rights reserved.",)),
     ]
 )

@@ -1,9 +1,10 @@
 """The licence of every file in a set of repositories. DataFrame functions only.
 
-1. *Passages* are cut from the whole of each text: every line and paragraph that speaks of licensing, the header that
-   they form together, and all of a licence file. Equal passages collapse, however many files hold them.
+1. Copyright notices and ruled lines divide a text into *sections*, as they do the licences that a file bundles.
+   *Passages* are cut from every section: each line and paragraph that speaks of licensing, the header that they form
+   together, and in a licence file the section and the file as a whole. Equal passages collapse into one.
 2. Passages and templates become sparse TF-IDF vectors, as rows of term and weight. A join on the term gives the
-   cosines, and a file takes the licence of its most extensive match.
+   cosines, and a file takes the licence of the most extensive match in its first section that has any.
 3. A file without a match of its own inherits from the nearest directory above it that holds a licence file. Each
    distinct directory is joined with these on the paths of its ancestors.
 """
@@ -17,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmweave.llm.license_templates import TEMPLATES
+from alarmweave.llm.license_templates import PROPRIETARY, TEMPLATES
 from alarmweave.llm.rows import content_digest, text_or_empty
 from alarmweave.llm.runtime import workspace
 from alarmweave.operators.frames import with_settled_columns
@@ -27,10 +28,11 @@ from alarmweave.scratch import materialize, materialize_counted
 # SPDX's word for a licence that is there but could not be identified.
 UNIDENTIFIED = "NOASSERTION"
 # Lower-case fragments by which a line or paragraph is known to speak of licensing.
-CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "warrant", "public domain")
+CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "warrant", "public domain", "cc0")
 
 _LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(txt|md|rst|html|lesser))?$"
 _COPYRIGHT_HOLDER = r"copyright ?(\(c\)|©|\d{4})((?!all rights|licen|released).){0,200}"
+_RULED_LINE = r"\n\r?\n[-=_*]{4,}\r?\n"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 _TERM = r"[\p{L}\p{N}]+(\.\d+)?"
 
@@ -46,21 +48,25 @@ def scan_licenses(
     ``origin`` says whether the ``license`` comes from the file's own ``header``, from its being a ``license_file``,
     or is ``inherited``; ``license_path`` names that file and ``score`` is the cosine. All four are null if nothing
     applies. A licence file that matches no template is ``NOASSERTION``, and hands that down instead of the licence
-    above it. Where matches compete, the one sharing most terms with its template wins, then the higher cosine, then
-    the last name in alphabetical order.
+    above it. A file states its own licence before those that it bundles, so its earliest section with a match decides;
+    "all rights reserved" counts only if nothing else matches. Where matches still compete, the one sharing most terms
+    with its template wins, then the higher cosine, then the last name in alphabetical order.
 
     A null text is empty, a null path lies at the root, and rows without ``repo`` form one repository. Repeated rows
     are all returned. Other columns are ignored, and no rows give no rows.
     """
     with workspace(files.sparkSession) as keep:
         scanned = materialize(_with_passages(files, cues))
-        passages = scanned.select("file", F.explode("passages").alias("content")).withColumn(
-            "passage", content_digest("content")
+        passages = (
+            scanned.select("file", F.posexplode("passages").alias("section", "contents"))
+            .select("file", "section", F.explode("contents").alias("content"))
+            .withColumn("passage", content_digest("content"))
         )
         distinct = passages.groupBy("passage", "content").agg(F.count("*").alias("n_rows"))
         matches = materialize(_best_templates(distinct, templates, min_cosine))
         found = join_summary(passages.drop("content"), matches, "passage", spread=["file"])
-        own = scanned.drop("passages").join(found.groupBy("file").agg(F.max("match").alias("own")), "file", "left")
+        foremost = F.max_by("match", F.struct(F.col("match.license") != PROPRIETARY, -F.col("section"), "match"))
+        own = scanned.drop("passages").join(found.groupBy("file").agg(foremost.alias("own")), "file", "left")
         unidentified = _match(F.lit(0).cast("long"), F.lit(0.0), F.lit(UNIDENTIFIED))
         judged = materialize(own.withColumn("own", F.coalesce("own", F.when(F.col("is_license"), unidentified))))
         both = join_summary(judged, materialize(_inheritance(judged)), "directory", spread=["file"], how="left")
@@ -81,10 +87,22 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
-
+    """Where each ``file`` lies, and its ``passages`` as one list per section."""
     text, is_license = F.col("text"), F.col("is_license")
+
+    def has_cue(part: Column) -> Column:
+        return reduce(or_, (part.contains(cue) for cue in cues))
+
+    def cut(section: Column) -> Column:
+        lines, paragraphs = (F.filter(F.split(section, separator), has_cue) for separator in ("\n", _BLANK_LINE))
+        return F.struct(lines.alias("lines"), paragraphs.alias("paragraphs"), F.when(is_license, section).alias("all"))
+
+    def passages(section: Column, number: Column) -> Column:
+        headers = (F.array_join(section[parts], "\n") for parts in ("lines", "paragraphs"))
+        whole_file = F.when(is_license & (number == 0), F.array_join("sections.all", ""))
+        found = F.concat(section["lines"], section["paragraphs"], F.array(*headers, section["all"], whole_file))
+        return F.array_except(F.array_compact(found), F.lit([""]))
+
     names = F.split(text_or_empty("path"), "/")
     located = files.select(
         F.struct("doc_id", "repo", "path", F.xxhash64("text").alias("text_hash")).alias("file"),
@@ -93,20 +111,14 @@ def _with_passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         "text",
     )
     lowered = with_settled_columns(located, text=F.lower(text_or_empty()))
-    # Names and years differ from file to file, and would outweigh a short notice beside them.
-    relevant = F.when(is_license | has_cue(text), F.regexp_replace(text, _COPYRIGHT_HOLDER, "")).otherwise("")
-    cut = with_settled_columns(
-        with_settled_columns(lowered, text=relevant),
-        lines=F.filter(F.split(text, "\n"), has_cue),
-        paragraphs=F.filter(F.split(text, _BLANK_LINE), has_cue),
-    )
-    wholes = F.array(F.array_join("lines", "\n"), F.array_join("paragraphs", "\n"), F.when(is_license, text))
-    return cut.select(
+    # The split also drops names and years, which differ from file to file and would outweigh a short notice.
+    sections = F.when(is_license | has_cue(text), F.transform(F.split(text, f"{_COPYRIGHT_HOLDER}|{_RULED_LINE}"), cut))
+    return with_settled_columns(lowered, sections=sections).select(
         "file",
         "folders",
         "is_license",
         _directory(F.col("file.repo"), F.col("folders")).alias("directory"),
-        F.array_except(F.array_compact(F.concat("lines", "paragraphs", wholes)), F.lit([""])).alias("passages"),
+        F.transform("sections", passages).alias("passages"),
     )
 
 

@@ -52,6 +52,23 @@ def test_headers_licence_files_and_inheritance(spark):
     assert_rows(scanned.drop("score"), [(doc_id, *case[:2], *case[3:]) for doc_id, case in numbered])
 
 
+def test_a_licence_file_is_known_by_its_title_and_not_by_what_it_bundles(spark):
+    terms = f"\n\n{COPYRIGHT}\n{prose(Random(15), 3000)}\n\n"
+    bundled = f"\n\nThis product includes libwidget.\n\n{COPYRIGHT}{TEMPLATES['BSD-2-Clause'][-1]}"
+    openings = {
+        "GPL-2.0": "    GNU GENERAL PUBLIC LICENSE\n       Version 2, June 1991",
+        "GPL-3.0": "    GNU GENERAL PUBLIC LICENSE\r\n       Version 3, 29 June 2007",
+        "LGPL-3.0": "    GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007",
+        "Apache-2.0": "\n    Apache License\n  Version 2.0, January 2004\n http://www.apache.org/licenses/",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal",
+        "MIT": f"{COPYRIGHT}{COPYRIGHT}{TEMPLATES['MIT'][-1]}",
+        "BSD-3-Clause": f"{COPYRIGHT}{TEMPLATES['BSD-3-Clause'][-1]}",
+    }
+    rows = [(0, license, "COPYING", opening + terms + bundled) for license, opening in openings.items()]
+    scanned = scan_licenses(documents(spark, rows, FILES))
+    assert_rows(scanned.select("repo", "license"), [(license, license) for license in openings])
+
+
 def test_scores_are_cosines_of_tf_idf_vectors(spark):
     template, texts = "free license for all all", ["free license", "license for some", "license all all all"]
     counts = [Counter(text.split()) for text in [template, *texts]]
