@@ -9,12 +9,17 @@ al., "Query-Adaptive Locality Sensitive Hashing", 2008; Lv et al., "Multi-Probe
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-# The standard deviation, in lattice units, of each projected difference between two vectors at the threshold.
-GAP_AT_THRESHOLD = 0.17
+# The cell sizes to choose from, as the standard deviation, in lattice units, of each projected difference between
+# two vectors at the threshold.
+GAPS_AT_THRESHOLD = np.geomspace(0.14, 0.26, 12)
+# Lattice points per table. With only one, the few cells near the origin would hold too large a share of the vectors.
+BLOCK_COUNTS = range(2, 17)
 _TRIALS = 8000
 # Vectors and directions are rounded to whole multiples of these fractions. Their products then add up exactly, so a
 # vector gets the same cells on every machine and in every batch.
@@ -51,6 +56,29 @@ def nearest_facets(residuals: np.ndarray) -> np.ndarray:
     return np.where((((whole - halves) * residuals).sum(axis=1) >= 0)[:, None], whole, halves)
 
 
+class BlockOdds(NamedTuple):
+    """How often two vectors decode to the ``same`` point in one block, and how often only a probe is ``bridging``."""
+
+    same: float
+    bridging: float
+
+    @classmethod
+    def simulated(cls, scale: float, cosine: float) -> BlockOdds:
+        """From random pairs, since projections depend on nothing but the angle."""
+        random = np.random.default_rng(0)
+        first, noise = random.standard_normal((2, _TRIALS, 8))
+        shifts = random.uniform(0, 2, (_TRIALS, 8))
+        a, b = (side * scale + shifts for side in (first, cosine * first + math.sqrt(1 - cosine**2) * noise))
+        home_a, home_b = nearest_points(a), nearest_points(b)
+        step = home_b - home_a
+        bridged = (nearest_facets(a - home_a) == step).all(axis=1) | (nearest_facets(b - home_b) == -step).all(axis=1)
+        return cls(max(1, np.count_nonzero(~step.any(axis=1))) / _TRIALS, float(bridged.mean()))
+
+    def meeting_rate(self, n_blocks: int) -> float:
+        """The probability of meeting in a table: all blocks agree, or all but one that a probe bridges."""
+        return self.same ** (n_blocks - 1) * (self.same + n_blocks * self.bridging)
+
+
 @dataclass(frozen=True)
 class LatticeHash:
     """``n_tables`` independent tables of ``n_blocks`` lattice points. A larger ``scale`` makes the cells smaller."""
@@ -64,20 +92,24 @@ class LatticeHash:
     def tuned(cls, n_vectors: int, threshold: float, recall: float, chance_meetings: int) -> LatticeHash:
         """The tables that find a pair at the cosine ``threshold`` with probability ``recall``, closer ones more often.
 
-        Blocks are added until a vector meets ``chance_meetings`` unrelated ones per table at most, and tables until
-        the recall is reached. Both follow from simulated pairs, since projections depend on nothing but the angle.
+        Each cell size gets as many blocks as keep a vector from meeting more than ``chance_meetings`` unrelated ones
+        per table, and as many tables as reach the recall. The size that sends a vector to the fewest cells is taken.
         """
-        scale = GAP_AT_THRESHOLD / math.sqrt(2 - 2 * min(threshold, 0.9999))
-        per_block = max(cls(1, 1, scale).meeting_rate(0.0), 1 / _TRIALS)
-        n_blocks = max(2, math.ceil(math.log(chance_meetings / max(1, n_vectors)) / math.log(min(per_block, 0.5))))
-        found = min(max(cls(1, n_blocks, scale).meeting_rate(threshold), 1 / _TRIALS), recall)
-        return cls(math.ceil(math.log(1 - recall) / math.log(1 - found)), n_blocks, scale)
-
-    def meeting_rate(self, cosine: float) -> float:
-        """The probability that two vectors at this cosine meet in one table."""
-        first, noise = np.random.default_rng(self.seed).standard_normal((2, _TRIALS, 8 * self.n_blocks))
-        a, b = self._decode(first, 0), self._decode(cosine * first + math.sqrt(1 - cosine**2) * noise, 0)
-        return float(((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).mean())
+
+        def options() -> Iterator[tuple[float, LatticeHash]]:
+            for scale in (GAPS_AT_THRESHOLD / math.sqrt(2 - 2 * min(threshold, 0.9999))).tolist():
+                close, unrelated = BlockOdds.simulated(scale, threshold), BlockOdds.simulated(scale, 0.0)
+                for n_blocks in BLOCK_COUNTS:
+                    n_tables = math.ceil(math.log1p(-recall) / math.log1p(-min(close.meeting_rate(n_blocks), recall)))
+                    excess = max(0, n_vectors * unrelated.meeting_rate(n_blocks) - chance_meetings)
+                    yield excess, cls(n_tables, n_blocks, scale)
+
+        return min(options(), key=lambda option: (option[0], option[1].n_cells, -option[1].scale))[1]
+
+    @property
+    def n_cells(self) -> int:
+        """The cells that one vector goes to, over all tables."""
+        return self.n_tables * (self.n_blocks + 1)
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """Per unit vector, the 64-bit names of its home cell (first) and its probes in one table."""

@@ -88,7 +88,7 @@ def _search(distinct: DataFrame, lattice: LatticeHash, rule: CosineRule) -> Data
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        cells = np.zeros((len(vectors), lattice.n_tables * per_table), np.int64)
+        cells = np.zeros((len(vectors), lattice.n_cells), np.int64)
         for rows, units in _unit_vectors(vectors):
             cells[rows] = np.hstack([lattice.cells(units, table) for table in range(lattice.n_tables)])
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())

@@ -44,7 +44,7 @@ def test_points_decode_to_the_nearest_lattice_point_and_facet():
     assert (nearest_facets(points - nearest) == ROOTS[leanings.argmax(axis=1)]).all()
 
 
-@pytest.mark.parametrize("n_vectors", [0, 10**7])
+@pytest.mark.parametrize("n_vectors", [0, 10**4, 10**5, 10**7, 10**9])
 def test_recall_at_the_threshold_does_not_depend_on_the_size(n_vectors):
     random, lattice = np.random.default_rng(2), LatticeHash.tuned(n_vectors, 0.9, 0.98, 256)
     first = units(random.standard_normal((2000, 64)))
@@ -53,6 +53,14 @@ def test_recall_at_the_threshold_does_not_depend_on_the_size(n_vectors):
     assert np.any([(a == b[:, :1]) | (b == a[:, :1]) for a, b in cells], axis=(0, 2)).mean() >= 0.96
 
 
+@pytest.mark.parametrize("n_vectors", [10**4, 10**5, 10**6])
+def test_chance_meetings_stay_near_their_allowance(n_vectors):
+    lattice = LatticeHash.tuned(n_vectors, 0.9, 0.98, 256)
+    first, second = (units(side) for side in np.random.default_rng(5).standard_normal((2, 1000, 64)))
+    a, b = lattice.cells(first, 0)[:, None], lattice.cells(second, 0)[None]
+    assert ((a == b[..., :1]) | (b == a[..., :1])).any(axis=2).mean() * n_vectors <= 2 * 256
+
+
 def test_the_query_recalls_pairs_just_above_the_threshold_and_none_below(spark, folder_with):
     random = np.random.default_rng(3)
     first = units(random.standard_normal((600, 64)))
