@@ -25,7 +25,7 @@ from alarmweave.llm.rows import content_digest
 from alarmweave.llm.runtime import workspace
 from alarmweave.operators.hot_keys import join_summary
 from alarmweave.operators.tiling import self_tiles
-from alarmweave.scratch import materialize, materialize_counted
+from alarmweave.scratch import materialize
 
 _MEMBERS_AT_ONCE = 2048
 
@@ -59,15 +59,16 @@ def embedding_components(vectors: DataFrame, rule: CosineRule = CosineRule()) ->
     """
     digest = content_digest(F.col("embedding").cast("string")).alias("digest")
     usable = vectors.where(_has_direction("embedding")).select("vec_id", "embedding", digest)
+    lattice = LatticeHash.tuned(vectors.count(), rule.threshold, rule.recall, rule.chance_meetings)
     with workspace(vectors.sparkSession) as keep:
-        distinct, count = materialize_counted(
+        distinct = materialize(
             usable.groupBy("digest", "embedding")
             .agg(F.min("vec_id").alias("label"), F.count("*").alias("n_rows"))
-            .withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
+            .withColumns({"node": F.xxhash64(F.monotonically_increasing_id()), "cells": _cells("embedding", lattice)})
         )
-        found = _search(distinct, LatticeHash.tuned(count, rule.threshold, rule.recall, rule.chance_meetings), rule)
+        found = _search(distinct, lattice, rule)
         n_others = found.groupBy("node").agg(F.sum("n_links").alias("n_others"))
-        nodes = distinct.drop("embedding").join(n_others, "node", "left").fillna(0, "n_others")
+        nodes = distinct.drop("embedding", "cells").join(n_others, "node", "left").fillna(0, "n_others")
         labelled = keep(label_components(nodes, found.where(F.col("node") != F.col("other"))))
     linked = join_summary(usable.drop("embedding"), labelled, "digest", spread=["vec_id"]).select(
         "vec_id", (F.col("n_others") + F.col("n_rows") - 1).alias("n_links"), F.col("label").alias("component_id")
@@ -82,9 +83,8 @@ def _has_direction(vector: str) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _search(distinct: DataFrame, lattice: LatticeHash, rule: CosineRule) -> DataFrame:
-    """Rows of a ``node``, some of its ``n_links`` and an ``other`` node of its component."""
-    per_table = lattice.n_blocks + 1
+def _cells(vector: str, lattice: LatticeHash) -> Column:
+    """Table by table, the vector's home cell and then its probes."""
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
@@ -93,13 +93,19 @@ def _search(distinct: DataFrame, lattice: LatticeHash, rule: CosineRule) -> Data
             cells[rows] = np.hstack([lattice.cells(units, table) for table in range(lattice.n_tables)])
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
 
+    return cells_of(vector)
+
+
+def _search(distinct: DataFrame, lattice: LatticeHash, rule: CosineRule) -> DataFrame:
+    """Rows of a ``node``, some of its ``n_links`` and an ``other`` node of its component."""
+    per_table = lattice.n_blocks + 1
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in whole_groups(batches, "tile", _MEMBERS_AT_ONCE):
             for rows, units in _unit_vectors(members["embedding"]):
                 yield _links(members.drop_columns("embedding").take(rows), units, lattice, rule.threshold)
 
-    hashed = materialize(distinct.select("node", "n_rows", "embedding", cells_of("embedding").alias("cells")))
-    members = hashed.select("node", "n_rows", "embedding", F.posexplode("cells").alias("place", "cell"))
+    members = distinct.select("node", "n_rows", "embedding", F.posexplode("cells").alias("place", "cell"))
     tiles = self_tiles(members, ["cell"], "node", rule.block_rows).select(
         F.xxhash64("cell", "_tile").alias("tile"),
         F.col("_side").alias("side"),
