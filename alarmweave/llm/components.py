@@ -61,12 +61,12 @@ def _roots(links: DataFrame, links_per_task: int) -> DataFrame:
     parents = materialize(trees.groupBy("node").agg(F.min("root").alias("parent")))
     bridges = trees.join(parents, "node").where(F.col("root") != F.col("parent")).select("root", "parent").distinct()
     above = _roots(bridges.toDF("node", "other"), links_per_task)
-    roots = materialize(
-        parents.join(above.toDF("parent", "root"), "parent", "left").select(
-            "node", F.coalesce("root", "parent").alias("root")
-        )
-    )
-    release(trees, parents, above)
+    # A hub is the parent of all its neighbours, in however many ranges they lie.
+    n_children = parents.groupBy("parent").agg(F.count("*").alias("n_rows"))
+    families = materialize(n_children.join(above.toDF("parent", "root"), "parent", "left"))
+    adopted = join_summary(parents, families, "parent", spread=["node"])
+    roots = materialize(adopted.select("node", F.coalesce("root", "parent").alias("root")))
+    release(trees, parents, above, families)
     return roots
 
 

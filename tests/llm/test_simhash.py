@@ -70,6 +70,13 @@ def test_components_of_chains_and_hubs_span_many_tasks(spark):
     assert_rows(labelled.select("id", "label"), enumerate(smallest_reachable(list(range(310)), links)))
 
 
+def test_a_hub_that_is_the_root_of_many_ranges_labels_all_its_neighbours(spark):
+    nodes = spark.range(3002).select(F.col("id").alias("node"), F.col("id").alias("label"))
+    links = spark.range(1, 3001).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("other"))
+    labelled = label_components(nodes, links, links_per_task=500)
+    assert_rows(labelled.groupBy("label").count(), [(0, 3001), (3001, 1)])
+
+
 def test_the_query_matches_brute_force_on_copies_and_odd_rows(spark, folder_with):
     random = Random(4)
     originals = [prose(random, 400) for _ in range(4)]
