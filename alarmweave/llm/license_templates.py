@@ -3,6 +3,8 @@ its title and standard header."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _MIT = """
@@ -131,3 +133,11 @@ TEMPLATES: dict[str, tuple[str, ...]] = dict(
         (PROPRIETARY, ("All rights reserved.",)),
     ]
 )
+
+
+def with_templates_from(folder: str) -> dict[str, tuple[str, ...]]:
+    """The built-in templates and the whole texts in a local ``folder`` of files named ``<SPDX identifier>.txt``."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("*.txt"))}
+    if not texts:
+        raise FileNotFoundError(f"no licence text (*.txt) in {folder}")
+    return TEMPLATES | {name: (*TEMPLATES.get(name, ()), text) for name, text in texts.items()}

@@ -1,4 +1,4 @@
-"""The command line writes a query's result once."""
+"""Each command writes its result to a new folder."""
 
 from __future__ import annotations
 
@@ -15,3 +15,32 @@ def test_a_query_is_written_to_a_new_folder_only(spark, folder_with, tmp_path):
     assert_rows(spark.read.parquet(arguments[-1]).select("doc_id", "length", "offset"), [(1, 3, 0)])
     with pytest.raises(FileExistsError):
         main(arguments)
+
+
+def test_licences_are_scanned_with_the_users_own_templates(spark, folder_with, tmp_path):
+    # A licence that is made up for the test.
+    terms = "Everyone may polish these widgets on Tuesdays.\n\nNobody may sell a polished widget."
+    (tmp_path / "LicenseRef-Widget-1.0.txt").write_text(terms)
+    rows = [(1, "a", "LICENSE", terms), (2, "a", "src/x.c", ""), (3, "b", "y.c", "Released under the MIT License.")]
+    folder = folder_with(files=documents(spark, rows, "doc_id bigint, repo string, path string, text string"))
+    main(["scan_licenses", f"{folder}/files.parquet", f"{tmp_path}/out", "--templates", str(tmp_path)])
+    found = spark.read.parquet(f"{tmp_path}/out").select("doc_id", "license")
+    assert_rows(found, [(1, "LicenseRef-Widget-1.0"), (2, "LicenseRef-Widget-1.0"), (3, "MIT")])
+
+
+def test_a_later_batch_loses_the_lines_of_an_earlier_one(spark, folder_with, tmp_path):
+    footer = "f" * 40
+    batches = {"monday": [(number, footer) for number in range(4)], "tuesday": [(9, f"news\n{footer}")]}
+    folder = folder_with(**{name: documents(spark, rows).select("doc_id", "text") for name, rows in batches.items()})
+    for name in batches:
+        options = ["--index", f"{tmp_path}/index", "--batch", name]
+        main(["add_line_batch", f"{folder}/{name}.parquet", f"{tmp_path}/{name}", *options])
+    assert_rows(spark.read.parquet(f"{tmp_path}/tuesday"), [(9, "news", 2, 1)])
+
+
+def test_pages_go_to_archives_and_back(spark, folder_with, tmp_path):
+    folder = folder_with(pages=documents(spark, [(1, "urn:a", "<p>")], "page_id bigint, url string, html string"))
+    main(["write_warc", f"{folder}/pages.parquet", f"{tmp_path}/crawl", "--captured-at", "2020-01-02T04:04:05+01:00"])
+    main(["read_warc", f"{tmp_path}/crawl", f"{tmp_path}/records"])
+    records = spark.read.parquet(f"{tmp_path}/records").selectExpr("url", "payload", "headers['warc-date']")
+    assert_rows(records, [("urn:a", b"<p>", "2020-01-02T03:04:05Z")])
