@@ -6,12 +6,9 @@ work on slices of a key's rows and stitch the slices together from one summary r
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmweave.scratch import materialize
@@ -38,52 +35,47 @@ def successive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, total: str) -> DataFrame:
     """Add each row's ``number`` within its key, from 1 in ``order``, and the key's ``total`` of rows.
 
-    The rows are shuffled once and come back in their sorted ranges. They are numbered inside each slice. Only its
-    first and last key can continue in another, so at most two corrections per slice are broadcast.
+    The rows are shuffled once and come back in their sorted ranges. Only the busiest keys are cut across slices.
+    Their rows are numbered by their place in a slice plus a shift, of which two per slice at most are broadcast.
     """
-    placed = _in_even_slices(rows, [*keys, *order], _run=_place_in_run(F.to_json(F.struct(*keys))))
-    by_key, n_rows = Window.partitionBy(*keys), F.col("_run.n_rows")
-    corrections = placed.where(F.col("_run.is_outer") & (F.col("_run.number") == 1)).select(
-        *keys,
-        "_slice",
-        (F.sum(n_rows).over(by_key.orderBy("_slice")) - n_rows).alias("_earlier"),
-        F.sum(n_rows).over(by_key).alias("_total"),
+    placed = materialize(_with_places(number_quiet_keys(rows, keys, order)))
+    n_so_far = F.sum("_n_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        placed.where("_is_busy")
+        .groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_n_rows"), F.max("_place").alias("_last"))
+        .select(*keys, "_slice", (n_so_far - F.col("_last")).alias("_shift"))
     )
-    return placed.join(F.broadcast(corrections), [*keys, "_slice"], "left").select(
+    return placed.join(F.broadcast(shifts), [*keys, "_slice"], "left").select(
         *rows.columns,
-        (F.col("_run.number") + F.zeroifnull("_earlier")).alias(number),
-        F.coalesce("_total", n_rows).alias(total),
+        F.coalesce(F.col("_place") + F.col("_shift"), "_number").alias(number),
+        F.col("_total").alias(total),
     )
 
 
-def _place_in_run(key: Column) -> Column:
-    """In a partition sorted by ``key``: a row's ``number`` among the ``n_rows`` with its key, and whether that key
-    ``is_outer``, the partition's first or last. A window could tell the same only after another shuffle."""
-
-    def described(lengths: np.ndarray, first_is_outer: bool) -> pa.Array:
-        n_rows = np.repeat(lengths, lengths)
-        places = np.arange(len(n_rows))
-        numbers = places + 1 - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        is_outer = (places < lengths[0]) & first_is_outer
-        return pa.StructArray.from_arrays([numbers, n_rows, is_outer], ["number", "n_rows", "is_outer"])
-
-    @F.arrow_udf("number long, n_rows long, is_outer boolean")
-    def places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        open_key, n_open, at_start = None, 0, True
-        for keys in batches:
-            lengths = np.diff(pc.run_end_encode(keys, run_end_type=pa.int64()).run_ends.to_numpy(), prepend=0)
-            if keys[0].as_py() == open_key:
-                lengths[0] += n_open
-            elif n_open:
-                lengths = np.append(n_open, lengths)
-            open_key, n_open = keys[-1].as_py(), lengths[-1]
-            if len(lengths) > 1:
-                yield described(lengths[:-1], at_start)
-                at_start = False
-        if n_open:
-            yield described(np.array([n_open]), True)
-
-    return places_in_runs.asNondeterministic()(key)
+def number_quiet_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort into ranges; adds each key's ``_total``, whether it ``_is_busy``, and for the other keys a ``_number``.
+
+    As many keys count as busy as there are ranges, so any other holds less than one range's share of the rows.
+    """
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = rows.groupBy(*keys).agg(F.count("*").alias("_n_busy")).orderBy(F.desc("_n_busy"), *keys).limit(n_ranges)
+    is_busy = F.col("_n_busy").isNotNull()
+    # A range never cuts a piece, so the window needs no shuffle of its own. A quiet key is a single piece.
+    piece = F.when(is_busy, F.struct(*order, F.spark_partition_id().alias("_source")))
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.join(F.broadcast(busiest), list(keys), "left")
+        .withColumn("_piece", piece)
+        .repartitionByRange(*keys, "_piece")
+        .select(
+            *rows.columns,
+            is_busy.alias("_is_busy"),
+            F.row_number().over(in_piece).alias("_number"),
+            F.coalesce("_n_busy", F.count("*").over(whole_piece)).alias("_total"),
+        )
+    )
 
 
 def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
@@ -95,7 +87,7 @@ def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Data
     in_slice = Window.partitionBy(key, "_slice").orderBy("_place")
     changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
     pieces = materialize(
-        _in_even_slices(rows, [key, *order], _place=F.monotonically_increasing_id())
+        _in_even_slices(rows, [key, *order])
         .withColumn("_piece", F.count_if(changed).over(in_slice))
         .groupBy(key, "_slice", "_piece", value)
         .agg(F.min(order[0]).alias("start"), F.count("*").alias("n_rows"))
@@ -130,11 +122,16 @@ def streaks(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Data
     )
 
 
-def _in_even_slices(rows: DataFrame, order: Sequence[str], **in_order: Column) -> DataFrame:
-    """Sort into ranges of about equal size; adds the ``_slice``, and columns that are computed ``in_order`` there.
+def _in_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort into ranges of about equal size, with each row's ``_slice`` and ``_place``.
 
     The result is materialized because range bounds differ from one evaluation to the next. The input
     partition breaks ties, so that even a flood of identical rows is divided.
     """
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
-    return materialize(ranged.sortWithinPartitions(*order).withColumns({"_slice": F.spark_partition_id(), **in_order}))
+    return materialize(_with_places(ranged.sortWithinPartitions(*order)))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as ``_slice``, and a ``_place`` that rises by one from row to row within it."""
+    return rows.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

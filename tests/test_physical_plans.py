@@ -12,7 +12,7 @@ from alarmweave.jobs.low_high_association import with_labels
 from alarmweave.learning.code_causes import with_uplink_onsets
 from alarmweave.operators.heads import banded, head_sets
 from alarmweave.operators.links import element_links
-from alarmweave.operators.ordering import number_rows
+from alarmweave.operators.ordering import number_quiet_keys, number_rows
 from alarmweave.operators.validation import Intake, TimeRule
 from alarmweave.plans.elements import DICTIONARY_SHARDS, noisiest_elements, write_dictionary
 from alarmweave.plans.tuning import reviewed_pair_accuracy
@@ -75,6 +75,18 @@ def test_the_dictionary_shuffles_its_rows_once(spark, sample_dir, tmp_path, plan
     assert len(list(tmp_path.rglob("part-*"))) < DICTIONARY_SHARDS + 8
 
 
+def test_rows_are_numbered_in_their_ranges_without_python(spark, sample_dir, plan_of, no_broadcasts_by_size):
+    plan = plan_of(number_quiet_keys(read_clean_alarms(spark, sample_dir), ["ne"], ["event_time"]))
+    shuffles = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step) and "alarm_text" in step]
+    assert len(shuffles) == 1 and "Python" not in plan
+
+
+def test_a_flood_of_identical_rows_is_numbered_in_several_tasks(spark, no_broadcasts_by_size):
+    flood = spark.range(8000, numPartitions=8).selectExpr("if(id % 100 = 0, string(id), 'hot') as ne", "0 as time")
+    counts = rows_per_task(number_quiet_keys(flood, ["ne"], ["time"]))
+    assert sum(counts) == 8000 and max(counts) <= 2500
+
+
 def test_reviews_are_scored_without_a_set_join(spark, sample_dir, plan_of):
     assert "signature" not in plan_of(reviewed_pair_accuracy(spark, sample_dir))
 
