@@ -5,7 +5,9 @@ few rarest signatures of each. So fingerprints are partitioned by length, in ste
 those signatures in their own partition and the next. A *cell* is one such signature in one partition.
 
 The members of a cell are not paired off. Each is first compared with the cell's leader alone, which joins up even a
-huge group of near copies. Only members still outside the cell's largest class are then compared with the others.
+huge group of near copies. Only members still outside the cell's largest class are then compared with the others,
+and only if both have enough signatures left after the cell's own to reach the threshold (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008).
 """
 
 from __future__ import annotations
@@ -44,16 +46,20 @@ def spot_signature_classes(docs: DataFrame, threshold: float = 0.8, rule: SpotRu
             .agg(F.min("doc_id").alias("label"), F.count("*").alias("n_rows"))
             .withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
         )
-        members = materialize(_cell_members(sets, threshold - _ROUNDING))
+        ratio = threshold - _ROUNDING
+        members = materialize(_cell_members(sets, ratio))
         to_leaders = _verified(members.select("node", "leader"), sets, threshold)
-        others = _verified(_open_pairs(members, sets, to_leaders), sets, threshold)
+        others = _verified(_open_pairs(members, sets, to_leaders, ratio), sets, threshold)
         labelled = materialize(label_components(sets.drop("fingerprint"), to_leaders.union(others)))
         classes = join_summary(rows.drop("fingerprint"), labelled, "digest", spread=["doc_id"])
         return keep(classes.select("doc_id", F.col("label").alias("class_id")))
 
 
 def _cell_members(sets: DataFrame, ratio: float) -> DataFrame:
-    """``cell``, ``node`` and the cell's ``leader``, for cells with several members."""
+    """``cell``, ``node`` and the cell's ``leader``, for cells with several members.
+
+    Of the node's ``size`` signatures, ``n_left`` are that of the cell and the commoner ones.
+    """
     size = F.col("size")
     sized = with_settled_columns(sets, size=(F.length("fingerprint") / SIGNATURE_BYTES).cast("int")).where(size > 0)
     signature = F.substring("fingerprint", F.col("place") * SIGNATURE_BYTES + 1, SIGNATURE_BYTES).alias("signature")
@@ -66,18 +72,19 @@ def _cell_members(sets: DataFrame, ratio: float) -> DataFrame:
         join_summary(postings, shared, "signature", spread=["node"])
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n_rows", "signature"))).alias("by_rarity"))
-        .select("node", "size", F.inline(F.slice("by_rarity", 1, n_indexed)))
+        .select("*", F.posexplode(F.slice("by_rarity.signature", 1, n_indexed)).alias("rank", "signature"))
+        .select("node", "size", "signature", (F.size("by_rarity") - F.col("rank")).alias("n_left"))
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .select("node", F.xxhash64("signature", "partition").alias("cell"))
+        .select("node", "size", "n_left", F.xxhash64("signature", "partition").alias("cell"))
     )
     cells = members.groupBy("cell").agg(F.min("node").alias("leader"), F.count("*").alias("n_rows"))
     return join_summary(members, materialize(cells.where(F.col("n_rows") > 1)), "cell", spread=["node"])
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame, ratio: float) -> DataFrame:
     """The pairs in a cell that ``links`` do not connect yet. One of the two lies outside the cell's largest class."""
     classes = label_components(sets.select("node", F.col("node").alias("label")), links)
-    known = materialize(members.select("cell", "node").join(classes, "node"))
+    known = materialize(members.select("cell", "node", "size", "n_left").join(classes, "node"))
     largest = materialize(
         known.groupBy("cell", "label")
         .count()
@@ -86,7 +93,10 @@ def _open_pairs(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFr
     )
     outsiders = join_summary(known, largest, "cell", spread=["node"]).where(F.col("label") != F.col("main"))
     pairs = tiled_join(materialize(outsiders.select(known.columns)), known, ["cell"])
-    return pairs.where(F.col("a.label") != F.col("b.label")).select("a.node", "b.node")
+    # This bound holds in the cell of a pair's rarest common signature, and one cell is enough to find the pair.
+    most_shared = F.least("a.n_left", "b.n_left")
+    could_link = most_shared >= ratio * (F.col("a.size") + F.col("b.size") - most_shared)
+    return pairs.where((F.col("a.label") != F.col("b.label")) & could_link).select("a.node", "b.node")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
