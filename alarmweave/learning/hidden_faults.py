@@ -9,8 +9,8 @@ and their number grows with the network:
 3. Expectation-maximization divides every head among its element's faults and a background of noise and
    storms. This is non-negative matrix factorization under a Poisson likelihood, on the sparse support.
 
-Elements of every size take part. The first two steps find their candidates by min-hashing, so an element is
-compared a fixed number of times and its work is about linear in its heads.
+Elements of every size take part. The first step links look-alikes by min-hashing, since a community needs only some
+of its links. The second is an exact join on single buckets: an element gets every fault that it qualifies for.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.graph import propagate_labels
 from alarmweave.operators.heads import head_sets
 from alarmweave.operators.hot_keys import join_summary
+from alarmweave.operators.set_join import OverlapTest, overlapping_pairs
 from alarmweave.plans.confounders import without_storms
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 from alarmweave.sources.tables import read_clean_alarms
@@ -75,28 +76,38 @@ def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), (F.count("*") / totals["n_heads"]).alias("bucket_share")),
         n_busy_buckets=F.expr("percentile(bucket, 0.75, n_rows) - percentile(bucket, 0.25, n_rows) + 1"),
     )
+
     # Chance is taken to scatter heads over the middle half of the period, which allows for daily rhythms and stray
     # dates. By the Chernoff bound it would then give such an overlap with less than one element of the network.
-    shared, expected = F.col("n_shared"), F.col("a.n_heads") * (F.col("b.n_heads") / measures["n_busy_buckets"])
-    beyond_chance = (shared > expected) & (
-        shared * F.log(shared / expected) - shared + expected > math.log(max(n_elements, 1))
-    )
+    def beyond_chance(size_a: Column, size_b: Column, shared: Column) -> Column:
+        expected = size_a * (size_b / measures["n_busy_buckets"])
+        surprise = shared * F.log(shared / expected) - shared + expected
+        return (shared > expected) & (surprise > math.log(max(n_elements, 1)))
+
+    sizes, shared = (F.col("a.n_heads"), F.col("b.n_heads")), F.col("n_shared")
     sketched = materialize(_sketches(sets))
-    alike = _meetings(sketched, sketched).where(
-        beyond_chance & (jaccard(shared, F.col("a.n_heads"), F.col("b.n_heads")) > LOOK_ALIKE)
-    )
+    alike = _meetings(sketched, sketched).where(beyond_chance(*sizes, shared) & (jaccard(shared, *sizes) > LOOK_ALIKE))
     faults = _suggested_faults(sets, alike.where(F.col("a.ne") != F.col("b.ne")))
     answering = (
-        _meetings(sketched, _sketches(faults))
-        .where(beyond_chance & (shared >= ANSWERED_SHARE * F.col("b.n_heads")))
+        _memberships(sets, faults, beyond_chance)
         .select("a.ne", "a.n_heads", "b.ne", F.array_intersect("a.heads", "b.heads"))
         .toDF("ne", "n_heads", "fault", "both")
-        .distinct()
         .select("ne", "n_heads", "fault", F.explode("both").alias("bucket"))
     )
     return join_summary(answering, shares, "bucket", spread=["ne"]).drop("n_rows")
 
 
+def _memberships(sets: DataFrame, faults: DataFrame, beyond_chance: OverlapTest) -> DataFrame:
+    """Each element ``a`` once with every fault ``b`` of whose buckets it answers enough, and ``beyond_chance``.
+
+    Whoever answers half of a fault's ``n`` buckets answers one of any ``n // 2 + 1``, so the fault is joined on that
+    many and the element on all its heads. Signatures of one bucket keep the rows of even the largest sets linear.
+    """
+    elements = sets.select("ne", "heads", "n_heads", F.lit(1).alias("least"))
+    faults = faults.withColumn("least", F.ceil(ANSWERED_SHARE * F.col("n_heads")).cast("int"))
+    return overlapping_pairs(elements, F.col("least"), beyond_chance, others=faults, length=1)
+
+
 def _sketches(sets: DataFrame) -> DataFrame:
     """Each set as the struct ``member``, with its ``sketches``: hashes of its first heads in several orders."""
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from alarmweave.learning.code_causes import causal_edges
 from alarmweave.learning.code_vectors import embed_codes
-from alarmweave.learning.hidden_faults import BACKGROUND, fault_weights
+from alarmweave.learning.hidden_faults import BACKGROUND, _possible_causes, fault_weights
 from alarmweave.learning.missing_codes import missing_code_prediction, predict_codes
 from alarmweave.learning.next_day import PREDICTED_DAY, history_views, next_day_alarm_risk, predict_day
 from alarmweave.learning.pair_causes import pair_cause_classifier, score_reviews
 from alarmweave.learning.rhythms import cluster_profiles, element_rhythm_clusters, hourly_profiles
 from alarmweave.shared_sql import KEPT, head_sets
 from alarmweave.sources.tables import read_clean_alarms, read_table
-from tests.builders import alarm, cleaned, frame, series
+from tests.builders import alarm, cleaned, frame, head_set_frame, series
 from tests.comparing import assert_rows, rows_of, sql_rows
 
 
@@ -181,6 +181,26 @@ def test_an_element_under_two_faults_gets_weight_in_both(spark):
     assert weights == pytest.approx(expected | {("both_0", "1_1"): 2 / 3, ("both_0", "4_2"): 1 / 3}, abs=0.2)
 
 
+def test_memberships_match_brute_force_among_thousands_of_faults_that_share_buckets(spark):
+    random = Random(14)
+    faults = {f"{number}_1": random.sample(range(0, 2016, 2), random.randint(9, 16)) for number in range(2000)}
+    sets = {ne: set(buckets) for fault, buckets in faults.items() for ne in (fault, f"{fault[:-1]}2")}
+    for number in range(200):
+        causes = random.sample(list(faults.values()), 6)
+        answered = (random.sample(own, random.randint(len(own) // 2, len(own))) for own in causes)
+        sets[f"several_{number}"] = set().union(*answered)
+    first, last = np.percentile([bucket for heads in sets.values() for bucket in heads], [25, 75])
+
+    def qualifies(heads, buckets):
+        shared, chance = len(heads.intersection(buckets)), len(heads) * len(buckets) / float(last - first + 1)
+        return 2 * shared >= len(buckets) and shared * np.log(shared / chance) - shared + chance > np.log(len(sets))
+
+    expected = [(ne, fault) for ne in sets for fault in faults if qualifies(sets[ne], faults[fault])]
+    found = _possible_causes(head_set_frame(spark, sets), len(sets)).select("ne", "fault").distinct().collect()
+    assert len(found) == len(expected) > 4800
+    assert set(found) == set(expected)
+
+
 def test_triggers_are_found_and_common_causes_and_storms_are_not(spark):
     random, messages = Random(10), []
 
