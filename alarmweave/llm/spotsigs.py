@@ -19,6 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest, xxh64_intdigest
 
+from alarmweave.llm.arrays import ranges
 from alarmweave.llm.runtime import share
 from alarmweave.llm.segments import SegmentMapper, cuts_around_words
 
@@ -39,11 +40,17 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class SpotRule:
-    """After each of the ``anchors``, every ``spot_distance``-th content word joins a chain of ``chain_length``."""
+    """After each of the ``anchors``, every ``spot_distance``-th content word joins a chain of ``chain_length``.
+
+    A stretch without anchors is long if ``stretch_words`` of its words, or more than ``stretch_share`` of the text's,
+    lie beyond the reach of those chains. Every word of it then starts a chain, which ends with the stretch.
+    """
 
     anchors: frozenset[str] = COMMON_WORDS
     spot_distance: int = 1
     chain_length: int = 2
+    stretch_words: int = 32
+    stretch_share: float = 1 / 3
 
     def __post_init__(self) -> None:
         if self.spot_distance < 1 or self.chain_length < 1:
@@ -55,7 +62,8 @@ class SpotSigs:
 
     A fingerprint is a binary of ascending 64-bit signatures. Case and punctuation do not matter. A text in which no
     anchor is followed by a content word starts a chain at every word, one without words has the hash of its bytes as
-    its only signature, and a null or empty text has none. Two empty fingerprints are fully alike.
+    its only signature, and a null or empty text has none. Two empty fingerprints are fully alike. Long stretches
+    without anchors have chains of their own, so that one anchored line cannot stand for the whole text.
     """
 
     def __init__(self, spark: SparkSession, rule: SpotRule = SpotRule()) -> None:
@@ -141,12 +149,26 @@ class Spotter:
         ends = np.repeat(bounds[1:], np.diff(np.searchsorted(anchors, bounds)))
         signatures, has_chain = self._chains(words, anchors, ~is_anchor, ends)
         signatures, cuts = signatures[has_chain], np.searchsorted(anchors[has_chain], bounds)
+        heads, ends = self._long_stretches(anchors, bounds)
+        unanchored = np.split(self._chains(words, heads, ~is_anchor, ends)[0], np.searchsorted(heads, bounds[1:-1]))
         found = [
-            _packed(signatures[first:end]) or self._without_spots(words[bounds[row] : bounds[row + 1]], text)
+            _packed(np.concatenate([signatures[first:end], unanchored[row]]))
+            if first < end
+            else self._without_spots(words[bounds[row] : bounds[row + 1]], text)
             for row, (text, (first, end)) in enumerate(zip(encoded.dictionary, pairwise(cuts.tolist())))
         ]
         return [found[row] for row in encoded.indices.to_pylist()]
 
+    def _long_stretches(self, anchors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word in a long stretch without anchors, and the end of its stretch."""
+        rule, cuts = self._rule, np.searchsorted(anchors, bounds)
+        starts, ends = np.insert(anchors + 1, cuts[:-1], bounds[:-1]), np.insert(anchors, cuts[1:], bounds[1:])
+        n_unreached = ends - np.insert(anchors + 1 + rule.chain_length * rule.spot_distance, cuts[:-1], bounds[:-1])
+        n_in_text = np.repeat(np.diff(bounds), np.diff(cuts) + 1)
+        is_long = (n_unreached >= rule.stretch_words) | (n_unreached > rule.stretch_share * n_in_text)
+        starts, ends = starts[is_long], ends[is_long]
+        return ranges(starts, ends - starts), np.repeat(ends, ends - starts)
+
     def _chains(
         self, words: np.ndarray, heads: np.ndarray, is_link: np.ndarray, ends: np.ndarray | int
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import combinations
+from itertools import combinations, groupby
 from random import Random
 
 import pyarrow as pa
@@ -25,8 +25,18 @@ def chains(text: str | None, rule: SpotRule = SpotRule()) -> set:
             content = [later for later in words[place + 1 : place + 60] if later not in rule.anchors]
             if chain := content[rule.spot_distance - 1 :: rule.spot_distance][: rule.chain_length]:
                 found.add((word, *chain))
-    everywhere = {tuple(words[at : at + 60 : rule.spot_distance][: 1 + rule.chain_length]) for at in range(len(words))}
-    return found or everywhere or ({text} if text else set())
+
+    def everywhere(run: list[str]) -> set:
+        return {tuple(run[at : at + 60 : rule.spot_distance][: 1 + rule.chain_length]) for at in range(len(run))}
+
+    if not found:
+        return everywhere(words) or ({text} if text else set())
+    for number, (is_anchor, group) in enumerate(groupby(words, rule.anchors.__contains__)):
+        run = list(group)
+        n_unreached = len(run) - (rule.spot_distance * rule.chain_length if number else 0)
+        if not is_anchor and (n_unreached >= rule.stretch_words or n_unreached > rule.stretch_share * len(words)):
+            found |= everywhere(run)
+    return found
 
 
 def jaccard(a: set, b: set) -> float:
@@ -51,6 +61,27 @@ def test_likeness_is_the_jaccard_coefficient_of_the_chains(rule, floor):
         assert pruned_jaccard(a, b, floor) == (exact if exact >= floor else 0)
 
 
+@pytest.mark.parametrize("n_words", [12, 500])
+def test_one_anchored_line_does_not_stand_for_a_text_without_anchors(n_words):
+    # Made-up words stand for prose in a language that has none of the anchors.
+    body, other = (" ".join(f"{stem}{number}" for number in range(n_words)) for stem in ("sana", "kata"))
+    footer = "\nThe end of the page."
+    bare, signed, unrelated = Spotter(SpotRule()).fingerprints(pa.array([body, body + footer, other + footer]))
+    assert pruned_jaccard(signed, unrelated, 0) == 3 / (2 * n_words + 3)
+    assert pruned_jaccard(signed, bare, 0) == n_words / (n_words + 3)
+
+
+@pytest.mark.parametrize("rule", [SpotRule(), SpotRule(spot_distance=2, chain_length=3)])
+def test_long_stretches_count_anywhere_in_a_text_and_never_span_two_texts(rule):
+    around = prose(Random(14), 300)
+    runs = [" ".join(f"w{number}" for number in range(n_words)) for n_words in (20, 31, 32, 33, 34, 37, 38, 90)]
+    texts = [text for run in runs for text in (f"{around} a {run}", "", f"{run} a {around}", f"a {run} a {around}")]
+    spotter = Spotter(rule)
+    fingerprints = spotter.fingerprints(pa.array(texts))
+    assert [len(found) // SIGNATURE_BYTES for found in fingerprints] == [len(chains(text, rule)) for text in texts]
+    assert fingerprints == [spotter.fingerprints(pa.array([text]))[0] for text in texts]
+
+
 def test_menus_case_and_punctuation_do_not_matter(spark):
     rows = [(1, "The cat sat in a warm room", "Home | Login\nTHE cat, sat in a warm room! Imprint"), (2, None, "")]
     spots = SpotSigs(spark)
