@@ -26,8 +26,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 # The natural log frequency of a feature in a language that lacks it.
 UNSEEN_SCORE = -16.0
-# What bounds the broadcast model: the scores in it, and the letters of a word that it can know as a whole.
-MAX_SCORES = 1 << 24
+# The letters of a word that the model can know as a whole.
 MAX_WORD_LETTERS = 48
 
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -35,7 +34,10 @@ _WHOLE_WORD = 0
 
 
 class LanguageModel:
-    """Log frequencies per language of words (``order`` 0) and of the character n-grams of each order."""
+    """Log frequencies per language of words (``order`` 0) and of the character n-grams of each order.
+
+    A language stores scores only for its own features, so the model grows linearly with the languages.
+    """
 
     def __init__(self, frequencies: pa.Table) -> None:
         langs, orders, features = (frequencies[name].to_pylist() for name in ("lang", "order", "feature"))
@@ -45,10 +47,13 @@ class LanguageModel:
         for row, (order, feature) in enumerate(known, start=1):
             self._rows[order][feature] = row
         # Row 0 stands for a word of which not even a letter is known.
-        self._scores = np.full((len(known) + 1, len(self.languages)), UNSEEN_SCORE, np.float32)
-        columns = {lang: column for column, lang in enumerate(self.languages)}
-        rows = [self._rows[order][feature] for order, feature in zip(orders, features)]
-        self._scores[rows, [columns[lang] for lang in langs]] = frequencies["log_frequency"].to_numpy()
+        self._n_rows = len(known) + 1
+        rows = np.array([self._rows[order][feature] for order, feature in zip(orders, features)], np.int32)
+        scores = frequencies["log_frequency"].to_numpy().astype(np.float32)
+        entries: dict[str, list[int]] = defaultdict(list)
+        for entry, lang in enumerate(langs):
+            entries[lang].append(entry)
+        self._scores = [(rows[entries[lang]], scores[entries[lang]]) for lang in self.languages]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Structs of ``lang_pred``, ``score`` and ``n_words``."""
@@ -79,10 +84,18 @@ class LanguageModel:
         rows = np.array([row for some in features for row in some], int)
         owners = np.repeat(np.repeat(np.arange(len(segments)), n_words), n_features)
         shares = np.repeat(1 / n_features, n_features)
-        sums = (np.bincount(owners, column[rows] * shares, len(segments)) for column in self._scores.T)
+        sums = (np.bincount(owners, scores * shares, len(segments)) for scores in self._scores_at(rows))
         packed = np.stack([n_words, *sums], axis=1).astype(np.float32)
         return packed.view(f"V{packed.itemsize * packed.shape[1]}").ravel().tolist()
 
+    def _scores_at(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The scores of ``rows`` in one language after the other."""
+        column = np.full(self._n_rows, UNSEEN_SCORE, np.float32)
+        for own_rows, scores in self._scores:
+            column[own_rows] = scores
+            yield column[rows]
+            column[own_rows] = UNSEEN_SCORE
+
     def _backoff(self, word: str) -> list[int]:
         """The rows of the most specific features of ``word`` that some language knows."""
         if row := self._rows[_WHOLE_WORD].get(word):
@@ -98,22 +111,17 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 2500, max_featur
 
     A language with more than ``docs_per_language`` rows is learned from a sample of that expected size, drawn by a
     hash of ``doc_id`` and text. The model keeps each language's ``max_features`` commonest words and n-grams of each
-    length, ties by their spelling, or fewer if it would otherwise hold over ``MAX_SCORES`` scores. No rows give a
-    model without languages.
+    length, ties by their spelling, however many languages there are. No rows give a model without languages.
     """
     spark = labelled.sparkSession
     limit_batches(spark)
     draw = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")
     rows = labelled.select("lang", "text", draw).where(F.col("lang").isNotNull())
-    max_languages = int((MAX_SCORES / (LONGEST_GRAM + 1)) ** 0.5)
-    sizes = rows.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} different values")
+    sizes = rows.groupBy("lang").count().collect()
     rates = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]).cast("array<string>"),
         F.lit([docs_per_language / n_docs for _, n_docs in sizes]).cast("array<double>"),
     )
-    per_table = min(max_features, MAX_SCORES // ((LONGEST_GRAM + 1) * max(1, len(sizes)) ** 2))
     table = Window.partitionBy("lang", "order")
     frequencies = (
         rows.where(F.col("text").isNotNull() & (F.col("draw") <= rates[F.col("lang")]))
@@ -122,7 +130,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 2500, max_featur
         .agg(F.sum("n").alias("n"))
         .withColumn("log_frequency", F.log(F.col("n") / F.sum("n").over(table)))
         .withColumn("rank", F.row_number().over(table.orderBy(F.desc("n"), "feature")))
-        .where(F.col("rank") <= per_table)
+        .where(F.col("rank") <= max_features)
     )
     return LanguageModel(frequencies.select("lang", "order", "feature", "log_frequency").toArrow())
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
+from itertools import product
 from random import Random
 
 import pytest
@@ -45,6 +47,19 @@ def test_known_words_decide_before_their_letters(spark, model):
     assert [score for *_, score in judged[4:]] == pytest.approx([2 / 3, 1 / 2, 1 / 2])
 
 
+@pytest.mark.parametrize("n_languages", [176, 2000])
+def test_rare_words_stay_known_among_many_languages_and_the_model_stays_small(spark, n_languages):
+    # Made-up languages: the first two share their letters, so only whole words tell them apart.
+    words = ["".join(letters) for letters in product("abcd", repeat=5)]
+    Random(9).shuffle(words)
+    rows = [(0, " ".join(words[:512]), "aa"), (1, " ".join(words[512:]), "bb")]
+    rows += [(number, "xyz", f"rare{number}") for number in range(2, n_languages)]
+    model = fit_languages(documents(spark, rows, LABELLED))
+    judged = identify_languages(documents(spark, enumerate(words)), model).collect()
+    assert sum(row.lang_pred == ("aa" if row.doc_id < 512 else "bb") for row in judged) == len(words)
+    assert len(pickle.dumps(model)) < 1000 * n_languages
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = odd_texts(Random(8))
     lettered = [row for row in rows if any(map(str.isalpha, row[1] or ""))]
