@@ -129,6 +129,20 @@ def test_nearest_sets_match_brute_force(spark, min_shared, block_sets):
     assert_rows(nearest_sets(head_set_frame(spark, sets), names, 4, min_shared, block_sets), expected)
 
 
+def test_a_storm_full_of_ties_is_searched_without_shuffling_heads_or_pairs(spark, capsys):
+    sets = head_set_frame(spark, {f"{number:03}": {0, 5, 10} for number in range(200)})
+    nearest = nearest_sets(sets, sets.select("ne"), 2, 3, block_sets=64)
+    nearest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+    expected = [
+        (f"{number:03}", place, f"{partner:03}", 3, 1.0)
+        for number in range(200)
+        for place, partner in enumerate(sorted({0, 1, 2} - {number})[:2], 1)
+    ]
+    assert_rows(nearest, expected)
+
+
 CROWDED_ROWS = [("hot", number) for number in range(60)] + [("pair", 60), ("pair", 61), ("single", 62)]
 
 
