@@ -9,27 +9,39 @@ Causes that raise no alarm of their own are discounted in two ways. Two backgrou
 equipment raises the code at all, absorb chatter and storms: one follows the activity of the whole network and
 the other that of the same code elsewhere. And a hidden local fault raises its codes in no particular order, so
 an edge is reported only if the cause comes before the effect significantly more often than after it.
+
+Below a busy hub nearly every code precedes every onset, so an onset's possible causes never become rows. They are
+packed once into arrays (see :mod:`~alarmweave.learning.claims`), which each pass reads without a shuffle. The model
+is broadcast: one number per edge, so its size follows from the code list and not from the alarms.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alarmweave.catalog import query
-from alarmweave.functions.sets import array_sum
 from alarmweave.functions.times import time_cell
+from alarmweave.learning.claims import (
+    BACKGROUNDS,
+    SAME_EQUIPMENT,
+    UPLINK,
+    divide_onsets,
+    edge_parts,
+    onset_mark,
+    pack_claims,
+)
 from alarmweave.operators.cleaning import coded, on_equipment
-from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.hot_keys import join_summary
-from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
+from alarmweave.scratch import materialize, materialize_counted, scratch_scope
 from alarmweave.settings import DEFAULTS, BucketGrid
 from alarmweave.sources.tables import read_clean_alarms, read_table
 
-SAME_EQUIPMENT = "same_equipment"
-UPLINK = "uplink"
-BACKGROUNDS = ("network_activity", "code_activity")
 EDGE = ["cause_code", "effect_code", "scope"]
+# The activity of each code in each bucket is broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = 2_000_000
 
 # An edge is reported if it is credited with this many onsets, and this share of those it preceded.
 MIN_TRIGGERED = 5
@@ -59,95 +71,101 @@ def causal_edges(
         onsets, n_onsets = materialize_counted(
             coded(on_equipment(alarms)).groupBy("eqp_id", "bucket", "code").agg(first_second)
         )
-        surroundings = materialize(_surroundings(onsets, n_onsets, uplinks, grid))
-        explanations, exposures = materialize(_explanations(surroundings)), _exposures(onsets, uplinks)
-        edges = _fit_edges(explanations, exposures, tolerance * n_onsets, max_passes)
-        reversed_order = surroundings.select("effect_code", F.inline("after")).groupBy(*EDGE).count()
+        counts = materialize(onsets.groupBy("bucket", "code").count())
+        number = F.row_number().over(Window.orderBy("code")) - 1
+        codes, n_codes = materialize_counted(counts.select("code").distinct().withColumn("number", number))
+        surroundings = _surroundings(onsets, _activity(counts, codes, n_onsets), n_codes, uplinks)
+        claims = materialize(pack_claims(surroundings, n_codes, grid.seconds))
+        seen = materialize(_seen_edges(claims, codes, n_codes, _exposures(onsets, uplinks)))
         return keep(
-            edges.where(~F.col("scope").isin(*BACKGROUNDS))
+            _fit_edges(claims, seen, tolerance * n_onsets, max_passes)
+            .where(~F.col("scope").isin(*BACKGROUNDS))
             .where(F.col("n_triggered") >= F.greatest(F.lit(MIN_TRIGGERED), MIN_CREDITED_SHARE * before))
-            .join(reversed_order, EDGE, "left")
-            .select(*EDGE, "strength", "n_triggered", before, F.zeroifnull("count").alias("n_followed"))
             .where(before - after >= MIN_ORDER_DEVIATIONS * F.sqrt(before + after))
+            .select(*EDGE, "strength", "n_triggered", before, after)
         )
 
 
-def _fit_edges(explanations: DataFrame, exposures: DataFrame, settled_onsets: float, max_passes: int) -> DataFrame:
-    """Divide the onsets among the edges again and again, each time by the strengths that the last division gave.
-
-    The edges into one effect are numbered as ``slot``, and their credited onsets are one array. A situation finds
-    all its claims in there, so a pass shuffles nothing but a partial sum per edge.
-    """
-    edges = materialize(
-        explanations.groupBy(*EDGE)
-        .agg(F.sum("n").alias("n_preceded"))
+def _seen_edges(claims: DataFrame, codes: DataFrame, n_codes: int, exposures: DataFrame) -> DataFrame:
+    """Each ``edge`` that could explain an onset, with its codes, its counts and its cause's ``exposure``."""
+    return (
+        claims.select(F.inline(F.arrays_zip("edges", "n_preceded", "n_followed")))
+        .groupBy(F.col("edges").alias("edge"))
+        .agg(F.sum("n_preceded").alias("n_preceded"), F.sum("n_followed").alias("n_followed"))
+        .where(F.col("n_preceded") > 0)
+        .withColumns(edge_parts(F.col("edge"), n_codes))
+        .join(codes.toDF("cause_code", "cause"), "cause")
+        .join(codes.toDF("effect_code", "effect"), "effect")
         .join(exposures, ["cause_code", "scope"])
-        .withColumn("slot", F.row_number().over(Window.partitionBy("effect_code").orderBy("cause_code", "scope")) - 1)
-    )
-    claim = F.struct("slot", (F.col("scale") / F.col("exposure")).alias("rate"))
-    situations = materialize(
-        explanations.join(edges, EDGE)
-        .groupBy("situation", "effect_code", "n")
-        .agg(F.collect_list(claim).alias("claims"))
     )
-    credits = materialize(_by_effect(edges.withColumns({"credit": F.col("n_preceded") / 2, "earlier": F.lit(0.0)})))
-    for _ in range(max_passes):
-        previous = credits
-        credits, measures = materialize_measured(_divide(situations, credits), moved=F.zeroifnull(F.sum("moved")))
-        release(previous)
-        if measures["moved"] <= settled_onsets:
-            triggered = credits.select("effect_code", F.posexplode("credits").alias("slot", "n_triggered"))
-            strength = F.col("n_triggered") / F.col("exposure")
-            return edges.join(triggered, ["effect_code", "slot"]).withColumn("strength", strength)
-    raise RuntimeError(f"the strengths of the edges did not settle in {max_passes} passes")
 
 
-def _divide(situations: DataFrame, credits: DataFrame) -> DataFrame:
-    total = array_sum(F.transform("claims", lambda claim: F.col("credits")[claim.slot] * claim.rate))
-    earlier = F.col("credits")[F.col("slot")]
-    return _by_effect(
-        with_settled_columns(situations.join(credits, "effect_code"), total=total)
-        .select("effect_code", "n", "total", "credits", F.inline("claims"))
-        .groupBy("effect_code", "slot")
-        .agg(
-            F.sum(F.col("n") * earlier * F.col("rate") / F.col("total")).alias("credit"),
-            F.max(earlier).alias("earlier"),
-        )
-    )
+def _fit_edges(claims: DataFrame, edges: DataFrame, settled_onsets: float, max_passes: int) -> DataFrame:
+    """Divide the onsets among the edges again and again, each time by the strengths that the last division gave."""
+    model = edges.select("edge", "n_preceded", "exposure").toArrow().sort_by("edge")
+    numbers, n_preceded, exposure = (column.to_numpy() for column in model.columns)
+    credits = n_preceded / 2
+    for _ in range(max_passes):
+        earlier, credits = credits, divide_onsets(claims, numbers, credits / exposure)
+        if np.abs(credits - earlier).sum() / 2 <= settled_onsets:
+            triggered = edges.sparkSession.createDataFrame(pa.table({"edge": numbers, "n_triggered": credits}))
+            return edges.join(triggered, "edge").withColumn("strength", F.col("n_triggered") / F.col("exposure"))
+    raise RuntimeError(f"the strengths of the edges did not settle in {max_passes} passes")
 
 
-def _by_effect(slots: DataFrame) -> DataFrame:
-    """Per effect, the ``credits`` of its slots in order, and how many onsets ``moved`` from one slot to another."""
-    return slots.groupBy("effect_code").agg(
-        F.sort_array(F.collect_list(F.struct("slot", "credit")))["credit"].alias("credits"),
-        (F.sum(F.abs(F.col("credit") - F.col("earlier"))) / 2).alias("moved"),
-    )
+def _activity(counts: DataFrame, codes: DataFrame, n_onsets: int) -> DataFrame:
+    """Per ``bucket`` and ``code``, the code's ``number`` and the shares of onsets that the backgrounds follow."""
+    network_share = F.sum("count").over(Window.partitionBy("bucket")) / n_onsets
+    share_elsewhere = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("code"))
+    shares = counts.select("bucket", "code", network_share, share_elsewhere).toDF("bucket", "code", *BACKGROUNDS)
+    activity, n_rows = materialize_counted(shares.join(codes, "code"))
+    return F.broadcast(activity) if n_rows <= BROADCAST_ROWS else activity
 
 
-def _surroundings(onsets: DataFrame, n_onsets: int, uplinks: DataFrame, grid: BucketGrid) -> DataFrame:
-    """For each onset, its ``effect_code``, the codes just ``before`` and ``after`` it, and its background rates.
+def _surroundings(onsets: DataFrame, activity: DataFrame, n_codes: int, uplinks: DataFrame) -> DataFrame:
+    """Per equipment and bucket, its ``own`` onsets with their background rates, and the marks of those nearby.
 
-    The list of onsets near a bucket holds each code at most three times.
+    The list of onsets near a bucket holds each code at most three times. An equipment has one onset per code and
+    bucket at most, so what it sends to one task is bounded by the code list and the calendar.
     """
-    near = materialize(
-        onsets.withColumn("bucket", F.explode(F.sequence(F.col("bucket") - 1, F.col("bucket") + 1)))
+    mark = onset_mark(F.col("second"), F.col("number"), n_codes).alias("mark")
+    rates = ((F.col("n_of_code") * F.col(name)).alias(name) for name in BACKGROUNDS)
+    feeding = uplinks.select(F.col("uplink_id").alias("eqp_id"), F.lit(True).alias("is_uplink")).distinct()
+    in_order, bucket = Window.partitionBy("eqp_id").orderBy("bucket"), F.col("bucket")
+    cells = materialize(
+        onsets.repartition("eqp_id")
+        .withColumn("n_of_code", F.count("*").over(Window.partitionBy("eqp_id", "code")))
+        .join(activity, ["bucket", "code"])
         .groupBy("eqp_id", "bucket")
-        .agg(F.collect_list(F.struct("code", "second")).alias(SAME_EQUIPMENT))
+        .agg(F.collect_list(F.struct(mark, *rates)).alias("own"))
+        .withColumn("cell", F.struct("bucket", F.col("own.mark").alias("marks")))
+        .withColumns({"previous": F.lag("cell").over(in_order), "next": F.lead("cell").over(in_order)})
+        .select("eqp_id", "bucket", "own", *_lists_nearby())
+        .join(feeding, "eqp_id", "left")
     )
-    network_share = F.sum("count").over(Window.partitionBy("bucket")) / n_onsets
-    share_elsewhere = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("code"))
-    activity = onsets.groupBy("bucket", "code").count().select("bucket", "code", network_share, share_elsewhere)
-    habits = onsets.groupBy("eqp_id", "code").agg(F.count("*").alias("n_of_code")).join(uplinks, "eqp_id", "left")
-    placed = materialize(
-        onsets.join(materialize(activity.toDF("bucket", "code", *BACKGROUNDS)), ["bucket", "code"])
-        .join(habits, ["eqp_id", "code"])
-        .join(near, ["eqp_id", "bucket"])
+    lists = F.array("in_bucket_before", SAME_EQUIPMENT, "in_bucket_after")
+    near = (
+        cells.where("is_uplink")
+        .select("eqp_id", bucket, F.posexplode(lists).alias("step", "marks"))
+        .where(F.col("marks").isNotNull())
+        .select("eqp_id", (bucket + F.col("step") - 1).alias("bucket"), F.col("marks").alias(SAME_EQUIPMENT))
     )
-    return with_uplink_onsets(placed, near).select(
-        F.col("code").alias("effect_code"),
-        _codes_between(-grid.seconds, -1).alias("before"),
-        _codes_between(1, grid.seconds).alias("after"),
-        *((F.col("n_of_code") * F.col(name)).alias(name) for name in BACKGROUNDS),
+    placed = cells.select("eqp_id", "bucket", "own", SAME_EQUIPMENT).join(uplinks, "eqp_id", "left")
+    return with_uplink_onsets(placed, near)
+
+
+def _lists_nearby() -> tuple[Column, Column, Column]:
+    """The marks near a ``cell``'s bucket and near those beside it, where no other cell lists them."""
+    own, bucket = F.col("cell.marks"), F.col("bucket")
+    back, ahead = bucket - F.col("previous.bucket"), F.col("next.bucket") - bucket
+
+    def marks_of(cell: str, is_near: Column) -> Column:
+        return F.when(is_near, F.col(f"{cell}.marks")).otherwise(F.array())
+
+    return (
+        F.when(back.isNull() | (back > 2), own).alias("in_bucket_before"),
+        F.concat(marks_of("previous", back == 1), own, marks_of("next", ahead == 1)).alias(SAME_EQUIPMENT),
+        F.when(ahead.isNull() | (ahead > 1), F.concat(own, marks_of("next", ahead == 2))).alias("in_bucket_after"),
     )
 
 
@@ -165,36 +183,6 @@ def with_uplink_onsets(placed: DataFrame, near: DataFrame) -> DataFrame:
     return answered.unionByName(placed.where(~has_uplink), allowMissingColumns=True)
 
 
-def _codes_between(first_offset: int, last_offset: int) -> Column:
-    """The distinct (``cause_code``, ``scope``) with an onset so many seconds from this one."""
-
-    def in_scope(scope: str) -> Column:
-        timely = F.filter(scope, lambda other: (other.second - F.col("second")).between(first_offset, last_offset))
-        named = F.transform(timely, lambda other: F.struct(other.code.alias("cause_code"), F.lit(scope).alias("scope")))
-        return F.coalesce(named, F.array())
-
-    return F.sort_array(F.array_union(in_scope(SAME_EQUIPMENT), in_scope(UPLINK)))
-
-
-def _explanations(surroundings: DataFrame) -> DataFrame:
-    """One row per ``situation`` and edge that could explain it, with the ``scale`` of that edge's claim.
-
-    Onsets with the same code, forerunners and backgrounds are one situation that occurs ``n`` times.
-    """
-    backgrounds = (
-        F.struct(F.col("effect_code").alias("cause_code"), F.lit(name).alias("scope"), F.col(name).alias("scale"))
-        for name in BACKGROUNDS
-    )
-    forerunners = F.transform("before", lambda cause: cause.withField("scale", F.lit(1.0)))
-    return (
-        surroundings.groupBy("effect_code", "before", *BACKGROUNDS)
-        .agg(F.count("*").alias("n"))
-        .withColumn("situation", F.monotonically_increasing_id())
-        .select("situation", "effect_code", "n", F.inline(F.concat(F.array(*backgrounds), forerunners)))
-        .where(F.col("scale") > 0)
-    )
-
-
 def _exposures(onsets: DataFrame, uplinks: DataFrame) -> DataFrame:
     """How many chances each code had to trigger something: its onsets times the equipment they reach."""
     fan_out = uplinks.groupBy(F.col("uplink_id").alias("eqp_id")).agg(F.count("*").alias("n_below"))

@@ -9,6 +9,7 @@ from threading import Event, Thread
 import pytest
 from pyspark.sql import SparkSession
 
+from alarmweave import scratch
 from alarmweave.session import build_session
 from tests.odd_network import write_odd_network
 
@@ -72,6 +73,20 @@ def lost_shuffles(spark: SparkSession, many_partitions: None) -> Iterator[None]:
     thread.join()
 
 
+@pytest.fixture
+def stored_tables(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, int]]:
+    """The schema and number of rows of each intermediate table that is written."""
+    tables = []
+
+    def recording(*args, store=scratch._store):
+        table = store(*args)
+        tables.append((table.schema.simpleString(), table.count()))
+        return table
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    return tables
+
+
 @pytest.fixture
 def no_broadcasts_by_size(spark: SparkSession, many_partitions: None) -> Iterator[None]:
     """Plan joins as if every table were large."""
