@@ -2,6 +2,9 @@
 
 Points meet intervals through an equi-join on time cells. Short intervals use narrow cells and long ones
 wider cells, so an interval that a wrong clock stretches over years still covers only a few dozen.
+
+Cells multiply the rows, so only groups that are too large for one tile are shuffled cell by cell. Any other
+group is shuffled once, uncut, and dealt with where it lands.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from alarmweave.functions.times import plus_seconds, seconds_between, time_cell, wall_clock
 from alarmweave.operators.hot_keys import join_summary
-from alarmweave.operators.tiling import tiled_join
+from alarmweave.operators.tiling import BLOCK_ROWS, tiled_join
 from alarmweave.scratch import materialize, materialize_measured
 
 CELLS_PER_INTERVAL = 64
@@ -59,55 +62,69 @@ def outside_intervals(points: DataFrame, intervals: DataFrame, key: str, moment:
     return points
 
 
-def overlaps(intervals: DataFrame, group: str, member: str) -> DataFrame:
+def overlaps(intervals: DataFrame, group: str, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each two overlapping intervals of one ``group``, once, as structs ``a`` and ``b`` with ``seconds``.
 
     A member's own intervals must be disjoint. Two intervals overlap exactly if one starts inside the
-    other, so starts are joined to the cells that intervals cover.
+    other, so in groups of over ``block_rows`` intervals, starts are joined to the cells that intervals cover.
     """
-    widths = intervals.groupBy(group).agg(F.collect_set(_cell_width()).alias("_widths"), F.count("*").alias("n_rows"))
+    small, large = _split_by_size(intervals, group, block_rows)
+    widths = large.groupBy(group).agg(F.collect_set(_cell_width()).alias("_widths"), F.count("*").alias("n_rows"))
     starts = (
-        join_summary(intervals, materialize(widths), group, spread=[member, "starts_at"])
+        join_summary(large, materialize(widths), group, spread=[member, "starts_at"])
         .select(*intervals.columns, F.explode("_widths").alias("_width"))
         .withColumn("_cell", time_cell(F.col("starts_at"), F.col("_width")))
     )
     earlier, later = F.col("a.starts_at"), F.col("b.starts_at")
     starts_after = (earlier < later) | ((earlier == later) & (F.col(f"a.{member}") < F.col(f"b.{member}")))
-    return (
-        tiled_join(_covered_cells(intervals), starts, [group, "_width", "_cell"])
-        .where(starts_after & (later < F.col("a.ends_at")))
-        .select(
+
+    def overlapping(meetings: DataFrame) -> DataFrame:
+        return meetings.where(starts_after & (later < F.col("a.ends_at"))).select(
             *(F.struct(*(f"{side}.{name}" for name in intervals.columns)).alias(side) for side in "ab"),
             seconds_between(later, F.least("a.ends_at", "b.ends_at")).alias("seconds"),
         )
-    )
 
+    by_group = tiled_join(small, small, [group], block_rows, max_crowd=block_rows)
+    by_cell = tiled_join(_covered_cells(large), starts, [group, "_width", "_cell"], block_rows)
+    return overlapping(by_group).union(overlapping(by_cell))
 
-def quietest_parts(intervals: DataFrame, group: str, member: str, seconds: Column) -> DataFrame:
+
+def quietest_parts(
+    intervals: DataFrame, group: str, member: str, seconds: Column, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Parts of each member's disjoint intervals that add up to more than its ``seconds``, or else all of them.
 
     Intervals are cut at the narrowest cells, and a group's cells are taken in one order, the least crowded first.
     If two members each spend at most their ``seconds`` without the other, the first cell in which they overlap is
-    thus among the parts of both. Intervals too long to be cut are kept whole.
+    thus among the parts of both. Intervals too long to be cut are kept whole. A group of over ``block_rows``
+    intervals is spread over the tasks.
     """
     width, epoch = CELL_WIDTHS[0], wall_clock(datetime(1970, 1, 1))
     is_short = _cell_width() == width
-    pieces = (
-        _covered_cells(intervals.where(is_short))
-        .withColumn("starts_at", F.greatest("starts_at", plus_seconds(epoch, F.col("_cell") * width)))
-        .withColumn("ends_at", F.least("ends_at", plus_seconds(epoch, (F.col("_cell") + 1) * width)))
-        .where(F.col("starts_at") < F.col("ends_at"))
-        .withColumn("_place", F.concat_ws(":", "_cell", group))
-    )
-    crowds = materialize(pieces.groupBy("_place").agg(F.count("*").alias("n_rows")))
-    through_cell = F.sum(duration()).over(Window.partitionBy(group, member).orderBy("n_rows", "_cell"))
-    leading = (
-        join_summary(pieces, crowds, "_place", spread=[member])
-        .withColumn("_through", through_cell)
-        .withColumn("_before", F.col("_through") - F.sum(duration()).over(Window.partitionBy(group, member, "_cell")))
-        .where(F.col("_before") <= seconds)
-    )
-    return leading.select(*intervals.columns).union(intervals.where(~is_short))
+
+    def cut(whole: DataFrame) -> DataFrame:
+        return (
+            _covered_cells(whole)
+            .withColumn("starts_at", F.greatest("starts_at", plus_seconds(epoch, F.col("_cell") * width)))
+            .withColumn("ends_at", F.least("ends_at", plus_seconds(epoch, (F.col("_cell") + 1) * width)))
+            .where(F.col("starts_at") < F.col("ends_at"))
+        )
+
+    def leading(pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(group, member).orderBy("n_rows", "_cell")
+        in_cell = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        return (
+            pieces.withColumn("_before", F.sum(duration()).over(in_order) - F.sum(duration()).over(in_cell))
+            .where(F.col("_before") <= seconds)
+            .select(*intervals.columns)
+        )
+
+    small, large = _split_by_size(intervals.where(is_short), group, block_rows)
+    gathered = cut(small.repartition(group)).withColumn("n_rows", F.count("*").over(Window.partitionBy(group, "_cell")))
+    placed = cut(large).withColumn("_place", F.concat_ws(":", "_cell", group))
+    crowds = materialize(placed.groupBy("_place").agg(F.count("*").alias("n_rows")))
+    spread = join_summary(placed, crowds, "_place", spread=[member])
+    return leading(gathered).union(leading(spread)).union(intervals.where(~is_short))
 
 
 def covered_seconds(spans: Column) -> Column:
@@ -122,6 +139,14 @@ def covered_seconds(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), start, extend).seconds
 
 
+def _split_by_size(intervals: DataFrame, group: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The intervals of the groups that have at most ``block_rows``, and those of the others."""
+    sizes = intervals.groupBy(F.col(group).alias("_large")).count()
+    large = materialize(sizes.where(F.col("count") > block_rows).select("_large"))
+    is_listed = F.col(group).eqNullSafe(F.col("_large"))
+    return intervals.join(large, is_listed, "left_anti"), intervals.join(large, is_listed, "left_semi")
+
+
 def _merge(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("starts_at")
     reach = F.max("ends_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

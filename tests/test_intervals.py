@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from alarmweave.operators.coverage import most_shared_seconds, with_coverage
-from alarmweave.operators.intervals import merge_intervals, outside_intervals, overlaps
+from alarmweave.operators.intervals import merge_intervals, outside_intervals, overlaps, quietest_parts
 from alarmweave.scratch import materialize
 from tests.builders import at, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 INTERVALS = "key string, starts_at timestamp_ntz, ends_at timestamp_ntz"
 
@@ -51,6 +51,31 @@ def test_overlaps_of_very_different_lengths_match_brute_force(spark):
     assert_rows(found.select(F.least("a.member", "b.member"), F.greatest("a.member", "b.member"), "seconds"), expected)
 
 
+def spells_of_groups(spark, **n_members):
+    random = Random(5)
+    rows = [
+        (group, at(bucket, random.randrange(900)), at(bucket, random.randrange(900, 3000)), member)
+        for group, size in n_members.items()
+        for member in range(size)
+        for bucket in random.sample(range(0, 100, 5), 12)
+    ]
+    lasting = [(group, at(-10), at(5000), -1) for group in n_members]
+    return frame(spark, rows + lasting, f"{INTERVALS}, member int")
+
+
+def test_a_small_group_is_not_shuffled_cell_by_cell(spark, many_partitions):
+    spells = spells_of_groups(spark, site=8).where("member >= 0")
+    for result in (quietest_parts(spells, "key", "member", F.lit(5000)), overlaps(spells, "key", "member")):
+        assert len({row[-1] for row in result.select("*", F.spark_partition_id()).collect()}) == 1
+
+
+def test_large_groups_give_the_same_parts_and_overlaps_as_small_ones(spark):
+    spells, seconds = spells_of_groups(spark, site=2, hub=40), F.lit(5000)
+    parts = rows_of(quietest_parts(spells, "key", "member", seconds))
+    assert_rows(quietest_parts(spells, "key", "member", seconds, block_rows=25), parts)
+    assert_rows(overlaps(spells, "key", "member", block_rows=25), rows_of(overlaps(spells, "key", "member")))
+
+
 def test_the_coverage_bound_is_safe_and_dismisses_most_strangers(spark):
     random, minutes = Random(4), {}
     for member in range(40):
