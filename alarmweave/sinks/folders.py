@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from alarmweave import files
 from alarmweave.scratch import materialize_counted
 
+# Tasks get this module's functions with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROWS_PER_FILE = 100_000
 # Tab-separated text that keeps stray spaces and carriage returns in ids as they are.
 TEXT_OPTIONS = {
@@ -17,6 +31,9 @@ TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# How Spark's readers expect a key to be spelled in a folder name.
+EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
+KEY_ESCAPES = {code: f"%{code:02X}" for code in (*range(32), *b"\"#%'*/:=?\\\x7f{[]^")}
 
 
 def write_per_key(
@@ -30,6 +47,9 @@ def write_per_key(
     Creating the folders costs more than filling them, so the keys are hashed over a fixed number of
     ``partitions`` that Spark may not coalesce. A key has one file, unless it exceeds both
     ``rows_per_file`` and a partition's fair share; at most ``partitions`` keys can, and they are salted.
+
+    On a mounted file system the tasks create the files themselves. Hadoop's client, without its native library,
+    would start a ``chmod`` process for every folder, file and checksum, and then move the folders one by one.
     """
     stored, n_rows = materialize_counted(rows)
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -39,10 +59,49 @@ def write_per_key(
         is_outsized = F.array_contains(outsized.agg(F.collect_list(key)).scalar(), F.col(key))
         salt = F.when(is_outsized, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     salted = stored.withColumn("_salt", salt).repartition(partitions, key, "_salt")
-    salted.drop("_salt").write.partitionBy(key).json(path)
+    location = files.qualified(rows.sparkSession, path)
+    if location.startswith("file:"):
+        _write_mounted(salted.drop("_salt"), location, key)
+    else:
+        salted.drop("_salt").write.partitionBy(key).json(path)
     return stored
 
 
+def _write_mounted(rows: DataFrame, location: str, key: str) -> None:
+    """Fill a hidden folder beside ``location``, and give it that name once every task has finished."""
+    files.require_absent(rows.sparkSession, location)
+    parent, _, name = location.removeprefix("file:").rpartition("/")
+    draft = Path(f"{parent}/_{name}.{uuid4().hex}")
+    draft.mkdir(parents=True)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        for value, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+            folder = draft / f"{key.translate(KEY_ESCAPES)}={(value or EMPTY_KEY).translate(KEY_ESCAPES)}"
+            folder.mkdir(exist_ok=True)
+            # All attempts at a task end under one name, so a retry cannot double its rows.
+            attempt = folder / f".attempt-{task.taskAttemptId()}"
+            with attempt.open("wb") as file:
+                file.writelines(text for _, text in runs)
+            attempt.replace(folder / f"part-{task.partitionId():05}.json")
+        yield from ()
+
+    folder_key = F.coalesce(F.nullif(F.col(key).cast("string"), F.lit(EMPTY_KEY)), F.lit(""))
+    line = F.concat(F.to_json(F.struct(*rows.drop(key).columns)), F.lit("\n")).cast("binary")
+    lines = rows.select(folder_key.alias("key"), line.alias("line")).sortWithinPartitions("key")
+    lines.mapInArrow(write_files, "key string").collect()
+    (draft / "_SUCCESS").touch()
+    files.publish(rows.sparkSession, f"file:{draft}", location)
+
+
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each stretch of a batch that has one ``key``, with its lines joined."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["key"])
+        for value, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield value, b"".join(batch["line"][start:end].to_pylist())
+
+
 def read_per_key(spark: SparkSession, path: str, key: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_per_key` wrote for a text key."""
     return spark.read.schema(schema).json(path).fillna("", [key]).select(*schema.names)

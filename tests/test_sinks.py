@@ -70,6 +70,26 @@ def test_only_an_outsized_key_gets_several_files(spark, tmp_path):
     assert_rows(read_per_key(spark, str(tmp_path / "out"), "owner", stored.schema), rows)
 
 
+def test_mounted_folders_match_sparks_own_without_a_checksum_file_per_key(spark, tmp_path):
+    keys = [None, "", "告警", "..", "a%2Fb", "".join(map(chr, range(1, 64))), "".join(map(chr, range(64, 128)))]
+    values = [None, "two\nlines", '告警 "x"']
+    rows = [(key, item, value) for key in keys for item, value in enumerate(values)]
+    written = frame(spark, rows + [("long", item, "x") for item in range(25_000)], SCHEMA)
+    ours, sparks = tmp_path / "with space %20" / "out", tmp_path / "plain"
+    write_per_key(written, str(ours), "owner", partitions=2)
+    written.write.partitionBy("owner").json(str(sparks))
+
+    def lines_in(folder):
+        parts = folder.glob("*/part-*")
+        return sorted((part.parent.name, line) for part in parts for line in part.read_bytes().splitlines())
+
+    assert lines_in(ours) == lines_in(sparks)
+    assert len(list(ours.glob("*/*"))) == len(list(ours.glob("*/part-*"))) == len([*keys, "long"])
+    assert list(ours.parent.iterdir()) == [ours]
+    with pytest.raises(FileExistsError):
+        write_per_key(written, str(ours), "owner")
+
+
 def test_text_survives_a_round_trip(spark, tmp_path):
     rows = [(" 6_706", 1, "706 "), ("tab\there", 2, 'say "x"'), ("two\nlines", 3, "告警"), ("#1", 4, "back\\slash")]
     rows.insert(0, ("\ufeffmarked", 0, "carriage\rreturns\r\n"))
