@@ -26,7 +26,7 @@ from alarmweave.operators.frames import with_settled_columns
 from alarmweave.operators.graph import propagate_labels
 from alarmweave.operators.heads import head_sets
 from alarmweave.operators.hot_keys import join_summary
-from alarmweave.operators.set_join import OverlapTest, overlapping_pairs
+from alarmweave.operators.set_join import OverlapTest, fingerprint, overlapping_pairs
 from alarmweave.plans.confounders import without_storms
 from alarmweave.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 from alarmweave.sources.tables import read_clean_alarms
@@ -42,6 +42,8 @@ ANSWERED_SHARE = 0.5
 BUCKET_ORDERS = 24
 LONGEST_SKETCH = 3
 COMMUNITY_VOTES = 4
+# The fingerprint that travels with every sketch fits one word.
+FINGERPRINT_BITS = 61
 
 
 def fault_weights(alarms: DataFrame, tolerance: float = 0.002, max_passes: int = 500) -> DataFrame:
@@ -84,10 +86,10 @@ def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
         surprise = shared * F.log(shared / expected) - shared + expected
         return (shared > expected) & (surprise > math.log(max(n_elements, 1)))
 
-    sizes, shared = (F.col("a.n_heads"), F.col("b.n_heads")), F.col("n_shared")
-    sketched = materialize(_sketches(sets))
-    alike = _meetings(sketched, sketched).where(beyond_chance(*sizes, shared) & (jaccard(shared, *sizes) > LOOK_ALIKE))
-    faults = _suggested_faults(sets, alike.where(F.col("a.ne") != F.col("b.ne")))
+    def look_alike(size_a: Column, size_b: Column, shared: Column) -> Column:
+        return beyond_chance(size_a, size_b, shared) & (jaccard(shared, size_a, size_b) > LOOK_ALIKE)
+
+    faults = _suggested_faults(sets, _meetings(sets, look_alike))
     answering = (
         _memberships(sets, faults, beyond_chance)
         .select("a.ne", "a.n_heads", "b.ne", F.array_intersect("a.heads", "b.heads"))
@@ -100,8 +102,8 @@ def _possible_causes(sets: DataFrame, n_elements: int) -> DataFrame:
 def _memberships(sets: DataFrame, faults: DataFrame, beyond_chance: OverlapTest) -> DataFrame:
     """Each element ``a`` once with every fault ``b`` of whose buckets it answers enough, and ``beyond_chance``.
 
-    Whoever answers half of a fault's ``n`` buckets answers one of any ``n // 2 + 1``, so the fault is joined on that
-    many and the element on all its heads. Signatures of one bucket keep the rows of even the largest sets linear.
+    An element of any size may answer a small fault, so longer signatures cannot find them. Matched on single
+    buckets, the sets are shuffled whole and their shared heads are counted block by block.
     """
     elements = sets.select("ne", "heads", "n_heads", F.lit(1).alias("least"))
     faults = faults.withColumn("least", F.ceil(ANSWERED_SHARE * F.col("n_heads")).cast("int"))
@@ -109,7 +111,7 @@ def _memberships(sets: DataFrame, faults: DataFrame, beyond_chance: OverlapTest)
 
 
 def _sketches(sets: DataFrame) -> DataFrame:
-    """Each set as the struct ``member``, with its ``sketches``: hashes of its first heads in several orders."""
+    """``ne``, ``n_heads`` and fingerprint ``bits`` per ``sketch``: a hash of a set's first heads in some order."""
 
     def in_order(order: Column) -> Column:
         return F.slice(F.sort_array(F.transform("heads", lambda head: F.xxhash64(order, head))), 1, LONGEST_SKETCH)
@@ -119,16 +121,35 @@ def _sketches(sets: DataFrame) -> DataFrame:
 
     firsts = F.transform(F.sequence(F.lit(1), F.lit(BUCKET_ORDERS)), in_order)
     sketches = F.array_distinct(F.flatten(F.transform(firsts, beginnings)))
-    return sets.select(F.struct("ne", "heads", "n_heads").alias("member"), sketches.alias("sketches"))
+    (bits,) = fingerprint(FINGERPRINT_BITS).values()
+    return sets.withColumn("bits", bits).select("ne", "n_heads", "bits", F.explode_outer(sketches).alias("sketch"))
+
 
+def _meetings(sets: DataFrame, wanted: OverlapTest) -> DataFrame:
+    """Each set ``a`` with the host ``b`` of any of its sketches, if that is another set with a ``wanted`` overlap.
 
-def _meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each guest ``a`` with one host ``b`` per sketch that they have in common, and their ``n_shared`` heads."""
-    guests, hosts = (side.select("member", F.explode_outer("sketches").alias("sketch")) for side in (guests, hosts))
-    chosen = hosts.groupBy("sketch").agg(F.min_by("member", F.xxhash64("sketch", "member.ne")).alias("b"))
-    attended = materialize(chosen.join(guests.groupBy("sketch").agg(F.count("*").alias("n_rows")), "sketch"))
-    met = join_summary(guests.withColumnRenamed("member", "a"), attended, "sketch", spread=["a.ne"])
-    return with_settled_columns(met, n_shared=F.size(F.array_intersect("a.heads", "b.heads")))
+    A set has dozens of sketches, so its heads do not travel with them. They are fetched afterwards, for the distinct
+    pairs whose fingerprints allow a wanted overlap. No sketch is hot: its sets share a bucket that is no storm.
+    """
+    drawn = Window.partitionBy("sketch").orderBy(F.xxhash64("sketch", "ne")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = F.col("n_heads"), F.col("host.n_heads")
+    most_shared = F.expr("least(n_heads - bit_count(bits & ~host.bits), host.n_heads - bit_count(host.bits & ~bits))")
+    hosts = (
+        _sketches(sets)
+        .repartition("sketch")
+        .withColumn("host", F.first(F.struct("ne", "n_heads", "bits")).over(drawn))
+        .where((F.col("ne") != F.col("host.ne")) & wanted(*sizes, most_shared))
+        .groupBy("ne")
+        .agg(F.collect_set("host.ne").alias("hosts"))
+    )
+    members = sets.select("ne", F.struct("ne", "heads", "n_heads"))
+    met = (
+        hosts.join(members.toDF("ne", "a"), "ne")
+        .select("a", F.explode("hosts").alias("host"))
+        .join(members.toDF("host", "b"), "host")
+    )
+    compared = with_settled_columns(met, n_shared=F.size(F.array_intersect("a.heads", "b.heads")))
+    return compared.where(wanted(F.col("a.n_heads"), F.col("b.n_heads"), F.col("n_shared")))
 
 
 def _suggested_faults(sets: DataFrame, alike: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Sets meet on their signatures (see :mod:`~alarmweave.operators.signatures`), in
 Inside that join, fingerprints bound each meeting's overlap from above and dismiss nearly all that are chance
 (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017). Only the
 remaining pairs are shuffled again, and verified on their whole sets.
+
+Single buckets are too common to join on. Where two sides have to be matched by those, the candidates come from
+:mod:`~alarmweave.operators.head_counts`, which shuffles whole sets instead of one row per head.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alarmweave.operators.frames import with_settled_columns
+from alarmweave.operators.head_counts import count_shared_heads
 from alarmweave.operators.signatures import SignatureScheme, crowd_at_rank, crowded_buckets, signature_length
 from alarmweave.operators.tiling import tiled_join, tiled_self_join
 from alarmweave.scratch import materialize_measured
@@ -70,14 +74,18 @@ def overlapping_pairs(
     def passes(shared: Column) -> Column:
         return wanted(F.col("a.n_heads"), F.col("b.n_heads"), shared) & (shared >= F.greatest("a._least", "b._least"))
 
+    def plausible(meetings: DataFrame) -> DataFrame:
+        return meetings.where(passes(_most_shared())).select("a._id", "b._id")
+
     a, b = (F.struct(*(f"{side}.{name}" for name in sets.columns)) for side in "ab")
     if others is None:
-        meetings = tiled_self_join(signed(False), ["signature"], "_id", max_crowd=scheme.max_crowd)
+        candidates = plausible(tiled_self_join(signed(False), ["signature"], "_id", max_crowd=scheme.max_crowd))
         a, b = F.least(a, b), F.greatest(a, b)
+    elif scheme.length == 1 and not within:
+        candidates = _counted_candidates(pool, wanted)
     else:
-        meetings = tiled_join(signed(False), signed(True), ["signature"], max_crowd=scheme.max_crowd)
+        candidates = plausible(tiled_join(signed(False), signed(True), ["signature"], max_crowd=scheme.max_crowd))
 
-    candidates = meetings.where(passes(_most_shared())).select("a._id", "b._id")
     compared = with_settled_columns(
         with_both_rows(candidates, pool.select("_id", "_least", *sets.columns), "_id"),
         n_shared=F.size(F.array_intersect("a.heads", "b.heads")),
@@ -106,6 +114,14 @@ def fingerprint(n_bits: int = FINGERPRINT_BITS) -> dict[str, Column]:
     }
 
 
+def _counted_candidates(pool: DataFrame, wanted: OverlapTest) -> DataFrame:
+    """The ids of each set and other set that are ``wanted`` and share the least overlap of the other."""
+    rows = pool.select(F.col("_id").alias("id"), "heads", F.col("_least").alias("least"), "_is_other")
+    counted = count_shared_heads(rows.where(F.col("_is_other")), rows.where(~F.col("_is_other")))
+    is_wanted = wanted(F.col("partner_heads"), F.col("seeker_heads"), F.col("n_shared"))
+    return counted.where(is_wanted).select("partner", "seeker")
+
+
 def _most_shared() -> Column:
     """An upper bound on the overlap: a bit that only one set has lit proves a head that only it has."""
 
